@@ -1,0 +1 @@
+SELECT * EXCLUDE (exchange_name, created_at) FROM run_bars

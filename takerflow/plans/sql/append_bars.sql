@@ -1,0 +1 @@
+SELECT * EXCLUDE (run_id, exch_id, created_at) FROM run_bars

@@ -1,0 +1,3 @@
+SELECT load_id, exchange_name, symbol, minute_text, loaded_at, violations
+FROM checked_loads
+WHERE violations != ''

@@ -1,0 +1 @@
+SELECT * EXCLUDE (n) FROM run_series

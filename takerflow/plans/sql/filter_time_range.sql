@@ -1,0 +1 @@
+SELECT * FROM default_range

@@ -1,0 +1,2 @@
+SELECT * FROM stored
+UNION ALL SELECT * FROM accepted_loads

@@ -1,0 +1 @@
+SELECT * FROM run_sums

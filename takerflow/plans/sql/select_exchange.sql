@@ -1,0 +1 @@
+SELECT * FROM binance_taker_volume

@@ -1,0 +1 @@
+SELECT * EXCLUDE (choice) FROM answers WHERE choice = 'all_exchange'

@@ -1,0 +1,2 @@
+-- The stored rows in the range that a single request has by default.
+SELECT * FROM stored WHERE minute_kst BETWEEN '2024-02-26 00:00:00' AND '2024-03-01 00:05:00'

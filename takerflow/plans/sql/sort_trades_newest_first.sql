@@ -1,0 +1 @@
+SELECT * FROM numbered_trades

@@ -1,0 +1 @@
+SELECT * EXCLUDE (exchange_name) FROM run_bars

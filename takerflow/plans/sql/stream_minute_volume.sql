@@ -1,0 +1 @@
+SELECT * FROM archive_sums

@@ -1,0 +1 @@
+SELECT poll_id, record_no, time_text, time_utc FROM decoded WHERE exchange_name = 'binance'

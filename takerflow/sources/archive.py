@@ -1,0 +1,57 @@
+"""Raw exchange responses as files: as a collector lands them, and archived for replay."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from takerflow.sources.committed import CommittedTable, extend_table
+
+FOLDERS = {"exchange_folder": "exchange_name", "symbol_folder": "symbol"}
+PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
+
+
+def _folder_name(name: Column) -> Column:
+    """A name that any file system takes. The exact name is kept inside the files."""
+    return F.when(name.rlike(PLAIN_NAME), name).otherwise(F.md5(name))
+
+
+def archive_polls(payloads: DataFrame, path: str) -> None:
+    """Add the polls that the archive lacks, once each, in folders by exchange and symbol.
+
+    Bodies are packed into Parquet, which keeps them byte for byte and tells null from empty. A
+    file per poll would mean billions of files.
+    """
+    folders = {folder: _folder_name(F.col(name)) for folder, name in FOLDERS.items()}
+    extend_table(payloads.distinct().withColumns(folders), path, ["poll_id"], list(FOLDERS))
+
+
+def scan_archive(
+    spark: SparkSession, path: str, exchange: str | None = None, symbol: str | None = None
+) -> DataFrame:
+    """The archived polls. Naming an exchange or a symbol reads only its folders."""
+    polls = CommittedTable(spark, path).read()
+    for (folder, column), wanted in zip(FOLDERS.items(), (exchange, symbol), strict=True):
+        if wanted is not None:
+            in_folder = F.col(folder) == _folder_name(F.lit(wanted))
+            polls = polls.where(in_folder & (F.col(column) == wanted))
+    return polls.drop(*FOLDERS)
+
+
+def scan_landed_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses saved one per file, as rows of the ``payloads`` table.
+
+    The files lie at ``exchange_name=<name>/symbol=<symbol>/run_id=<id>/<poll id>.json``, and a
+    file's modification time is taken as the time of its poll.
+    """
+    schema = (
+        "path string, modificationTime timestamp, length bigint, content binary,"
+        " exchange_name string, symbol string, run_id bigint"
+    )
+    files = spark.read.format("binaryFile").schema(schema).load(folder, pathGlobFilter="*.json")
+    return files.select(
+        F.regexp_extract("path", r"/(\d+)\.json\z", 1).cast("bigint").alias("poll_id"),
+        "run_id",
+        "exchange_name",
+        "symbol",
+        F.col("modificationTime").alias("polled_at"),
+        F.col("content").cast("string").alias("payload"),
+    )
