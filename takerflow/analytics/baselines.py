@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from takerflow.operators.joins import lookup
 from takerflow.schemas import BUY_VOLUME, MARKET, SELL_VOLUME
 from takerflow.sources.tables import union_all
 from takerflow.workspace import materialize
@@ -37,8 +38,7 @@ def clipped_baseline(bars: DataFrame, deviations: float = 3.0) -> DataFrame:
         if unsettled.isEmpty():
             break
         remaining = materialize(
-            remaining.drop("clips")
-            .join(unsettled, list(MARKET))
+            lookup(remaining.drop("clips"), unsettled, MARKET)
             .where("volume BETWEEN low AND high")
             .drop("low", "high")
         )

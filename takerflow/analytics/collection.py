@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from takerflow.exchanges import EXCHANGE_NAMES
 from takerflow.functions.clock import HOUR, kst_period
 from takerflow.functions.limits import PAGE_LIMIT
+from takerflow.functions.numbers import varies
 from takerflow.operators.components import connected_components
 from takerflow.operators.decode import split_bodies
+from takerflow.operators.joins import lookup
 from takerflow.operators.ordering import (
     BLOCK,
     id_block,
@@ -15,8 +17,9 @@ from takerflow.operators.ordering import (
     running_sums,
     with_even_blocks,
 )
-from takerflow.operators.trades import distinct_trades, with_identity, with_taker_side
+from takerflow.operators.trades import IDENTITY, distinct_trades, with_look, with_taker_side
 from takerflow.schemas import MARKET, POLLED_MARKET, POLLED_RUN
+from takerflow.workspace import materialize
 
 
 def feed_health(payloads: DataFrame) -> DataFrame:
@@ -69,8 +72,8 @@ def poll_progress(polled: DataFrame) -> DataFrame:
     ``no_overlap`` marks a page that shares no trade with the earlier ones, so that trades between
     the two may have been missed.
     """
-    poll, trade = ["run_id", "poll_no"], [*POLLED_RUN, "identity"]
-    sightings = with_identity(with_taker_side(polled)).groupBy(*trade, "poll_no").count()
+    poll, trade = ["run_id", "poll_no"], [*IDENTITY, *POLLED_RUN]
+    sightings = with_look(with_taker_side(polled)).groupBy(*trade, "poll_no").count()
     pages = sightings.groupBy(*poll).agg(
         F.sum("count").alias("delivered_rows"), F.count("*").alias("page_trades")
     )
@@ -108,12 +111,14 @@ def linked_runs(polled: DataFrame) -> DataFrame:
     same runs as linking every pair would.
     """
     trade = ["trade_id", *POLLED_MARKET]
-    holders = polled.where(F.col("trade_id").isNotNull()).select(*trade, "run_id").distinct()
-    shared = holders.groupBy(*trade).agg(F.min("run_id").alias("least"), F.count("*").alias("runs"))
-    links = holders.join(shared.where(F.col("runs") > 1), trade).select("run_id", "least")
+    holders = polled.where(F.col("trade_id").isNotNull()).select(*trade, "run_id")
+    trades = holders.groupBy(*trade).agg(
+        F.min("run_id").alias("least"), F.count("*").alias("rows"), varies("run_id").alias("shared")
+    )
+    links = lookup(holders, trades.where("shared"), trade, size="rows").select("run_id", "least")
     components = connected_components(links).withColumnRenamed("node", "run_id")
 
-    runs = (
+    runs = materialize(
         polled.groupBy("run_id")
         .agg(F.min("time_kst").alias("first"), F.max("time_kst").alias("last"))
         .join(components, "run_id", "left")
@@ -124,4 +129,4 @@ def linked_runs(polled: DataFrame) -> DataFrame:
         F.min("first").alias("first_time_kst"),
         F.max("last").alias("last_time_kst"),
     )
-    return runs.join(groups, "group_id").select("run_id", *groups.columns)
+    return lookup(runs, groups, ["group_id"], size="group_runs").select("run_id", *groups.columns)

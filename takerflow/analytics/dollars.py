@@ -7,9 +7,10 @@ from takerflow.exchanges import exchange_has
 from takerflow.functions.clock import HOUR, MINUTE, kst_day, kst_period, shift_minutes
 from takerflow.functions.numbers import is_positive_finite, sum_where
 from takerflow.functions.sides import has_side, is_buy, is_sell
+from takerflow.operators.joins import lookup
 from takerflow.operators.ordering import first_rows
 from takerflow.operators.trades import distinct_trades
-from takerflow.workspace import broadcast_if_small, materialize
+from takerflow.workspace import materialize
 
 SIDES_USD = ("taker_buy_usd", "taker_sell_usd")
 
@@ -62,10 +63,9 @@ def top_symbols(archive: DataFrame, count: int = 10) -> DataFrame:
         shift_minutes("hour_kst", 60).alias("hour_kst"), "symbol", standing.alias("standing")
     )
     key = ["hour_kst", "symbol"]
-    returning = broadcast_if_small(before.join(leaders, key, "left_semi"))
+    rivals = before.select("hour_kst", F.col("standing").alias("rival"))
     previous = (
-        before.select("hour_kst", F.col("standing").alias("rival"))
-        .join(returning, "hour_kst")
+        lookup(rivals, before.join(leaders, key, "left_semi"), ["hour_kst"])
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*key)
         .agg(F.count("*").cast("int").alias("previous_rank_no"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from takerflow.exchanges import exchange_has
 from takerflow.functions.clock import SECOND, day_of, kst_period, minute_number
 from takerflow.operators.bars import position_pairs, run_minute_sums, shared_spans
+from takerflow.operators.joins import lookup
 from takerflow.operators.trades import taker_trades
 from takerflow.schemas import MARKET, POLLED_RUN, VOLUMES
 from takerflow.workspace import materialize
@@ -21,7 +22,7 @@ def trimmed_minutes(polled: DataFrame) -> DataFrame:
         .when(number > F.col("last"), "trailing")
     )
     return (
-        sums.join(shared_spans(sums, POLLED_RUN), list(POLLED_RUN), "left")
+        lookup(sums, shared_spans(sums, POLLED_RUN), POLLED_RUN, "left")
         .select(*POLLED_RUN, "minute_kst", *VOLUMES, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from takerflow.functions import ColumnOrName
 from takerflow.functions.clock import from_kst, kst_day, seconds_between
 from takerflow.functions.numbers import is_positive_finite
+from takerflow.operators.joins import lookup
 from takerflow.operators.trades import distinct_trades, sized_trades
 from takerflow.schemas import MARKET
-from takerflow.workspace import broadcast_if_small, materialize
+from takerflow.workspace import materialize
 
 # 2**16 registers give a standard error of 0.4%.
 HLL_REGISTER_BITS = 16
@@ -62,7 +63,7 @@ def frequent_sizes(archive: DataFrame, least_percent: int = 1) -> DataFrame:
     sizes = materialize(trades.groupBy("exchange_name", "qty").count())
     totals = sizes.groupBy("exchange_name").agg(F.sum("count").alias("trade_count"))
     return (
-        sizes.join(broadcast_if_small(totals), "exchange_name")
+        lookup(sizes, totals, ["exchange_name"])
         .where(F.col("count") * 100 >= F.col("trade_count") * least_percent)
         .select("exchange_name", "qty", "trade_count", F.col("count").alias("estimated_trades"))
     )

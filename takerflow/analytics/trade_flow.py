@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from takerflow.functions.clock import HOUR, MINUTE, kst_day, kst_period
 from takerflow.functions.numbers import is_positive_finite, or_zero, sum_where, varies
 from takerflow.functions.sides import imbalance, is_buy, is_sell
+from takerflow.operators.joins import lookup
 from takerflow.operators.ordering import id_block, running_sums, value_ranks, with_even_blocks
 from takerflow.operators.trades import distinct_trades, sized_trades, taker_trades
 from takerflow.schemas import BUY_VOLUME, MARKET, SELL_VOLUME
-from takerflow.workspace import broadcast_if_small, materialize
+from takerflow.workspace import materialize
 
 BASIS_POINTS = 10_000
 
@@ -63,7 +64,7 @@ def large_trade_split(archive: DataFrame, percentile: int = 99) -> DataFrame:
     )
     large, volume = F.col("qty") > F.col("threshold_qty"), F.col("qty") * F.col("count")
     return (
-        sizes.join(broadcast_if_small(thresholds), list(MARKET))
+        lookup(sizes, thresholds, MARKET)
         .groupBy(*MARKET, "hour_kst", "threshold_qty")
         .agg(
             F.sum(F.when(large, F.col("count")).otherwise(0)).alias("large_trades"),

@@ -124,9 +124,8 @@ def parse_epoch_millis(text: ColumnOrName) -> Column:
 def parse_iso_instant(text: ColumnOrName) -> Column:
     """ISO text with 0 to 6 fraction digits and ``Z``, cut down to the second; else null."""
     text = as_column(text)
-    whole_seconds = F.substring_index(F.substring_index(text, "Z", 1), ".", 1)
-    utc_wall = whole_seconds.try_cast("timestamp_ntz")
-    return F.when(text.rlike(ISO_INSTANT), F.timestamp_micros(_wall_micros(utc_wall)))
+    instant = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    return F.timestamp_seconds(F.unix_seconds(instant))
 
 
 def parse_minute(text: ColumnOrName) -> Column:

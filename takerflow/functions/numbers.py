@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from takerflow.functions import ColumnOrName, as_column
 
-# Stricter than a cast, which also takes "Infinity", "1d" and hexadecimal floats.
-NUMERIC_TEXT = r"\A *(?:NaN|[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?) *\z"
+# A cast alone is too lenient: it also takes "Infinity", "1d" and hexadecimal floats.
+DECIMAL_CHARACTERS = "0123456789.+-eE "
 
 
-def is_malformed_number(text: ColumnOrName) -> Column:
-    """Whether text is present but neither a decimal number nor ``NaN``. Never null."""
-    text = as_column(text)
-    return text.isNotNull() & ~text.rlike(NUMERIC_TEXT)
+def parse_number(text: ColumnOrName) -> Column:
+    """The value of a decimal number; null for ``NaN`` and for any other text."""
+    is_plain = F.ltrim(text, F.lit(DECIMAL_CHARACTERS)) == ""
+    return F.when(is_plain, as_column(text).try_cast("double"))
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """The value of numeric text; null for ``NaN`` and for anything that is not numeric."""
-    text = as_column(text)
-    return F.when(text.rlike(NUMERIC_TEXT), F.nanvl(text.try_cast("double"), F.lit(None)))
+def is_malformed_number(text: ColumnOrName) -> Column:
+    """Whether text is present but neither a decimal number nor ``NaN``. Never null."""
+    return F.isnotnull(text) & parse_number(text).isNull() & (F.trim(text) != "NaN")
 
 
 def or_zero(value: ColumnOrName) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.operators.bars import archive_bars, archive_minute_sums, stamp_created_at
-from takerflow.operators.ordering import id_block, running_sums, with_even_blocks
+from takerflow.operators.numbering import number_rows
 from takerflow.operators.trades import distinct_trades
-from takerflow.operators.versions import keep_latest
+from takerflow.operators.versions import MINUTE_FIRST, keep_latest
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import overwrite_table
@@ -36,7 +36,7 @@ def repair(archive: DataFrame, store: BarStore) -> DataFrame:
         .when(_agree(BUY_VOLUME, "stored_buy") & _agree(SELL_VOLUME, "stored_sell"), "confirmed")
         .otherwise("corrected")
     )
-    compared = archive_minute_sums(archive).join(stored, list(BAR_KEY), "left")
+    compared = archive_minute_sums(archive).join(stored.hint("merge"), list(MINUTE_FIRST), "left")
     report = materialize(
         compared.select(
             *BAR_KEY, *VOLUMES, "stored_buy", "stored_sell", outcome.alias("outcome"), "created_at"
@@ -50,24 +50,16 @@ def repair(archive: DataFrame, store: BarStore) -> DataFrame:
 
 
 def number_newest_first(archive: DataFrame) -> DataFrame:
-    """The distinct trades, with ``row_no`` counting from each market's newest."""
+    """The distinct trades market by market, with ``row_no`` counting from each market's newest."""
     values = ("time_utc", "side", "price", "qty")
-    trades = with_even_blocks(
-        distinct_trades(archive, *values),
-        -F.unix_micros("time_utc"),
-        ties=[-id_block("trade_id")],
-        spread_like=archive,
-    )
     order = [F.desc("time_utc"), F.desc("trade_id")]
-    numbered = running_sums(trades, MARKET, order, {"row_no": F.lit(1)})
+    numbered = number_rows(distinct_trades(archive, *values), ["symbol", "exchange_name"], order)
     return numbered.select(*MARKET, "trade_id", "row_no", *values)
 
 
 def write_newest_first(archive: DataFrame, path: str) -> DataFrame:
     """Write the trades so that the files, in name order, run through each market newest first."""
-    # A global sort samples its input first, which would number the trades twice.
-    numbered = materialize(number_newest_first(archive))
-    return overwrite_table(numbered.orderBy(*MARKET, "row_no"), path)
+    return overwrite_table(number_newest_first(archive), path)
 
 
 def _agree(summed: str, stored: str) -> Column:

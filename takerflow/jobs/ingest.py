@@ -18,8 +18,8 @@ from takerflow.operators.bars import (
 )
 from takerflow.operators.constraints import with_exchange_name
 from takerflow.operators.decode import (
+    RECORD_KEY,
     REJECT_COLUMNS,
-    REJECT_KEY,
     accepted_trades,
     decode_records,
     rejected_records,
@@ -84,7 +84,7 @@ def ingest_payloads(
     records = materialize(records.select(*REJECT_COLUMNS, "run_id", "trade_id", *LOOK_ALIKE, "qty"))
     rejects = rejected_records(records)
     if not strict:
-        extend_table(rejects, quarantine, REJECT_KEY)
+        extend_table(rejects, quarantine, RECORD_KEY)
     elif reject := rejects.first():
         raise RejectedInputError(f"poll {reject.poll_id}, record {reject.record_no}: {reject.reason}")
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from takerflow.operators.constraints import accepted_bars, refused_loads
+from takerflow.operators.joins import lookup
 from takerflow.operators.versions import merge_latest
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import extend_table
@@ -38,7 +39,7 @@ def merge_staged_loads(
 
 def _quarantine_refused(loads: DataFrame, dimension: DataFrame, quarantine: str) -> DataFrame:
     refused = materialize(refused_loads(loads, dimension))
-    extend_table(loads.join(refused, "load_id"), quarantine, ["load_id"])
+    extend_table(lookup(loads, refused, ["load_id"]), quarantine, ["load_id"])
     if failures := refused.count():
         log.warning("%d loads failed their checks and were set aside in %s", failures, quarantine)
     return refused

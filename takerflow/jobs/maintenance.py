@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.operators.constraints import with_exchange_id
-from takerflow.operators.versions import keep_latest, stale_versions, without_versions
+from takerflow.operators.versions import distinct_versions, keep_latest, split_stale
 from takerflow.schemas import VOLUMES
 from takerflow.sources.bar_store import BarStore, with_day
 from takerflow.sources.committed import extend_table, overwrite_table
@@ -23,10 +23,10 @@ def delete_stale(store: BarStore, audit: str) -> None:
 
     They are added to the table at ``audit`` first, so nothing is ever deleted without a record.
     """
-    stored = store.read()
-    stale = materialize(stale_versions(stored))
-    extend_table(stale, audit, stale.columns)
-    store.rewrite_changed_days(without_versions(stored, stale), stale)
+    stale, kept = split_stale(store.read())
+    deleted = materialize(distinct_versions(stale))
+    extend_table(deleted, audit, deleted.columns)
+    store.rewrite_changed_days(kept, deleted)
 
 
 def consolidate(stored: DataFrame, dimension: DataFrame, path: str) -> DataFrame:

@@ -1,32 +1,39 @@
 """Minute volumes kept current with one increment of polls per KST day.
 
-Two tables live in the job's folder. ``trades`` has every trade so far, under the day on which it
-first arrived. ``minutes`` has the volumes. Each records the last day that it has taken in the same
-commit as that day's rows, so after a stop each goes on from where it really is.
+Two tables live in the job's folder: ``trades`` has every trade so far with the day on which it
+first arrived, and ``minutes`` has the volumes. Known trades are never added again and a touched
+minute is summed anew from all its trades, so applying a day twice changes nothing. A day counts as
+applied from the commit of its minutes.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from takerflow.functions.clock import kst_day, kst_midnight
+from takerflow.functions.clock import day_of, kst_day, kst_midnight
 from takerflow.operators.bars import minute_sums
-from takerflow.operators.trades import dedup_polled
-from takerflow.schemas import POLLED_MARKET, VOLUMES
+from takerflow.operators.joins import lookup
+from takerflow.operators.ordering import id_block
+from takerflow.operators.trades import IDENTITY, dedup_polled
+from takerflow.schemas import DAY, POLLED_MARKET, VOLUMES
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
-from takerflow.sources.upserts import DAY, UpsertTable
+from takerflow.sources.upserts import UpsertTable, on_days_of
+from takerflow.workspace import materialize
 
-APPLIED = "applied_through"
-TRADE_KEY = [*POLLED_MARKET, "identity"]
-MINUTE_KEY = ["minute_kst", *POLLED_MARKET]
+# A backlog is read this many days at a time, so that the days share one look at the known trades.
+DAYS_PER_PASS = 8
+MINUTE_KEY = ("minute_kst", *POLLED_MARKET)
+NEIGHBOURHOOD = (*POLLED_MARKET, "neighbourhood")
 
 TRADES_SCHEMA = (
-    "exch_id string, symbol string,"
-    " identity struct<trade_id bigint, time_kst timestamp_ntz, side string, qty_text string>,"
-    " time_kst timestamp_ntz, side string, qty double, arrived_on date"
+    "exch_id string, symbol string, trade_id bigint,"
+    " look struct<time_kst timestamp_ntz, side string, qty_text string>,"
+    " time_kst timestamp_ntz, side string, qty double, arrived_on date, day_kst date"
 )
 MINUTES_SCHEMA = (
     "exch_id string, symbol string, minute_kst timestamp_ntz, taker_buy_volume double,"
@@ -39,7 +46,7 @@ class DailyRefresh:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.trades = CommittedTable.open_or_create(
-            spark, f"{folder}/trades", StructType.fromDDL(TRADES_SCHEMA), ["arrived_on"]
+            spark, f"{folder}/trades", StructType.fromDDL(TRADES_SCHEMA), [DAY]
         )
         self.minutes = UpsertTable.open_or_create(
             spark, f"{folder}/minutes", StructType.fromDDL(MINUTES_SCHEMA), [DAY], MINUTE_KEY
@@ -47,41 +54,65 @@ class DailyRefresh:
 
     def read(self) -> DataFrame:
         """The volumes of every traded minute, and the day that they last ``changed_on``."""
-        return self.minutes.read().drop(DAY)
+        return self.minutes.read()
 
     def apply_pending(self, polled: DataFrame, through: date | None = None) -> list[date]:
         """Apply the days of ``polled_at`` that are not yet applied, oldest first, and list them.
 
-        A day is applied once, so give ``through`` to hold back days that are still being polled.
+        The last applied day is applied again if it has gained rows since.
         """
-        if applied := _applied_through(self.minutes):
-            polled = polled.where(F.col("polled_at") >= kst_midnight(applied + timedelta(days=1)))
-        days = sorted(day for (day,) in polled.select(kst_day("polled_at")).distinct().collect())
-        days = [day for day in days if through is None or day <= through]
-        for day in days:
-            if day != _applied_through(self.trades):
-                self._add_new_trades(polled, day)
-            self._update_touched_minutes(day)
-        return days
-
-    def _add_new_trades(self, polled: DataFrame, day: date) -> None:
-        start, end = kst_midnight(day), kst_midnight(day + timedelta(days=1))
-        increment = polled.where((F.col("polled_at") >= start) & (F.col("polled_at") < end))
-        new = dedup_polled(increment, POLLED_MARKET).join(self.trades.read(), TRADE_KEY, "left_anti")
-        self.trades.append(new.withColumn("arrived_on", F.lit(day)), {APPLIED: day.isoformat()})
-
-    def _update_touched_minutes(self, day: date) -> None:
-        """A minute's new total is its old one plus its trades that had never been seen before."""
-        arrivals = self.trades.read().where(F.col("arrived_on") == day)
-        added = with_day(minute_sums(arrivals, POLLED_MARKET))
-        totals = (
-            added.unionByName(self.minutes.read_matching(added, MINUTE_KEY), True)
-            .groupBy(*MINUTE_KEY, DAY)
-            .agg(*(F.sum(name).alias(name) for name in VOLUMES))
+        sizes = self._pending_sizes(polled)
+        pending = sorted(day for day in sizes if through is None or day <= through)
+        for days in batched(pending, DAYS_PER_PASS):
+            increments = _polled_on(polled, days)
+            self._add_new_trades(increments)
+            totals = materialize(self._totals_by_arrival(increments))
+            for day in days:
+                progress = {"day": day.isoformat(), "rows": sizes[day]}
+                self.minutes.upsert(totals.where(F.col("changed_on") == day), progress)
+        return pending
+
+    def _pending_sizes(self, polled: DataFrame) -> dict[date, int]:
+        """The number of rows of each day that has still to be applied."""
+        applied = None
+        if progress := self.minutes.progress:
+            applied = (date.fromisoformat(progress["day"]), progress["rows"])
+            polled = polled.where(F.col("polled_at") >= kst_midnight(applied[0]))
+        sizes = polled.groupBy(kst_day("polled_at")).count().collect()
+        return {day: rows for day, rows in sizes if (day, rows) != applied}
+
+    def _add_new_trades(self, increments: DataFrame) -> None:
+        new = dedup_polled(increments, POLLED_MARKET).withColumns(
+            {"arrived_on": kst_day("polled_at"), DAY: day_of("time_kst")}
         )
-        self.minutes.upsert(totals.withColumn("changed_on", F.lit(day)), {APPLIED: day.isoformat()})
+        if self.trades.version:
+            # Of the whole history, only the trades near the increments' own are shuffled.
+            wanted = _with_neighbourhood(increments).select(*NEIGHBOURHOOD).distinct()
+            known = _with_neighbourhood(self.trades.read())
+            near = lookup(known, wanted, NEIGHBOURHOOD, "left_semi")
+            new, near = (rows.withColumn("identity", F.struct(*IDENTITY)) for rows in (new, near))
+            new = new.join(near, ["identity", *POLLED_MARKET], "left_anti")
+        self.trades.append(new)
+
+    def _totals_by_arrival(self, increments: DataFrame) -> DataFrame:
+        """The minutes of the touched days, as they stood after each day that they changed on."""
+        trades = on_days_of(self.trades.read(), increments)
+        so_far = Window.partitionBy(*MINUTE_KEY).orderBy("arrived_on")
+        totals = minute_sums(trades, [*POLLED_MARKET, "arrived_on"]).select(
+            *MINUTE_KEY,
+            *(F.sum(name).over(so_far).alias(name) for name in VOLUMES),
+            F.col("arrived_on").alias("changed_on"),
+        )
+        return with_day(totals)
+
+
+def _polled_on(polled: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows polled from the first of the days through the last, with their trades' day."""
+    start, end = kst_midnight(days[0]), kst_midnight(days[-1] + timedelta(days=1))
+    inside = (F.col("polled_at") >= start) & (F.col("polled_at") < end)
+    return polled.where(inside).withColumn(DAY, day_of("time_kst"))
 
 
-def _applied_through(table: CommittedTable) -> date | None:
-    day = table.progress.get(APPLIED)
-    return date.fromisoformat(day) if day else None
+def _with_neighbourhood(trades: DataFrame) -> DataFrame:
+    """Add a coarse value that all deliveries of one trade share."""
+    return trades.withColumn("neighbourhood", F.coalesce(id_block("trade_id"), F.unix_date(DAY)))

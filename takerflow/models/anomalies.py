@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.numbers import finite_or_null
 from takerflow.functions.sides import imbalance
+from takerflow.operators.joins import lookup
 from takerflow.operators.versions import keep_latest
 from takerflow.schemas import BAR_KEY, MARKET, VOLUMES
-from takerflow.workspace import broadcast_if_small, materialize
+from takerflow.workspace import materialize
 
 SIGNALS = ("volume", "imbalance", "disagreement")
 # The distance from the 10th to the 90th percentile of a normal distribution, in deviations.
@@ -38,13 +39,13 @@ def bar_signals(stored: DataFrame) -> DataFrame:
             imbalance(buy, sell).alias("imbalance"),
         )
     )
-    levels = broadcast_if_small(bars.groupBy(*MARKET).agg(F.avg("volume").alias("level")))
+    levels = bars.groupBy(*MARKET).agg(F.avg("volume").alias("level"))
     excess = F.col("volume") - F.col("level")
     same_minute = Window.partitionBy("minute_kst", "symbol")
     elsewhere = F.try_divide(
         F.sum(excess).over(same_minute) - excess, F.count(excess).over(same_minute) - 1
     )
-    return bars.join(levels, list(MARKET)).select(
+    return lookup(bars, levels, MARKET).select(
         *bars.columns, (excess - elsewhere).alias("disagreement")
     )
 
@@ -77,7 +78,7 @@ def score_bars(signals: DataFrame, norms: DataFrame, threshold: float = 4.0) ->
         *(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items())
     )
     fault = F.when(unreadable, "unreadable").when(length > threshold, strongest["name"])
-    return signals.join(broadcast_if_small(norms), list(MARKET), "left").select(
+    return lookup(signals, norms, MARKET, "left").select(
         *BAR_KEY,
         *VOLUMES,
         *(value.alias(f"{name}_z") for name, value in deviations.items()),

@@ -1,78 +1,91 @@
 """Forecasts of a market's next minute: its volume, and which side will lead.
 
 Features come only from bars before the minute in question. They are ratios and shares, so one
-model serves markets of every size and unit.
+model serves markets of every size and unit. Fitting and scoring each read only their own minutes.
 """
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import from_kst
+from takerflow.functions.clock import shift_minutes, to_kst
 from takerflow.functions.numbers import finite_or_null, or_zero
 from takerflow.functions.sides import imbalance
-from takerflow.models.training import RIDGE, apply_saved, chance_of_one, fit_and_save
+from takerflow.models.training import (
+    apply_classifier,
+    apply_regression,
+    fit_classifier,
+    fit_regression,
+)
 from takerflow.operators.ordering import with_nearby_minutes
 from takerflow.schemas import BAR_KEY, MARKET, VOLUMES
 
 # The windows, in minutes, over which earlier bars are averaged.
-LEVEL_MINUTES = 60
+HISTORY_MINUTES = 60
 VOLUME_FEATURES = {f"volume_{minutes}": minutes for minutes in (1, 2, 5, 15)}
 FLOW_FEATURES = {f"imbalance_{minutes}": minutes for minutes in (1, 2, 5, 15)}
 # The logarithm of a volume near the greatest that a double holds.
 MOST_LOG_VOLUME = 700.0
 
 
-def volume_examples(bars: DataFrame) -> DataFrame:
+def fit_volume_model(bars: DataFrame, until: datetime, path: str) -> None:
+    """Fit and save a regression of log volume on the bars before an instant."""
+    fit_regression(_volume_examples(bars.where(~_since(until))), list(VOLUME_FEATURES), path)
+
+
+def forecast_volume(bars: DataFrame, since: datetime, path: str) -> DataFrame:
+    """The saved model's forecast for each bar from an instant on that follows a bar."""
+    examples = _volume_examples(bars.where(_since(since, HISTORY_MINUTES))).where(_since(since))
+    log_volume = F.least(F.col("level") + F.col("prediction"), F.lit(MOST_LOG_VOLUME))
+    forecast = F.greatest(F.expm1(log_volume), F.lit(0.0))
+    return apply_regression(examples, list(VOLUME_FEATURES), path).select(
+        *BAR_KEY, "actual_volume", "previous_volume", forecast.alias("predicted_volume")
+    )
+
+
+def fit_direction_model(bars: DataFrame, until: datetime, path: str) -> None:
+    """Fit and save a classifier of whether buys lead, on the bars before an instant."""
+    fit_classifier(_direction_examples(bars.where(~_since(until))), list(FLOW_FEATURES), path)
+
+
+def predict_direction(bars: DataFrame, since: datetime, path: str) -> DataFrame:
+    """The saved model's chance that buys lead, for each such bar from an instant on."""
+    examples = _direction_examples(bars.where(_since(since, HISTORY_MINUTES))).where(_since(since))
+    return apply_classifier(examples, list(FLOW_FEATURES), path).select(
+        *BAR_KEY, (F.col("label") == 1).alias("buy_led"), F.col("chance").alias("buy_probability")
+    )
+
+
+def _volume_examples(bars: DataFrame) -> DataFrame:
     """The bars that follow a bar, with recent log volumes relative to the last hour's ``level``."""
     volume = F.greatest(sum(map(F.col, VOLUMES)), F.lit(0.0))
     measured = bars.select(
         *BAR_KEY,
         volume.alias("actual_volume"),
-        F.least(F.log1p(volume), F.lit(MOST_LOG_VOLUME)).alias("log_volume"),
+        F.least(F.log1p(volume), F.lit(MOST_LOG_VOLUME)).alias("label"),
     )
 
     def history(in_order: WindowSpec) -> dict[str, Column]:
-        level = _mean_before("log_volume", LEVEL_MINUTES, in_order)
         return {
             "previous_volume": _mean_before("actual_volume", 1, in_order),
-            "level": level,
-            "label": F.col("log_volume") - level,
-            **{
-                name: _mean_before("log_volume", minutes, in_order) - level
-                for name, minutes in VOLUME_FEATURES.items()
-            },
+            "level": _mean_before("label", HISTORY_MINUTES, in_order),
+            **{name: _mean_before("label", m, in_order) for name, m in VOLUME_FEATURES.items()},
         }
 
-    examples = with_nearby_minutes(measured, MARKET, history, before=LEVEL_MINUTES)
-    return examples.where(F.col("previous_volume").isNotNull())
+    examples = with_nearby_minutes(measured, MARKET, history, before=HISTORY_MINUTES)
+    relative = {name: F.col(name) - F.col("level") for name in ("label", *VOLUME_FEATURES)}
+    return examples.where(F.col("previous_volume").isNotNull()).withColumns(relative)
 
 
-def fit_volume_model(examples: DataFrame, until: datetime, path: str) -> None:
-    """Fit and save a regression of log volume on the examples before an instant."""
-    regression = LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=False)
-    fit_and_save(regression, examples.where(_before(until)), list(VOLUME_FEATURES), path)
-
-
-def forecast_volume(examples: DataFrame, since: datetime, path: str) -> DataFrame:
-    """The saved model's forecast for the examples from an instant on."""
-    log_volume = F.least(F.col("level") + F.col("prediction"), F.lit(MOST_LOG_VOLUME))
-    forecast = F.greatest(F.expm1(log_volume), F.lit(0.0))
-    return apply_saved(examples.where(~_before(since)), path).select(
-        *BAR_KEY, "actual_volume", "previous_volume", forecast.alias("predicted_volume")
-    )
-
-
-def direction_examples(bars: DataFrame) -> DataFrame:
+def _direction_examples(bars: DataFrame) -> DataFrame:
     """The bars that follow a bar, with the mean taker imbalance of recent minutes."""
     buy, sell = map(F.col, VOLUMES)
+    share = imbalance(F.greatest(buy, F.lit(0.0)), F.greatest(sell, F.lit(0.0)))
     measured = bars.select(
         *BAR_KEY,
         (buy > sell).cast("double").alias("label"),
-        or_zero(finite_or_null(imbalance(buy, sell))).alias("imbalance"),
+        or_zero(finite_or_null(share)).alias("imbalance"),
     )
 
     def history(in_order: WindowSpec) -> dict[str, Column]:
@@ -82,22 +95,9 @@ def direction_examples(bars: DataFrame) -> DataFrame:
     return examples.where(F.col("imbalance_1").isNotNull())
 
 
-def fit_direction_model(examples: DataFrame, until: datetime, path: str) -> None:
-    """Fit and save a classifier of whether buys lead, on the examples before an instant."""
-    classifier = LogisticRegression(regParam=RIDGE, maxIter=25, tol=1e-5)
-    fit_and_save(classifier, examples.where(_before(until)), list(FLOW_FEATURES), path)
-
-
-def predict_direction(examples: DataFrame, since: datetime, path: str) -> DataFrame:
-    """The saved model's chance that buys lead, for the examples from an instant on."""
-    return apply_saved(examples.where(~_before(since)), path).select(
-        *BAR_KEY, (F.col("label") == 1).alias("buy_led"), chance_of_one().alias("buy_probability")
-    )
-
-
 def _mean_before(column: str, minutes: int, in_order: WindowSpec) -> Column:
     return F.avg(column).over(in_order.rangeBetween(-minutes, -1))
 
 
-def _before(instant: datetime) -> Column:
-    return from_kst("minute_kst") < F.lit(instant)
+def _since(instant: datetime, minutes_earlier: int = 0) -> Column:
+    return F.col("minute_kst") >= shift_minutes(to_kst(F.lit(instant)), -minutes_earlier)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.clock import HOUR, period_start
 from takerflow.functions.numbers import finite_or_null, or_zero
+from takerflow.operators.joins import lookup
 from takerflow.schemas import BUY_VOLUME, MARKET, SELL_VOLUME
 from takerflow.workspace import materialize
 
@@ -24,7 +25,7 @@ def market_hours(bars: DataFrame, least_bars: int = 10) -> DataFrame:
     )
     markets = hours.groupBy(*MARKET).agg((F.sum("volume") / F.sum("bars")).alias("usual"))
     return (
-        hours.join(markets, list(MARKET))
+        lookup(hours, markets, MARKET)
         .where((F.col("bars") >= least_bars) & (F.col("volume") > 0) & (F.col("usual") > 0))
         .select(
             *MARKET,

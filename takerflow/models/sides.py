@@ -6,13 +6,12 @@ The features never look at any trade's side.
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takerflow.functions.numbers import is_positive_finite, or_zero
 from takerflow.functions.sides import BUY, SELL, side_from_label
-from takerflow.models.training import RIDGE, apply_saved, fit_and_save
+from takerflow.models.training import apply_classifier, fit_classifier
 from takerflow.operators.ordering import BLOCK, id_block, with_even_blocks
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
@@ -60,14 +59,13 @@ def side_examples(archive: DataFrame) -> DataFrame:
 def fit_side_model(examples: DataFrame, until: datetime, path: str) -> None:
     """Fit and save a classifier on the trades with a known side before an instant."""
     label = (F.col("known_side") == BUY).cast("double")
-    classifier = LogisticRegression(regParam=RIDGE, maxIter=25, tol=1e-4)
-    fit_and_save(classifier, examples.where(_teaches(until)).withColumn("label", label), FEATURES, path)
+    fit_classifier(examples.where(_teaches(until)).withColumn("label", label), FEATURES, path)
 
 
 def infer_sides(examples: DataFrame, fitted_until: datetime, path: str) -> DataFrame:
     """The saved model's side for every trade that it did not learn from."""
-    side = F.when(F.col("prediction") == 1, BUY).otherwise(SELL)
-    return apply_saved(examples.where(~_teaches(fitted_until)), path).select(
+    side = F.when(F.col("chance") > 0.5, BUY).otherwise(SELL)
+    return apply_classifier(examples.where(~_teaches(fitted_until)), FEATURES, path).select(
         *MARKET, "trade_id", "known_side", side.alias("predicted_side")
     )
 

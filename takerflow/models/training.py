@@ -1,38 +1,62 @@
-"""Fitting, saving and applying the supervised models."""
+"""Fitting, saving and applying the supervised models.
+
+Features must be 0 where nothing is known. Two such blank examples, labelled 0 and 1, are added to
+every fit as a weak prior, so that a history that is empty or one-sided still gives a usable model.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takerflow.workspace import materialize
+
 # Keeps the fit defined when features are constant or repeat each other.
 RIDGE = 1e-4
+FEATURE_STEPS = 10
+
 
+def fit_regression(examples: DataFrame, features: Sequence[str], path: str) -> None:
+    """Fit a line through the origin to the column ``label``, and save it to a new folder."""
+    rows = examples.select("label", *features, F.lit(1).alias("count"))
+    line = LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=False, weightCol="count")
+    line.fit(_training_rows(rows, features)).save(path)
 
-def fit_and_save(
-    estimator: Estimator, examples: DataFrame, features: Sequence[str], path: str
-) -> None:
-    """Fit the column ``label`` and save the model to ``path``, which must be new.
 
-    Features must be 0 where nothing is known. Two such blank examples, labelled 0 and 1, act as a
-    weak prior, so that a history that is empty or has one label only still gives a usable model.
+def fit_classifier(examples: DataFrame, features: Sequence[str], path: str) -> None:
+    """Fit a logistic model to the 0 or 1 in the column ``label``, and save it to a new folder.
+
+    Features must lie from -1 to 1. They are rounded to a grid and equal examples are counted, so
+    the history is read once and the solver's iterations take the same time however long it is.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), *(F.lit(0.0).alias(name) for name in features)
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = examples.select("label", *features).unionByName(prior)
-    Pipeline(stages=[assembler, estimator]).fit(rows).save(path)
+    grid = ((F.rint(F.col(name) * FEATURE_STEPS) / FEATURE_STEPS).alias(name) for name in features)
+    cells = examples.groupBy("label", *grid).count()
+    classifier = LogisticRegression(regParam=RIDGE, maxIter=25, tol=1e-4, weightCol="count")
+    classifier.fit(_training_rows(cells, features)).save(path)
 
 
-def apply_saved(rows: DataFrame, path: str) -> DataFrame:
-    """The rows with the ``prediction`` of the model at ``path``."""
-    return PipelineModel.load(path).transform(rows)
+def apply_regression(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
+    """The rows with the ``prediction`` of the regression saved at ``path``."""
+    return LinearRegressionModel.load(path).transform(_with_vector(rows, features))
+
+
+def apply_classifier(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
+    """The rows with the ``chance`` of the label 1, by the classifier saved at ``path``."""
+    scored = LogisticRegressionModel.load(path).transform(_with_vector(rows, features))
+    return scored.withColumn("chance", vector_to_array("probability")[1])
+
+
+def _training_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    prior = rows.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"),
+        *(F.lit(0.0).alias(name) for name in features),
+        F.lit(1).alias("count"),
+    )
+    return _with_vector(materialize(rows.unionByName(prior)), features)
 
 
-def chance_of_one() -> Column:
-    """A classifier's probability of the label 1."""
-    return vector_to_array("probability")[1]
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features)))

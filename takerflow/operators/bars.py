@@ -25,6 +25,7 @@ from takerflow.functions.clock import (
 )
 from takerflow.functions.numbers import floor_div, or_zero, sum_where
 from takerflow.functions.sides import BUY, SELL, has_side, is_buy, is_sell
+from takerflow.operators.joins import lookup
 from takerflow.operators.trades import dedup_polled, taker_trades
 from takerflow.schemas import BUY_VOLUME, MARKET, POLLED_RUN, SELL_VOLUME, VOLUMES
 from takerflow.workspace import materialize, spread_out
@@ -102,9 +103,9 @@ def fill_spans(
     sparse: DataFrame, spans: DataFrame, keys: Sequence[str], values: Sequence[str] = VOLUMES
 ) -> DataFrame:
     """The values for every minute of the spans, 0 where ``sparse`` has no row."""
-    minute = [*keys, "minute_kst"]
-    filled = minute_grid(spans, keys).join(sparse, minute, "left")
-    return filled.select(*minute, *(F.coalesce(name, F.lit(0)).alias(name) for name in values))
+    filled = minute_grid(spans, keys).join(sparse.hint("merge"), ["minute_kst", *keys], "left")
+    zeros = (F.coalesce(name, F.lit(0)).alias(name) for name in values)
+    return filled.select(*keys, "minute_kst", *zeros)
 
 
 def align_by_time(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,8 +138,8 @@ def position_pairs(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     sells = sums.select(
         *keys, F.col("minute_kst").alias("paired_minute_kst"), F.col(SELL_VOLUME).alias("paired")
     )
-    pairs = grid.join(sums, [*keys, "minute_kst"], "left").join(
-        sells, [*keys, "paired_minute_kst"], "left"
+    pairs = grid.join(sums.hint("merge"), ["minute_kst", *keys], "left").join(
+        sells.hint("merge"), ["paired_minute_kst", *keys], "left"
     )
     return pairs.select(
         *keys,
@@ -186,4 +187,4 @@ def stamp_created_at(bars: DataFrame, created_at: datetime | None = None) -> Dat
 def stamp_with_last_poll(bars: DataFrame, polled: DataFrame) -> DataFrame:
     """Give each run's bars the time of its last poll as load time, which a rerun reproduces."""
     load_times = polled.groupBy("run_id").agg(F.max("polled_at").alias("created_at"))
-    return bars.join(load_times, "run_id")
+    return lookup(bars, load_times, ["run_id"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takerflow.operators.joins import lookup
 from takerflow.workspace import materialize
 
 
@@ -30,12 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move the lower end of every edge to the least node that this end knows."""
-    moved = edges.join(nodes, F.col("low") == F.col("node"))
+    moved = lookup(edges, nodes.withColumnRenamed("node", "low"), ["low"], size="degree")
     return moved.select("high", F.col("component").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its lower neighbours, to the least of those neighbours."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(attached.alias("high"), F.col("least").alias("low"))
+    stars = lookup(edges, least, ["high"], size="degree")
+    return stars.select(attached.alias("high"), F.col("least").alias("low"))

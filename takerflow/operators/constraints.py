@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions.clock import parse_minute
+from takerflow.operators.joins import lookup
 from takerflow.schemas import MARKET, VOLUMES
 
 
 def with_exchange_name(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the dimension's ``exchange_name`` for each row's ``exch_id``, null if it has none."""
     numbered = rows.withColumn("exchange_id", F.col("exch_id").try_cast("bigint"))
-    return numbered.join(dimension, "exchange_id", "left").drop("exchange_id")
+    return lookup(numbered, dimension, ["exchange_id"], "left").drop("exchange_id")
 
 
 def with_exchange_id(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the dimension's least ``exchange_id`` for each row's name, null if it has none."""
     ids = dimension.groupBy("exchange_name").agg(F.min("exchange_id").alias("exchange_id"))
-    return rows.join(ids, "exchange_name", "left")
+    return lookup(rows, ids, ["exchange_name"], "left")
 
 
 def broken_rows(loads: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def refused_loads(loads: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def accepted_bars(loads: DataFrame, refused: DataFrame) -> DataFrame:
     """The rows of all loads but the refused, as stored bars with their ``load_id``."""
-    return loads.join(refused, "load_id", "left_anti").select(
+    return lookup(loads, refused.select("load_id"), ["load_id"], "left_anti").select(
         "load_id",
         *MARKET,
         parse_minute("minute_text").alias("minute_kst"),

@@ -14,71 +14,25 @@ from takerflow.functions.numbers import is_malformed_number, parse_number
 from takerflow.functions.sides import side_from_flag, side_from_label
 
 POLL_COLUMNS = ("poll_id", "run_id", "exchange_name", "symbol", "polled_at")
-REJECT_KEY = ("poll_id", "record_no")
-REJECT_COLUMNS = (*REJECT_KEY, "exchange_name", "symbol", "reason", "raw_text")
+RECORD_KEY = ("poll_id", "record_no")
+REJECT_COLUMNS = (*RECORD_KEY, "exchange_name", "symbol", "reason", "raw_text")
 
-STRICT_JSON = {"allowSingleQuotes": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
 JSON_FLOAT = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
 
 
-def _own_column(exchange: Exchange, value: Column) -> Column:
-    return F.when(F.col("exchange_name") == exchange.name, value).alias(exchange.name)
-
-
-def _once(**values: Column) -> Column:
-    """The values as columns that later filters read rather than recompute.
-
-    Catalyst pushes a filter through a projection by copying the projection's expressions into it,
-    which would parse the JSON again for every mention. It can't push one through a generator.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
-
-
-def _parse_body(exchange: Exchange) -> Column:
-    # Spark respells a bare 0.50 as 0.5. Quoting quantities keeps their text, by which trades
-    # without an id are told apart.
-    field = f'"{exchange.qty_field}"'
-    body = F.regexp_replace("payload", rf"{field}\s*:\s*({JSON_FLOAT})", f'{field}:"$1"')
-    # Spark ignores whatever follows the first JSON value. The field after the body is reached
-    # only if the body is one whole value, whatever its type.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"body {exchange.body_schema}, whole boolean", STRICT_JSON)
-
-
-def _elements(exchange: Exchange) -> Column:
-    body = F.col(exchange.name)["body"]
-    return body[exchange.envelope] if exchange.envelope else body
-
-
 def split_bodies(payloads: DataFrame) -> DataFrame:
     """One row per poll, with its ``elements`` as JSON texts, or the ``reason`` that it has none."""
     parsed = payloads.select("*", *(_own_column(e, _parse_body(e)) for e in EXCHANGES))
     elements = per_exchange(_elements)
     reason = (
-        F.when(~F.col("exchange_name").isin(*EXCHANGE_NAMES), "unknown_exchange")
+        F.when(elements.isNotNull(), None)
+        .when(~F.col("exchange_name").isin(*EXCHANGE_NAMES), "unknown_exchange")
         .when(F.col("payload").isNull() | (F.col("payload") == ""), "no_body")
-        .when(per_exchange(lambda exchange: F.col(exchange.name)["whole"]).isNull(), "not_json")
-        .when(elements.isNull(), "no_trade_array")
+        .when(_is_one_value(_parse_whole(F.col("payload"), "string")), "no_trade_array")
+        .otherwise("not_json")
     )
-    return parsed.select(
-        *payloads.columns,
-        reason.alias("reason"),
-        F.when(reason.isNull(), elements).alias("elements"),
-    )
-
-
-def _field(exchange: Exchange, name: str | None) -> Column:
-    return F.col(exchange.name)[name] if name else F.lit(None).cast("string")
-
-
-def _time(exchange: Exchange) -> Column:
-    parse = parse_epoch_millis if exchange.epoch_time else parse_iso_instant
-    return parse(_field(exchange, exchange.time_field))
-
-
-def _side(exchange: Exchange) -> Column:
-    read = side_from_flag if exchange.maker_flag else side_from_label
-    return read(_field(exchange, exchange.side_field))
+    return parsed.select(*payloads.columns, reason.alias("reason"), elements.alias("elements"))
 
 
 def decode_records(payloads: DataFrame) -> DataFrame:
@@ -139,3 +93,59 @@ def accepted_trades(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The bodies and elements that can't be used, once each even if their poll was repeated."""
     return records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()
+
+
+def _parse_whole(text: Column, schema: str) -> Column:
+    """Parse JSON text inside a wrapper, from which ``_is_one_value`` can tell that it was whole.
+
+    On its own, Spark ignores whatever follows the first value, and returns what it could read of a
+    broken one.
+    """
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
+    wrapper = f"found array<{schema}>, closed boolean, unparsed string"
+    return F.from_json(wrapped, wrapper, STRICT_JSON)
+
+
+def _is_one_value(wrapper: Column) -> Column:
+    return wrapper["unparsed"].isNull() & wrapper["closed"] & (F.array_size(wrapper["found"]) == 1)
+
+
+def _parse_body(exchange: Exchange) -> Column:
+    # Spark respells a bare 0.50 as 0.5. Quoting quantities keeps their text, by which trades
+    # without an id are told apart.
+    field = f'"{exchange.qty_field}"'
+    body = F.regexp_replace("payload", rf"{field}\s*:\s*({JSON_FLOAT})", f'{field}:"$1"')
+    return _parse_whole(body, exchange.body_schema)
+
+
+def _elements(exchange: Exchange) -> Column:
+    wrapper = F.col(exchange.name)
+    body = F.get(wrapper["found"], 0)
+    return F.when(_is_one_value(wrapper), body[exchange.envelope] if exchange.envelope else body)
+
+
+def _own_column(exchange: Exchange, value: Column) -> Column:
+    return F.when(F.col("exchange_name") == exchange.name, value).alias(exchange.name)
+
+
+def _once(**values: Column) -> Column:
+    """The values as columns that later filters read rather than recompute.
+
+    Catalyst pushes a filter through a projection by copying the projection's expressions into it,
+    which would parse the JSON again for every mention. It can't push one through a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
+def _field(exchange: Exchange, name: str | None) -> Column:
+    return F.col(exchange.name)[name] if name else F.lit(None).cast("string")
+
+
+def _time(exchange: Exchange) -> Column:
+    parse = parse_epoch_millis if exchange.epoch_time else parse_iso_instant
+    return parse(_field(exchange, exchange.time_field))
+
+
+def _side(exchange: Exchange) -> Column:
+    read = side_from_flag if exchange.maker_flag else side_from_label
+    return read(_field(exchange, exchange.side_field))

@@ -56,17 +56,16 @@ def with_even_blocks(
     quantiles = measured.approxQuantile("value", shares, 0.25 / count)
     cuts = sorted({cut for cut in quantiles if math.isfinite(cut)}) or [0.0]
 
-    slicer = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf], inputCol="point", outputCol="slice", handleInvalid="keep"
-    )
+    splits = [-math.inf, *cuts, math.inf]
+    slicer = Bucketizer(splits=splits, inputCol="point", outputCol="slice", handleInvalid="keep")
     sliced = slicer.transform(rows.withColumn("point", value.cast("double")))
     on_cut = F.col("point").isin(cuts)
     parts = [
         2 * F.col("slice").cast("int") + (~on_cut).cast("int"),
         *(F.when(on_cut, part) for part in ([value, *ties] if ties else [])),
     ]
-    block = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(parts))) if ties else parts[0]
-    return sliced.select(*rows.columns, block.alias(BLOCK))
+    named = (part.alias(f"part{n}") for n, part in enumerate(parts))
+    return sliced.select(*rows.columns, (F.struct(*named) if ties else parts[0]).alias(BLOCK))
 
 
 def _running(
@@ -75,27 +74,28 @@ def _running(
     order: Sequence[ColumnOrName],
     terms: Mapping[str, Column],
     aggregate: Callable[[ColumnOrName], Column],
-    combine: Callable[[Column, Column], Column],
+    combine: Callable[[str, str], Column],
     inclusive: bool,
 ) -> DataFrame:
-    start = Window.unboundedPreceding
-    earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(start, -1)
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    so_far = in_block.rowsBetween(start, Window.currentRow if inclusive else -1)
+    start, end = Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    block = [*reversed(keys), BLOCK]
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy(BLOCK).rowsBetween(start, -1)
+    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(start, end)
 
-    totals = rows.groupBy(*keys, BLOCK).agg(*(aggregate(t).alias(n) for n, t in terms.items()))
+    totals = rows.groupBy(*block).agg(*(aggregate(t).alias(n) for n, t in terms.items()))
     carried = totals.select(
-        *keys,
-        BLOCK,
+        *block,
         *(aggregate(name).over(earlier_blocks).alias(f"carried_{name}") for name in terms),
-        *(aggregate(name).over(Window.partitionBy(*keys)).alias(f"{name}_total") for name in terms),
+        *(aggregate(name).over(group).alias(f"{name}_total") for name in terms),
     )
-    results = (
-        combine(F.col(f"carried_{name}"), aggregate(term).over(so_far)).alias(name)
-        for name, term in terms.items()
+    # The window leaves the rows partitioned and sorted just as the join needs them.
+    in_block = rows.withColumns({n: aggregate(t).over(so_far) for n, t in terms.items()})
+    return in_block.join(carried.hint("merge"), block).select(
+        *rows.columns,
+        *(combine(f"carried_{name}", name).alias(name) for name in terms),
+        *(f"{name}_total" for name in terms),
     )
-    whole_group = (f"{name}_total" for name in terms)
-    return rows.join(carried, [*keys, BLOCK]).select(*rows.columns, *results, *whole_group)
 
 
 def running_sums(
@@ -110,7 +110,7 @@ def running_sums(
     The sum over the whole group is added too, as ``<name>_total``.
     """
 
-    def add(carried: Column, own: Column) -> Column:
+    def add(carried: str, own: str) -> Column:
         return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))
 
     return _running(rows, keys, order, terms, F.sum, add, inclusive)
@@ -148,7 +148,8 @@ def with_nearby_minutes(
     )
     numbered = bars.withColumn("minute_no", minute_number("minute_kst"))
     copies = numbered.withColumn(BLOCK, F.explode(days_served))
-    measured = copies.withColumns(dict(columns(Window.partitionBy(*keys, BLOCK).orderBy(number))))
+    in_day = Window.partitionBy(*reversed(keys), BLOCK).orderBy(number)
+    measured = copies.withColumns(dict(columns(in_day)))
     own_day = F.col(BLOCK) == floor_div(number, MINUTES_PER_DAY)
     return measured.where(own_day).drop(BLOCK, "minute_no")
 

@@ -2,8 +2,9 @@
 
 Joining requests to the rows in their ranges would pair every request for a busy market with that
 market's whole history. Instead the rows are numbered once, each request learns the numbers at the
-two ends of its range, and it then fetches exactly the numbers that it wants. The work is in
-proportion to the rows, the requests and the answers, however wide the ranges are.
+two ends of its range, and it then fetches only the short chunks of numbers that hold its page. The
+work is in proportion to the rows, the requests and the answers, however wide the ranges are, and
+the answers themselves are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,70 +13,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions import ColumnOrName
-from takerflow.operators.ordering import BLOCK, id_block, running_sums, with_even_blocks
+from takerflow.operators.joins import salted_join
+from takerflow.operators.numbering import (
+    place_in_partition,
+    rows_in_earlier_partitions,
+    sort_evenly,
+)
 from takerflow.workspace import materialize, spread_out
 
-# Microseconds from the epoch to a time beyond any row's.
+CHUNK_BITS = 5
+# Beyond the time of any row.
 OPEN_END = 2**62
 
 
 def fetch_pages(
-    rows: DataFrame,
-    requests: DataFrame,
-    keys: Sequence[str],
-    tie_order: Sequence[ColumnOrName],
-    tie_block: Column,
-    spread_like: DataFrame,
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], tie_order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Each request's page of the rows that have its keys, with its own columns and ``row_no``.
 
     Args:
-        rows: The keys, the instant ``at``, and any values.
-        requests: ``request_id``, the keys, the instants ``since`` and ``until`` (both included,
-            null for an open end), the rows to ``skip`` and to ``take``, and ``newest_first``.
-        keys: The columns in which a row must equal a request.
-        tie_order: The order, oldest first, among rows of one instant.
-        tie_block: Cuts the rows of one instant into bounded stretches of ``tie_order``.
-        spread_like: A cheap table whose ``at`` is spread much like that of the rows.
+        rows: The keys, the time ``at`` as a whole number, and any values.
+        requests: ``request_id``, the keys, the times ``first`` and ``last`` (both included, null
+            for an open end), the rows to ``skip`` and to ``take``, and ``newest_first``.
+        keys: The columns in which a row must equal a request, the most varied one first.
+        tie_order: The order, oldest first, among rows of one time.
     """
-    timeline = materialize(_numbered(rows, requests, keys, tie_order, tie_block, spread_like))
-    ranges = (
-        timeline.where(F.col("request_id").isNotNull())
-        .groupBy("request_id", *keys)
-        .agg(F.min("position").alias("before"), F.max("position").alias("last"))
+    values = [name for name in rows.columns if name not in keys]
+    timeline = sort_evenly(
+        rows.unionByName(_markers(requests, keys), allowMissingColumns=True),
+        [*keys, "at", F.asc_nulls_first("request.request_id"), *tie_order],
+        keep=["request", *values],
     )
-    size = F.least("take", F.col("last") - F.col("before") - F.col("skip")).cast("int")
-    pages = spread_out(requests.join(ranges, ["request_id", *keys]).where(size > 0), "request_id")
-    step = F.col("skip").cast("bigint") + F.col("row_no")
-    position = F.when(F.col("newest_first"), F.col("last") + 1 - step).otherwise(
-        F.col("before") + step
+    ordered = timeline.where(F.col("request").isNull()).drop("request")
+    earlier = rows_in_earlier_partitions(ordered)
+    numbered = ordered.withColumn("position", earlier + place_in_partition())
+
+    position, low, high = F.col("position"), F.col("low"), F.col("high")
+    pages = materialize(spread_out(_page_bounds(timeline, earlier), "request_id"))
+    candidates = salted_join(
+        pages.withColumn("chunk", F.explode(F.sequence(_chunk(low), _chunk(high)))),
+        numbered.withColumn("chunk", _chunk(position)),
+        ["chunk"],
+        fan_out=2**CHUNK_BITS,
     )
-    wanted = pages.withColumn("row_no", F.explode(F.sequence(F.lit(1), size))).select(
-        *requests.columns, "row_no", position.alias("position")
+    row_no = F.when(F.col("newest_first"), high - position).otherwise(position - low) + 1
+    return candidates.where(position.between(low, high)).select(
+        *requests.columns, row_no.cast("int").alias("row_no"), *values
     )
-    numbered_rows = timeline.where(F.col("request_id").isNull()).drop("request_id")
-    return wanted.join(numbered_rows, ["position", *keys]).drop("position")
 
 
-def _numbered(
-    rows: DataFrame,
-    requests: DataFrame,
-    keys: Sequence[str],
-    tie_order: Sequence[ColumnOrName],
-    tie_block: Column,
-    spread_like: DataFrame,
-) -> DataFrame:
-    """The rows, and two markers per request, each with the count of rows up to it."""
-    before = F.coalesce(F.unix_micros("since") - 1, F.lit(-OPEN_END))
-    until = F.coalesce(F.unix_micros("until"), F.lit(OPEN_END))
-    ends = F.array(F.timestamp_micros(before), F.timestamp_micros(until))
-    markers = requests.where(before < until).select("request_id", *keys, F.explode(ends).alias("at"))
-    is_marker = F.col("request_id").isNotNull()
-    blocked = with_even_blocks(
-        rows.unionByName(markers, allowMissingColumns=True),
-        F.unix_micros("at"),
-        ties=[is_marker, F.coalesce(id_block("request_id"), tie_block)],
-        spread_like=spread_like.select("at").union(markers.select("at")),
+def _chunk(position: Column) -> Column:
+    return F.shiftright(position, CHUNK_BITS)
+
+
+def _markers(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two rows per request, which sort just before and just after the rows in its range."""
+    before = F.coalesce(F.col("first") - 1, F.lit(-OPEN_END))
+    last = F.coalesce("last", F.lit(OPEN_END))
+    ends = F.explode(F.array(before, last)).alias("at")
+    return requests.where(before < last).select(*keys, F.struct("*").alias("request"), ends)
+
+
+def _page_bounds(timeline: DataFrame, earlier: Column) -> DataFrame:
+    """The requests that get any rows, with the ``low`` and ``high`` position of their page."""
+    # A marker's place among all rows, less its place among the markers, counts the rows before it.
+    markers = (
+        timeline.select("request", place_in_partition().alias("place"))
+        .where(F.col("request").isNotNull())
+        .select("request", (earlier + F.col("place") - place_in_partition()).alias("rows_before"))
+    )
+    ranges = markers.groupBy("request").agg(
+        F.min("rows_before").alias("oldest"), (F.max("rows_before") - 1).alias("newest")
     )
-    order = ["at", is_marker, *tie_order]
-    return running_sums(blocked, keys, order, {"position": (~is_marker).cast("int")}).drop(BLOCK)
+    oldest, newest, skip, take = map(F.col, ("oldest", "newest", "request.skip", "request.take"))
+    start = F.when(F.col("request.newest_first"), newest - skip - take + 1).otherwise(oldest + skip)
+    low, high = F.greatest(start, oldest), F.least(start + take - 1, newest)
+    return ranges.where(low <= high).select("request.*", low.alias("low"), high.alias("high"))

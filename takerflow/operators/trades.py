@@ -6,10 +6,11 @@ a trade that was delivered a billion times does not land in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import EXCHANGES, exchange_has
+from takerflow.functions import ColumnOrName
 from takerflow.functions.numbers import (
     is_malformed_number,
     is_positive_finite,
@@ -20,9 +21,10 @@ from takerflow.functions.sides import has_side, side_from_flag, side_from_label
 from takerflow.schemas import MARKET
 
 LOOK_ALIKE = ("time_kst", "side", "qty_text")
+IDENTITY = ("trade_id", "look")
 
 
-def distinct_trades(archive: DataFrame, *columns: str | Column) -> DataFrame:
+def distinct_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per archived trade, with its market, its id and the given columns.
 
     Deliveries with one market and id are equal throughout, so no choice between them is needed.
@@ -30,19 +32,19 @@ def distinct_trades(archive: DataFrame, *columns: str | Column) -> DataFrame:
     return archive.select(*MARKET, "trade_id", *columns).distinct()
 
 
-def taker_trades(archive: DataFrame, *columns: str | Column) -> DataFrame:
+def taker_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The archived trades that have a taker side, with time, side and ``qty`` (0 if unknown)."""
     qty = or_zero("qty").alias("qty")
     return distinct_trades(archive.where(has_side()), "time_utc", "side", qty, *columns)
 
 
-def sized_trades(archive: DataFrame, *columns: str | Column) -> DataFrame:
+def sized_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The taker trades whose quantity is positive and finite."""
     return taker_trades(archive.where(is_positive_finite("qty")), *columns)
 
 
 def with_taker_side(polled: DataFrame) -> DataFrame:
-    """Polled rows in the shape of decoded trades: one ``side``, ``qty_text`` and numeric ``qty``."""
+    """Polled rows shaped like decoded trades: one ``side``, ``qty_text`` and numeric ``qty``."""
     by_flag = F.col("exch_id").isin([e.code for e in EXCHANGES if e.maker_flag])
     side = F.when(by_flag, side_from_flag("is_buyer_maker")).otherwise(side_from_label("side"))
     columns = {"side": side, "qty_text": F.col("qty"), "qty": parse_number("qty")}
@@ -59,46 +61,42 @@ def unusable_deliveries(polled: DataFrame) -> DataFrame:
     return polled.where(is_malformed_number("qty")).withColumn("reason", F.lit("bad_quantity"))
 
 
-def with_identity(deliveries: DataFrame) -> DataFrame:
-    """Add ``identity``, which is equal for the deliveries of one trade in a market.
+def with_look(deliveries: DataFrame) -> DataFrame:
+    """Add ``look``, so that the deliveries of one trade in a market are equal in ``IDENTITY``.
 
-    It is the trade's id. Without an id, it is the second, the side and the quantity as spelled.
-    Being a struct, it also matches in joins where some of these are null.
+    A trade is known by its id. Without one, its look is its second, side and quantity as spelled.
     """
-    no_id = F.col("trade_id").isNull()
-    looks = (F.when(no_id, F.col(name)).alias(name) for name in LOOK_ALIKE)
-    return deliveries.withColumn("identity", F.struct("trade_id", *looks))
+    return deliveries.withColumn("look", F.when(F.isnull("trade_id"), F.struct(*LOOK_ALIKE)))
 
 
 def first_deliveries(
-    deliveries: DataFrame, scope: Sequence[str], order: Sequence[str], keep: Sequence[str] = ()
+    deliveries: DataFrame, scope: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """One row per trade in each scope: its first delivery by ``order``, nulls last.
+    """One row per trade in each scope: its first delivery by ``order``, which has ``qty_text``.
 
-    The row has the scope, ``identity``, ``trade_id``, the columns of ``order`` and ``keep``, and
-    the number of ``deliveries``.
+    The row has the scope, ``IDENTITY``, the columns of ``order``, the numeric ``qty`` and the
+    number of ``deliveries``.
     """
-    ranking = [part for name in order for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    # The aggregation sorts by its keys. A leading hash settles nearly every comparison at once.
-    spread = F.xxhash64(*scope, "identity").alias("spread")
     trades = (
-        with_identity(deliveries)
-        .groupBy(spread, *scope, "identity")
-        .agg(F.min(F.struct(*ranking, *keep)).alias("first"), F.count("*").alias("deliveries"))
+        with_look(deliveries)
+        .groupBy(*IDENTITY, *scope)
+        .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("deliveries"))
+    )
+    return trades.select(
+        *scope, *IDENTITY, "first.*", parse_number("first.qty_text").alias("qty"), "deliveries"
     )
-    values = (f"first.{name}" for name in (*order, *keep))
-    return trades.select(*scope, "identity", "identity.trade_id", *values, "deliveries")
 
 
 def dedup_polled(polled: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The trades of the usable polled rows in each scope, each as it was first polled."""
-    order = ["polled_at", "time_kst", "qty_text", "side"]
-    return first_deliveries(usable_deliveries(polled), scope, order, keep=["qty"])
+    no_qty, no_side = F.isnull("qty_text").alias("no_qty"), F.isnull("side").alias("no_side")
+    order = ["polled_at", "time_kst", no_qty, "qty_text", no_side, "side"]
+    return first_deliveries(usable_deliveries(polled), scope, order).drop("no_qty", "no_side")
 
 
 def dedup_by_id(decoded: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The decoded trades in each scope, each as it stood in its first poll."""
-    return first_deliveries(decoded, scope, ["poll_id", "record_no"], ["time_kst", "side", "qty"])
+    return first_deliveries(decoded, scope, ["poll_id", "record_no", *LOOK_ALIKE])
 
 
 def dedup_by_row(decoded: DataFrame, scope: Sequence[str]) -> DataFrame:

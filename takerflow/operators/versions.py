@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions.numbers import or_zero
+from takerflow.operators.joins import lookup
 from takerflow.schemas import BAR_KEY, STORED_COLUMNS, VOLUMES
 
 # Sorting is quickest when the first key tells most rows apart.
@@ -35,10 +36,11 @@ def current_bars(stored: DataFrame) -> DataFrame:
     return keep_latest(stored).select(*BAR_KEY, *(or_zero(name).alias(name) for name in VOLUMES))
 
 
-def one_row_per_load(stored: DataFrame) -> DataFrame:
-    """The winning row of each minute and ``created_at``."""
-    loads = stored.groupBy(*MINUTE_FIRST, "created_at").agg(F.max(F.struct(*VOLUMES)).alias("best"))
-    return loads.select("*", "best.*").select(*STORED_COLUMNS)
+def one_row_per_load(stored: DataFrame, *keep: str) -> DataFrame:
+    """The winning row of each minute and ``created_at``, with the minute's columns in ``keep``."""
+    best = F.max(F.struct(*VOLUMES)).alias("best")
+    loads = stored.groupBy(*MINUTE_FIRST, "created_at", *keep).agg(best)
+    return loads.select("*", "best.*").select(*STORED_COLUMNS, *keep)
 
 
 def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ def duplicate_minutes(stored: DataFrame) -> DataFrame:
 
 def duplicate_rows(stored: DataFrame) -> DataFrame:
     """The rows of the minutes that have several, each with the minute's ``row_count``."""
-    return stored.join(duplicate_minutes(stored).select(*BAR_KEY, "row_count"), list(BAR_KEY))
+    minutes = duplicate_minutes(stored).select(*BAR_KEY, "row_count")
+    rows = lookup(stored, minutes, MINUTE_FIRST, size="row_count")
+    return rows.select(*stored.columns, "row_count")
 
 
 def latest_load_times(stored: DataFrame) -> DataFrame:
@@ -83,24 +87,25 @@ def latest_load_times(stored: DataFrame) -> DataFrame:
     return duplicate_minutes(stored).select(*BAR_KEY, "latest_created_at")
 
 
-def stale_rows(stored: DataFrame) -> DataFrame:
-    """The rows that a later load of the same minute has superseded."""
-    rows = stored.join(latest_load_times(stored), list(BAR_KEY))
-    return rows.where(F.col("created_at") < F.col("latest_created_at")).select(*stored.columns)
-
-
-def stale_versions(stored: DataFrame) -> DataFrame:
-    """The distinct minutes and load times of the stale rows."""
-    return stale_rows(stored.select(*BAR_KEY, "created_at").distinct())
+def split_stale(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a later load of the same minute has superseded, and all the others.
 
+    A whole load shares its ``created_at``, so a row is judged by its own minute: the load's other
+    minutes may have no newer version.
+    """
+    reloaded = (
+        duplicate_minutes(stored)
+        .where(F.col("first_created_at") < F.col("latest_created_at"))
+        .select(*BAR_KEY, "row_count", "latest_created_at")
+    )
+    rows = lookup(stored, reloaded, MINUTE_FIRST, "left", size="row_count")
+    stale = F.coalesce(F.col("created_at") < F.col("latest_created_at"), F.lit(False))
+    return rows.where(stale).select(*stored.columns), rows.where(~stale).select(*stored.columns)
 
-def without_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """The stored rows, less those of the listed versions.
 
-    A whole load shares its ``created_at``, so a version is matched by its minute as well: the
-    load's other minutes may have no newer version.
-    """
-    return stored.join(versions, [*BAR_KEY, "created_at"], "left_anti").select(*stored.columns)
+def distinct_versions(stored: DataFrame) -> DataFrame:
+    """Each minute and load time among the rows, once."""
+    return stored.select(*BAR_KEY, "created_at").distinct()
 
 
 def drop_null_bars(stored: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from takerflow.analytics import collection, legacy, sketches
-from takerflow.sources.tables import read_table
+from takerflow.sources.tables import read_payloads, read_table
 
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed polls, empty polls and page sizes, per exchange and hour."""
-    return collection.feed_health(read_table(spark, data_dir, "payloads"))
+    return collection.feed_health(read_payloads(spark, data_dir))
 
 
 def validate_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from takerflow.operators.decode import decode_records, rejected_records
 from takerflow.sources.archive import archive_polls, scan_archive
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import overwrite_table
-from takerflow.sources.tables import read_stored_bars, read_table
+from takerflow.sources.tables import read_payloads, read_stored_bars, read_table
 from takerflow.workspace import output_folder
 
 
@@ -29,7 +29,7 @@ def ingest_taker_volume(
     """Turn each new run's raw responses into zero-filled minute bars, and append them."""
     folder = output_folder(spark, output_dir)
     bars = ingest.ingest_payloads(
-        read_table(spark, data_dir, "payloads"),
+        read_payloads(spark, data_dir),
         BarStore(spark, f"{folder}/bars"),
         f"{folder}/rejected_payloads",
         exchange=exchange,
@@ -86,14 +86,14 @@ def decode_payload_trades(
 ) -> DataFrame:
     """Decode all exchanges' responses into one typed table of delivered trades."""
     path = f"{output_folder(spark, output_dir)}/decoded_trades"
-    return ingest.write_decoded_trades(read_table(spark, data_dir, "payloads"), path)
+    return ingest.write_decoded_trades(read_payloads(spark, data_dir), path)
 
 
 def quarantine_bad_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the responses and trades that the ingest can't use, and save them with their text."""
-    rejects = rejected_records(decode_records(read_table(spark, data_dir, "payloads")))
+    rejects = rejected_records(decode_records(read_payloads(spark, data_dir)))
     path = f"{output_folder(spark, output_dir)}/payload_quarantine"
     return overwrite_table(rejects, path).drop("raw_text")
 

@@ -22,9 +22,9 @@ def forecast_next_minute_volume(
 ) -> DataFrame:
     """Learn from the bars before the cutoff to forecast volume a minute ahead; score the rest."""
     path = _model_path(spark, output_dir, "next_minute_volume")
-    examples = materialize(next_minute.volume_examples(_bars(spark, data_dir)))
-    next_minute.fit_volume_model(examples, cutoff, path)
-    return next_minute.forecast_volume(examples, cutoff, path)
+    bars = _bars(spark, data_dir)
+    next_minute.fit_volume_model(bars, cutoff, path)
+    return next_minute.forecast_volume(bars, cutoff, path)
 
 
 def predict_flow_direction(
@@ -35,9 +35,9 @@ def predict_flow_direction(
 ) -> DataFrame:
     """Learn from the bars before the cutoff how likely buys are to lead; score the rest."""
     path = _model_path(spark, output_dir, "flow_direction")
-    examples = materialize(next_minute.direction_examples(_bars(spark, data_dir)))
-    next_minute.fit_direction_model(examples, cutoff, path)
-    return next_minute.predict_direction(examples, cutoff, path)
+    bars = _bars(spark, data_dir)
+    next_minute.fit_direction_model(bars, cutoff, path)
+    return next_minute.predict_direction(bars, cutoff, path)
 
 
 def infer_missing_sides(

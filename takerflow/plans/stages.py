@@ -22,7 +22,7 @@ from takerflow.schemas import MARKET, POLLED_RUN, VOLUMES
 from takerflow.serving import newest
 from takerflow.serving.responses import bar_as_json, bar_fields
 from takerflow.sources.bar_store import BarStore
-from takerflow.sources.tables import read_stored_bars, read_table, union_all
+from takerflow.sources.tables import read_payloads, read_stored_bars, read_table, union_all
 from takerflow.workspace import materialize, new_run_name, output_folder
 
 RECORD = ("poll_id", "record_no")
@@ -114,7 +114,7 @@ def join_exchange_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable deliveries of raw and of polled pages together; what one lacks is null."""
     shared = (*POLLED_RUN, "trade_id", "time_kst", "side", "qty")
-    raw = accepted_trades(decode_records(read_table(spark, data_dir, "payloads")))
+    raw = accepted_trades(decode_records(read_payloads(spark, data_dir)))
     polled = trades.usable_deliveries(read_table(spark, data_dir, "polled_trades"))
     return union_all([raw.select(*shared, "poll_id", "price"), polled.select(*shared, "poll_no")])
 
@@ -208,18 +208,19 @@ def latest_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that a later load of their minute has superseded."""
-    return versions.stale_rows(read_stored_bars(spark, data_dir))
+    stale, _ = versions.split_stale(read_stored_bars(spark, data_dir))
+    return stale
 
 
 def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes and load times that a clean-up would delete."""
-    return versions.stale_versions(read_stored_bars(spark, data_dir))
+    return versions.distinct_versions(stale_versions(spark, data_dir))
 
 
 def delete_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deleting the stale versions would leave, as a dry run."""
-    stored = read_stored_bars(spark, data_dir)
-    return versions.without_versions(stored, versions.stale_versions(stored))
+    _, kept = versions.split_stale(read_stored_bars(spark, data_dir))
+    return kept
 
 
 def keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,4 +273,4 @@ def export_json(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def _decoded(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    return accepted_trades(decode_records(read_table(spark, data_dir, "payloads").where(wanted)))
+    return accepted_trades(decode_records(read_payloads(spark, data_dir).where(wanted)))

@@ -26,6 +26,15 @@ def stream_ingest_taker_volume(
     return _run(ingest.ingest_responses, "payloads", spark, data_dir, output_dir, every, horizon)
 
 
+def stream_decode_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Decode every page as it is delivered, repeats included."""
+    folder = output_folder(spark, output_dir)
+    payloads = stream_table(spark, data_dir, "payloads", folder, live=bool(every))
+    return ingest.decode_pages(payloads, f"{folder}/decode_pages", every).wait()
+
+
 def stream_decode_trades(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +141,7 @@ def stream_upsert_bars(
 ) -> DataFrame:
     """Follow the append-only bar tables, and keep one table of each minute's latest version."""
     folder = output_folder(spark, output_dir)
-    bars = stream_stored_bars(spark, data_dir, folder)
+    bars = stream_stored_bars(spark, data_dir, folder, live=bool(every))
     return stored.follow_latest(bars, f"{folder}/follow_latest", every).wait()
 
 
@@ -141,7 +150,7 @@ def stream_newest_bars(
 ) -> DataFrame:
     """Follow the bar tables, and keep a small serving table of each market's newest minutes."""
     folder = output_folder(spark, output_dir)
-    bars = stream_stored_bars(spark, data_dir, folder)
+    bars = stream_stored_bars(spark, data_dir, folder, live=bool(every))
     return stored.follow_newest(bars, f"{folder}/follow_newest", every).wait()
 
 
@@ -156,5 +165,5 @@ def _run(
 ) -> DataFrame:
     """Run a job in a subfolder of its own name, so that jobs can share an output folder."""
     folder = output_folder(spark, output_dir)
-    stream = stream_table(spark, data_dir, table, folder)
+    stream = stream_table(spark, data_dir, table, folder, live=bool(every))
     return start(stream, f"{folder}/{start.__name__}", every, horizon).wait()

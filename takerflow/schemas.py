@@ -13,6 +13,8 @@ POLLED_MARKET = ("exch_id", "symbol")
 POLLED_RUN = ("run_id", *POLLED_MARKET)
 BAR_KEY = (*MARKET, "minute_kst")
 STORED_COLUMNS = (*BAR_KEY, *VOLUMES, "created_at")
+# The column by which written tables are laid out in folders.
+DAY = "day_kst"
 
 STORED_BARS = (
     "exchange_name string, symbol string, minute_kst timestamp_ntz,"

@@ -2,44 +2,45 @@
 
 Every request sees a different table: the minutes loaded by its own time. So positions can't be
 shared between requests. Instead each request narrows down its minutes through a tree of time
-spans, from about 11 days through about an hour to single minutes, and never opens a span that was
-still unloaded or that lies beyond its limit.
+spans, from weeks through hours to single minutes, and never opens a span that was still unloaded
+or that lies beyond its limit.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import minute_number, minute_start, minutes_within
+from takerflow.functions.clock import minute_number, minute_start
 from takerflow.functions.limits import BAR_LIMIT
+from takerflow.operators.joins import lookup, salted_join
 from takerflow.operators.ordering import first_rows, id_block, running_maxima, with_even_blocks
-from takerflow.operators.versions import MINUTE_FIRST, one_row_per_load, version
-from takerflow.schemas import BAR_KEY, MARKET
+from takerflow.operators.versions import MINUTE_FIRST, keep_latest, one_row_per_load, version
+from takerflow.schemas import BAR_KEY, MARKET, VOLUMES
 from takerflow.serving.newest import ANSWER_COLUMNS
 from takerflow.serving.requests import accepted_requests, per_exchange_asked
 from takerflow.workspace import materialize, spread_out
 
 # A span is the minute numbers that agree after dropping this many bits.
-SPAN_BITS = (14, 6)
+FAN_OUT_BITS = 5
+SPAN_BITS = (3 * FAN_OUT_BITS, 2 * FAN_OUT_BITS, FAN_OUT_BITS)
+BRANCH = ("parent", *MARKET)
 SEARCH_COLUMNS = ("request_id", "requested_at", *MARKET, "first", "last", "take")
 
 
 def answer_as_of_request(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Each request's newest minutes, in the latest version loaded by its ``requested_at``."""
-    minutes = materialize(
-        stored.groupBy(*MARKET, minute_number("minute_kst").alias("number")).agg(
-            F.min("created_at").alias("loaded_at")
-        )
-    )
-    picks = materialize(_newest_loaded_minutes(requests, minutes))
-    return _versions_in_force(picks, stored).select(*ANSWER_COLUMNS)
+    latest = keep_latest(stored, loaded_at=F.min("created_at"))
+    minutes = latest.withColumn("number", minute_number("minute_kst")).drop("minute_kst")
+    picks = materialize(_newest_loaded_minutes(requests, materialize(minutes)))
+    rewritten_since = F.col("created_at") > F.col("requested_at")
+    earlier = _versions_in_force(picks.where(rewritten_since), stored)
+    return picks.where(~rewritten_since).select(*ANSWER_COLUMNS).unionByName(earlier)
 
 
 def _newest_loaded_minutes(requests: DataFrame, minutes: DataFrame) -> DataFrame:
-    first, last = minutes_within("since", "until")
-    searches = per_exchange_asked(accepted_requests(requests)).withColumns(
-        {"first": first, "last": last, "parent": F.lit(0)}
-    )
-    searches, parent = searches.where("first <= last"), F.lit(0)
+    """The minutes of each answer, numbered, in their latest version of all."""
+    searches = per_exchange_asked(accepted_requests(requests)).where("first <= last")
+    parent = F.lit(0)
+    searches = spread_out(searches.withColumn("parent", parent), "request_id")
     for bits in SPAN_BITS:
         span = F.shiftright("number", bits)
         spans = minutes.groupBy(*MARKET, parent.alias("parent"), span.alias("span")).agg(
@@ -51,18 +52,19 @@ def _newest_loaded_minutes(requests: DataFrame, minutes: DataFrame) -> DataFrame
         )
         searches, parent = _spans_to_open(searches, spans), span
 
-    visible = searches.join(minutes.withColumn("parent", parent), [*MARKET, "parent"]).where(
+    leaves = minutes.withColumn("parent", parent)
+    visible = salted_join(materialize(searches), leaves, BRANCH, fan_out=2**FAN_OUT_BITS).where(
         "number BETWEEN first AND last AND loaded_at <= requested_at"
     )
-    newest = first_rows(visible, ["request_id"], [F.desc("number"), "exchange_name"], BAR_LIMIT.most)
-    return newest.where("row_no <= take").select(
-        "request_id", "row_no", "requested_at", *MARKET, minute_start("number").alias("minute_kst")
-    )
+    order = [F.desc("number"), "exchange_name"]
+    newest = first_rows(visible, ["request_id"], order, BAR_LIMIT.most).where("row_no <= take")
+    dated = newest.withColumn("minute_kst", minute_start("number"))
+    return dated.select(*ANSWER_COLUMNS, "requested_at")
 
 
 def _spans_to_open(searches: DataFrame, spans: DataFrame) -> DataFrame:
     """Keep each search's newest spans, until they are sure to hold as many minutes as it takes."""
-    candidates = searches.join(spans, [*MARKET, "parent"]).where(
+    candidates = lookup(searches, spans, BRANCH).where(
         "newest >= first AND oldest <= last AND first_loaded_at <= requested_at"
     )
     surely_visible = (
@@ -76,22 +78,23 @@ def _spans_to_open(searches: DataFrame, spans: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     found = F.coalesce(F.sum(surely_visible).over(newer_spans), F.lit(0))
-    needed = spread_out(candidates, "request_id").withColumn("found", found).where("found < take")
+    needed = candidates.withColumn("found", found).where("found < take")
     return needed.select(*SEARCH_COLUMNS, F.col("span").alias("parent"))
 
 
 def _versions_in_force(picks: DataFrame, stored: DataFrame) -> DataFrame:
     """Sort the picks in among their minute's versions, and give each the last one before it."""
-    versions = one_row_per_load(stored).select(
+    asked = materialize(picks.drop("created_at", *VOLUMES).withColumnRenamed("requested_at", "at"))
+    history = lookup(stored, asked.select(*BAR_KEY).distinct(), MINUTE_FIRST, "left_semi")
+    versions = one_row_per_load(history).select(
         *BAR_KEY, F.col("created_at").alias("at"), version().alias("version")
     )
-    lookups = picks.withColumnRenamed("requested_at", "at")
     timeline = with_even_blocks(
-        versions.unionByName(lookups, allowMissingColumns=True),
+        materialize(versions.unionByName(asked, allowMissingColumns=True)),
         F.unix_micros("at"),
         ties=[id_block("request_id")],
-        spread_like=stored.select(F.col("created_at").alias("at")).union(lookups.select("at")),
     )
     order = ["at", F.asc_nulls_first("request_id")]
-    found = running_maxima(timeline, MINUTE_FIRST, order, {"in_force": F.col("version")})
-    return found.where(F.col("request_id").isNotNull()).select("*", "in_force.*")
+    found = running_maxima(timeline, BAR_KEY, order, {"in_force": F.col("version")})
+    answers = found.where(F.col("request_id").isNotNull()).select("*", "in_force.*")
+    return answers.select(*ANSWER_COLUMNS)

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import ALL_EXCHANGES, chosen_names
-from takerflow.functions.clock import day_of, from_epoch_seconds, from_kst, minutes_within, to_kst
+from takerflow.functions.clock import day_of, from_epoch_seconds, minute_number, to_kst
 from takerflow.functions.limits import BAR_LIMIT
 from takerflow.operators.bars import archive_minute_sums, fill_spans, shared_spans
 from takerflow.operators.ordering import first_rows
 from takerflow.operators.paging import fetch_pages
 from takerflow.operators.versions import keep_latest
 from takerflow.schemas import MARKET, STORED_COLUMNS, VOLUMES
-from takerflow.serving.requests import accepted_requests
+from takerflow.serving.requests import accepted_requests, minutes_asked
 from takerflow.workspace import materialize
 
 # Which exchanges the time range of an all_exchange request restricts. The legacy service applies
@@ -75,34 +75,22 @@ def answer_request(
 def answer_exchange_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Answer every request for a single exchange. All versions and repeated rows are served."""
     asked = accepted_requests(requests).where(F.col("scope") != ALL_EXCHANGES)
-    return _newest_in_scope(stored.withColumn("scope", F.col("exchange_name")), asked, stored)
+    return _newest_in_scope(_single_scopes(stored), asked).select(*ANSWER_COLUMNS)
 
 
 def answer_all_exchange_requests(
     requests: DataFrame, stored: DataFrame, range_scope: RangeScope = "all"
 ) -> DataFrame:
-    """Answer every ``all_exchange`` request. The limit is overall, and identical rows count once."""
+    """Answer every ``all_exchange`` request. The limit is overall; identical rows count once."""
     asked = accepted_requests(requests).where(F.col("scope") == ALL_EXCHANGES)
-    rows = select_exchange(stored, ALL_EXCHANGES)
-    if not _is_legacy(range_scope):
-        return _newest_in_scope(rows.withColumn("scope", F.lit(ALL_EXCHANGES)), asked, stored)
-
-    # Ask twice, within the range and without one, and keep the newest rows of both answers.
-    ranged = F.col("scope")
-    halves = asked.withColumn("scope", F.explode(F.lit([True, False]))).withColumns(
-        {end: F.when(ranged, F.col(end)) for end in ("since", "until")}
-    )
-    rows = rows.withColumn("scope", F.col("exchange_name") == LEGACY_RANGED_EXCHANGE)
-    both = _newest_in_scope(rows, halves, stored, "take")
-    newest = first_rows(both, ["request_id"], newest_first(), BAR_LIMIT.most)
-    return newest.where(F.col("row_no") <= F.col("take")).select(*ANSWER_COLUMNS)
+    answer = _newest_by_legacy_rule if _is_legacy(range_scope) else _newest_in_scope
+    return answer(_merged_scope(stored), asked).select(*ANSWER_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Answer the requests of both kinds in one pass."""
-    single = stored.withColumn("scope", F.col("exchange_name"))
-    merged = select_exchange(stored, ALL_EXCHANGES).withColumn("scope", F.lit(ALL_EXCHANGES))
-    return _newest_in_scope(single.unionByName(merged), accepted_requests(requests), stored)
+    rows = _single_scopes(stored).unionByName(_merged_scope(stored))
+    return _newest_in_scope(rows, accepted_requests(requests)).select(*ANSWER_COLUMNS)
 
 
 def newest_bars_of_archive(
@@ -114,7 +102,7 @@ def newest_bars_of_archive(
     filled: the last ``limit`` of each market.
     """
     take = BAR_LIMIT.grant(limit)
-    first, last = minutes_within(*(from_epoch_seconds(F.lit(second)) for second in (from_s, to_s)))
+    first, last = minutes_asked(F.lit(from_s), F.lit(to_s))
     sums = materialize(archive_minute_sums(archive))
     spans = (
         shared_spans(sums, MARKET)
@@ -132,18 +120,31 @@ def _is_legacy(range_scope: RangeScope) -> bool:
     return range_scope == "bybit_only"
 
 
-def _newest_in_scope(rows: DataFrame, asked: DataFrame, stored: DataFrame, *keep: str) -> DataFrame:
-    """Each request's newest rows of its ``scope`` and symbol, with its own columns in ``keep``."""
-    keys = ["scope", "symbol"]
-    # No answer reaches further into a minute than the greatest limit, however many versions it has.
-    servable = first_rows(rows, ["minute_kst", *keys], newest_first(), BAR_LIMIT.most, "place")
-    start = from_kst("minute_kst").alias("at")
-    pages = fetch_pages(
-        servable.select("scope", *STORED_COLUMNS, start),
+def _single_scopes(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("scope", F.col("exchange_name"))
+
+
+def _merged_scope(stored: DataFrame) -> DataFrame:
+    return select_exchange(stored, ALL_EXCHANGES).withColumn("scope", F.lit(ALL_EXCHANGES))
+
+
+def _newest_in_scope(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each request's newest rows of its ``scope`` and symbol."""
+    return fetch_pages(
+        rows.select("scope", *STORED_COLUMNS, minute_number("minute_kst").alias("at")),
         asked.withColumns({"skip": F.lit(0), "newest_first": F.lit(True)}),
-        keys,
+        keys=["symbol", "scope"],
         tie_order=[F.desc("exchange_name"), "created_at", *VOLUMES],
-        tie_block=F.lit(0),
-        spread_like=stored.select(start),
     )
-    return pages.select(*ANSWER_COLUMNS, *keep)
+
+
+def _newest_by_legacy_rule(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Ask twice, within the range and without one, and keep the newest rows of both answers."""
+    ranged = F.col("scope")
+    halves = asked.withColumn("scope", F.explode(F.lit([True, False]))).withColumns(
+        {end: F.when(ranged, F.col(end)) for end in ("first", "last")}
+    )
+    rows = rows.withColumn("scope", F.col("exchange_name") == LEGACY_RANGED_EXCHANGE)
+    both = _newest_in_scope(rows, halves)
+    newest = first_rows(both, ["request_id"], newest_first(), BAR_LIMIT.most)
+    return newest.where(F.col("row_no") <= F.col("take"))

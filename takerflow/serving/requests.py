@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import ALL_EXCHANGES, EXCHANGE_NAMES
-from takerflow.functions.clock import from_epoch_seconds, kst_day
+from takerflow.functions import ColumnOrName
+from takerflow.functions.clock import from_epoch_seconds, kst_day, minutes_within
 from takerflow.functions.limits import BAR_LIMIT
 
 
@@ -13,15 +14,21 @@ def names_an_exchange() -> Column:
     return F.col("exchange_name").isin(*EXCHANGE_NAMES, ALL_EXCHANGES)
 
 
+def minutes_asked(from_s: ColumnOrName, to_s: ColumnOrName) -> tuple[Column, Column]:
+    """The numbers of the first and last minute that start in a range of epoch seconds."""
+    return minutes_within(from_epoch_seconds(from_s), from_epoch_seconds(to_s))
+
+
 def accepted_requests(requests: DataFrame) -> DataFrame:
-    """The requests that name an exchange, as ``scope``, ``since``, ``until`` and ``take``."""
+    """The requests that name an exchange (``scope``), with their minutes and rows to ``take``."""
+    first, last = minutes_asked("from_s", "to_s")
     return requests.where(names_an_exchange()).select(
         "request_id",
         "requested_at",
         F.col("exchange_name").alias("scope"),
         "symbol",
-        from_epoch_seconds("from_s").alias("since"),
-        from_epoch_seconds("to_s").alias("until"),
+        first.alias("first"),
+        last.alias("last"),
         BAR_LIMIT.granted("row_limit").alias("take"),
     )
 

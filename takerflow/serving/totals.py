@@ -8,10 +8,12 @@ request bounded, and unlike a difference of running totals it loses no precision
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import minute_number, minutes_within
+from takerflow.functions.clock import minute_number
+from takerflow.operators.joins import salted_join
 from takerflow.operators.versions import current_bars
 from takerflow.schemas import MARKET, VOLUMES
 from takerflow.serving.requests import accepted_requests, per_exchange_asked
+from takerflow.workspace import materialize, spread_out
 
 FAN_OUT_BITS = 6
 # The widest span's parent, of 2**36 minutes, is longer than the calendar.
@@ -30,36 +32,46 @@ def _in_range(span: Column, bits: Column) -> Column:
 
 def range_totals(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """The number and summed volumes of the current bars, per request and exchange asked for."""
-    bits, parent_bits = F.col("bits"), F.col("bits") + FAN_OUT_BITS
-    every_width = F.explode(F.lit(SPAN_BITS))
-
-    spans = (
-        current_bars(stored)
-        .withColumn("number", minute_number("minute_kst"))
-        .withColumn("bits", every_width)
-        .groupBy(*MARKET, "bits", _span_of(F.col("number"), bits).alias("span"))
-        .agg(F.count("*").alias("bar_count"), *(F.sum(name).alias(name) for name in VOLUMES))
-        .withColumn("parent", F.shiftright("span", FAN_OUT_BITS))
-    )
-
-    first, last = minutes_within("since", "until")
     asked = per_exchange_asked(accepted_requests(requests))
-    ends = F.array(_span_of(F.col("first"), parent_bits), _span_of(F.col("last"), parent_bits))
-    cut_parents = (
-        asked.select("request_id", *MARKET, first.alias("first"), last.alias("last"))
-        .withColumn("bits", every_width)
-        .where(_span_of(F.col("last") - F.col("first") + 1, bits) > 0)
-        .withColumn("parent", F.explode(F.array_distinct(ends)))
-        .where(~_in_range(F.col("parent"), parent_bits))
-    )
-    parts = cut_parents.join(spans, ["parent", "bits", *MARKET]).where(
-        _in_range(F.col("span"), bits)
+    cut = materialize(_cut_parents(spread_out(asked, "request_id")))
+    candidates = salted_join(
+        cut, _span_totals(stored), ["parent", "bits", *MARKET], fan_out=2**FAN_OUT_BITS
     )
-
     answer = ["request_id", "exchange_name"]
     return (
-        parts.select(*answer, *TOTALS)
+        candidates.where(_in_range(F.col("span"), F.col("bits")))
+        .select(*answer, *TOTALS)
         .unionByName(asked.select(*answer), allowMissingColumns=True)
         .groupBy(*answer)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS))
     )
+
+
+def _span_totals(stored: DataFrame) -> DataFrame:
+    """The totals of every ``span`` that holds a bar, with its width in ``bits`` and ``parent``."""
+    bars = current_bars(stored).withColumn("span", minute_number("minute_kst")).drop("minute_kst")
+    minutes = materialize(bars).withColumns({"bits": F.lit(0), "bar_count": F.lit(1)})
+    sums = [F.sum(name).alias(name) for name in TOTALS]
+    parent = F.shiftright("span", FAN_OUT_BITS).alias("parent")
+    ancestor = _span_of(F.col("parent"), F.col("bits") - FAN_OUT_BITS).alias("span")
+    wider = (
+        minutes.groupBy(*MARKET, parent)
+        .agg(*sums)
+        .withColumn("bits", F.explode(F.lit(SPAN_BITS[1:])))
+        .groupBy(*MARKET, "bits", ancestor)
+        .agg(*sums)
+    )
+    return minutes.unionByName(wider).select("*", parent)
+
+
+def _cut_parents(asked: DataFrame) -> DataFrame:
+    """Per request and width, the parents that its range covers only in part: two at most."""
+    first, last, parent_bits = F.col("first"), F.col("last"), F.col("bits") + FAN_OUT_BITS
+    ends = F.array(_span_of(first, parent_bits), _span_of(last, parent_bits))
+    return (
+        asked.select("request_id", *MARKET, first, last)
+        .withColumn("bits", F.explode(F.lit(SPAN_BITS)))
+        .where(_span_of(last - first + 1, F.col("bits")) > 0)
+        .withColumn("parent", F.explode(F.array_distinct(ends)))
+        .where(~_in_range(F.col("parent"), parent_bits))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from takerflow.exchanges import chosen_names, exchange_has
 from takerflow.functions.limits import PAGE_LIMIT
-from takerflow.operators.ordering import first_rows, id_block
+from takerflow.operators.ordering import first_rows
 from takerflow.operators.paging import fetch_pages
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
@@ -63,15 +63,14 @@ def recent_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
     pages = requests.where(served).select(
         "request_id",
         *MARKET,
-        F.lit(None).cast("timestamp").alias("since"),
-        F.col("requested_at").alias("until"),
+        F.lit(None).cast("bigint").alias("first"),
+        F.unix_micros("requested_at").alias("last"),
         F.lit(0).alias("skip"),
         PAGE_LIMIT.granted("page_limit").alias("take"),
         F.lit(True).alias("newest_first"),
     )
-    archive = archive.where(served)
-    trades = distinct_trades(archive, "time_utc", *OPTIONAL_FIELDS)
-    return _fetch(trades, pages, MARKET, archive).select(*FIXED_FIELDS, *OPTIONAL_FIELDS)
+    trades = distinct_trades(archive.where(served), "time_utc", *OPTIONAL_FIELDS)
+    return _fetch(trades, pages).select(*FIXED_FIELDS, *OPTIONAL_FIELDS)
 
 
 def queried_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
@@ -81,19 +80,18 @@ def queried_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
         "request_id",
         *MARKET,
         _lane("side_filter").alias("lane"),
-        F.col("start_time").alias("since"),
-        F.least("end_time", "requested_at").alias("until"),
+        F.unix_micros("start_time").alias("first"),
+        F.unix_micros(F.least("end_time", "requested_at")).alias("last"),
         F.greatest("start_row", F.lit(0)).alias("skip"),
         PAGE_LIMIT.granted("page_limit").alias("take"),
         F.coalesce("newest_first", F.lit(False)).alias("newest_first"),
         *(_wants(name).alias(f"wants_{name}") for name in OPTIONAL_FIELDS),
     )
-    archive = archive.where(served)
+    trades = distinct_trades(archive.where(served), "time_utc", *OPTIONAL_FIELDS)
     # A trade is numbered twice: in the lane of all trades, and in the lane of its side.
     lanes = F.explode(F.array_distinct(F.array(F.lit(ANY_SIDE), _lane("side"))))
-    trades = distinct_trades(archive, "time_utc", *OPTIONAL_FIELDS).withColumn("lane", lanes)
     shown = (F.when(F.col(f"wants_{name}"), F.col(name)).alias(name) for name in OPTIONAL_FIELDS)
-    return _fetch(trades, pages, [*MARKET, "lane"], archive).select(*FIXED_FIELDS, *shown)
+    return _fetch(trades.withColumn("lane", lanes), pages, "lane").select(*FIXED_FIELDS, *shown)
 
 
 def _lane(side: str) -> Column:
@@ -106,15 +104,7 @@ def _wants(field: str) -> Column:
     return F.when(names_some, F.array_contains("wanted_fields", field)).otherwise(True)
 
 
-def _fetch(
-    trades: DataFrame, pages: DataFrame, keys: Sequence[str], archive: DataFrame
-) -> DataFrame:
-    rows = fetch_pages(
-        trades.withColumnRenamed("time_utc", "at"),
-        pages,
-        keys,
-        tie_order=["trade_id"],
-        tie_block=id_block("trade_id"),
-        spread_like=archive.withColumnRenamed("time_utc", "at"),
-    )
-    return rows.withColumnRenamed("at", "time_utc")
+def _fetch(trades: DataFrame, pages: DataFrame, *more_keys: str) -> DataFrame:
+    timed = trades.withColumn("at", F.unix_micros("time_utc")).drop("time_utc")
+    rows = fetch_pages(timed, pages, ["symbol", "exchange_name", *more_keys], ["trade_id"])
+    return rows.withColumn("time_utc", F.timestamp_micros("at"))

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takerflow.functions.clock import day_of
-from takerflow.schemas import STORED_BARS, STORED_COLUMNS
+from takerflow.operators.joins import lookup
+from takerflow.schemas import DAY, STORED_BARS, STORED_COLUMNS
 from takerflow.sources.committed import CommittedTable
 
-FOLDERS = ("exchange_name", "day_kst")
+FOLDERS = ("exchange_name", DAY)
 MOST_RECEIPT_FOLDERS = 16
 
 
 def with_day(bars: DataFrame) -> DataFrame:
     """Add ``day_kst``, the date of ``minute_kst``."""
-    return bars.withColumn("day_kst", day_of("minute_kst"))
+    return bars.withColumn(DAY, day_of("minute_kst"))
 
 
 class BarStore:
@@ -27,7 +28,7 @@ class BarStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType.fromDDL(f"{STORED_BARS}, day_kst date")
+        schema = StructType.fromDDL(f"{STORED_BARS}, {DAY} date")
         self.table = CommittedTable.open_or_create(spark, path, schema, FOLDERS)
 
     def seed(self, stored: DataFrame) -> "BarStore":
@@ -54,10 +55,10 @@ class BarStore:
 
     def rewrite_changed_days(self, bars: DataFrame, changes: DataFrame) -> None:
         """Like ``replace_days``, but only for the exchanges and days that ``changes`` touches."""
-        changed = with_day(changes).groupBy("exchange_name").agg(F.collect_set("day_kst")).collect()
+        changed = with_day(changes).groupBy("exchange_name").agg(F.collect_set(DAY)).collect()
         touched = F.lit(False)
         for name, days in changed:
-            touched |= (F.col("exchange_name") == name) & F.col("day_kst").isin(days)
+            touched |= (F.col("exchange_name") == name) & F.col(DAY).isin(days)
         if changed:
             self.replace_days(with_day(bars).where(touched))
 
@@ -66,7 +67,7 @@ class BarStore:
         receipts = self._receipts(load_key)
         if receipts is None:
             return rows
-        return rows.join(receipts, [load_key, "exchange_name"], "left_anti")
+        return lookup(rows, receipts, [load_key, "exchange_name"], "left_anti")
 
     def append_loads(self, bars: DataFrame, load_key: str) -> None:
         """Append bars, and in the same commit a receipt for each load that they belong to.

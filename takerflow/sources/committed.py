@@ -12,15 +12,18 @@ from the list but stay on disk, so a running reader is never cut off.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from takerflow.operators.joins import lookup
 from takerflow.sources.files import Files
 
 COMMIT = "commit"
+MOST_COMMITS = 10**10
 
 Partition = tuple[str, ...]
 Progress = Mapping[str, object]
@@ -45,10 +48,11 @@ class CommittedTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        commits = self._files.glob("_commits/*.json")
+        # A stream leaves very many commits. They have no gaps, so the last is found by bisection.
+        commits = bisect_left(range(MOST_COMMITS), True, key=self._lacks_version)
         if not commits:
             raise FileNotFoundError(f"no table at {path}")
-        self._state = json.loads(self._files.read_text(commits[-1]))
+        self._state = json.loads(self._files.read_text(self._commit_file(commits - 1)))
 
     @classmethod
     def open_or_create(
@@ -73,6 +77,11 @@ class CommittedTable:
             files.publish_text(cls._commit_file(0), json.dumps(state))
         return cls(spark, path)
 
+    @property
+    def version(self) -> int:
+        """The number of changes made to the table."""
+        return self._state["version"]
+
     @property
     def schema(self) -> StructType:
         """The table's columns, partition columns included."""
@@ -103,7 +112,9 @@ class CommittedTable:
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not in the table yet, so that a rerun doubles nothing."""
-        self.append(rows.join(self.read().select(*self.keys).distinct(), self.keys, "left_anti"))
+        if self.version:
+            rows = lookup(rows, self.read().select(*self.keys).distinct(), self.keys, "left_anti")
+        self.append(rows)
 
     def replace(
         self,
@@ -131,6 +142,9 @@ class CommittedTable:
     def _commit_file(version: int) -> str:
         return f"_commits/{version:010d}.json"
 
+    def _lacks_version(self, version: int) -> bool:
+        return not self._files.exists(self._commit_file(version))
+
     def _leaves_of(self, folder: str) -> list[str]:
         """The innermost partition folders at or under a folder."""
         levels_left = 1 + len(self.partition_by) - folder.count("/")
@@ -152,7 +166,7 @@ class CommittedTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"data/{COMMIT}={self._state['version'] + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folder = f"data/{COMMIT}={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self.schema.names)
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
         if self.partition_by and adaptive:
@@ -163,7 +177,7 @@ class CommittedTable:
 
     def _commit(self, folders: list[str], progress: Progress | None) -> None:
         state = self._state | {
-            "version": self._state["version"] + 1,
+            "version": self.version + 1,
             "folders": folders,
             "progress": {**self.progress, **(progress or {})},
         }

@@ -12,6 +12,7 @@ from takerflow.schemas import TABLES
 from takerflow.sources.files import Files
 
 REPLAY_BATCHES = 3
+REPLAY_FILES_PER_BATCH = 4
 MOST_FILES_PER_BATCH = 10_000
 
 
@@ -30,6 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw responses, ready for parsing.
+
+    JSON packs so well that a table too small to be split is still much work. Such a table is dealt
+    out among the cores; a larger one is read where it lies.
+    """
+    payloads = read_table(spark, data_dir, "payloads")
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = payloads.rdd.getNumPartitions() <= cores // 2
+    return payloads.repartition(cores, "poll_id") if leaves_cores_idle else payloads
+
+
 def read_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the exchanges' bar tables, repeats and old versions included."""
     return union_all(read_table(spark, data_dir, exchange.table) for exchange in EXCHANGES)
@@ -43,25 +56,32 @@ def follow_folder(
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> DataFrame:
-    """An input table as a stream that works through its present rows in several batches.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str, live: bool = False
+) -> DataFrame:
+    """An input table as a stream.
 
-    A folder of files is followed where it lies, so files that land later are picked up. A batch
-    can't be smaller than a file, so a table that is one file is first cut into pieces under
-    ``output_dir``; a restart finds those pieces again.
+    A folder of files is followed where it lies, so files that land later are picked up. A ``live``
+    stream takes them as fast as they come; any other works through the backlog in several batches.
+    A batch can't be smaller than a file, so a table that is one file is first cut into pieces under
+    ``output_dir``, where a restart finds them again.
     """
     folder = table_path(data_dir, name)
     if Files(spark, folder).is_file():
         folder = _cut_into_pieces(read_table(spark, data_dir, name), f"{output_dir}/landing/{name}")
+    if live:
+        return follow_folder(spark, folder, name)
     backlog = len(spark.read.schema(TABLES[name]).parquet(folder).inputFiles())
-    files_per_batch = min(max(backlog // REPLAY_BATCHES, 1), MOST_FILES_PER_BATCH)
-    return follow_folder(spark, folder, name, files_per_batch)
+    share = max(math.ceil(backlog / REPLAY_BATCHES), 1)
+    return follow_folder(spark, folder, name, min(share, MOST_FILES_PER_BATCH))
 
 
-def stream_stored_bars(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def stream_stored_bars(
+    spark: SparkSession, data_dir: str, output_dir: str, live: bool = False
+) -> DataFrame:
     """The exchanges' bar tables as one stream."""
     return union_all(
-        stream_table(spark, data_dir, exchange.table, output_dir) for exchange in EXCHANGES
+        stream_table(spark, data_dir, exchange.table, output_dir, live) for exchange in EXCHANGES
     )
 
 
@@ -70,7 +90,7 @@ def _cut_into_pieces(rows: DataFrame, landing: str) -> str:
     files = Files(rows.sparkSession, landing)
     if not files.exists("complete"):
         attempt = uuid.uuid4().hex
-        piece = math.ceil(rows.count() / REPLAY_BATCHES)
+        piece = math.ceil(rows.count() / (REPLAY_BATCHES * REPLAY_FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", piece).parquet(f"{landing}/{attempt}")
         files.publish_text("complete", attempt)
     return f"{landing}/{files.read_text('complete')}"

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takerflow.schemas import DAY
 from takerflow.sources.committed import COMMIT, CommittedTable, Progress
 
-DAY = "day_kst"
 WITHDRAWN = "withdrawn"
 UPSERTS_PER_FOLD = 16
 
@@ -29,20 +30,25 @@ class UpsertTable(CommittedTable):
     If the table has a boolean column ``withdrawn``, a row in which it is true deletes its key.
     """
 
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> Self:
+        """Open the table at ``path``, or start an empty one with the columns of ``rows``."""
+        return cls.open_or_create(rows.sparkSession, path, rows.schema, [DAY], keys)
+
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._current(self._scan(self._state["folders"])).drop(WITHDRAWN)
+        """The current row of each key, without the columns that only serve the table."""
+        return self._current(self._scan(self._state["folders"])).drop(WITHDRAWN, DAY)
 
     def read_matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that agree with a row of ``changes`` in some of the key columns."""
         history = on_days_of(self._scan(self._state["folders"]), changes)
-        touched = history.join(changes.select(*columns), list(columns), "left_semi")
+        touched = history.join(changes.select(*columns).distinct(), list(columns), "left_semi")
         return self._current(touched).drop(WITHDRAWN)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make each of the rows, at most one per key, the current row of its key."""
         self.append(rows, progress)
-        if self._state["version"] % UPSERTS_PER_FOLD == 0:
+        if self.version % UPSERTS_PER_FOLD == 0:
             self.fold()
 
     def fold(self) -> None:
@@ -54,6 +60,7 @@ class UpsertTable(CommittedTable):
     def _current(self, history: DataFrame) -> DataFrame:
         names = self.schema.names
         values = [name for name in names if name not in (*self.keys, DAY)]
-        last = F.max_by(F.struct(*values), COMMIT).alias("last")
-        current = history.groupBy(*self.keys, DAY).agg(last).select(*self.keys, DAY, "last.*")
+        numbered = history.withColumn(COMMIT, F.substring_index(COMMIT, "-", 1).cast("bigint"))
+        last = (F.max_by(name, COMMIT).alias(name) for name in values)
+        current = numbered.groupBy(*self.keys, DAY).agg(*last)
         return (current.where(~F.col(WITHDRAWN)) if WITHDRAWN in names else current).select(*names)

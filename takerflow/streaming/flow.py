@@ -7,20 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from takerflow.functions.clock import MINUTE, day_of, kst_day, kst_period, shift_minutes
+from takerflow.functions.clock import kst_day
 from takerflow.functions.sides import BUY, SELL, has_side
-from takerflow.operators.bars import align_by_time, minute_sums, side_totals
-from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
-from takerflow.sources.bar_store import with_day
+from takerflow.operators.bars import align_by_time, side_totals
+from takerflow.schemas import BAR_KEY, BUY_VOLUME, DAY, MARKET, SELL_VOLUME, VOLUMES
 from takerflow.sources.committed import Progress
-from takerflow.sources.upserts import DAY, WITHDRAWN, UpsertTable
-from takerflow.streaming.runner import (
-    StreamJob,
-    first_seen,
-    keep_appending,
-    keep_upserting,
-    start_writing,
-)
+from takerflow.sources.upserts import WITHDRAWN, UpsertTable
+from takerflow.streaming.runner import StreamJob, keep_appending, keep_upserting, start_writing
+from takerflow.streaming.state import first_seen, sum_by_window
 from takerflow.workspace import cached, materialize
 
 SYMBOL_MINUTE = ["minute_kst", "symbol"]
@@ -35,7 +29,7 @@ def dedup_archive(
     trades: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
 ) -> StreamJob:
     """Append each trade to ``trades`` when its market and id are first seen."""
-    unique = _unique(trades, horizon).withColumn(DAY, kst_day("time_utc"))
+    unique = _unique(trades, horizon).select(*trades.columns, kst_day("time_utc").alias(DAY))
     return keep_appending(unique, f"{folder}/trades", every, [DAY])
 
 
@@ -43,7 +37,7 @@ def sum_minutes(
     trades: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
 ) -> StreamJob:
     """Keep each market's minute sums in ``minutes``."""
-    return keep_upserting(_minute_sums(trades, horizon), f"{folder}/minutes", BAR_KEY, every)
+    return keep_upserting(_window_sums(trades, horizon), f"{folder}/minutes", BAR_KEY, every)
 
 
 def fill_bars(
@@ -67,27 +61,20 @@ def alert_on_imbalance(
     least_trades: int = 20,
     ratio: float = 4.0,
 ) -> StreamJob:
-    """Keep in ``alerts`` the sliding windows where one side has ``ratio`` times the other's volume."""
-    minute = kst_period("time_utc", MINUTE)
-    starts = F.array(*(shift_minutes(minute, -back) for back in range(window_minutes)))
-    windows = (
-        _unique(trades.where(has_side()), horizon)
-        .withColumn("start_kst", F.explode(starts))
-        .groupBy(*MARKET, "start_kst")
-        .agg(*side_totals())
-    )
+    """Keep in ``alerts`` the sliding windows in which one side has ``ratio`` times the other."""
+    windows = _window_sums(trades, horizon, window_minutes)
     buy, sell = map(F.col, VOLUMES)
     leader = F.when((buy > 0) & (buy >= ratio * sell), BUY).when(
         (sell > 0) & (sell >= ratio * buy), SELL
     )
     alerts = windows.where(_trade_count() >= least_trades).select(
         *MARKET,
-        "start_kst",
+        F.col("minute_kst").alias("start_kst"),
         leader.alias("leading_side"),
         _trade_count().alias("trade_count"),
         *VOLUMES,
         leader.isNull().alias(WITHDRAWN),
-        day_of("start_kst").alias(DAY),
+        DAY,
     )
     return keep_upserting(alerts, f"{folder}/alerts", [*MARKET, "start_kst"], every)
 
@@ -108,19 +95,18 @@ def find_divergences(
     spark = trades.sparkSession
     buy, sell = F.col(BUY_VOLUME), F.col(SELL_VOLUME)
     side = F.when(buy > ratio * sell, BUY).when(sell > ratio * buy, SELL)
-    busy = _minute_sums(trades, horizon).where(_trade_count() >= least_trades)
+    busy = _window_sums(trades, horizon).where(_trade_count() >= least_trades)
     changes = busy.select(
         *BAR_KEY, side.alias("side"), (buy - sell).alias("net"), side.isNull().alias(WITHDRAWN), DAY
     )
-    leanings = UpsertTable.open_or_create(spark, f"{folder}/leanings", changes.schema, [DAY], BAR_KEY)
+    leanings = UpsertTable.like(changes, f"{folder}/leanings", BAR_KEY)
     divergences = UpsertTable.open_or_create(
         spark, f"{folder}/divergences", StructType.fromDDL(DIVERGENCES_SCHEMA), [DAY], SYMBOL_MINUTE
     )
 
     def write(batch: DataFrame, progress: Progress) -> None:
         with cached(batch):
-            if leanings.progress != progress:
-                leanings.upsert(batch, progress)
+            leanings.upsert(batch)
             touched = batch.select(*SYMBOL_MINUTE, DAY)
             current = leanings.read_matching(touched, SYMBOL_MINUTE)
             divergences.upsert(_opposed(current.unionByName(touched, True)), progress)
@@ -133,8 +119,9 @@ def _unique(trades: DataFrame, horizon: str | None) -> DataFrame:
     return first_seen(trades, [*MARKET, "trade_id"], F.col("time_utc"), horizon)
 
 
-def _minute_sums(trades: DataFrame, horizon: str | None) -> DataFrame:
-    return with_day(minute_sums(_unique(trades.where(has_side()), horizon), MARKET))
+def _window_sums(trades: DataFrame, horizon: str | None, minutes: int = 1) -> DataFrame:
+    takers = _unique(trades.where(has_side()).drop("price"), horizon)
+    return sum_by_window(takers, MARKET, side_totals(), minutes)
 
 
 def _trade_count() -> Column:

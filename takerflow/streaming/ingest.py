@@ -1,76 +1,90 @@
 """Streams of what the collector delivers: raw responses and polled trades.
 
 Each function takes a streaming DataFrame and a folder for its tables, and starts the job. See
-``start_writing`` for ``every`` and ``first_seen`` for ``horizon``.
+``runner`` for ``every`` and ``state`` for ``horizon``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import MINUTE, day_of, from_kst, period_start, seconds_between
+from takerflow.functions.clock import day_of, from_kst, seconds_between
 from takerflow.functions.numbers import sum_where
 from takerflow.functions.sides import has_side, is_buy, is_sell
-from takerflow.operators.bars import minute_sums
-from takerflow.operators.decode import REJECT_COLUMNS, REJECT_KEY, accepted_trades, decode_records
+from takerflow.operators.bars import side_totals
+from takerflow.operators.decode import RECORD_KEY, REJECT_COLUMNS, decode_records
 from takerflow.operators.trades import LOOK_ALIKE, usable_deliveries
-from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, POLLED_MARKET, SELL_VOLUME
-from takerflow.sources.bar_store import with_day
-from takerflow.sources.committed import CommittedTable, Progress
-from takerflow.sources.upserts import DAY
-from takerflow.streaming.runner import (
-    StreamJob,
-    first_seen,
-    keep_appending,
-    keep_upserting,
-    start_writing,
-    together,
-)
+from takerflow.schemas import BAR_KEY, BUY_VOLUME, DAY, MARKET, POLLED_MARKET, SELL_VOLUME
+from takerflow.sources.committed import Progress
+from takerflow.sources.upserts import UpsertTable
+from takerflow.streaming.runner import StreamJob, keep_appending, keep_upserting, start_writing
+from takerflow.streaming.state import first_seen, sum_by_window
 from takerflow.workspace import cached
 
-DECODED_COLUMNS = (*REJECT_KEY, *MARKET, "trade_id", "time_kst", "side", "qty")
+DECODED_COLUMNS = (*RECORD_KEY, *MARKET, "trade_id", "time_kst", "side", "qty")
 POLLED_TRADE = (*POLLED_MARKET, "trade_id", *LOOK_ALIKE, "qty")
 LATE_AFTER_S = 600
 
 
-def decode_responses(
-    payloads: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
-    """Append each poll's trades to ``trades`` and its rejects to ``quarantine``, once per poll."""
-    spark = payloads.sparkSession
-    records = decode_records(first_seen(payloads, ["poll_id"], F.col("polled_at"), horizon))
-    records = records.select(*DECODED_COLUMNS, "reason", "raw_text")
-    trades = CommittedTable.open_or_create(
-        spark, f"{folder}/trades", records.select(*DECODED_COLUMNS).schema
-    )
-    quarantine = CommittedTable.open_or_create(
-        spark, f"{folder}/quarantine", records.select(*REJECT_COLUMNS).schema
+def decode_pages(payloads: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+    """Append the records of every delivered page to ``records``. This job keeps no state.
+
+    Usable trades go to the subfolder ``kind=trades`` and rejects to ``kind=quarantine``, so that
+    one commit covers both and a body is parsed once.
+    """
+    kind = F.when(F.col("reason").isNull(), "trades").otherwise("quarantine").alias("kind")
+    records = decode_records(payloads).select(*DECODED_COLUMNS, "reason", "raw_text", kind)
+    job = keep_appending(records, f"{folder}/records", every, ["kind"])
+    return StreamJob(
+        job.queries,
+        lambda: job.read().where("kind = 'trades'").select(*DECODED_COLUMNS),
+        lambda: job.read().where("kind = 'quarantine'").select(*REJECT_COLUMNS),
     )
 
-    def write(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            if quarantine.progress != progress:
-                quarantine.append(batch.where(F.col("reason").isNotNull()), progress)
-            trades.append(accepted_trades(batch), progress)
 
-    return StreamJob([start_writing(records, trades, write, every)], trades.read)
+def decode_responses(
+    payloads: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
+) -> StreamJob:
+    """Like ``decode_pages``, but a poll that is delivered again counts once."""
+    polls = first_seen(payloads, ["poll_id"], F.col("polled_at"), horizon)
+    return decode_pages(polls, folder, every)
 
 
 def ingest_responses(
     payloads: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
 ) -> StreamJob:
-    """Keep each market's minute sums in ``minutes``, and the rejects in ``quarantine``."""
-    records = decode_records(payloads)
-    identity = [*MARKET, "trade_id", *LOOK_ALIKE]
-    deliveries = accepted_trades(records).where(has_side()).select(*identity, "qty")
-    trades = first_seen(deliveries, identity, from_kst("time_kst"), horizon)
-    sums = with_day(minute_sums(trades, MARKET))
-
-    rejects = records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "polled_at")
-    rejects = first_seen(rejects, REJECT_KEY, F.col("polled_at"), horizon).drop("polled_at")
-    return together(
-        keep_upserting(sums, f"{folder}/minutes", BAR_KEY, every),
-        keep_appending(rejects, f"{folder}/quarantine", every),
+    """Keep each market's minute sums in ``minutes``, and the rejects in ``quarantine``.
+
+    A reject goes through the same steps as the trades, as a group of its own at the time of its
+    poll, so that a body is parsed once.
+    """
+    rejected = F.col("reason").isNotNull()
+    records = decode_records(payloads).where(rejected | has_side())
+    marked = records.withColumns(
+        {
+            "rejected_at": F.when(rejected, F.struct(*RECORD_KEY)),
+            "reject": F.when(rejected, F.struct(*REJECT_COLUMNS)),
+        }
     )
+    time = F.when(rejected, F.col("polled_at")).otherwise(F.col("time_utc"))
+    firsts = first_seen(marked, [*MARKET, "trade_id", *LOOK_ALIKE, "rejected_at"], time, horizon)
+    groups = sum_by_window(firsts, [*MARKET, "reject"], side_totals())
+
+    def sums_in(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("reject").isNull()).drop("reject")
+
+    def rejects_in(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("reject").isNotNull()).select("reject.*", DAY)
+
+    minutes = UpsertTable.like(sums_in(groups), f"{folder}/minutes", BAR_KEY)
+    quarantine = UpsertTable.like(rejects_in(groups), f"{folder}/quarantine", RECORD_KEY)
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        with cached(batch):
+            quarantine.upsert(rejects_in(batch))
+            minutes.upsert(sums_in(batch), progress)
+
+    query = start_writing(groups, minutes, write, every)
+    return StreamJob([query], minutes.read, quarantine.read)
 
 
 def dedup_polls(
@@ -111,16 +125,16 @@ def sum_punctual_trades(
     punctual = F.col("punctual")
     late_trades = F.count_if(~punctual) - F.count_if(punctual)
     late_volume = sum_where(~punctual, "qty") - sum_where(punctual, "qty")
-    sums = firsts.groupBy(*POLLED_MARKET, period_start("time_kst", MINUTE).alias("minute_kst")).agg(
+    totals = [
         sum_where(punctual & is_buy(), "qty").alias(BUY_VOLUME),
         sum_where(punctual & is_sell(), "qty").alias(SELL_VOLUME),
         late_trades.alias("late_trades"),
         F.when(late_trades > 0, late_volume).otherwise(0.0).alias("late_volume"),
-    )
-    return together(
-        keep_upserting(with_day(sums), f"{folder}/minutes", [*POLLED_MARKET, "minute_kst"], every),
-        keep_appending(polled.where(is_late), f"{folder}/late_rows", every),
-    )
+    ]
+    sums = sum_by_window(firsts, POLLED_MARKET, totals)
+    minutes = keep_upserting(sums, f"{folder}/minutes", [*POLLED_MARKET, "minute_kst"], every)
+    late_rows = keep_appending(polled.where(is_late), f"{folder}/late_rows", every)
+    return StreamJob([*minutes.queries, *late_rows.queries], minutes.read, late_rows.read)
 
 
 def _identified(polled: DataFrame) -> DataFrame:

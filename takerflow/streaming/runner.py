@@ -1,14 +1,19 @@
-"""Starting streams, and writing each of their batches exactly once."""
+"""Starting streams, and writing each of their batches exactly once.
+
+A stream runs at the interval ``every``, such as ``"2 seconds"``, or else until the present input is
+drained. Its checkpoint lies inside the table that it writes, as neither is of use alone.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from takerflow.schemas import DAY
 from takerflow.sources.committed import CommittedTable, Progress
-from takerflow.sources.upserts import DAY, UpsertTable
+from takerflow.sources.upserts import UpsertTable
 
 LAST_BATCH = "last_batch"
 
@@ -25,10 +30,16 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The running queries of one job, and a function that reads its result so far."""
+    """The running queries of one job.
+
+    Attributes:
+        read: Reads the job's result so far.
+        read_set_aside: Reads the rows that the job rejected or found late, if it keeps any.
+    """
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    read_set_aside: Callable[[], DataFrame] | None = None
 
     def wait(self) -> DataFrame:
         """Wait until the queries end and return the result. If one fails, stop all and raise."""
@@ -46,19 +57,25 @@ class StreamJob:
             query.stop()
 
 
-def first_seen(
-    stream: DataFrame, keys: Sequence[str], event_time: Column, horizon: str | None
-) -> DataFrame:
-    """Pass on the first row of each key.
+def keep_appending(
+    stream: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamJob:
+    """Append the stream's rows to a Parquet folder, in which only whole batches are visible."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
 
-    Without a ``horizon`` every key is remembered, so a repeat is known however late it comes. With
-    one, such as ``"2 hours"``, the state is bounded, and rows that lag the newest ``event_time`` by
-    more than that are dropped. Rows with one key must have one event time.
-    """
-    if horizon is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("event_time", event_time).withWatermark("event_time", horizon)
-    return timed.dropDuplicates([*keys, "event_time"]).drop("event_time")
+    def read() -> DataFrame:
+        return spark.read.schema(stream.schema).parquet(path).select(*stream.columns).drop(DAY)
+
+    return StreamJob([_start(spark, writer, path, every)], read)
+
+
+def keep_upserting(
+    stream: DataFrame, path: str, keys: Sequence[str], every: str | None
+) -> StreamJob:
+    """Keep the table at ``path`` equal to a streaming aggregation that has a ``day_kst``."""
+    table = UpsertTable.like(stream, path, keys)
+    return StreamJob([start_writing(stream, table, table.upsert, every)], table.read)
 
 
 def start_writing(
@@ -69,9 +86,7 @@ def start_writing(
 ) -> StreamingQuery:
     """Call ``write`` with the new or changed rows of each batch that the table has not had yet.
 
-    ``write`` must record the progress that it is given in the commit of its rows. The query runs
-    at the interval ``every``, such as ``"2 seconds"``, or else until the present input is drained.
-    Its checkpoint lies inside the table, because neither is of use without the other.
+    ``write`` must record the progress that it is given in the commit of its rows.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -81,37 +96,16 @@ def start_writing(
             # The rows are in the table already, but the query's state must still take them in.
             batch.write.format("noop").mode("append").save()
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_once)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
-        return writer.start()
-
-
-def keep_appending(
-    stream: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()
-) -> StreamJob:
-    """Append the stream's rows to the table at ``path``."""
-    table = CommittedTable.open_or_create(stream.sparkSession, path, stream.schema, partition_by)
-    query = start_writing(stream, table, table.append, every)
-    return StreamJob([query], lambda: table.read().drop(*partition_by))
-
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_once)
+    return _start(stream.sparkSession, writer, table.path, every)
 
-def keep_upserting(
-    stream: DataFrame, path: str, keys: Sequence[str], every: str | None
-) -> StreamJob:
-    """Keep the table at ``path`` equal to a streaming aggregation that has a ``day_kst``."""
-    table = UpsertTable.open_or_create(stream.sparkSession, path, stream.schema, [DAY], keys)
-    query = start_writing(stream, table, table.upsert, every)
-    return StreamJob([query], lambda: table.read().drop(DAY))
 
-
-def together(main: StreamJob, side: StreamJob) -> StreamJob:
-    """One job out of two, whose result is that of the first."""
-    return StreamJob([*main.queries, *side.queries], main.read)
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
+) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_settings(spark):
+        return writer.option("checkpointLocation", f"{path}/_checkpoint").start()
 
 
 @contextmanager

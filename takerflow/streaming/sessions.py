@@ -14,7 +14,8 @@ from takerflow.functions.clock import MINUTE, kst_day
 from takerflow.functions.numbers import floor_div
 from takerflow.schemas import MARKET
 from takerflow.sources.committed import CommittedTable, Progress
-from takerflow.streaming.runner import StreamJob, first_seen, start_writing
+from takerflow.streaming.runner import StreamJob, start_writing
+from takerflow.streaming.state import first_seen
 from takerflow.workspace import cached
 
 LONGEST_PAUSE = 5 * MINUTE

@@ -1,0 +1,36 @@
+"""The two stateful steps that the streams are made of: dropping repeats, and summing by window.
+
+Without a ``horizon`` nothing is forgotten, so a repeat is known and a trade counts however late it
+comes. With one, such as ``"2 hours"``, the state of both steps is bounded, and rows that lag the
+newest event time by more than that are dropped.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from takerflow.functions.clock import kst_day, to_kst
+from takerflow.schemas import DAY
+
+EVENT_TIME = "event_time"
+
+
+def first_seen(
+    stream: DataFrame, keys: Sequence[str], event_time: Column, horizon: str | None
+) -> DataFrame:
+    """Pass on the first row of each key, with its ``event_time``, which the key must determine."""
+    timed = stream.withColumn(EVENT_TIME, event_time)
+    if horizon is None:
+        return timed.dropDuplicates(list(keys))
+    return timed.withWatermark(EVENT_TIME, horizon).dropDuplicates([*keys, EVENT_TIME])
+
+
+def sum_by_window(
+    firsts: DataFrame, keys: Sequence[str], totals: Sequence[Column], minutes: int = 1
+) -> DataFrame:
+    """Aggregate the rows of ``first_seen`` in windows that start at every ``minute_kst``."""
+    window = F.window(EVENT_TIME, f"{minutes} minutes", "1 minute")
+    sums = firsts.groupBy(*keys, window).agg(F.struct(*totals).alias("totals"))
+    start = F.col("window.start")
+    return sums.select(*keys, to_kst(start).alias("minute_kst"), "totals.*", kst_day(start).alias(DAY))

@@ -9,25 +9,21 @@ from takerflow.operators.versions import MINUTE_FIRST, keep_latest
 from takerflow.schemas import MARKET, VOLUMES
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable, Progress
-from takerflow.sources.upserts import DAY, UpsertTable
+from takerflow.sources.upserts import UpsertTable
 from takerflow.streaming.runner import StreamJob, start_writing
-from takerflow.workspace import cached
 
 
 def follow_latest(stored: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep in ``latest`` each minute's latest version, and when the minute was first loaded."""
     rows = with_day(stored.withColumn("first_created_at", F.col("created_at")))
-    table = UpsertTable.open_or_create(
-        stored.sparkSession, f"{folder}/latest", rows.schema, [DAY], MINUTE_FIRST
-    )
+    table = UpsertTable.like(rows, f"{folder}/latest", MINUTE_FIRST)
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            contenders = batch.unionByName(table.read_matching(batch, MINUTE_FIRST))
-            winners = keep_latest(contenders, first_created_at=F.min("first_created_at"))
-            table.upsert(with_day(winners), progress)
+        contenders = batch.unionByName(table.read_matching(batch, MINUTE_FIRST))
+        winners = keep_latest(contenders, first_created_at=F.min("first_created_at"))
+        table.upsert(with_day(winners), progress)
 
-    return StreamJob([start_writing(rows, table, merge, every)], lambda: table.read().drop(DAY))
+    return StreamJob([start_writing(rows, table, merge, every)], table.read)
 
 
 def follow_newest(

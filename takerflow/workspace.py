@@ -7,10 +7,8 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 500_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -58,12 +56,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side and count it. Broadcast it if small, else let it be shuffled."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= most_rows else rows.hint("merge")
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
