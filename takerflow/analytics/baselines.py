@@ -28,9 +28,9 @@ def clipped_baseline(bars: DataFrame, deviations: float = 3.0) -> DataFrame:
     between bins, where the outcome is exact. Only a market whose bound cuts through a bin is
     scanned again, from that bound.
     """
-    volumes = bars.select(*MARKET, (F.col(BUY_VOLUME) + F.col(SELL_VOLUME)).alias("volume"))
-    histogram = materialize(volumes.groupBy(*MARKET, "volume").count())
-    remaining, settled = histogram.withColumn("clips", F.lit(0)), []
+    volume = (F.col(BUY_VOLUME) + F.col(SELL_VOLUME)).alias("volume")
+    volumes = materialize(bars.select(*MARKET, volume))
+    remaining, settled = volumes.withColumn("clips", F.lit(0)), []
     while True:
         markets = materialize(_clip_bins(_binned(remaining), deviations))
         settled.append(markets.where("settled"))
@@ -42,7 +42,7 @@ def clipped_baseline(bars: DataFrame, deviations: float = 3.0) -> DataFrame:
             .where("volume BETWEEN low AND high")
             .drop("low", "high")
         )
-    counts = histogram.groupBy(*MARKET).agg(F.sum("count").alias("bar_count"))
+    counts = volumes.groupBy(*MARKET).agg(F.count("*").alias("bar_count"))
     return counts.join(union_all(settled), list(MARKET)).select(
         *MARKET,
         "bar_count",
@@ -70,10 +70,8 @@ def seasonal_factors(bars: DataFrame, iterations: int = 20) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("hour", "bars"))).alias("bars_at"),
     )
     share = F.col("volume") / F.col("market_volume")
-    weights = (
-        F.sum(share * F.coalesce(F.try_element_at("bars_at", F.lit(hour)), F.lit(0))) / F.sum("bars")
-        for hour in HOURS
-    )
+    bars_by_hour = (F.coalesce(F.col("bars_at")[hour], F.lit(0)) for hour in HOURS)
+    weights = (F.sum(share * count) / F.sum("bars") for count in bars_by_hour)
     matrix = (
         markets.where(F.col("market_volume") > 0)
         .select("market_volume", "bars_at", F.inline("cells"))
@@ -100,10 +98,13 @@ def _dot(left: Column, right: Column) -> Column:
     return F.coalesce(F.aggregate(products, F.lit(0.0), lambda total, p: total + p), F.lit(0.0))
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _summary(count: Column, mean: Column, squares: Column, least: Column, most: Column) -> Column:
     """Some volumes in brief. ``squares`` is the sum of their squared distances from their mean."""
-    fields = {"count": count, "mean": mean, "squares": squares, "least": least, "most": most}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return _struct(count=count, mean=mean, squares=squares, least=least, most=most)
 
 
 def _no_volumes() -> Column:
@@ -126,24 +127,17 @@ def _deviation(summary: Column) -> Column:
     return F.sqrt(summary["squares"] / summary["count"])
 
 
-def _binned(histogram: DataFrame) -> DataFrame:
+def _binned(volumes: DataFrame) -> DataFrame:
     """One row per market, with a summary of each bin that its volumes fall into."""
-    volume, count = F.col("volume"), F.col("count")
+    volume = F.col("volume")
     step = F.floor(F.log2(F.abs(volume)) * BINS_PER_DOUBLING) / BINS_PER_DOUBLING
     edge = F.coalesce(F.signum(volume) * F.pow(F.lit(2.0), step), F.lit(0.0))
-    # Distances from the bin's edge are small, so their squares lose no precision.
-    offset = volume - F.col("edge")
-    mean_offset = F.sum(count * offset) / F.sum(count)
-    single = F.min(volume) == F.max(volume)
-    squares = F.sum(count * offset * offset) - F.sum(count) * mean_offset * mean_offset
-    summary = _summary(
-        F.sum(count),
-        F.when(single, F.min(volume)).otherwise(F.col("edge") + mean_offset),
-        F.when(single, 0.0).otherwise(F.greatest(squares, F.lit(0.0))),
-        F.min(volume),
-        F.max(volume),
-    )
-    bins = histogram.withColumn("edge", edge).groupBy(*MARKET, "clips", "edge")
+    count, least, most = F.count("*"), F.min(volume), F.max(volume)
+    # Rounding must not move the mean of equal volumes off them.
+    mean = F.when(least == most, least).otherwise(F.avg(volume))
+    # Distances from the bin's edge are small, so their variance keeps more digits.
+    summary = _summary(count, mean, F.var_pop(volume - F.col("edge")) * count, least, most)
+    bins = volumes.withColumn("edge", edge).groupBy(*MARKET, "clips", "edge")
     bins = bins.agg(summary.alias("bin"))
     return bins.groupBy(*MARKET, "clips").agg(F.collect_list("bin").alias("bins"))
 
@@ -151,38 +145,35 @@ def _binned(histogram: DataFrame) -> DataFrame:
 def _clip_bins(markets: DataFrame, deviations: float) -> DataFrame:
     """Clip each market's bins until it is ``settled`` or a bound cuts through a bin."""
 
-    def state(**fields: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def bins_within(low: Column, high: Column) -> Column:
+        return F.filter("bins", lambda b: (b["most"] >= low) & (b["least"] <= high))
 
     def clip(before: Column, kept: Column) -> Column:
         reach = deviations * (1 + TIE_MARGIN) * _deviation(kept)
         low = F.greatest(before["low"], F.nanvl(kept["mean"] - reach, F.lit(-math.inf)))
         high = F.least(before["high"], kept["mean"] + reach)
-        removes = (kept["least"] < low) | (kept["most"] > high)
-        bins = F.filter(before["bins"], lambda b: (b["most"] >= low) & (b["least"] <= high))
-        cuts_a_bin = F.exists(bins, lambda b: (b["least"] < low) | (b["most"] > high))
-        return state(
-            bins=bins,
-            kept=kept,
-            low=low,
-            high=high,
-            clips=before["clips"] + removes.cast("int"),
-            settled=~removes,
-            stopped=~removes | cuts_a_bin,
-        )
+        removes = _sticks_out(kept, low, high)
+        clips = before["clips"] + removes.cast("int")
+        cut = _sticks_out(kept, before["low"], before["high"])
+        after = _struct(kept=kept, low=low, high=high, clips=clips, settled=~removes, cut=cut)
+        return F.when(cut, before.withField("cut", cut)).otherwise(after)
 
     def step(before: Column, _: Column) -> Column:
-        after = F.aggregate(before["bins"], _no_volumes(), _merge, lambda kept: clip(before, kept))
-        return F.when(before["stopped"], before).otherwise(after)
+        bins = bins_within(before["low"], before["high"])
+        after = F.aggregate(bins, _no_volumes(), _merge, lambda kept: clip(before, kept))
+        return F.when(before["settled"] | before["cut"], before).otherwise(after)
 
-    start = state(
-        bins=F.col("bins"),
+    start = _struct(
         kept=_no_volumes(),
         low=F.lit(-math.inf),
         high=F.lit(math.inf),
         clips=F.col("clips"),
         settled=F.lit(False),
-        stopped=F.lit(False),
+        cut=F.lit(False),
     )
     end = F.aggregate(F.array_repeat(F.lit(0), CLIPS_PER_SCAN), start, step)
-    return markets.select(*MARKET, end.alias("end")).select(*MARKET, "end.*").drop("bins", "stopped")
+    return markets.select(*MARKET, end.alias("end")).select(*MARKET, "end.*")
+
+
+def _sticks_out(summary: Column, low: Column, high: Column) -> Column:
+    return (summary["least"] < low) | (summary["most"] > high)

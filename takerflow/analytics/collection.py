@@ -8,7 +8,7 @@ from takerflow.functions.clock import HOUR, kst_period
 from takerflow.functions.limits import PAGE_LIMIT
 from takerflow.functions.numbers import varies
 from takerflow.operators.components import connected_components
-from takerflow.operators.decode import split_bodies
+from takerflow.operators.decode import with_page_size
 from takerflow.operators.joins import lookup
 from takerflow.operators.ordering import (
     BLOCK,
@@ -17,22 +17,17 @@ from takerflow.operators.ordering import (
     running_sums,
     with_even_blocks,
 )
-from takerflow.operators.trades import IDENTITY, distinct_trades, with_look, with_taker_side
+from takerflow.operators.trades import IDENTITY, with_look, with_taker_side
 from takerflow.schemas import MARKET, POLLED_MARKET, POLLED_RUN
 from takerflow.workspace import materialize
 
 
 def feed_health(payloads: DataFrame) -> DataFrame:
     """Per exchange and hour, how many polls failed or were empty, and how full the pages were."""
-    bodies = split_bodies(payloads.where(F.col("exchange_name").isin(*EXCHANGE_NAMES)))
+    bodies = with_page_size(payloads.where(F.col("exchange_name").isin(*EXCHANGE_NAMES)))
     # Repeats are dropped after parsing, so that a count is shuffled instead of a body.
-    polls = bodies.select(
-        "poll_id",
-        "exchange_name",
-        kst_period("polled_at", HOUR).alias("hour_kst"),
-        F.array_size("elements").alias("page"),
-    ).distinct()
-    page = F.col("page")
+    hour, page = kst_period("polled_at", HOUR).alias("hour_kst"), F.col("page_size")
+    polls = bodies.select("poll_id", "exchange_name", hour, page).distinct()
     return polls.groupBy("exchange_name", "hour_kst").agg(
         F.count("*").alias("polls"),
         F.count_if(page.isNull()).alias("failed_polls"),
@@ -89,12 +84,31 @@ def poll_progress(polled: DataFrame) -> DataFrame:
 
 
 def missed_ids(archive: DataFrame) -> DataFrame:
-    """The ranges of ids that each market's archive lacks, with the times of the trades around."""
-    trades = with_even_blocks(distinct_trades(archive, "time_utc"), "trade_id", spread_like=archive)
+    """The ranges of ids that each market's archive lacks, with the times of the trades around.
+
+    Ids are first packed into bitmaps of 64. Only the trades that these don't show to have both
+    their neighbours can border a gap, and only those few are put in order.
+    """
+    word = ["word", *MARKET]
+    ids = archive.select(
+        *MARKET,
+        "trade_id",
+        "time_utc",
+        F.shiftright("trade_id", 6).alias("word"),
+        F.expr("1L << int(trade_id & 63)").alias("bit"),
+    )
+    bitmaps = ids.groupBy(*word).agg(F.bit_or("bit").alias("held"), F.count("*").alias("rows"))
+    borders = materialize(
+        lookup(ids, bitmaps, word, size="rows")
+        .where("(bit & (held << 1) & (held >>> 1)) = 0")
+        .select(*MARKET, "trade_id", "time_utc", F.expr("(bit & (held << 1)) = 0").alias("opens"))
+        .distinct()
+    )
     lower = {"lower": F.struct("trade_id", "time_utc")}
-    neighbours = running_maxima(trades, MARKET, ["trade_id"], lower, inclusive=False)
+    blocked = with_even_blocks(borders, "trade_id")
+    neighbours = running_maxima(blocked, MARKET, ["trade_id"], lower, inclusive=False)
     first_missing = F.col("lower.trade_id") + 1
-    return neighbours.where(first_missing < F.col("trade_id")).select(
+    return neighbours.where(F.col("opens") & (first_missing < F.col("trade_id"))).select(
         *MARKET,
         first_missing.alias("first_missing_id"),
         (F.col("trade_id") - 1).alias("last_missing_id"),

@@ -78,9 +78,8 @@ def outages(archive: DataFrame, least_minutes: int = 3, least_trades: int = 10)
     minute = kst_period("time_utc", MINUTE).alias("minute_kst")
     instants = distinct_trades(archive, "time_utc").groupBy(*MARKET, minute, "time_utc").count()
     in_minute = Window.partitionBy("minute_kst", "symbol").orderBy(F.unix_micros("time_utc"))
-    before, through = (
-        F.sum("count").over(in_minute.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, 0)
-    )
+    before = F.sum("count").over(in_minute.rangeBetween(Window.unboundedPreceding, -1))
+    through = F.sum("count").over(in_minute)
     edges = materialize(
         instants.withColumns({"before": F.coalesce(before, F.lit(0)), "through": through})
         .groupBy(*BAR_KEY)

@@ -84,7 +84,8 @@ def streaks(bars: DataFrame, least_minutes: int = 5) -> DataFrame:
     """The unbroken stretches of minutes in which the same side had more volume."""
     buy, sell = map(F.col, VOLUMES)
     series = [*MARKET, "leading_side"]
-    led = bars.where(buy != sell).withColumn("leading_side", F.when(buy > sell, BUY).otherwise(SELL))
+    leader = F.when(buy > sell, BUY).otherwise(SELL)
+    led = bars.where(buy != sell).withColumn("leading_side", leader)
     counted = running_sums(with_day_blocks(led), series, ["minute_kst"], {"led_so_far": F.lit(1)})
     # The minutes that a side did not lead stay the same in number as long as its streak lasts.
     streak = (minute_number("minute_kst") - F.col("led_so_far")).alias("streak")
@@ -128,10 +129,11 @@ def smoothed(bars: DataFrame) -> DataFrame:
     )
 
     by_day = Window.partitionBy(*MARKET).orderBy(BLOCK)
-    earlier = F.collect_list(F.struct(BLOCK, "fade", *sides))
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.struct(BLOCK, "fade", *sides)).over(days_before)
     days = days.withColumns(
         {
-            "earlier": F.sort_array(earlier.over(by_day.rowsBetween(Window.unboundedPreceding, -1))),
+            "earlier": F.sort_array(earlier),
             **{volume: F.first(volume).over(by_day) for volume in VOLUMES},
         }
     )

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions.clock import HOUR, MINUTE, kst_day, kst_period
-from takerflow.functions.numbers import is_positive_finite, or_zero, sum_where, varies
+from takerflow.functions.numbers import floor_div, is_positive_finite, or_zero, sum_where, varies
 from takerflow.functions.sides import imbalance, is_buy, is_sell
 from takerflow.operators.joins import lookup
-from takerflow.operators.ordering import id_block, running_sums, value_ranks, with_even_blocks
+from takerflow.operators.ordering import id_block, running_sums, values_at_ranks, with_even_blocks
 from takerflow.operators.trades import distinct_trades, sized_trades, taker_trades
 from takerflow.schemas import BUY_VOLUME, MARKET, SELL_VOLUME
 from takerflow.workspace import materialize
@@ -55,13 +55,9 @@ def large_trade_split(archive: DataFrame, percentile: int = 99) -> DataFrame:
     """Hourly taker volume, split at an exact percentile of each market's trade sizes."""
     hour = kst_period("time_utc", HOUR).alias("hour_kst")
     sizes = materialize(sized_trades(archive).groupBy(*MARKET, hour, "side", "qty").count())
-    histogram = sizes.groupBy(*MARKET, "qty").agg(F.sum("count").alias("count"))
-    thresholds = (
-        value_ranks(histogram, MARKET, "qty", spread_like=sizes)
-        .where(F.col("last_rank") * 100 >= F.col("total") * percentile)
-        .groupBy(*MARKET)
-        .agg(F.min("qty").alias("threshold_qty"))
-    )
+    thresholds = values_at_ranks(
+        sizes, MARKET, "qty", lambda total: [floor_div(total * percentile + 99, 100)]
+    ).select(*MARKET, F.col("qty").alias("threshold_qty"))
     large, volume = F.col("qty") > F.col("threshold_qty"), F.col("qty") * F.col("count")
     return (
         lookup(sizes, thresholds, MARKET)
@@ -82,7 +78,7 @@ def equal_volume_bars(archive: DataFrame, buckets: int = 50) -> DataFrame:
     trades = with_even_blocks(
         sized_trades(archive).withColumn("day_kst", kst_day("time_utc")),
         F.unix_micros("time_utc"),
-        ties=[id_block("trade_id")],
+        tie=id_block("trade_id"),
         spread_like=archive,
     )
     summed = running_sums(

@@ -1,6 +1,6 @@
 """The command line: ``python -m takerflow <plan> <data_dir> [options]``.
 
-Every public function in ``takerflow.plans`` is a command, and its keyword arguments are the options.
+Every public function in ``takerflow.plans`` is a command, with its keyword arguments as options.
 """
 
 import argparse

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+# A trade's values as they were sent. Reading them as text takes numbers both quoted and bare.
+SENT_TRADE = "struct<id string, time string, side string, price string, qty string, quote string>"
 
 
 @dataclass(frozen=True)
@@ -45,16 +47,16 @@ class Exchange:
         return f"{self.name}_taker_volume"
 
     @property
-    def body_schema(self) -> str:
-        """The type of a response, with each trade left as JSON text."""
-        return f"struct<{self.envelope}: array<string>>" if self.envelope else "array<string>"
-
-    @property
-    def trade_schema(self) -> StructType:
-        """The type of one trade. Numbers are read as text, which takes them quoted or bare."""
-        texts = ["id", "price", self.time_field, self.qty_field, self.quote_field]
-        side = StructField(self.side_field, BooleanType() if self.maker_flag else StringType())
-        return StructType([side, *(StructField(name, StringType()) for name in texts if name)])
+    def trade_schema(self) -> str:
+        """The type of one trade: the fields of ``SENT_TRADE``, under the exchange's own names."""
+        quote = self.quote_field or "no_quote"
+        names = ("id", self.time_field, self.side_field, "price", self.qty_field, quote)
+        return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+    def body_schema(self, element: str) -> str:
+        """The type of a response whose trades are read as the type ``element``."""
+        array = f"array<{element}>"
+        return f"struct<`{self.envelope}`: {array}>" if self.envelope else array
 
 
 EXCHANGES = (

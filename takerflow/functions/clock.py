@@ -1,8 +1,8 @@
 """Conversions between instants, the KST wall clock (a fixed UTC+9) and text.
 
 Everything is arithmetic on microseconds since the epoch. Casts between zoned and zoneless
-timestamps, ``date_trunc`` and ``date_format`` all go through the session's time zone, so they are
-avoided and no result depends on that setting.
+timestamps, ``date_trunc``, ``date_format`` and ``timestamp_diff`` all go through the session's time
+zone, so they are avoided and no result depends on that setting.
 """
 
 from datetime import UTC, date, datetime, time, timedelta, timezone
@@ -40,7 +40,8 @@ def _wall(micros: Column) -> Column:
 
 
 def _wall_micros(wall: ColumnOrName) -> Column:
-    return F.timestamp_diff("MICROSECOND", _wall_epoch(), wall)
+    seconds = (as_column(wall) - _wall_epoch()).cast("decimal(18, 6)")
+    return (seconds * SECOND).cast("bigint")
 
 
 def _floor(micros: Column, width: int | Column) -> Column:
@@ -89,7 +90,7 @@ def day_of(wall: ColumnOrName) -> Column:
 
 def minute_number(minute: ColumnOrName) -> Column:
     """Numbers the starts of wall-clock minutes, so that neighbouring minutes differ by 1."""
-    return F.timestamp_diff("MINUTE", _wall_epoch(), minute)
+    return (as_column(minute) - _wall_epoch()).cast("interval minute").cast("bigint")
 
 
 def minute_start(number: ColumnOrName) -> Column:

@@ -85,8 +85,8 @@ def ingest_payloads(
     rejects = rejected_records(records)
     if not strict:
         extend_table(rejects, quarantine, RECORD_KEY)
-    elif reject := rejects.first():
-        raise RejectedInputError(f"poll {reject.poll_id}, record {reject.record_no}: {reject.reason}")
+    elif first := rejects.first():
+        raise RejectedInputError(f"poll {first.poll_id}, record {first.record_no}: {first.reason}")
 
     trades = DEDUP_RULES[dedup](accepted_trades(records), RUN)
     bars = ALIGN_RULES[align](materialize(minute_sums(trades, RUN)), RUN)

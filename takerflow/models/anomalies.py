@@ -28,7 +28,8 @@ def bar_signals(stored: DataFrame) -> DataFrame:
     """Each minute's latest bar with its signals, which are null where they can't be measured.
 
     ``volume`` is logarithmic. ``disagreement`` is how much further it lies above the market's mean
-    than on the symbol's other exchanges in that minute, which cancels their different units.
+    than on another exchange in that minute, which cancels their different units. The exchange that
+    is closest is taken, so two that agree are not blamed for the fault of a third.
     """
     buy, sell = (F.when(F.col(name) >= 0, finite_or_null(name)) for name in VOLUMES)
     bars = materialize(
@@ -40,14 +41,11 @@ def bar_signals(stored: DataFrame) -> DataFrame:
         )
     )
     levels = bars.groupBy(*MARKET).agg(F.avg("volume").alias("level"))
-    excess = F.col("volume") - F.col("level")
-    same_minute = Window.partitionBy("minute_kst", "symbol")
-    elsewhere = F.try_divide(
-        F.sum(excess).over(same_minute) - excess, F.count(excess).over(same_minute) - 1
-    )
-    return lookup(bars, levels, MARKET).select(
-        *bars.columns, (excess - elsewhere).alias("disagreement")
-    )
+    same_minute = Window.partitionBy("minute_kst", "symbol").orderBy("excess")
+    above, below = (F.col("excess") - near("excess").over(same_minute) for near in (F.lag, F.lead))
+    nearest = F.when(above.isNull() | (-below < above), below).otherwise(above)
+    measured = lookup(bars, levels, MARKET).withColumn("excess", F.col("volume") - F.col("level"))
+    return measured.select(*bars.columns, nearest.alias("disagreement"))
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def with_regimes(hours: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame
     stages = [
         VectorAssembler(inputCols=["x", "y"], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=regimes, seed=seed, maxIter=50, tol=5e-3, predictionCol="regime"),
+        # The block solver fails when there are fewer different points than clusters.
+        KMeans(k=regimes, seed=seed, maxIter=50, tol=5e-3, solver="row", predictionCol="regime"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*hours.columns, "regime")

@@ -33,7 +33,7 @@ def side_examples(archive: DataFrame) -> DataFrame:
     trades = with_even_blocks(
         distinct_trades(archive, "time_utc", side_from_label("side").alias("known_side"), price),
         F.unix_micros("time_utc"),
-        ties=[id_block("trade_id")],
+        tie=id_block("trade_id"),
         spread_like=archive,
     )
     in_order = Window.partitionBy(*MARKET, BLOCK).orderBy("time_utc", "trade_id")

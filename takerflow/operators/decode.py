@@ -1,14 +1,24 @@
 """From the exchanges' response bodies to typed trades.
 
-A body is first split into the JSON texts of its elements, and each element is then read with its
-exchange's schema. So one broken element costs only itself, and its text is at hand for the
-quarantine. Nothing here shuffles, and all of it works on streams too.
+A body is read in one go with its exchange's schema. If that fails, it is split into the JSON texts
+of its elements and these are read one by one, so a broken element costs only itself. Nothing here
+shuffles, and all of it works on streams too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takerflow.exchanges import EXCHANGE_NAMES, EXCHANGES, Exchange, exchange_code, per_exchange
+from takerflow.exchanges import (
+    EXCHANGE_NAMES,
+    EXCHANGES,
+    SENT_TRADE,
+    Exchange,
+    exchange_code,
+    exchange_has,
+    per_exchange,
+)
 from takerflow.functions.clock import parse_epoch_millis, parse_iso_instant, to_kst
 from takerflow.functions.numbers import is_malformed_number, parse_number
 from takerflow.functions.sides import side_from_flag, side_from_label
@@ -18,70 +28,48 @@ RECORD_KEY = ("poll_id", "record_no")
 REJECT_COLUMNS = (*RECORD_KEY, "exchange_name", "symbol", "reason", "raw_text")
 
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
-JSON_FLOAT = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
+JSON_FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
 
 
-def split_bodies(payloads: DataFrame) -> DataFrame:
-    """One row per poll, with its ``elements`` as JSON texts, or the ``reason`` that it has none."""
-    parsed = payloads.select("*", *(_own_column(e, _parse_body(e)) for e in EXCHANGES))
-    elements = per_exchange(_elements)
-    reason = (
-        F.when(elements.isNotNull(), None)
-        .when(~F.col("exchange_name").isin(*EXCHANGE_NAMES), "unknown_exchange")
-        .when(F.col("payload").isNull() | (F.col("payload") == ""), "no_body")
-        .when(_is_one_value(_parse_whole(F.col("payload"), "string")), "no_trade_array")
-        .otherwise("not_json")
-    )
-    return parsed.select(*payloads.columns, reason.alias("reason"), elements.alias("elements"))
+def with_page_size(payloads: DataFrame) -> DataFrame:
+    """Add ``page_size``, the number of elements in the body; null if it has no array of trades."""
+    split = _with_array(payloads, "texts", F.col("payload"), lambda _: "string", "string")
+    return split.select(*payloads.columns, F.array_size("texts").alias("page_size"))
 
 
-def decode_records(payloads: DataFrame) -> DataFrame:
+def decode_records(payloads: DataFrame, whole_elements: bool = False) -> DataFrame:
     """One row per element of a body, and one with ``record_no`` 0 per body that can't be used.
 
-    ``reason`` is null for a usable trade. Other rows carry their ``raw_text``. Times are cut down
-    to the second, and ``time_text`` and ``qty_text`` are the values as they were sent.
+    Times are cut down to the second, and ``time_text`` and ``qty_text`` are the values as they were
+    sent. ``reason`` is null for a usable trade. Other rows carry ``raw_text``: the body, or the
+    element's known fields. With ``whole_elements``, which is slower, it has the unknown fields too.
     """
-    bodies = split_bodies(payloads).withColumnRenamed("reason", "body_reason")
-    texts = F.coalesce("elements", F.array("payload"))
-    elements = bodies.select(
-        *POLL_COLUMNS, "body_reason", F.posexplode(texts).alias("position", "text")
-    )
-    parsed = elements.select(
-        "*", *(_own_column(e, F.from_json("text", e.trade_schema, STRICT_JSON)) for e in EXCHANGES)
-    )
-    fields = parsed.select(
-        *elements.columns,
-        _once(
-            id_text=per_exchange(lambda e: _field(e, "id")),
-            time_text=per_exchange(lambda e: _field(e, e.time_field)),
-            qty_text=per_exchange(lambda e: _field(e, e.qty_field)),
-            price_text=per_exchange(lambda e: _field(e, "price")),
-            quote_text=per_exchange(lambda e: _field(e, e.quote_field)),
-            time_utc=per_exchange(_time),
-            side=per_exchange(_side),
-        ),
+    parsed = _once(sent=F.col("sent"), time_utc=_time())
+    fields = _elements(payloads, whole_elements).select(
+        *POLL_COLUMNS, "body_reason", "position", "text", parsed
     )
     reason = F.coalesce(
         "body_reason",
         F.when(F.col("time_utc").isNull(), "bad_time"),
-        F.when(is_malformed_number("qty_text"), "bad_quantity"),
+        F.when(is_malformed_number("sent.qty"), "bad_quantity"),
     )
-    record_no = F.when(F.col("body_reason").isNull(), F.col("position") + 1).otherwise(0)
+    is_element = F.col("body_reason").isNull()
+    raw_text = F.coalesce("text", F.to_json("sent"), F.when(is_element, "null"))
     return fields.select(
         *POLL_COLUMNS,
-        record_no.alias("record_no"),
+        F.when(is_element, F.col("position") + 1).otherwise(0).alias("record_no"),
         exchange_code().alias("exch_id"),
-        F.col("id_text").try_cast("bigint").alias("trade_id"),
-        "time_text",
+        F.col("sent.id").try_cast("bigint").alias("trade_id"),
+        F.col("sent.time").alias("time_text"),
         "time_utc",
         to_kst("time_utc").alias("time_kst"),
-        "side",
-        parse_number("price_text").alias("price"),
-        "qty_text",
-        parse_number("qty_text").alias("qty"),
-        parse_number("quote_text").alias("quote_qty"),
+        _side().alias("side"),
+        parse_number("sent.price").alias("price"),
+        F.col("sent.qty").alias("qty_text"),
+        parse_number("sent.qty").alias("qty"),
+        parse_number("sent.quote").alias("quote_qty"),
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("text")).alias("raw_text"),
+        F.when(reason.isNotNull(), raw_text).alias("raw_text"),
     )
 
 
@@ -95,6 +83,59 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()
 
 
+def _elements(payloads: DataFrame, always_split: bool) -> DataFrame:
+    """Each element's ``position`` and ``sent`` values, or a body's ``text`` and ``body_reason``."""
+    body = per_exchange(_with_quoted_quantities)
+    at_once = F.when(F.lit(not always_split), body)
+    bodies = _with_array(payloads, "trades", at_once, lambda e: e.trade_schema, SENT_TRADE)
+    unread = F.col("trades").isNull()
+    bodies = _with_array(bodies, "texts", F.when(unread, body), lambda _: "string", "string")
+    reason = (
+        F.when(~unread | F.col("texts").isNotNull(), None)
+        .when(~F.col("exchange_name").isin(*EXCHANGE_NAMES), "unknown_exchange")
+        .when(F.col("payload").isNull() | (F.col("payload") == ""), "no_body")
+        .when(_is_one_value(_parse_whole(F.col("payload"), "string")), "no_trade_array")
+        .otherwise("not_json")
+    )
+    pairs = F.arrays_zip(
+        F.coalesce("trades", F.array()).alias("sent"),
+        F.coalesce("texts", F.when(unread, F.array("payload")), F.array()).alias("text"),
+    )
+    poll = [*POLL_COLUMNS, "body_reason"]
+    alone = per_exchange(
+        lambda e: F.from_json("pair.text", e.trade_schema, STRICT_JSON).cast(SENT_TRADE)
+    )
+    return (
+        bodies.withColumn("body_reason", reason)
+        .select(*poll, F.posexplode(pairs).alias("position", "pair"))
+        .select(*poll, "position", "pair.text", F.coalesce("pair.sent", alone).alias("sent"))
+    )
+
+
+def _with_array(
+    payloads: DataFrame, name: str, body: Column, schema: Callable[[Exchange], str], common: str
+) -> DataFrame:
+    """Add the body's elements, read by each exchange's ``schema``, in one ``common`` type."""
+
+    def wrapper(exchange: Exchange) -> Column:
+        parsed = _parse_whole(F.col("body"), exchange.body_schema(schema(exchange)))
+        return F.when(F.col("exchange_name") == exchange.name, parsed).alias(exchange.name)
+
+    def array(exchange: Exchange) -> Column:
+        value = F.get(F.col(exchange.name)["found"], 0)
+        elements = value[exchange.envelope] if exchange.envelope else value
+        return F.when(_is_one_value(F.col(exchange.name)), elements.cast(f"array<{common}>"))
+
+    wrappers = payloads.withColumn("body", body).select("*", *map(wrapper, EXCHANGES))
+    return wrappers.select(*payloads.columns, per_exchange(array).alias(name))
+
+
+def _with_quoted_quantities(exchange: Exchange) -> Column:
+    """Spark respells a bare 0.50 as 0.5, but trades without an id are told apart by this text."""
+    field = f'"{exchange.qty_field}"'
+    return F.regexp_replace("payload", rf"{field}\s*:\s*({JSON_FLOAT})", f'{field}:"$1"')
+
+
 def _parse_whole(text: Column, schema: str) -> Column:
     """Parse JSON text inside a wrapper, from which ``_is_one_value`` can tell that it was whole.
 
@@ -110,42 +151,23 @@ def _is_one_value(wrapper: Column) -> Column:
     return wrapper["unparsed"].isNull() & wrapper["closed"] & (F.array_size(wrapper["found"]) == 1)
 
 
-def _parse_body(exchange: Exchange) -> Column:
-    # Spark respells a bare 0.50 as 0.5. Quoting quantities keeps their text, by which trades
-    # without an id are told apart.
-    field = f'"{exchange.qty_field}"'
-    body = F.regexp_replace("payload", rf"{field}\s*:\s*({JSON_FLOAT})", f'{field}:"$1"')
-    return _parse_whole(body, exchange.body_schema)
-
-
-def _elements(exchange: Exchange) -> Column:
-    wrapper = F.col(exchange.name)
-    body = F.get(wrapper["found"], 0)
-    return F.when(_is_one_value(wrapper), body[exchange.envelope] if exchange.envelope else body)
-
-
-def _own_column(exchange: Exchange, value: Column) -> Column:
-    return F.when(F.col("exchange_name") == exchange.name, value).alias(exchange.name)
-
-
 def _once(**values: Column) -> Column:
     """The values as columns that later filters read rather than recompute.
 
     Catalyst pushes a filter through a projection by copying the projection's expressions into it,
-    which would parse the JSON again for every mention. It can't push one through a generator.
+    which would parse the text again for every mention. It can't push one through a generator.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
 
 
-def _field(exchange: Exchange, name: str | None) -> Column:
-    return F.col(exchange.name)[name] if name else F.lit(None).cast("string")
-
-
-def _time(exchange: Exchange) -> Column:
-    parse = parse_epoch_millis if exchange.epoch_time else parse_iso_instant
-    return parse(_field(exchange, exchange.time_field))
+def _time() -> Column:
+    in_millis = exchange_has(lambda exchange: exchange.epoch_time)
+    time = F.col("sent.time")
+    return F.when(in_millis, parse_epoch_millis(time)).otherwise(parse_iso_instant(time))
 
 
-def _side(exchange: Exchange) -> Column:
-    read = side_from_flag if exchange.maker_flag else side_from_label
-    return read(_field(exchange, exchange.side_field))
+def _side() -> Column:
+    by_flag = exchange_has(lambda exchange: exchange.maker_flag)
+    text = F.col("sent.side")
+    flag = F.when(text == "true", True).when(text == "false", False)
+    return F.when(by_flag, side_from_flag(flag)).otherwise(side_from_label(text))

@@ -48,7 +48,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
         {"partition": F.spark_partition_id(), "place": place_in_partition()}
     )
     through_piece = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("partition"))
-    shifts = materialize(placed.groupBy(*piece).agg((through_piece - F.max("place")).alias("shift")))
+    shift = (through_piece - F.max("place")).alias("shift")
+    shifts = materialize(placed.groupBy(*piece).agg(shift))
     columns = [*rows.columns, (F.col("place") + F.col("shift")).alias("row_no")]
     if fits_broadcast(shifts):
         return placed.join(F.broadcast(shifts), piece).select(*columns)

@@ -9,6 +9,7 @@ function. Group keys must not be null.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from takerflow.functions import ColumnOrName, as_column
 from takerflow.functions.clock import MINUTES_PER_DAY, day_of, minute_number
 from takerflow.functions.numbers import floor_div
+from takerflow.operators.joins import lookup
 from takerflow.workspace import shuffle_width
 
 BLOCK = "block"
@@ -39,33 +41,32 @@ def with_day_blocks(rows: DataFrame) -> DataFrame:
 def with_even_blocks(
     rows: DataFrame,
     value: ColumnOrName,
-    ties: Sequence[Column] = (),
+    tie: Column | None = None,
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Blocks for groups ordered by a number, cut at its quantiles so that none is large.
 
     The cuts only decide how the work is shared, never the result. They are taken from
     ``spread_like`` if given, which saves computing ``rows`` twice when a raw table has much the
-    same values. A value that fills many rows is sure to be a cut itself, and its rows are split
-    further by ``ties``, which must follow the order within that value.
+    same values. A value that fills several quantiles is split further by ``tie``, which must follow
+    the order within that value.
     """
     value = as_column(value)
     count = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MOST_BLOCKS)
     measured = (rows if spread_like is None else spread_like).select(value.alias("value"))
     shares = [step / count for step in range(1, count)]
-    quantiles = measured.approxQuantile("value", shares, 0.25 / count)
-    cuts = sorted({cut for cut in quantiles if math.isfinite(cut)}) or [0.0]
+    cuts = Counter(filter(math.isfinite, measured.approxQuantile("value", shares, 0.25 / count)))
 
-    splits = [-math.inf, *cuts, math.inf]
+    splits = [-math.inf, *(sorted(cuts) or [0.0]), math.inf]
     slicer = Bucketizer(splits=splits, inputCol="point", outputCol="slice", handleInvalid="keep")
     sliced = slicer.transform(rows.withColumn("point", value.cast("double")))
-    on_cut = F.col("point").isin(cuts)
-    parts = [
-        2 * F.col("slice").cast("int") + (~on_cut).cast("int"),
-        *(F.when(on_cut, part) for part in ([value, *ties] if ties else [])),
-    ]
-    named = (part.alias(f"part{n}") for n, part in enumerate(parts))
-    return sliced.select(*rows.columns, (F.struct(*named) if ties else parts[0]).alias(BLOCK))
+    block = F.col("slice").cast("int")
+    crowded_values = [cut for cut, quantiles in cuts.items() if quantiles > 1]
+    if crowded_values and tie is not None:
+        crowded = F.col("point").isin(crowded_values)
+        part = F.when(crowded, F.struct(value.alias("value"), tie.alias("tie")))
+        block = F.struct(block.alias("slice"), (~crowded).alias("past_cut"), part.alias("part"))
+    return sliced.select(*rows.columns, block.alias(BLOCK))
 
 
 def _running(
@@ -170,19 +171,29 @@ def first_rows(
     return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
-def value_ranks(
-    counts: DataFrame, keys: Sequence[str], value: str, spread_like: DataFrame | None = None
+def values_at_ranks(
+    counts: DataFrame, keys: Sequence[str], value: str, ranks: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
-    """Where each value of a histogram stands in its group, from which exact quantiles follow.
+    """Exact quantiles: the value at each wanted ``rank``, from 1, of each group's sorted order.
 
-    ``counts`` has one row per group and value, with its ``count``. In sorted order the value takes
-    the places ``first_rank`` through ``last_rank``, from 1, of the group's ``total``.
+    ``counts`` is materialized, and each of its rows stands for ``count`` equal values. ``ranks``
+    turns a group's size into the ranks wanted. Only the blocks that hold one of them are sorted.
     """
-    blocked = with_even_blocks(counts, value, spread_like=spread_like)
-    return running_sums(blocked, keys, [value], {"last_rank": F.col("count")}).select(
-        *keys,
-        value,
-        (F.col("last_rank") - F.col("count") + 1).alias("first_rank"),
-        "last_rank",
-        F.col("last_rank_total").alias("total"),
+    block = [*keys, BLOCK]
+    blocked = with_even_blocks(counts, value)
+    group, size = Window.partitionBy(*keys), F.sum("count")
+    sizes = blocked.groupBy(*block).agg(
+        size.alias("size"),
+        (F.sum(size).over(group.orderBy(BLOCK)) - size).alias("before"),
+        F.sum(size).over(group).alias("total"),
+    )
+    wanted = sizes.withColumn("rank", F.explode(F.array_distinct(F.array(*ranks(F.col("total"))))))
+    in_block = Window.partitionBy(*keys, "rank").orderBy(value)
+    return (
+        lookup(blocked, wanted.where("rank - before BETWEEN 1 AND size"), block)
+        .groupBy(*keys, "rank", "before", value)
+        .agg(F.sum(size).over(in_block).alias("through"))
+        .where("before + through >= rank")
+        .groupBy(*keys, "rank")
+        .agg(F.min(value).alias(value))
     )

@@ -29,7 +29,7 @@ def backfill_taker_volume(
 def repair_bars_from_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check the stored bars against the trades, and append the minutes that are missing or wrong."""
+    """Check the stored bars against the trades, and append the missing or wrong minutes."""
     store = BarStore(spark, f"{output_folder(spark, output_dir)}/bars")
     return backfill.repair(_trades(spark, data_dir), store.seed(read_stored_bars(spark, data_dir)))
 

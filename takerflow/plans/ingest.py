@@ -93,7 +93,7 @@ def quarantine_bad_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the responses and trades that the ingest can't use, and save them with their text."""
-    rejects = rejected_records(decode_records(read_payloads(spark, data_dir)))
+    rejects = rejected_records(decode_records(read_payloads(spark, data_dir), whole_elements=True))
     path = f"{output_folder(spark, output_dir)}/payload_quarantine"
     return overwrite_table(rejects, path).drop("raw_text")
 

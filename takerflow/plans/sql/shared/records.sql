@@ -20,7 +20,8 @@ SELECT poll_id, record_no, run_id, exchange_name, symbol,
     nullif(try_cast(element ->> 'price' AS DOUBLE), 'NaN') AS price,
     element ->> if(exchange_name = 'bitmex', 'size', 'qty') AS qty_text,
     nullif(try_cast(qty_text AS DOUBLE), 'NaN') AS qty,
-    nullif(try_cast(element ->> 'quoteQty' AS DOUBLE), 'NaN') AS quote_qty,
+    if(exchange_name = 'binance', element ->> 'quoteQty', NULL) AS quote_text,
+    nullif(try_cast(quote_text AS DOUBLE), 'NaN') AS quote_qty,
     CASE
         WHEN utc_clock IS NULL THEN 'bad_time'
         WHEN NOT regexp_full_match(qty_text, ' *(NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *')

@@ -73,8 +73,8 @@ def time_from_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_kst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived delivery's instant beside its KST wall clock."""
-    archive = read_table(spark, data_dir, "trades")
-    return archive.select(*MARKET, "trade_id", "time_utc", clock.to_kst("time_utc").alias("time_kst"))
+    archive = read_table(spark, data_dir, "trades").select(*MARKET, "trade_id", "time_utc")
+    return archive.withColumn("time_kst", clock.to_kst("time_utc"))
 
 
 def cast_qty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def _versions_in_force(picks: DataFrame, stored: DataFrame) -> DataFrame:
     timeline = with_even_blocks(
         materialize(versions.unionByName(asked, allowMissingColumns=True)),
         F.unix_micros("at"),
-        ties=[id_block("request_id")],
+        tie=id_block("request_id"),
     )
     order = ["at", F.asc_nulls_first("request_id")]
     found = running_maxima(timeline, BAR_KEY, order, {"in_force": F.col("version")})

@@ -48,8 +48,8 @@ def encode_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("row_no", bar_as_json().alias("json"))))
     bodies = answers.groupBy("request_id").agg(in_order["json"].alias("bars"))
     array = F.concat(F.lit("["), F.concat_ws(",", "bars"), F.lit("]"))
-    response = F.when(names_an_exchange(), array).otherwise(f'"{REFUSAL}"')
-    return requests.join(bodies, "request_id", "left").select("request_id", response.alias("response"))
+    response = F.when(names_an_exchange(), array).otherwise(f'"{REFUSAL}"').alias("response")
+    return requests.join(bodies, "request_id", "left").select("request_id", response)
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:

@@ -32,5 +32,5 @@ def sum_by_window(
     """Aggregate the rows of ``first_seen`` in windows that start at every ``minute_kst``."""
     window = F.window(EVENT_TIME, f"{minutes} minutes", "1 minute")
     sums = firsts.groupBy(*keys, window).agg(F.struct(*totals).alias("totals"))
-    start = F.col("window.start")
-    return sums.select(*keys, to_kst(start).alias("minute_kst"), "totals.*", kst_day(start).alias(DAY))
+    minute, day = to_kst("window.start"), kst_day("window.start")
+    return sums.select(*keys, minute.alias("minute_kst"), "totals.*", day.alias(DAY))
