@@ -29,7 +29,12 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            assert got.equals(wanted), name
+            assert got.equals(wanted), _first_difference(actual, expected, name)
+
+
+def _first_difference(actual: pa.Table, expected: pa.Table, column: str) -> str:
+    pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
+    return next(f"got {got}, wanted {want}" for got, want in pairs if got[column] != want[column])
 
 
 def _sorted(table: pa.Table) -> pa.Table:
