@@ -9,14 +9,9 @@ from takerflow.functions.limits import PAGE_LIMIT
 from takerflow.functions.numbers import varies
 from takerflow.operators.components import connected_components
 from takerflow.operators.decode import with_page_size
-from takerflow.operators.joins import lookup
-from takerflow.operators.ordering import (
-    BLOCK,
-    id_block,
-    running_maxima,
-    running_sums,
-    with_even_blocks,
-)
+from takerflow.operators.gaps import find_gaps
+from takerflow.operators.joins import join_summary, lookup
+from takerflow.operators.ordering import BLOCK, id_block, running_sums
 from takerflow.operators.trades import IDENTITY, with_look, with_taker_side
 from takerflow.schemas import MARKET, POLLED_MARKET, POLLED_RUN
 from takerflow.workspace import materialize
@@ -78,43 +73,21 @@ def poll_progress(polled: DataFrame) -> DataFrame:
     )
     terms = {"total_trades": F.col("new_trades"), "polls_so_far": F.lit(1)}
     no_overlap = (F.col("polls_so_far") > 1) & (F.col("new_trades") == F.col("page_trades"))
-    return running_sums(polls, ["run_id"], ["poll_no"], terms).select(
+    return running_sums(materialize(polls), ["run_id"], ["poll_no"], terms).select(
         *poll, "delivered_rows", "new_trades", "total_trades", no_overlap.alias("no_overlap")
     )
 
 
 def missed_ids(archive: DataFrame) -> DataFrame:
-    """The ranges of ids that each market's archive lacks, with the times of the trades around.
-
-    Ids are first packed into bitmaps of 64. Only the trades that these don't show to have both
-    their neighbours can border a gap, and only those few are put in order.
-    """
-    word = ["word", *MARKET]
-    ids = archive.select(
-        *MARKET,
-        "trade_id",
-        "time_utc",
-        F.shiftright("trade_id", 6).alias("word"),
-        F.expr("1L << int(trade_id & 63)").alias("bit"),
-    )
-    bitmaps = ids.groupBy(*word).agg(F.bit_or("bit").alias("held"), F.count("*").alias("rows"))
-    borders = materialize(
-        lookup(ids, bitmaps, word, size="rows")
-        .where("(bit & (held << 1) & (held >>> 1)) = 0")
-        .select(*MARKET, "trade_id", "time_utc", F.expr("(bit & (held << 1)) = 0").alias("opens"))
-        .distinct()
-    )
-    lower = {"lower": F.struct("trade_id", "time_utc")}
-    blocked = with_even_blocks(borders, "trade_id")
-    neighbours = running_maxima(blocked, MARKET, ["trade_id"], lower, inclusive=False)
-    first_missing = F.col("lower.trade_id") + 1
-    return neighbours.where(F.col("opens") & (first_missing < F.col("trade_id"))).select(
+    """The ranges of ids that each market's archive lacks, with the times of the trades around."""
+    ids = archive.select(*MARKET, F.col("trade_id").alias("number"), "time_utc")
+    return find_gaps(ids, MARKET).select(
         *MARKET,
-        first_missing.alias("first_missing_id"),
-        (F.col("trade_id") - 1).alias("last_missing_id"),
-        (F.col("trade_id") - first_missing).alias("missing_ids"),
-        F.col("lower.time_utc").alias("time_before"),
-        F.col("time_utc").alias("time_after"),
+        F.col("first").alias("first_missing_id"),
+        F.col("last").alias("last_missing_id"),
+        (F.col("last") - F.col("first") + 1).alias("missing_ids"),
+        F.col("before.time_utc").alias("time_before"),
+        F.col("after.time_utc").alias("time_after"),
     )
 
 
@@ -127,9 +100,11 @@ def linked_runs(polled: DataFrame) -> DataFrame:
     trade = ["trade_id", *POLLED_MARKET]
     holders = polled.where(F.col("trade_id").isNotNull()).select(*trade, "run_id")
     trades = holders.groupBy(*trade).agg(
-        F.min("run_id").alias("least"), F.count("*").alias("rows"), varies("run_id").alias("shared")
+        F.min("run_id").alias("least"),
+        varies("run_id").alias("shared"),
+        F.count("*").alias("row_count"),
     )
-    links = lookup(holders, trades.where("shared"), trade, size="rows").select("run_id", "least")
+    links = join_summary(holders, trades, trade, where=F.col("shared")).select("run_id", "least")
     components = connected_components(links).withColumnRenamed("node", "run_id")
 
     runs = materialize(
@@ -143,4 +118,4 @@ def linked_runs(polled: DataFrame) -> DataFrame:
         F.min("first").alias("first_time_kst"),
         F.max("last").alias("last_time_kst"),
     )
-    return lookup(runs, groups, ["group_id"], size="group_runs").select("run_id", *groups.columns)
+    return lookup(runs, groups, ["group_id"]).select("run_id", *groups.columns)

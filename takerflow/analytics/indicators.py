@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.clock import MINUTE, minute_number, period_start
 from takerflow.functions.sides import BUY, SELL
-from takerflow.operators.ordering import BLOCK, running_sums, with_day_blocks, with_nearby_minutes
+from takerflow.operators.ordering import (
+    BLOCK,
+    in_block,
+    running_sums,
+    with_day_blocks,
+    with_nearby_minutes,
+)
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
 
 EMA_BARS = 20
@@ -53,7 +59,7 @@ def cumulative_delta(bars: DataFrame) -> DataFrame:
     """Buy minus sell volume: per bar, as a running total, and as a running total since midnight."""
     net = F.col("net_volume")
     days = with_day_blocks(bars.withColumn("net_volume", F.col(BUY_VOLUME) - F.col(SELL_VOLUME)))
-    since_midnight = F.sum(net).over(Window.partitionBy(*MARKET, BLOCK).orderBy("minute_kst"))
+    since_midnight = F.sum(net).over(in_block(MARKET).orderBy("minute_kst"))
     return running_sums(days, MARKET, ["minute_kst"], {"cumulative_net": net}).select(
         *BAR_KEY, net, "cumulative_net", since_midnight.alias("day_net")
     )
@@ -109,7 +115,7 @@ def smoothed(bars: DataFrame) -> DataFrame:
     """
     sides = {"smoothed_buy": BUY_VOLUME, "smoothed_sell": SELL_VOLUME}
     day = [*MARKET, BLOCK]
-    in_day = Window.partitionBy(*day).orderBy("minute_kst")
+    in_day = in_block(MARKET).orderBy("minute_kst")
     # A day has 1,440 bars at most, so the fade stays above 1e-63 and dividing by it is safe.
     fade = F.col("fade")
     from_zero = (
@@ -142,6 +148,6 @@ def smoothed(bars: DataFrame) -> DataFrame:
         return F.aggregate("earlier", sides[name], lambda start, d: start * d["fade"] + d[name])
 
     starts = days.select(*day, *(start_of_day(name).alias(f"start_{name}") for name in sides))
-    return from_zero.join(starts, day).select(
+    return from_zero.join(starts.hint("merge"), day).select(
         *BAR_KEY, *((F.col(name) + fade * F.col(f"start_{name}")).alias(name) for name in sides)
     )

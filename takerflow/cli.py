@@ -64,6 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, save = options.pop("plan"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("takerflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"takerflow {name}").getOrCreate()
     result = all_plans()[name](spark, **options)
     if save:

@@ -31,13 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move the lower end of every edge to the least node that this end knows."""
-    moved = lookup(edges, nodes.withColumnRenamed("node", "low"), ["low"], size="degree")
+    moved = lookup(edges, nodes.withColumnRenamed("node", "low"), ["low"])
     return moved.select("high", F.col("component").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its lower neighbours, to the least of those neighbours."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    stars = lookup(edges, least, ["high"], size="degree")
+    stars = lookup(edges, least, ["high"])
     return stars.select(attached.alias("high"), F.col("least").alias("low"))

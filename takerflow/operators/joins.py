@@ -7,7 +7,7 @@ rows per key, is either counted and broadcast, or copied to the tasks that share
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.workspace import materialize, shuffle_width
@@ -23,22 +23,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= BROADCAST_ROWS
 
 
-def lookup(
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a narrow table: by broadcast if it proves small, else by a salted shuffle."""
+    table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def join_summary(
     rows: DataFrame,
-    table: DataFrame,
+    summary: DataFrame,
     keys: Sequence[str],
+    where: Column | None = None,
     how: str = "inner",
-    size: str | None = None,
 ) -> DataFrame:
-    """Join rows to a narrow table: by broadcast if it proves small, else by a salted shuffle.
+    """Like ``lookup``, for an aggregate of the rows themselves that has each key's ``row_count``.
 
-    If the table has a column that counts each key's rows, naming it as ``size`` saves a pass.
+    That saves the pass that finds the crowded keys. To join only some keys give ``where``, rather
+    than a filtered summary: a crowded key that matches nothing still has to be dealt out.
     """
-    table = materialize(table)
+    count = F.col("row_count")
+    marked = summary.withColumn("wanted", F.lit(True) if where is None else where)
+    summary = materialize(marked.where(F.col("wanted") | (count > ROWS_PER_SALT)))
+    table = summary.where("wanted").drop("wanted")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    sizes = table.select(*keys, F.col(size).alias("count")) if size else None
-    return salted_join(rows, table, keys, how, sizes)
+    return salted_join(rows, table, keys, how, sizes=summary.select(*keys, count.alias("count")))
 
 
 def salted_join(

@@ -33,9 +33,16 @@ def id_block(unique_id: ColumnOrName) -> Column:
     return F.shiftright(unique_id, ID_BLOCK_BITS)
 
 
+def in_block(keys: Sequence[str]) -> WindowSpec:
+    """A window over one block of a group. The last key, which varies most, is sorted by first."""
+    return Window.partitionBy(*reversed(keys), BLOCK)
+
+
 def with_day_blocks(rows: DataFrame) -> DataFrame:
     """Blocks for groups with one row per ``minute_kst``: a day, so 1,440 rows at most."""
-    return rows.withColumn(BLOCK, day_of("minute_kst"))
+    # A join on the block would add this filter to one of its sides only, and the two could then no
+    # longer share their scan and shuffle.
+    return rows.withColumn(BLOCK, day_of("minute_kst")).where(F.col(BLOCK).isNotNull())
 
 
 def with_even_blocks(
@@ -82,7 +89,7 @@ def _running(
     block = [*reversed(keys), BLOCK]
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy(BLOCK).rowsBetween(start, -1)
-    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(start, end)
+    so_far = in_block(keys).orderBy(*order).rowsBetween(start, end)
 
     totals = rows.groupBy(*block).agg(*(aggregate(t).alias(n) for n, t in terms.items()))
     carried = totals.select(
@@ -91,8 +98,8 @@ def _running(
         *(aggregate(name).over(group).alias(f"{name}_total") for name in terms),
     )
     # The window leaves the rows partitioned and sorted just as the join needs them.
-    in_block = rows.withColumns({n: aggregate(t).over(so_far) for n, t in terms.items()})
-    return in_block.join(carried.hint("merge"), block).select(
+    partial = rows.withColumns({n: aggregate(t).over(so_far) for n, t in terms.items()})
+    return partial.join(carried.hint("merge"), block).select(
         *rows.columns,
         *(combine(f"carried_{name}", name).alias(name) for name in terms),
         *(f"{name}_total" for name in terms),
@@ -149,8 +156,7 @@ def with_nearby_minutes(
     )
     numbered = bars.withColumn("minute_no", minute_number("minute_kst"))
     copies = numbered.withColumn(BLOCK, F.explode(days_served))
-    in_day = Window.partitionBy(*reversed(keys), BLOCK).orderBy(number)
-    measured = copies.withColumns(dict(columns(in_day)))
+    measured = copies.withColumns(dict(columns(in_block(keys).orderBy(number))))
     own_day = F.col(BLOCK) == floor_div(number, MINUTES_PER_DAY)
     return measured.where(own_day).drop(BLOCK, "minute_no")
 
@@ -188,11 +194,11 @@ def values_at_ranks(
         F.sum(size).over(group).alias("total"),
     )
     wanted = sizes.withColumn("rank", F.explode(F.array_distinct(F.array(*ranks(F.col("total"))))))
-    in_block = Window.partitionBy(*keys, "rank").orderBy(value)
+    by_value = Window.partitionBy(*keys, "rank").orderBy(value)
     return (
         lookup(blocked, wanted.where("rank - before BETWEEN 1 AND size"), block)
         .groupBy(*keys, "rank", "before", value)
-        .agg(F.sum(size).over(in_block).alias("through"))
+        .agg(F.sum(size).over(by_value).alias("through"))
         .where("before + through >= rank")
         .groupBy(*keys, "rank")
         .agg(F.min(value).alias(value))

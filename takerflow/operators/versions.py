@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions.numbers import or_zero
-from takerflow.operators.joins import lookup
+from takerflow.operators.joins import join_summary
 from takerflow.schemas import BAR_KEY, STORED_COLUMNS, VOLUMES
 
 # Sorting is quickest when the first key tells most rows apart.
@@ -64,21 +64,25 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.select(*STORED_COLUMNS, outcome.alias("outcome"), "stored_rows")
 
 
-def duplicate_minutes(stored: DataFrame) -> DataFrame:
-    """The minutes that have several rows, with their counts and first and latest load time."""
-    minutes = stored.groupBy(*BAR_KEY).agg(
+def loads_per_minute(stored: DataFrame) -> DataFrame:
+    """Each minute's numbers of rows and of versions, and its first and latest load time."""
+    return stored.groupBy(*BAR_KEY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("created_at").alias("version_count"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("latest_created_at"),
     )
-    return minutes.where(F.col("row_count") > 1)
+
+
+def duplicate_minutes(stored: DataFrame) -> DataFrame:
+    """``loads_per_minute`` of the minutes that have several rows."""
+    return loads_per_minute(stored).where(F.col("row_count") > 1)
 
 
 def duplicate_rows(stored: DataFrame) -> DataFrame:
     """The rows of the minutes that have several, each with the minute's ``row_count``."""
-    minutes = duplicate_minutes(stored).select(*BAR_KEY, "row_count")
-    rows = lookup(stored, minutes, MINUTE_FIRST, size="row_count")
+    minutes = loads_per_minute(stored).select(*BAR_KEY, "row_count")
+    rows = join_summary(stored, minutes, MINUTE_FIRST, where=F.col("row_count") > 1)
     return rows.select(*stored.columns, "row_count")
 
 
@@ -93,13 +97,11 @@ def split_stale(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     A whole load shares its ``created_at``, so a row is judged by its own minute: the load's other
     minutes may have no newer version.
     """
-    reloaded = (
-        duplicate_minutes(stored)
-        .where(F.col("first_created_at") < F.col("latest_created_at"))
-        .select(*BAR_KEY, "row_count", "latest_created_at")
-    )
-    rows = lookup(stored, reloaded, MINUTE_FIRST, "left", size="row_count")
-    stale = F.coalesce(F.col("created_at") < F.col("latest_created_at"), F.lit(False))
+    latest = F.col("latest_created_at")
+    minutes = loads_per_minute(stored).drop("version_count")
+    reloaded = F.col("first_created_at") < latest
+    rows = join_summary(stored, minutes, MINUTE_FIRST, where=reloaded, how="left")
+    stale = F.coalesce(F.col("created_at") < latest, F.lit(False))
     return rows.where(stale).select(*stored.columns), rows.where(~stale).select(*stored.columns)
 
 

@@ -8,9 +8,9 @@ from takerflow.analytics import cross_exchange, dollars, sketches, trade_flow
 from takerflow.jobs import backfill
 from takerflow.operators.bars import archive_minute_sums, side_series
 from takerflow.schemas import MARKET
-from takerflow.sources.bar_store import BarStore
+from takerflow.sources.bar_store import BarStore, working_copy
 from takerflow.sources.committed import overwrite_table
-from takerflow.sources.tables import read_stored_bars, read_table
+from takerflow.sources.tables import read_table
 from takerflow.workspace import materialize, output_folder
 
 
@@ -30,8 +30,8 @@ def repair_bars_from_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the stored bars against the trades, and append the missing or wrong minutes."""
-    store = BarStore(spark, f"{output_folder(spark, output_dir)}/bars")
-    return backfill.repair(_trades(spark, data_dir), store.seed(read_stored_bars(spark, data_dir)))
+    store = working_copy(spark, data_dir, output_folder(spark, output_dir))
+    return backfill.repair(_trades(spark, data_dir), store)
 
 
 def sort_trades_newest_first(

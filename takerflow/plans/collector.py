@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from takerflow.analytics import collection, legacy, sketches
-from takerflow.sources.tables import read_payloads, read_table
+from takerflow.sources.payloads import read_payloads
+from takerflow.sources.tables import read_table
 
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from takerflow.analytics import baselines, cross_exchange, indicators
 from takerflow.operators.versions import current_bars
-from takerflow.sources.tables import read_stored_bars
+from takerflow.sources.bar_store import read_stored_bars
 
 
 def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:

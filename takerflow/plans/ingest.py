@@ -9,10 +9,16 @@ from takerflow.exchanges import ALL_EXCHANGES
 from takerflow.jobs import ingest
 from takerflow.jobs.refresh import DailyRefresh
 from takerflow.operators.decode import decode_records, rejected_records
-from takerflow.sources.archive import archive_polls, scan_archive
-from takerflow.sources.bar_store import BarStore
+from takerflow.sources.bar_store import open_store, working_copy
 from takerflow.sources.committed import overwrite_table
-from takerflow.sources.tables import read_payloads, read_stored_bars, read_table
+from takerflow.sources.payloads import (
+    ARCHIVE_FOLDER,
+    PayloadSource,
+    archive_polls,
+    read_payloads,
+    scan_archive,
+)
+from takerflow.sources.tables import read_table
 from takerflow.workspace import output_folder
 
 
@@ -20,6 +26,7 @@ def ingest_taker_volume(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    source: PayloadSource = "table",
     exchange: str = ALL_EXCHANGES,
     dedup: ingest.Dedup = "id",
     align: ingest.Align = "time",
@@ -29,8 +36,8 @@ def ingest_taker_volume(
     """Turn each new run's raw responses into zero-filled minute bars, and append them."""
     folder = output_folder(spark, output_dir)
     bars = ingest.ingest_payloads(
-        read_payloads(spark, data_dir),
-        BarStore(spark, f"{folder}/bars"),
+        read_payloads(spark, data_dir, source),
+        open_store(spark, folder),
         f"{folder}/rejected_payloads",
         exchange=exchange,
         dedup=dedup,
@@ -53,7 +60,7 @@ def ingest_and_keep_latest(
 ) -> DataFrame:
     """Add each polled run's bars to the stored ones, and keep each minute's latest version."""
     folder = output_folder(spark, output_dir)
-    store = BarStore(spark, f"{folder}/bars").seed(read_stored_bars(spark, data_dir))
+    store = working_copy(spark, data_dir, folder)
     polled = read_table(spark, data_dir, "polled_trades")
     ingest.ingest_polled_trades(polled, store, f"{folder}/rejected_polled_trades")
     return store.read()
@@ -72,7 +79,7 @@ def archive_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive the raw responses for replay, and list each archived body's size and checksum."""
-    path = f"{output_folder(spark, output_dir)}/payload_archive"
+    path = f"{output_folder(spark, output_dir)}/{ARCHIVE_FOLDER}"
     archive_polls(read_table(spark, data_dir, "payloads"), path)
     fingerprint = {
         "byte_count": F.octet_length("payload").cast("bigint"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from takerflow.functions.clock import KST
 from takerflow.models import anomalies, next_minute, regimes, sides
 from takerflow.operators.versions import current_bars
+from takerflow.sources.bar_store import read_stored_bars
 from takerflow.sources.committed import overwrite_table
-from takerflow.sources.tables import read_stored_bars, read_table
+from takerflow.sources.tables import read_table
 from takerflow.workspace import materialize, new_run_name, output_folder
 
 DEFAULT_CUTOFF = datetime(2024, 3, 1, tzinfo=KST)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from takerflow.exchanges import ALL_EXCHANGES
 from takerflow.serving import as_of, newest, responses, totals, trade_pages
 from takerflow.serving.requests import validation_report
-from takerflow.sources.tables import read_stored_bars, read_table
+from takerflow.sources.bar_store import read_dated_bars, read_stored_bars
+from takerflow.sources.tables import read_table
 from takerflow.workspace import new_run_name, output_folder
 
 # The range that a request has unless it is given one: 2024-02-26 00:00 to 2024-03-01 00:05 KST.
@@ -26,7 +27,7 @@ def query_exchange(
     latest: bool = False,
 ) -> DataFrame:
     """Answer a single request for one exchange's newest bars in a range."""
-    stored = read_stored_bars(spark, data_dir)
+    stored = read_dated_bars(spark, data_dir)
     return newest.answer_request(stored, exchange, symbol, from_s, to_s, limit, latest=latest)
 
 
@@ -41,7 +42,7 @@ def query_all_exchanges(
     latest: bool = False,
 ) -> DataFrame:
     """Answer a single request for the newest bars of all exchanges together in a range."""
-    stored = read_stored_bars(spark, data_dir)
+    stored = read_dated_bars(spark, data_dir)
     return newest.answer_request(
         stored, ALL_EXCHANGES, symbol, from_s, to_s, limit, range_scope, latest
     )

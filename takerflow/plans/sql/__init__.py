@@ -1,37 +1,35 @@
 """What the plans return, stated as plain SQL for DuckDB over the input tables.
 
-The statements take the direct way whatever it costs. They are a readable definition of each result,
-and the tests hold the Spark plans to them. Any statement may use the files in ``shared`` as tables.
+Each module of plans has a folder here, with a file per plan. The statements take the direct way
+whatever it costs: they are a readable definition of each result, and the tests hold the Spark plans
+to them. Any statement may use the files in ``shared`` as tables.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_FOLDER = files(__name__)
-_SHARED = _FOLDER / "shared"
+_FILES = sorted(Path(__file__).parent.glob("*/*.sql"))
+_SHARED = {file.stem: file for file in _FILES if file.parent.name == "shared"}
+_STATEMENTS = {file.stem: file for file in _FILES if file.parent.name != "shared"}
 
 
 def stated_plans() -> list[str]:
     """The names of the plans that have a statement."""
-    return _names(_FOLDER)
+    return sorted(_STATEMENTS)
 
 
 def statement(plan: str) -> str:
     """A plan's statement, complete with the shared definitions that it uses."""
-    body = (_FOLDER / f"{plan}.sql").read_text()
+    body = _STATEMENTS[plan].read_text()
     definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _used_by(body).items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})" if definitions else body
 
 
-def _names(folder) -> list[str]:
-    return sorted(f.name.removesuffix(".sql") for f in folder.iterdir() if f.name.endswith(".sql"))
-
-
 def _used_by(sql: str) -> dict[str, str]:
     """The shared definitions that some SQL needs, each after those that it needs itself."""
     used: dict[str, str] = {}
-    for name in _names(_SHARED):
+    for name, file in _SHARED.items():
         if re.search(rf"\b(FROM|JOIN) {name}\b", sql):
-            definition = (_SHARED / f"{name}.sql").read_text()
+            definition = file.read_text()
             used |= _used_by(definition) | {name: definition}
     return used

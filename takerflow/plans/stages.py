@@ -21,8 +21,9 @@ from takerflow.plans.serving import DEFAULT_FROM_S, DEFAULT_TO_S
 from takerflow.schemas import MARKET, POLLED_RUN, VOLUMES
 from takerflow.serving import newest
 from takerflow.serving.responses import bar_as_json, bar_fields
-from takerflow.sources.bar_store import BarStore
-from takerflow.sources.tables import read_payloads, read_stored_bars, read_table, union_all
+from takerflow.sources.bar_store import open_store, read_stored_bars
+from takerflow.sources.payloads import read_payloads
+from takerflow.sources.tables import read_table, union_all
 from takerflow.workspace import materialize, new_run_name, output_folder
 
 RECORD = ("poll_id", "record_no")
@@ -181,7 +182,7 @@ def append_bars(
     created_at: datetime | None = None,
 ) -> DataFrame:
     """Append the polled runs' bars to the store as one load, and read back the stored volumes."""
-    store = BarStore(spark, f"{output_folder(spark, output_dir)}/bars")
+    store = open_store(spark, output_folder(spark, output_dir))
     store.append(bars.stamp_created_at(project_bars(spark, data_dir), created_at))
     return store.read().drop("created_at")
 

@@ -1,16 +1,21 @@
-"""The writable tables of stored bars."""
+"""The stored bars: the writable store that jobs keep in ``<folder>/bars``, and reading them."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from takerflow.exchanges import EXCHANGES
 from takerflow.functions.clock import day_of
 from takerflow.operators.joins import lookup
 from takerflow.schemas import DAY, STORED_BARS, STORED_COLUMNS
 from takerflow.sources.committed import CommittedTable
+from takerflow.sources.files import Files
+from takerflow.sources.tables import has_table, read_bar_tables
 
+STORE_FOLDER = "bars"
 FOLDERS = ("exchange_name", DAY)
 MOST_RECEIPT_FOLDERS = 16
 
@@ -31,9 +36,14 @@ class BarStore:
         schema = StructType.fromDDL(f"{STORED_BARS}, {DAY} date")
         self.table = CommittedTable.open_or_create(spark, path, schema, FOLDERS)
 
-    def seed(self, stored: DataFrame) -> "BarStore":
+    @property
+    def is_seeded(self) -> bool:
+        """Whether the store holds a copy of the bars that existed before it."""
+        return "seeded" in self.table.progress
+
+    def seed(self, stored: DataFrame) -> Self:
         """Start the store as a copy of existing bars, unless an earlier run has done so."""
-        if not self.table.progress.get("seeded"):
+        if not self.is_seeded:
             self.table.append(with_day(stored), {"seeded": True})
         return self
 
@@ -89,3 +99,41 @@ class BarStore:
             return None
         reader = self.table.spark.read.schema(f"{load_key} bigint, exchange_name string")
         return reader.parquet(*(f"{self.table.path}/{folder}" for folder in folders))
+
+
+def open_store(spark: SparkSession, folder: str) -> BarStore:
+    """The store in a job's output folder, which starts empty."""
+    return BarStore(spark, f"{folder}/{STORE_FOLDER}")
+
+
+def working_copy(spark: SparkSession, data_dir: str, folder: str) -> BarStore:
+    """The store in a job's output folder, which takes in the bars of ``data_dir`` on first use."""
+    store = open_store(spark, folder)
+    if Files(spark, data_dir).uri != Files(spark, folder).uri:
+        return store.seed(read_stored_bars(spark, data_dir))
+    if _has_bar_tables(spark, data_dir):
+        return store.seed(read_bar_tables(spark, data_dir))
+    return store
+
+
+def read_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row in a folder, repeats and old versions included.
+
+    These are the rows of the input tables and of the store that jobs have written there. Once the
+    store has copied the input tables, it takes their place.
+    """
+    return read_dated_bars(spark, data_dir).drop(DAY)
+
+
+def read_dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_stored_bars`` with ``day_kst``, on which a filter skips whole folders of the store."""
+    if not CommittedTable.exists(spark, f"{data_dir}/{STORE_FOLDER}"):
+        return with_day(read_bar_tables(spark, data_dir))
+    store = open_store(spark, data_dir)
+    if store.is_seeded or not _has_bar_tables(spark, data_dir):
+        return store.read_with_day()
+    return store.read_with_day().unionByName(with_day(read_bar_tables(spark, data_dir)))
+
+
+def _has_bar_tables(spark: SparkSession, data_dir: str) -> bool:
+    return any(has_table(spark, data_dir, exchange.table) for exchange in EXCHANGES)

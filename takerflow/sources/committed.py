@@ -11,6 +11,7 @@ from the list but stay on disk, so a running reader is never cut off.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from takerflow.operators.joins import lookup
 from takerflow.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 COMMIT = "commit"
 MOST_COMMITS = 10**10
 
@@ -54,6 +57,11 @@ class CommittedTable:
             raise FileNotFoundError(f"no table at {path}")
         self._state = json.loads(self._files.read_text(self._commit_file(commits - 1)))
 
+    @classmethod
+    def exists(cls, spark: SparkSession, path: str) -> bool:
+        """Whether there is a table at ``path``."""
+        return Files(spark, path).exists(cls._commit_file(0))
+
     @classmethod
     def open_or_create(
         cls,
@@ -64,8 +72,7 @@ class CommittedTable:
         keys: Sequence[str] = (),
     ) -> Self:
         """Open the table at ``path``, which starts empty if it is not there yet."""
-        files = Files(spark, path)
-        if not files.exists(cls._commit_file(0)):
+        if not cls.exists(spark, path):
             state = {
                 "version": 0,
                 "schema": schema.jsonValue(),
@@ -74,7 +81,7 @@ class CommittedTable:
                 "folders": [],
                 "progress": {},
             }
-            files.publish_text(cls._commit_file(0), json.dumps(state))
+            Files(spark, path).publish_text(cls._commit_file(0), json.dumps(state))
         return cls(spark, path)
 
     @property
@@ -183,6 +190,7 @@ class CommittedTable:
         }
         self._files.publish_text(self._commit_file(state["version"]), json.dumps(state))
         self._state = state
+        log.info("committed version %d of %s", self.version, self.path)
 
 
 def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

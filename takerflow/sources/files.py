@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +14,9 @@ class Files:
         root = self._path_of(folder)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
+        self.uri = self._root.toString()
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._path_of(self._root, name)
 
     def is_file(self) -> bool:
@@ -27,9 +29,8 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern, sorted."""
-        prefix = self._root.toString() + "/"
         matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(prefix) for match in matches)
+        return sorted(match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -48,4 +49,4 @@ class Files:
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self._root.toString()}/{name} was written by another job")
+            raise FileExistsError(f"{self.uri}/{name} was written by another job")

@@ -1,14 +1,40 @@
-"""Raw exchange responses as files: as a collector lands them, and archived for replay."""
+"""Raw exchange responses: as a table, as the files that a collector lands, and archived."""
+
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerflow.sources.committed import CommittedTable, extend_table
+from takerflow.sources.tables import read_table
+
+PayloadSource = Literal["table", "files", "archive"]
+LANDED_FOLDER = "landed"
+ARCHIVE_FOLDER = "payload_archive"
 
 FOLDERS = {"exchange_folder": "exchange_name", "symbol_folder": "symbol"}
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 
 
+def read_payloads(spark: SparkSession, data_dir: str, source: PayloadSource = "table") -> DataFrame:
+    """The responses in a folder, ready for parsing.
+
+    JSON packs so well that an input too small to be split is still much work. Such an input is
+    dealt out among the cores; a larger one is read where it lies.
+    """
+    if source == "table":
+        payloads = read_table(spark, data_dir, "payloads")
+    elif source == "files":
+        payloads = scan_landed_bodies(spark, f"{data_dir}/{LANDED_FOLDER}")
+    elif source == "archive":
+        payloads = scan_archive(spark, f"{data_dir}/{ARCHIVE_FOLDER}")
+    else:
+        raise ValueError(f"unknown source {source!r}: choose from {get_args(PayloadSource)}")
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = payloads.rdd.getNumPartitions() <= cores // 2
+    return payloads.repartition(cores) if leaves_cores_idle else payloads
+
+
 def _folder_name(name: Column) -> Column:
     """A name that any file system takes. The exact name is kept inside the files."""
     return F.when(name.rlike(PLAIN_NAME), name).otherwise(F.md5(name))

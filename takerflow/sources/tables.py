@@ -21,6 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table is there."""
+    return Files(spark, data_dir).exists(f"{name}.parquet")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -31,20 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw responses, ready for parsing.
-
-    JSON packs so well that a table too small to be split is still much work. Such a table is dealt
-    out among the cores; a larger one is read where it lies.
-    """
-    payloads = read_table(spark, data_dir, "payloads")
-    cores = spark.sparkContext.defaultParallelism
-    leaves_cores_idle = payloads.rdd.getNumPartitions() <= cores // 2
-    return payloads.repartition(cores, "poll_id") if leaves_cores_idle else payloads
-
-
-def read_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the exchanges' bar tables, repeats and old versions included."""
+def read_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the exchanges' input tables of bars."""
     return union_all(read_table(spark, data_dir, exchange.table) for exchange in EXCHANGES)
 
 

@@ -61,12 +61,14 @@ def ingest_responses(
     records = decode_records(payloads).where(rejected | has_side())
     marked = records.withColumns(
         {
+            "time_utc": F.when(rejected, F.col("polled_at")).otherwise(F.col("time_utc")),
             "rejected_at": F.when(rejected, F.struct(*RECORD_KEY)),
             "reject": F.when(rejected, F.struct(*REJECT_COLUMNS)),
         }
     )
-    time = F.when(rejected, F.col("polled_at")).otherwise(F.col("time_utc"))
-    firsts = first_seen(marked, [*MARKET, "trade_id", *LOOK_ALIKE, "rejected_at"], time, horizon)
+    identity = [*MARKET, "trade_id", "time_utc", "side", "qty_text", "rejected_at"]
+    deliveries = marked.select(*identity, "qty", "reject")
+    firsts = first_seen(deliveries, identity, F.col("time_utc"), horizon)
     groups = sum_by_window(firsts, [*MARKET, "reject"], side_totals())
 
     def sums_in(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A stream runs at the interval ``every``, such as ``"2 seconds"``, or else until
 drained. Its checkpoint lies inside the table that it writes, as neither is of use alone.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from takerflow.schemas import DAY
 from takerflow.sources.committed import CommittedTable, Progress
 from takerflow.sources.upserts import UpsertTable
+from takerflow.workspace import SHUFFLE_SETTING, is_local, shuffle_width
 
 LAST_BATCH = "last_batch"
 
@@ -111,11 +112,22 @@ def _start(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    settings = {name: spark.conf.get(name, None) or ours for name, ours in STATE_SETTINGS.items()}
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and shuffle_width(spark) > cores:
+        # Each partition commits a store of its own in every batch, however few rows it has.
+        settings[SHUFFLE_SETTING] = str(cores)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    _configure(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

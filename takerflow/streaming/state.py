@@ -5,8 +5,10 @@ comes. With one, such as ``"2 hours"``, the state of both steps is bounded, and
 newest event time by more than that are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,29 @@ def first_seen(
     stream: DataFrame, keys: Sequence[str], event_time: Column, horizon: str | None
 ) -> DataFrame:
     """Pass on the first row of each key, with its ``event_time``, which the key must determine."""
-    timed = stream.withColumn(EVENT_TIME, event_time)
+    timed = thin_out(stream, keys).withColumn(EVENT_TIME, event_time)
     if horizon is None:
         return timed.dropDuplicates(list(keys))
     return timed.withWatermark(EVENT_TIME, horizon).dropDuplicates([*keys, EVENT_TIME])
 
 
+def thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats that lie within some thousand rows of each other, without a shuffle.
+
+    In a stream, ``dropDuplicates`` shuffles every row, so all copies of a trade would otherwise
+    meet in one task. Overlapping polls also repeat so many trades that this spares the state work.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = pa.table(batch).select(keys).flatten()
+            places = key.append_column("place", pa.array(np.arange(len(batch))))
+            firsts = places.group_by(key.column_names, use_threads=False)
+            yield batch.take(firsts.aggregate([("place", "min")])["place_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each_key, stream.schema)
+
+
 def sum_by_window(
     firsts: DataFrame, keys: Sequence[str], totals: Sequence[Column], minutes: int = 1
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -58,7 +59,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def spread_out(rows: DataFrame, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from takerflow import workspace
 from takerflow.operators.bars import archive_minute_sums
 from takerflow.operators.decode import accepted_trades, decode_records
-from takerflow.plans import stages
+from takerflow.plans import indicators, stages
 from takerflow.serving.newest import answer_request
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.database import embedded_database
@@ -51,6 +51,15 @@ def test_copies_are_merged_before_the_only_shuffle(spark, sample_dir, explain, s
     assert (steps(plan, "Exchange"), steps(plan, "Window")) == (1, 0)
 
 
+@pytest.mark.parametrize(
+    "report", [indicators.cumulative_volume_delta, indicators.smoothed_taker_volume]
+)
+def test_a_running_total_and_its_block_summaries_share_one_scan(spark, sample_dir, explain, report):
+    result = report(spark, sample_dir)
+    result.toArrow()
+    assert steps(explain(result), "ReusedExchange") == 1
+
+
 def test_filtering_decoded_trades_parses_nothing_again(spark, sample_dir, explain):
     trades = accepted_trades(decode_records(read_table(spark, sample_dir, "payloads")))
     plan = explain(trades.where("side = 'Buy'"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from takerflow.operators import joins, ordering
 from takerflow.operators.components import connected_components
+from takerflow.operators.gaps import find_gaps
 from takerflow.operators.numbering import number_rows
 from takerflow.operators.paging import fetch_pages
+from takerflow.streaming.state import thin_out
 from takerflow.workspace import materialize
 from tests.rows import bag_of, rows_of
 
@@ -49,10 +51,32 @@ def test_lookup_equals_a_plain_join(rows, either_join, how):
 
 
 def test_lookup_shares_a_crowded_key_among_tasks(rows, either_join):
-    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"], size="count")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert largest_share(materialize(joined).where("key = 'hot'")) <= 0.5
 
 
+def test_a_crowded_key_is_shared_even_if_it_matches_nothing(rows, either_join):
+    summary = rows.groupBy("key").agg(F.count("*").alias("row_count"))
+    quiet = F.col("row_count") < 1000
+    joined = materialize(joins.join_summary(rows, summary, ["key"], where=quiet, how="left"))
+    assert bag_of(joined) == bag_of(rows.join(summary.where(quiet), "key", "left"))
+    assert largest_share(joined.where("key = 'hot'")) <= 0.5
+
+
+def test_gaps_are_found_within_and_between_bitmaps(spark, either_join):
+    numbers = [-(2**63), -65, -64, -1, 0, *range(60, 200), 255, 257, 319, 2**63 - 1]
+    rows = spark.createDataFrame([("a", n) for n in numbers * 2] + [("b", 7)], ["key", "number"])
+    expected = [("a", low + 1, high - 1) for low, high in pairwise(numbers) if high - low > 1]
+    assert sorted(rows_of(find_gaps(rows, ["key"]), "key", "first", "last")) == expected
+
+
+def test_thinning_leaves_one_copy_per_task_and_loses_no_key(rows):
+    keyed = rows.withColumn("look", F.when(F.col("weight") > 4, F.struct("weight")))
+    thinned = bag_of(thin_out(keyed, ["key", "look"]), "key", "look.weight")
+    assert set(thinned) == set(bag_of(keyed, "key", "look.weight"))
+    assert max(thinned.values()) == rows.rdd.getNumPartitions()
+
+
 def test_numbering_equals_sorting_each_group(rows, either_join):
     numbered = number_rows(rows, ["key"], ["at", "id"])
     expected = [(*row, n) for key in sorted(GROUPS) for n, row in enumerate(GROUPS[key], 1)]

@@ -105,7 +105,7 @@ def test_a_job_loses_and_doubles_nothing(spark, data_dir, tmp_path, stop_before_
         return BarStore(spark, str(tmp_path / "bars"))
 
     def assert_no_minute_is_lost():
-        if store().table.progress.get("seeded"):
+        if store().is_seeded:
             assert {(wall(-1),), (wall(0),)} <= set(rows_of(store().read(), "minute_kst"))
 
     def job():

@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from takerflow.sources import bar_store, upserts
-from takerflow.sources.archive import archive_polls, scan_archive, scan_landed_bodies
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import CommittedTable, extend_table, overwrite_table
+from takerflow.sources.payloads import archive_polls, scan_archive, scan_landed_bodies
 from takerflow.sources.upserts import UpsertTable
 from tests.rows import bag_of, bar, frame, poll, rows_of, stored_frame
 
