@@ -22,6 +22,9 @@ from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
 EMA_BARS = 20
 EMA_WEIGHT = 2 / (EMA_BARS + 1)
 EMA_DECAY = 1 - EMA_WEIGHT
+# So many bars later, even the largest double has faded to less than the smallest.
+EMA_MEMORY_BARS = 16_000
+SMOOTHED = {"smoothed_buy": BUY_VOLUME, "smoothed_sell": SELL_VOLUME}
 
 
 def rollup(bars: DataFrame, widths: Sequence[int] = (5, 60, 1440)) -> DataFrame:
@@ -110,11 +113,8 @@ def smoothed(bars: DataFrame) -> DataFrame:
     """The 20-bar exponential moving average of each side's volume. Missing minutes are skipped.
 
     The recurrence is linear. So each day is smoothed on its own as if from 0, and what it really
-    started from, which follows from one row per earlier day, is faded in afterwards. A market's
-    first day starts from its first volume.
+    started from, which follows from one row per earlier day, is faded in afterwards.
     """
-    sides = {"smoothed_buy": BUY_VOLUME, "smoothed_sell": SELL_VOLUME}
-    day = [*MARKET, BLOCK]
     in_day = in_block(MARKET).orderBy("minute_kst")
     # A day has 1,440 bars at most, so the fade stays above 1e-63 and dividing by it is safe.
     fade = F.col("fade")
@@ -124,30 +124,28 @@ def smoothed(bars: DataFrame) -> DataFrame:
         .withColumns(
             {
                 name: EMA_WEIGHT * fade * F.sum(F.col(volume) / fade).over(in_day)
-                for name, volume in sides.items()
+                for name, volume in SMOOTHED.items()
             }
         )
     )
-    days = from_zero.groupBy(*day).agg(
-        F.min("fade").alias("fade"),
-        *(F.max_by(name, "minute_kst").alias(name) for name in sides),
-        *(F.min_by(volume, "minute_kst").alias(volume) for volume in VOLUMES),
-    )
+    averages = ((F.col(name) + fade * F.col(f"start_{name}")).alias(name) for name in SMOOTHED)
+    starts = _day_starts(from_zero).hint("merge")
+    return from_zero.join(starts, [*MARKET, BLOCK]).select(*BAR_KEY, *averages)
+
 
+def _day_starts(from_zero: DataFrame) -> DataFrame:
+    """The average that each day starts from. A market's first day starts from its first volume."""
     by_day = Window.partitionBy(*MARKET).orderBy(BLOCK)
-    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.collect_list(F.struct(BLOCK, "fade", *sides)).over(days_before)
-    days = days.withColumns(
-        {
-            "earlier": F.sort_array(earlier),
-            **{volume: F.first(volume).over(by_day) for volume in VOLUMES},
-        }
+    days = from_zero.groupBy(*MARKET, BLOCK).agg(
+        (F.sum(F.count("*")).over(by_day) - F.count("*")).alias("bars_before"),
+        F.min("fade").alias("fade"),
+        *(F.max_by(name, "minute_kst").alias(name) for name in SMOOTHED),
+        *(F.first(F.min_by(name, "minute_kst")).over(by_day).alias(name) for name in VOLUMES),
     )
+    recent = Window.partitionBy(*MARKET).orderBy("bars_before").rangeBetween(-EMA_MEMORY_BARS, -1)
+    earlier = F.sort_array(F.collect_list(F.struct(BLOCK, "fade", *SMOOTHED)).over(recent))
 
-    def start_of_day(name: str) -> Column:
-        return F.aggregate("earlier", sides[name], lambda start, d: start * d["fade"] + d[name])
+    def start(name: str) -> Column:
+        return F.aggregate(earlier, SMOOTHED[name], lambda was, day: was * day["fade"] + day[name])
 
-    starts = days.select(*day, *(start_of_day(name).alias(f"start_{name}") for name in sides))
-    return from_zero.join(starts.hint("merge"), day).select(
-        *BAR_KEY, *((F.col(name) + fade * F.col(f"start_{name}")).alias(name) for name in sides)
-    )
+    return days.select(*MARKET, BLOCK, *(start(name).alias(f"start_{name}") for name in SMOOTHED))

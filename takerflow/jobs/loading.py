@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from takerflow.operators.constraints import accepted_bars, refused_loads
 from takerflow.operators.joins import lookup
@@ -28,13 +29,15 @@ def merge_staged_loads(
 ) -> DataFrame:
     """Merge the sound loads into the store, leaving each minute with only its latest version.
 
-    Returns every minute with its ``outcome``. Only the days in which something changes are
-    rewritten, so merging the same loads again writes no bars.
+    Returns every minute with its ``outcome``. Compact days that the loads don't touch take no part
+    in the merge, and merging the same loads again writes no bars.
     """
-    refused = _quarantine_refused(loads, dimension, quarantine)
-    merged = materialize(merge_latest(store.read(), accepted_bars(loads, refused)))
-    store.rewrite_changed_days(merged, merged.where("outcome != 'kept' OR stored_rows > 1"))
-    return merged.drop("stored_rows")
+    incoming = accepted_bars(loads, _quarantine_refused(loads, dimension, quarantine))
+    untouched, contested = store.split_compact(incoming)
+    merged = materialize(merge_latest(contested, incoming))
+    if not merged.where("outcome != 'kept' OR stored_rows > 1").isEmpty():
+        store.replace_compacted(merged)
+    return merged.drop("stored_rows").unionByName(untouched.withColumn("outcome", F.lit("kept")))
 
 
 def _quarantine_refused(loads: DataFrame, dimension: DataFrame, quarantine: str) -> DataFrame:

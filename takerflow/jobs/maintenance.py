@@ -11,11 +11,18 @@ from takerflow.sources.committed import extend_table, overwrite_table
 from takerflow.workspace import materialize
 
 
-def compact(store: BarStore) -> DataFrame:
-    """Leave each minute with its latest row. Returns those rows, with their ``removed_rows``."""
-    kept = materialize(keep_latest(store.read(), removed_rows=F.count("*") - 1))
-    store.rewrite_changed_days(kept, kept.where(F.col("removed_rows") > 0))
-    return kept
+def compact(store: BarStore) -> None:
+    """Leave each minute with its latest row. Only days written since the last time are read."""
+    _, written_since = store.split_compact()
+    store.replace_compacted(keep_latest(written_since))
+
+
+def compact_and_report(store: BarStore) -> DataFrame:
+    """``compact`` the store, and return its rows with each minute's ``removed_rows``."""
+    untouched, written_since = store.split_compact()
+    kept = materialize(keep_latest(written_since, removed_rows=F.count("*") - 1))
+    store.replace_compacted(kept)
+    return kept.unionByName(untouched.withColumn("removed_rows", F.lit(0)))
 
 
 def delete_stale(store: BarStore, audit: str) -> None:
@@ -23,7 +30,8 @@ def delete_stale(store: BarStore, audit: str) -> None:
 
     They are added to the table at ``audit`` first, so nothing is ever deleted without a record.
     """
-    stale, kept = split_stale(store.read())
+    _, uncompacted = store.split_compact()
+    stale, kept = split_stale(uncompacted)
     deleted = materialize(distinct_versions(stale))
     extend_table(deleted, audit, deleted.columns)
     store.rewrite_changed_days(kept, deleted)

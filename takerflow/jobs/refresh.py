@@ -22,7 +22,7 @@ from takerflow.operators.trades import IDENTITY, dedup_polled
 from takerflow.schemas import DAY, POLLED_MARKET, VOLUMES
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
-from takerflow.sources.upserts import UpsertTable, on_days_of
+from takerflow.sources.upserts import UpsertTable
 from takerflow.workspace import materialize
 
 # A backlog is read this many days at a time, so that the days share one look at the known trades.
@@ -96,7 +96,7 @@ class DailyRefresh:
 
     def _totals_by_arrival(self, increments: DataFrame) -> DataFrame:
         """The minutes of the touched days, as they stood after each day that they changed on."""
-        trades = on_days_of(self.trades.read(), increments)
+        trades = self.trades.read(self.trades.partitions_of(increments))
         so_far = Window.partitionBy(*MINUTE_KEY).orderBy("arrived_on")
         totals = minute_sums(trades, [*POLLED_MARKET, "arrived_on"]).select(
             *MINUTE_KEY,

@@ -1,6 +1,7 @@
 """The stored bars: the writable store that jobs keep in ``<folder>/bars``, and reading them."""
 
 import uuid
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ class BarStore:
     """Each exchange's table of bar versions, as a folder with a subfolder per KST day.
 
     The exchanges share one commit history, so a load that spans several of them is still written
-    as a whole or not at all.
+    as a whole or not at all. A day is *compact* from the time that it is rewritten with one row per
+    minute until more is written to it, and clean-ups pass over such days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -61,16 +63,24 @@ class BarStore:
 
     def replace_days(self, bars: DataFrame) -> None:
         """Make the bars the whole content of each exchange and day in which they have a minute."""
-        self.table.replace_partitions(with_day(bars))
+        self.table.replace(with_day(bars), partitions=())
 
     def rewrite_changed_days(self, bars: DataFrame, changes: DataFrame) -> None:
-        """Like ``replace_days``, but only for the exchanges and days that ``changes`` touches."""
-        changed = with_day(changes).groupBy("exchange_name").agg(F.collect_set(DAY)).collect()
-        touched = F.lit(False)
-        for name, days in changed:
-            touched |= (F.col("exchange_name") == name) & F.col(DAY).isin(days)
-        if changed:
-            self.replace_days(with_day(bars).where(touched))
+        """Like ``replace_days``, but only for the days that ``changes`` touches."""
+        if days := {day for _, day in self.table.partitions_of(with_day(changes))}:
+            self.replace_days(with_day(bars).where(F.col(DAY).isin(*map(date.fromisoformat, days))))
+
+    def split_compact(self, incoming: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the compact days that no ``incoming`` bar falls into, and all other rows."""
+        days, compacted = self.table.partitions(), self.table.progress.get("compacted", 0)
+        compact = {day for day, commits in days.items() if max(commits) <= compacted}
+        if compact and incoming is not None:
+            compact -= self.table.partitions_of(with_day(incoming))
+        return self.table.read(compact).drop(DAY), self.table.read(days.keys() - compact).drop(DAY)
+
+    def replace_compacted(self, bars: DataFrame) -> None:
+        """Replace the other rows of ``split_compact`` by bars with one row for every minute."""
+        self.table.replace(with_day(bars), (), {"compacted": self.table.version + 1})
 
     def not_yet_loaded(self, rows: DataFrame, load_key: str) -> DataFrame:
         """The rows whose ``load_key`` and exchange ``append_loads`` has not been given before."""

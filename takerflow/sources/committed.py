@@ -14,10 +14,14 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import lru_cache
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takerflow.operators.joins import lookup
@@ -27,21 +31,18 @@ log = logging.getLogger(__name__)
 
 COMMIT = "commit"
 MOST_COMMITS = 10**10
+LISTINGS_KEPT = 100_000
 
+# The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 Progress = Mapping[str, object]
 
 
-def _partition_of(folder: str) -> Partition:
-    """The partition values of ``data/commit=.../a=1/b=2``."""
-    return tuple(part.partition("=")[2] for part in folder.split("/")[2:])
-
-
 class CommittedTable:
     """A table as it was when opened, plus the changes made through this object.
 
-    If another writer has committed in between, the next commit fails with ``FileExistsError``
-    instead of undoing that writer's work.
+    A table has one writer at a time. One that another has overtaken fails with ``FileExistsError``
+    at its next commit, instead of undoing the other's work.
 
     Every change can record ``progress``, such as a batch number, in the same commit as its rows.
     That is what lets a restarted job know exactly which work is done.
@@ -51,16 +52,20 @@ class CommittedTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
+        # A written folder never changes, so it is listed once.
+        self._leaves_of = lru_cache(LISTINGS_KEPT)(self._list_leaves)
         # A stream leaves very many commits. They have no gaps, so the last is found by bisection.
-        commits = bisect_left(range(MOST_COMMITS), True, key=self._lacks_version)
+        commits = bisect_left(
+            range(MOST_COMMITS), True, key=lambda n: not self._files.exists(_commit_file(n))
+        )
         if not commits:
             raise FileNotFoundError(f"no table at {path}")
-        self._state = json.loads(self._files.read_text(self._commit_file(commits - 1)))
+        self._state = json.loads(self._files.read_text(_commit_file(commits - 1)))
 
-    @classmethod
-    def exists(cls, spark: SparkSession, path: str) -> bool:
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
         """Whether there is a table at ``path``."""
-        return Files(spark, path).exists(cls._commit_file(0))
+        return Files(spark, path).exists(_commit_file(0))
 
     @classmethod
     def open_or_create(
@@ -81,12 +86,12 @@ class CommittedTable:
                 "folders": [],
                 "progress": {},
             }
-            Files(spark, path).publish_text(cls._commit_file(0), json.dumps(state))
+            Files(spark, path).publish_text(_commit_file(0), json.dumps(state))
         return cls(spark, path)
 
     @property
     def version(self) -> int:
-        """The number of changes made to the table."""
+        """The number of the last commit, which is 0 until something has been written."""
         return self._state["version"]
 
     @property
@@ -109,9 +114,21 @@ class CommittedTable:
         """The last value that commits have recorded under each name."""
         return self._state["progress"]
 
-    def read(self) -> DataFrame:
-        """The table's rows. Filters on partition columns skip whole folders."""
-        return self._scan(self._state["folders"]).select(*self.schema.names)
+    def partitions(self) -> dict[Partition, list[int]]:
+        """The partitions that hold rows, each with the numbers of the commits that wrote them."""
+        commits = defaultdict(list)
+        for folder in self._leaves(self._state["folders"]):
+            commits[_partition_of(folder)].append(_commit_of(folder))
+        return dict(commits)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that some rows fall into."""
+        values = rows.select(*self.partition_by).distinct().collect()
+        return {tuple(map(str, partition)) for partition in values}
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions without a look at the others' files."""
+        return self._scan(partitions).drop(COMMIT)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows."""
@@ -126,53 +143,47 @@ class CommittedTable:
     def replace(
         self,
         rows: DataFrame,
-        where: Callable[[Partition], bool] | None = None,
+        partitions: Collection[Partition] | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Put the rows in place of the whole table, or of the partitions that ``where`` picks."""
-        kept = [leaf for leaf in self._leaves() if not where(_partition_of(leaf))] if where else []
-        self._commit([*kept, self._write(rows)], progress)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Put the rows in place of the partitions that they fall into, and keep the others."""
-        written = self._write(rows)
-        replaced = {_partition_of(leaf) for leaf in self._leaves_of(written)}
-        kept = [leaf for leaf in self._leaves() if _partition_of(leaf) not in replaced]
-        self._commit([*kept, written], None)
+        """Put the rows in place of the whole table, or of their own partitions and those given."""
+        written, kept = self._write(rows), []
+        if partitions is not None:
+            replaced = {*partitions, *map(_partition_of, self._leaves([written]))}
+            kept = self._folders_in(self.partitions().keys() - replaced)
+        self._commit([*kept, written], progress)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or failed writes, for the owner to remove while no job runs."""
-        live = set(self._leaves())
-        return [f"{self.path}/{leaf}" for leaf in self._leaves_of("data") if leaf not in live]
-
-    @staticmethod
-    def _commit_file(version: int) -> str:
-        return f"_commits/{version:010d}.json"
+        unused = set(self._list_leaves("data")) - set(self._leaves(self._state["folders"]))
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _lacks_version(self, version: int) -> bool:
-        return not self._files.exists(self._commit_file(version))
-
-    def _leaves_of(self, folder: str) -> list[str]:
+    def _list_leaves(self, folder: str) -> list[str]:
         """The innermost partition folders at or under a folder."""
         levels_left = 1 + len(self.partition_by) - folder.count("/")
         return self._files.glob(folder + "/*=*" * levels_left) if levels_left else [folder]
 
-    def _leaves(self) -> list[str]:
-        return [leaf for folder in self._state["folders"] for leaf in self._leaves_of(folder)]
+    def _leaves(self, folders: Sequence[str]) -> list[str]:
+        return [leaf for folder in folders for leaf in self._leaves_of(folder)]
 
-    def _partitions(self) -> list[Partition]:
-        """The partition of each folder in use: once for every commit that has rows in it."""
-        return [_partition_of(leaf) for leaf in self._leaves()]
+    def _folders_in(self, partitions: Collection[Partition]) -> list[str]:
+        leaves = self._leaves(self._state["folders"])
+        return [leaf for leaf in leaves if _partition_of(leaf) in partitions]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of the folders, with the commit that wrote them. Later commits sort later."""
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        """Like ``read``, with the number of the ``commit`` that wrote each row."""
+        folders = self._state["folders"] if partitions is None else self._folders_in(partitions)
         schema = self.schema.add(COMMIT, "string")
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if folders:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        else:
+            rows = self.spark.createDataFrame([], schema).limit(0)
+        number = F.substring_index(COMMIT, "-", 1).cast("bigint")
+        return rows.select(*self.schema.names, number.alias(COMMIT))
 
     def _write(self, rows: DataFrame) -> str:
+        """Write the rows where no reader looks yet, and return their folder."""
         folder = f"data/{COMMIT}={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self.schema.names)
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
@@ -188,7 +199,7 @@ class CommittedTable:
             "folders": folders,
             "progress": {**self.progress, **(progress or {})},
         }
-        self._files.publish_text(self._commit_file(state["version"]), json.dumps(state))
+        self._files.publish_text(_commit_file(state["version"]), json.dumps(state))
         self._state = state
         log.info("committed version %d of %s", self.version, self.path)
 
@@ -202,8 +213,21 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def extend_table(
     rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add to the table at ``path`` the rows whose keys it lacks, and read all of it back."""
+) -> None:
+    """Add to the table at ``path`` the rows whose keys it lacks."""
     table = CommittedTable.open_or_create(rows.sparkSession, path, rows.schema, partition_by, keys)
     table.append_unseen(rows)
-    return table.read()
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _commit_of(folder: str) -> int:
+    """The number in ``data/commit=<number>-<tag>/...``."""
+    return int(folder.partition("=")[2].partition("-")[0])
+
+
+def _partition_of(folder: str) -> Partition:
+    """The values in ``data/commit=.../a=<value>/b=<value>``."""
+    return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[2:])

@@ -1,31 +1,24 @@
 """Tables with one current row per key, kept up to date by writing only what changed."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.schemas import DAY
-from takerflow.sources.committed import COMMIT, CommittedTable, Progress
+from takerflow.sources.committed import COMMIT, CommittedTable, Partition, Progress
 
 WITHDRAWN = "withdrawn"
 UPSERTS_PER_FOLD = 16
 
 
-def on_days_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows on the days that ``changes`` touches. The other days' folders are not read."""
-    days = [row[DAY] for row in changes.select(DAY).distinct().collect()]
-    return rows.where(F.col(DAY).isin(days))
-
-
 class UpsertTable(CommittedTable):
     """A keyed table in folders by ``day_kst``, which must follow from the key.
 
     An upsert appends the changed rows, and a read takes each key's row from the last commit that
     has one. So a batch costs what it changes, not what the table holds. Every few upserts the
-    changed days are folded into one row per key, which keeps reads short.
+    changed days are folded into one row per key, after which they are read without a shuffle.
 
     If the table has a boolean column ``withdrawn``, a row in which it is true deletes its key.
     """
@@ -35,15 +28,18 @@ class UpsertTable(CommittedTable):
         """Open the table at ``path``, or start an empty one with the columns of ``rows``."""
         return cls.open_or_create(rows.sparkSession, path, rows.schema, [DAY], keys)
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current row of each key, without the columns that only serve the table."""
-        return self._current(self._scan(self._state["folders"])).drop(WITHDRAWN, DAY)
+        days = set(self.partitions() if partitions is None else partitions)
+        unfolded = self._unfolded()
+        rows = super().read(days - unfolded).unionByName(self._last(self._scan(days & unfolded)))
+        return self._standing(rows).drop(WITHDRAWN, DAY)
 
     def read_matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that agree with a row of ``changes`` in some of the key columns."""
-        history = on_days_of(self._scan(self._state["folders"]), changes)
+        history = self._scan(self.partitions_of(changes) if self.version else ())
         touched = history.join(changes.select(*columns).distinct(), list(columns), "left_semi")
-        return self._current(touched).drop(WITHDRAWN)
+        return self._standing(self._last(touched)).drop(WITHDRAWN)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make each of the rows, at most one per key, the current row of its key."""
@@ -53,14 +49,16 @@ class UpsertTable(CommittedTable):
 
     def fold(self) -> None:
         """Rewrite the days that several commits have touched, with only their current rows."""
-        crowded = {day for (day,), commits in Counter(self._partitions()).items() if commits > 1}
-        history = self._scan(self._state["folders"]).where(F.col(DAY).cast("string").isin(crowded))
-        self.replace(self._current(history), where=lambda partition: partition[0] in crowded)
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        names = self.schema.names
-        values = [name for name in names if name not in (*self.keys, DAY)]
-        numbered = history.withColumn(COMMIT, F.substring_index(COMMIT, "-", 1).cast("bigint"))
+        days = self._unfolded()
+        self.replace(self._standing(self._last(self._scan(days))), days)
+
+    def _unfolded(self) -> set[Partition]:
+        return {day for day, commits in self.partitions().items() if len(commits) > 1}
+
+    def _last(self, history: DataFrame) -> DataFrame:
+        values = (name for name in self.schema.names if name not in (*self.keys, DAY))
         last = (F.max_by(name, COMMIT).alias(name) for name in values)
-        current = numbered.groupBy(*self.keys, DAY).agg(*last)
-        return (current.where(~F.col(WITHDRAWN)) if WITHDRAWN in names else current).select(*names)
+        return history.groupBy(*self.keys, DAY).agg(*last)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(WITHDRAWN)) if WITHDRAWN in rows.columns else rows

@@ -47,12 +47,10 @@ def track_sessions(
                 return
             moment = F.col("polled_at")
             new = batch.select(*MARKET, moment, moment, "run_id", F.lit(1))
-            reachable = table.read().where(F.col("ends_on") >= first_day).drop("ends_on")
-            table.replace(
-                _join_up(reachable.union(new)).withColumn("ends_on", kst_day("last_polled_at")),
-                where=lambda partition: partition[0] >= first_day.isoformat(),
-                progress=progress,
-            )
+            reachable = {(day,) for (day,) in table.partitions() if day >= first_day.isoformat()}
+            merged = _join_up(table.read(reachable).drop("ends_on").union(new))
+            dated = merged.withColumn("ends_on", kst_day("last_polled_at"))
+            table.replace(dated, reachable, progress)
 
     def read() -> DataFrame:
         totals = (F.sum("polls").alias("polls"), F.count("*").alias("runs"))

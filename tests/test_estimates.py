@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 from random import Random
 from statistics import fmean, pstdev
 
@@ -161,3 +162,13 @@ def test_seasonal_factors(spark, tmp_path):
     assert sorted(rows_of(indicators.intraday_seasonal_factors(spark, data_dir))) == [
         (hour, pytest.approx(factors[hour], rel=1e-9), len(ratios[hour])) for hour in sorted(ratios)
     ]
+
+
+def test_smoothing_by_days_equals_the_recurrence_over_a_long_history(spark, tmp_path):
+    minutes = [*range(-3 * 1440, 0, 700), *range(20_000), *range(30_000, 40_000, 900)]
+    volumes = [1e200 if minute < 0 else float(minute % 7) for minute in minutes]
+    rows = [bar(minute, volume, None) for minute, volume in zip(minutes, volumes, strict=True)]
+    result = indicators.smoothed_taker_volume(spark, write_tables(tmp_path, **by_exchange(rows)))
+    averages = [average for (average,) in rows_of(result.orderBy("minute_kst"), "smoothed_buy")]
+    expected = accumulate(volumes, lambda average, volume: (2 * volume + 19 * average) / 21)
+    assert averages == pytest.approx(list(expected), rel=1e-9)

@@ -12,9 +12,9 @@ from takerflow.models import next_minute
 from takerflow.operators.versions import current_bars
 from takerflow.plans import models
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET
-from takerflow.sources.tables import read_stored_bars
+from takerflow.sources.bar_store import read_stored_bars
 from tests.awkward import awkward_tables
-from tests.rows import bag_of, bar, by_exchange, instant, rows_of, wall, write_tables
+from tests.rows import bag_of, bar, by_exchange, instant, rows_of, trade, wall, write_tables
 
 NEXT_MINUTE_MODELS = {
     "predicted_volume": (next_minute.fit_volume_model, next_minute.forecast_volume),
@@ -22,8 +22,38 @@ NEXT_MINUTE_MODELS = {
 }
 
 
-def test_the_volume_forecast_beats_repeating_the_last_minute(spark, large_sample_dir):
-    scored = models.forecast_next_minute_volume(spark, large_sample_dir)
+def moody_bars(random):
+    """Bars around a drifting level and bias, with gaps, nulls and old versions."""
+    for symbol, size in (("SMALL", 3), ("LARGE", 12)):
+        level = bias = 0
+        for minute in range(-1500, 1500):
+            level, bias = 0.99 * level + random.gauss(0, 0.1), 0.9 * bias + random.gauss(0, 0.2)
+            buy, sell = (random.lognormvariate(size + level + sign * bias, 1) for sign in (1, -1))
+            if random.random() < 0.95:
+                yield bar(minute, buy, sell if minute % 50 else None, symbol=symbol)
+                yield bar(minute, math.nan, 0, loaded=-1, symbol=symbol)
+
+
+def bouncing_trades(random):
+    """Buys at the ask and sells at the bid of a wandering price, with some values missing."""
+    middle = 1000
+    for n in range(-2000, 2000):
+        middle, side = middle + random.gauss(0, 0.3), random.choice(("Buy", "Sell"))
+        price = middle + (0.5 if side == "Buy" else -0.5) if n % 40 else math.nan
+        yield trade(n, instant(seconds=n), side if n % 30 else None, 1, price=price)
+
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def learnable_dir(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("large_sample_dir")
+    random = Random(9)
+    bars, trades = list(moody_bars(random)), list(bouncing_trades(random))
+    return write_tables(tmp_path_factory.mktemp("learnable"), trades=trades, **by_exchange(bars))
+
+
+def test_the_volume_forecast_beats_repeating_the_last_minute(spark, learnable_dir):
+    scored = models.forecast_next_minute_volume(spark, learnable_dir)
 
     def error(column):
         return F.sqrt(F.avg((F.log1p(column) - F.log1p("actual_volume")) ** 2))
@@ -32,16 +62,16 @@ def test_the_volume_forecast_beats_repeating_the_last_minute(spark, large_sample
     assert model <= 0.9 * naive
 
 
-def test_the_direction_model_ranks_well_and_is_calibrated(spark, large_sample_dir):
-    scored = models.predict_flow_direction(spark, large_sample_dir)
+def test_the_direction_model_ranks_well_and_is_calibrated(spark, learnable_dir):
+    scored = models.predict_flow_direction(spark, learnable_dir)
     scored = scored.withColumn("label", F.col("buy_led").cast("double"))
     assert BinaryClassificationEvaluator(rawPredictionCol="buy_probability").evaluate(scored) >= 0.6
     assert scored.agg(F.avg((F.col("label") - F.col("buy_probability")) ** 2)).first()[0] < 0.245
 
 
-def test_most_held_out_sides_are_inferred_right(spark, sample_dir):
+def test_most_held_out_sides_are_inferred_right(spark, learnable_dir):
     right = (F.col("known_side") == F.col("predicted_side")).cast("int")
-    assert models.infer_missing_sides(spark, sample_dir).agg(F.avg(right)).first()[0] >= 0.75
+    assert models.infer_missing_sides(spark, learnable_dir).agg(F.avg(right)).first()[0] >= 0.75
 
 
 @pytest.mark.parametrize("prediction", NEXT_MINUTE_MODELS)

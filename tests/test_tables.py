@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from takerflow.jobs.loading import merge_staged_loads
+from takerflow.jobs.maintenance import compact, compact_and_report
 from takerflow.sources import bar_store, upserts
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import CommittedTable, extend_table, overwrite_table
 from takerflow.sources.payloads import archive_polls, scan_archive, scan_landed_bodies
 from takerflow.sources.upserts import UpsertTable
-from tests.rows import bag_of, bar, frame, poll, rows_of, stored_frame
+from tests.rows import bag_of, bar, frame, instant, poll, rows_of, stored_frame, wall
 
 MONDAY, TUESDAY = date(2024, 2, 26), date(2024, 2, 27)
 
@@ -48,7 +50,7 @@ def test_replacing_a_day_keeps_the_others_and_does_not_cut_off_a_reader(spark, t
     table = CommittedTable.open_or_create(spark, str(tmp_path), rows.schema, ["day_kst"])
     table.append(rows)
     reader = table.read()
-    table.replace_partitions(keyed(spark, ("c", 3, TUESDAY)))
+    table.replace(keyed(spark, ("c", 3, TUESDAY)), partitions=())
     assert sorted(rows_of(table.read())) == [("a", 1, MONDAY), ("c", 3, TUESDAY)]
     assert bag_of(reader) == bag_of(rows)
     [unused] = table.unused_folders()
@@ -57,7 +59,8 @@ def test_replacing_a_day_keeps_the_others_and_does_not_cut_off_a_reader(spark, t
 
 def test_extending_adds_only_unseen_keys(spark, tmp_path):
     extend_table(keyed(spark, ("a", 1, MONDAY), ("a", 1, MONDAY)), str(tmp_path), ["key"])
-    table = extend_table(keyed(spark, ("a", 9, MONDAY), ("b", 2, MONDAY)), str(tmp_path), ["key"])
+    extend_table(keyed(spark, ("a", 9, MONDAY), ("b", 2, MONDAY)), str(tmp_path), ["key"])
+    table = CommittedTable(spark, str(tmp_path)).read()
     assert sorted(rows_of(table, "key", "value")) == [("a", 1), ("a", 1), ("b", 2)]
 
 
@@ -78,6 +81,28 @@ def test_upserts_replace_and_withdraw_keys_before_and_after_a_fold(spark, tmp_pa
     assert len(table.read().inputFiles()) == 2
 
 
+def test_clean_ups_leave_the_files_of_compact_days_alone(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path / "bars"))
+    store.append(stored_frame(spark, [bar(minute, 1, 1) for minute in (-1, -1, 0, 1440)]))
+    compact(store)
+    [first_day] = (file for file in store.read().inputFiles() if "2024-02-29" in file)
+
+    store.append(stored_frame(spark, [bar(0, 2, 2, loaded=1)]))
+    report = rows_of(compact_and_report(store), "minute_kst", "removed_rows")
+    assert sorted(report) == [(wall(-1), 0), (wall(0), 1), (wall(1440), 0)]
+
+    load = bar(0, 3, 3) | {"load_id": 1, "minute_text": str(wall(1440)), "loaded_at": instant(1)}
+    dimension = frame(spark, "dim_exch", [{"exchange_id": 3, "exchange_name": "bybit"}])
+    merge = (frame(spark, "bar_loads", [load]), dimension, store, str(tmp_path / "refused"))
+    outcomes = rows_of(merge_staged_loads(*merge).orderBy("minute_kst"), "outcome")
+    assert outcomes == [("kept",), ("kept",), ("updated",)]
+
+    files = store.read().inputFiles()
+    merge_staged_loads(*merge)
+    assert first_day in files and store.read().inputFiles() == files
+    assert sorted(rows_of(store.read(), "taker_buy_volume")) == [(1,), (2,), (3,)]
+
+
 def test_loads_are_remembered_when_their_receipts_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bar_store, "MOST_RECEIPT_FOLDERS", 2)
     loads = stored_frame(spark, [bar(n, 1, 1) for n in range(4)])
