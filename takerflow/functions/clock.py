@@ -137,10 +137,10 @@ def parse_minute(text: ColumnOrName) -> Column:
 
 def format_seconds(wall: ColumnOrName) -> Column:
     """A wall-clock time as ``yyyy-MM-dd HH:mm:ss``."""
-    return period_start(wall, SECOND).cast("string")
+    return F.substring_index(as_column(wall).cast("string"), ".", 1)
 
 
 def format_micros(wall: ColumnOrName) -> Column:
     """A wall-clock time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    fraction = F.pmod(_wall_micros(wall), F.lit(SECOND)).cast("string")
-    return F.concat(format_seconds(wall), F.lit("."), F.lpad(fraction, 6, "0"))
+    # A cast leaves out trailing zeros, which then show through from the blank below.
+    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), as_column(wall).cast("string"), 1)

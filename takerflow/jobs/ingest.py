@@ -89,7 +89,7 @@ def ingest_payloads(
         raise RejectedInputError(f"poll {first.poll_id}, record {first.record_no}: {first.reason}")
 
     trades = DEDUP_RULES[dedup](accepted_trades(records), RUN)
-    bars = ALIGN_RULES[align](materialize(minute_sums(trades, RUN)), RUN)
+    bars = ALIGN_RULES[align](minute_sums(trades, RUN), RUN)
     bars = stamp_created_at(materialize(bars), created_at)
     store.append_loads(bars, "run_id")
     return bars
@@ -108,7 +108,7 @@ def ingest_polled_trades(polled: DataFrame, store: BarStore, quarantine: str) ->
     )
     extend_table(dropped.drop("exchange_name"), quarantine, POLL_KEY)
 
-    sums = materialize(run_minute_sums(store.not_yet_loaded(known, "run_id")))
+    sums = run_minute_sums(store.not_yet_loaded(known, "run_id"))
     bars = stamp_with_last_poll(align_by_time(sums, POLLED_RUN), polled)
     bars = bars.withColumn("exchange_name", name_of_code(F.col("exch_id")))
     store.append_loads(materialize(bars), "run_id")

@@ -13,10 +13,10 @@ from takerflow.functions.clock import shift_minutes, to_kst
 from takerflow.functions.numbers import finite_or_null, or_zero
 from takerflow.functions.sides import imbalance
 from takerflow.models.training import (
-    apply_classifier,
-    apply_regression,
     fit_classifier,
     fit_regression,
+    saved_classifier,
+    saved_regression,
 )
 from takerflow.operators.ordering import with_nearby_minutes
 from takerflow.schemas import BAR_KEY, MARKET, VOLUMES
@@ -37,9 +37,9 @@ def fit_volume_model(bars: DataFrame, until: datetime, path: str) -> None:
 def forecast_volume(bars: DataFrame, since: datetime, path: str) -> DataFrame:
     """The saved model's forecast for each bar from an instant on that follows a bar."""
     examples = _volume_examples(bars.where(_since(since, HISTORY_MINUTES))).where(_since(since))
-    log_volume = F.least(F.col("level") + F.col("prediction"), F.lit(MOST_LOG_VOLUME))
-    forecast = F.greatest(F.expm1(log_volume), F.lit(0.0))
-    return apply_regression(examples, list(VOLUME_FEATURES), path).select(
+    log_volume = F.col("level") + saved_regression(list(VOLUME_FEATURES), path)
+    forecast = F.greatest(F.expm1(F.least(log_volume, F.lit(MOST_LOG_VOLUME))), F.lit(0.0))
+    return examples.select(
         *BAR_KEY, "actual_volume", "previous_volume", forecast.alias("predicted_volume")
     )
 
@@ -52,9 +52,8 @@ def fit_direction_model(bars: DataFrame, until: datetime, path: str) -> None:
 def predict_direction(bars: DataFrame, since: datetime, path: str) -> DataFrame:
     """The saved model's chance that buys lead, for each such bar from an instant on."""
     examples = _direction_examples(bars.where(_since(since, HISTORY_MINUTES))).where(_since(since))
-    return apply_classifier(examples, list(FLOW_FEATURES), path).select(
-        *BAR_KEY, (F.col("label") == 1).alias("buy_led"), F.col("chance").alias("buy_probability")
-    )
+    chance = saved_classifier(list(FLOW_FEATURES), path).alias("buy_probability")
+    return examples.select(*BAR_KEY, (F.col("label") == 1).alias("buy_led"), chance)
 
 
 def _volume_examples(bars: DataFrame) -> DataFrame:

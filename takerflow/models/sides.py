@@ -9,51 +9,48 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from takerflow.functions.numbers import is_positive_finite, or_zero
+from takerflow.functions.clock import HOUR
+from takerflow.functions.numbers import floor_div, is_positive_finite, or_zero
 from takerflow.functions.sides import BUY, SELL, side_from_label
-from takerflow.models.training import apply_classifier, fit_classifier
-from takerflow.operators.ordering import BLOCK, id_block, with_even_blocks
+from takerflow.models.training import fit_classifier, saved_classifier
+from takerflow.operators.joins import lookup
+from takerflow.operators.ordering import id_block
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
 
-# Whether the price is above or below that of the trade so many places earlier, or later.
-TICK_FEATURES = {"tick_1": 1, "tick_2": 2, "tick_3": 3, "next_1": -1, "next_2": -2, "next_3": -3}
-# Where the price lies in the range of the trades so many places to either side.
-RANGE_FEATURES = {"place_2": 2, "place_5": 5}
-FEATURES = (*TICK_FEATURES, *RANGE_FEATURES)
+NEIGHBOURS = 4
+FEATURES = ("tick", "place")
+CROWDED_HOUR_ROWS = 100_000
 
 
 def side_examples(archive: DataFrame) -> DataFrame:
     """Every trade with its ``known_side`` and how its price compares with its neighbours'.
 
-    Neighbours are taken within blocks of time. The few trades at a block's edge see them on one
-    side only.
+    ``tick`` is how many of the trades just before were cheaper, and ``place`` where the price lies
+    in the range of those before and after; both run from -1 to 1. Neighbours are taken within a
+    market's hour, and in a crowded hour within a stretch of ids. The few trades at an edge see them
+    on one side only.
     """
+    hour = ["hour", *MARKET]
+    archive = archive.withColumn("hour", floor_div(F.unix_micros("time_utc"), HOUR))
+    crowded = archive.groupBy(*hour).count().where(F.col("count") > CROWDED_HOUR_ROWS)
     price = F.when(is_positive_finite("price"), F.col("price")).alias("price")
-    trades = with_even_blocks(
-        distinct_trades(archive, "time_utc", side_from_label("side").alias("known_side"), price),
-        F.unix_micros("time_utc"),
-        tie=id_block("trade_id"),
-        spread_like=archive,
-    )
-    in_order = Window.partitionBy(*MARKET, BLOCK).orderBy("time_utc", "trade_id")
-
-    def tick(places: int) -> Column:
-        return F.signum(F.col("price") - F.lag("price", places).over(in_order))
-
-    def place_in_range(places: int) -> Column:
-        around = in_order.rowsBetween(-places, places)
-        low, high = F.min("price").over(around), F.max("price").over(around)
-        return 2 * F.try_divide(F.col("price") - low, high - low) - 1
-
-    return trades.select(
-        *MARKET,
-        "trade_id",
-        "time_utc",
-        "known_side",
-        *(or_zero(tick(places)).alias(name) for name, places in TICK_FEATURES.items()),
-        *(or_zero(place_in_range(places)).alias(name) for name, places in RANGE_FEATURES.items()),
-    )
+    known_side = side_from_label("side").alias("known_side")
+    trades = distinct_trades(archive, "hour", "time_utc", known_side, price)
+
+    stretch = F.when(F.col("count").isNotNull(), id_block("trade_id"))
+    in_order = Window.partitionBy(*hour, stretch).orderBy("time_utc", "trade_id")
+    earlier = {f"over_earlier_{n}": n for n in range(1, NEIGHBOURS + 1)}
+    later = {f"over_later_{n}": -n for n in range(1, NEIGHBOURS + 1)}
+    rises = {
+        name: or_zero(F.col("price") - F.lag("price", places).over(in_order))
+        for name, places in (earlier | later).items()
+    }
+    tick = (sum(map(F.signum, earlier)) / NEIGHBOURS).alias("tick")
+    above_low, below_high = F.greatest(*rises, F.lit(0.0)), -F.least(*rises, F.lit(0.0))
+    place = or_zero(F.try_divide(above_low - below_high, above_low + below_high)).alias("place")
+    compared = lookup(trades, crowded, hour, "left").withColumns(rises)
+    return compared.select(*MARKET, "trade_id", "time_utc", "known_side", tick, place)
 
 
 def fit_side_model(examples: DataFrame, until: datetime, path: str) -> None:
@@ -64,8 +61,8 @@ def fit_side_model(examples: DataFrame, until: datetime, path: str) -> None:
 
 def infer_sides(examples: DataFrame, fitted_until: datetime, path: str) -> DataFrame:
     """The saved model's side for every trade that it did not learn from."""
-    side = F.when(F.col("chance") > 0.5, BUY).otherwise(SELL)
-    return apply_classifier(examples.where(~_teaches(fitted_until)), FEATURES, path).select(
+    side = F.when(saved_classifier(FEATURES, path) > 0.5, BUY).otherwise(SELL)
+    return examples.where(~_teaches(fitted_until)).select(
         *MARKET, "trade_id", "known_side", side.alias("predicted_side")
     )
 

@@ -7,9 +7,9 @@ every fit as a weak prior, so that a history that is empty or one-sided still gi
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.workspace import materialize
@@ -38,15 +38,20 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], path: str) -> N
     classifier.fit(_training_rows(cells, features)).save(path)
 
 
-def apply_regression(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
-    """The rows with the ``prediction`` of the regression saved at ``path``."""
-    return LinearRegressionModel.load(path).transform(_with_vector(rows, features))
+def saved_regression(features: Sequence[str], path: str) -> Column:
+    """The prediction of the regression that is saved at ``path``."""
+    return _linear(LinearRegressionModel.load(path), features)
 
 
-def apply_classifier(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
-    """The rows with the ``chance`` of the label 1, by the classifier saved at ``path``."""
-    scored = LogisticRegressionModel.load(path).transform(_with_vector(rows, features))
-    return scored.withColumn("chance", vector_to_array("probability")[1])
+def saved_classifier(features: Sequence[str], path: str) -> Column:
+    """The chance of the label 1, by the classifier that is saved at ``path``."""
+    return 1 / (1 + F.exp(-_linear(LogisticRegressionModel.load(path), features)))
+
+
+def _linear(model: LinearRegressionModel | LogisticRegressionModel, names: Sequence[str]) -> Column:
+    """The model's weights as an expression, which scores rows without making vectors of them."""
+    terms = zip(names, model.coefficients.toArray().tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))
 
 
 def _training_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -55,8 +60,5 @@ def _training_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         *(F.lit(0.0).alias(name) for name in features),
         F.lit(1).alias("count"),
     )
-    return _with_vector(materialize(rows.unionByName(prior)), features)
-
-
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*features)))
+    vector = array_to_vector(F.array(*features))
+    return materialize(rows.unionByName(prior)).withColumn("features", vector)

@@ -5,8 +5,7 @@ volume and count. Everything after that works on those far fewer rows. A side's
 its first traded minute through its last, with 0 in between, and a bar exists where both series do.
 
 A group (``keys``) is a market, or one run of the collector on a market, so that the time between
-two runs is not taken for a quiet market. The functions that take minute sums read them more than
-once; pass them materialized.
+two runs is not taken for a quiet market.
 """
 
 from collections.abc import Sequence
@@ -110,12 +109,13 @@ def fill_spans(
 
 def align_by_time(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The zero-filled bars of the minutes that both sides' series cover."""
+    sums = materialize(sums)
     return fill_spans(sums, shared_spans(sums, keys), keys)
 
 
 def archive_bars(archive: DataFrame) -> DataFrame:
     """The zero-filled bars of every market in the trade archive."""
-    return align_by_time(materialize(archive_minute_sums(archive)), MARKET)
+    return align_by_time(archive_minute_sums(archive), MARKET)
 
 
 def position_pairs(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,6 +124,7 @@ def position_pairs(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     Both series are gapless, so the pairing is one fixed shift per group and needs no sort.
     ``true_sell_volume`` is the sell series at the buy minute, null outside that series.
     """
+    sums = materialize(sums)
     shift = F.col("first_sell") - F.col("first_buy")
     spans = side_spans(sums, keys).withColumns(
         {"first": F.col("first_buy"), "last": F.least("last_buy", F.col("last_sell") - shift)}
@@ -170,7 +171,7 @@ def side_series(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
             (SELL, SELL_VOLUME, "sell_count"),
         )
     ]
-    series = [*keys, "side"]
+    series, sums = [*keys, "side"], materialize(sums)
     sparse = sums.select(*keys, "minute_kst", F.inline(F.array(*sides))).where("trade_count > 0")
     spans = sparse.groupBy(*series).agg(
         minute_number(F.min("minute_kst")).alias("first"),

@@ -20,7 +20,7 @@ from takerflow.functions import ColumnOrName, as_column
 from takerflow.functions.clock import MINUTES_PER_DAY, day_of, minute_number
 from takerflow.functions.numbers import floor_div
 from takerflow.operators.joins import lookup
-from takerflow.workspace import shuffle_width
+from takerflow.workspace import materialize, shuffle_width
 
 BLOCK = "block"
 BLOCKS_PER_TASK = 4
@@ -182,11 +182,11 @@ def values_at_ranks(
 ) -> DataFrame:
     """Exact quantiles: the value at each wanted ``rank``, from 1, of each group's sorted order.
 
-    ``counts`` is materialized, and each of its rows stands for ``count`` equal values. ``ranks``
-    turns a group's size into the ranks wanted. Only the blocks that hold one of them are sorted.
+    Each row of ``counts`` stands for ``count`` equal values. ``ranks`` turns a group's size into
+    the ranks wanted. Only the blocks that hold one of them are sorted.
     """
     block = [*keys, BLOCK]
-    blocked = with_even_blocks(counts, value)
+    blocked = with_even_blocks(materialize(counts), value)
     group, size = Window.partitionBy(*keys), F.sum("count")
     sizes = blocked.groupBy(*block).agg(
         size.alias("size"),

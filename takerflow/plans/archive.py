@@ -11,7 +11,7 @@ from takerflow.schemas import MARKET
 from takerflow.sources.bar_store import BarStore, working_copy
 from takerflow.sources.committed import overwrite_table
 from takerflow.sources.tables import read_table
-from takerflow.workspace import materialize, output_folder
+from takerflow.workspace import output_folder
 
 
 def backfill_taker_volume(
@@ -44,7 +44,7 @@ def sort_trades_newest_first(
 
 def zero_filled_side_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless minute series for each taker side, also where the other side never trades."""
-    return side_series(materialize(archive_minute_sums(_trades(spark, data_dir))), MARKET)
+    return side_series(archive_minute_sums(_trades(spark, data_dir)), MARKET)
 
 
 def candles_with_taker_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from takerflow.serving.responses import bar_as_json, bar_fields
 from takerflow.sources.bar_store import open_store, read_stored_bars
 from takerflow.sources.payloads import read_payloads
 from takerflow.sources.tables import read_table, union_all
-from takerflow.workspace import materialize, new_run_name, output_folder
+from takerflow.workspace import new_run_name, output_folder
 
 RECORD = ("poll_id", "record_no")
 DELIVERY = ("run_id", "poll_no", "trade_id")
@@ -145,17 +145,17 @@ def minute_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's two series, with zeros in the minutes without trades."""
-    return bars.side_series(materialize(minute_sum(spark, data_dir)), POLLED_RUN)
+    return bars.side_series(minute_sum(spark, data_dir), POLLED_RUN)
 
 
 def align_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's bars: the minutes that both its series cover."""
-    return bars.align_by_time(materialize(minute_sum(spark, data_dir)), POLLED_RUN)
+    return bars.align_by_time(minute_sum(spark, data_dir), POLLED_RUN)
 
 
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's bars as the legacy collector pairs them: nth buy minute with nth sell minute."""
-    return bars.align_by_position(materialize(minute_sum(spark, data_dir)), POLLED_RUN)
+    return bars.align_by_position(minute_sum(spark, data_dir), POLLED_RUN)
 
 
 def project_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from takerflow.serving.newest import ANSWER_COLUMNS
 from takerflow.serving.requests import accepted_requests, per_exchange_asked
 from takerflow.workspace import materialize, spread_out
 
-# A span is the minute numbers that agree after dropping this many bits.
+# A span holds 32 of the next level down: 23 days, 17 hours and 32 minutes.
 FAN_OUT_BITS = 5
-SPAN_BITS = (3 * FAN_OUT_BITS, 2 * FAN_OUT_BITS, FAN_OUT_BITS)
+SPAN_LEVELS = 3
 BRANCH = ("parent", *MARKET)
 SEARCH_COLUMNS = ("request_id", "requested_at", *MARKET, "first", "last", "take")
 
@@ -39,21 +39,12 @@ def answer_as_of_request(requests: DataFrame, stored: DataFrame) -> DataFrame:
 def _newest_loaded_minutes(requests: DataFrame, minutes: DataFrame) -> DataFrame:
     """The minutes of each answer, numbered, in their latest version of all."""
     searches = per_exchange_asked(accepted_requests(requests)).where("first <= last")
-    parent = F.lit(0)
-    searches = spread_out(searches.withColumn("parent", parent), "request_id")
-    for bits in SPAN_BITS:
-        span = F.shiftright("number", bits)
-        spans = minutes.groupBy(*MARKET, parent.alias("parent"), span.alias("span")).agg(
-            F.count("*").alias("minutes"),
-            F.min("number").alias("oldest"),
-            F.max("number").alias("newest"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("all_loaded_at"),
-        )
-        searches, parent = _spans_to_open(searches, spans), span
+    searches = spread_out(searches.withColumn("parent", F.lit(0)), "request_id")
+    leaves = minutes.withColumn("parent", F.shiftright("number", FAN_OUT_BITS))
+    for spans in _span_levels(leaves):
+        searches = materialize(_spans_to_open(searches, spans))
 
-    leaves = minutes.withColumn("parent", parent)
-    visible = salted_join(materialize(searches), leaves, BRANCH, fan_out=2**FAN_OUT_BITS).where(
+    visible = salted_join(searches, leaves, BRANCH, fan_out=2**FAN_OUT_BITS).where(
         "number BETWEEN first AND last AND loaded_at <= requested_at"
     )
     order = [F.desc("number"), "exchange_name"]
@@ -62,6 +53,28 @@ def _newest_loaded_minutes(requests: DataFrame, minutes: DataFrame) -> DataFrame
     return dated.select(*ANSWER_COLUMNS, "requested_at")
 
 
+def _span_levels(leaves: DataFrame) -> list[DataFrame]:
+    """What each span holds and when it was loaded, widest spans first. Their ``parent`` is 0."""
+    below = leaves.withColumns(
+        {
+            "minutes": F.lit(1),
+            **dict.fromkeys(("oldest", "newest"), F.col("number")),
+            **dict.fromkeys(("first_loaded_at", "all_loaded_at"), F.col("loaded_at")),
+        }
+    )
+    levels = []
+    for level in range(1, SPAN_LEVELS + 1):
+        spans = below.groupBy(*MARKET, F.col("parent").alias("span")).agg(
+            F.sum("minutes").alias("minutes"),
+            *(F.min(name).alias(name) for name in ("oldest", "first_loaded_at")),
+            *(F.max(name).alias(name) for name in ("newest", "all_loaded_at")),
+        )
+        parent = F.shiftright("span", FAN_OUT_BITS) if level < SPAN_LEVELS else F.lit(0)
+        below = materialize(spans.withColumn("parent", parent))
+        levels.insert(0, below)
+    return levels
+
+
 def _spans_to_open(searches: DataFrame, spans: DataFrame) -> DataFrame:
     """Keep each search's newest spans, until they are sure to hold as many minutes as it takes."""
     candidates = lookup(searches, spans, BRANCH).where(

@@ -8,6 +8,7 @@ inside the line, not JSON encoded again as text.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takerflow.functions import ColumnOrName
 from takerflow.functions.clock import format_micros, to_kst
 from takerflow.functions.numbers import finite_or_null
 from takerflow.schemas import BUY_VOLUME, SELL_VOLUME, VOLUMES
@@ -26,13 +27,15 @@ BAR_FIELDS = {
 
 def bar_as_json() -> Column:
     """A stored row as a JSON array, with both times in KST and null for volumes JSON can't hold."""
-    values = (
-        F.col("exchange_name"),
-        format_micros("minute_kst"),
-        *map(finite_or_null, VOLUMES),
-        format_micros(to_kst("created_at")),
-    )
-    return F.to_json(F.array(*(value.cast("variant") for value in values)))
+
+    def time(wall: ColumnOrName) -> Column:
+        return F.concat(F.lit('"'), format_micros(wall), F.lit('"'))
+
+    # Spark's arrays hold one type, so only the name, which may need escapes, is encoded by it.
+    opening = F.rtrim(F.to_json(F.array("exchange_name")), F.lit("]"))
+    volumes = (F.coalesce(finite_or_null(name).cast("string"), F.lit("null")) for name in VOLUMES)
+    values = F.concat_ws(",", opening, time("minute_kst"), *volumes, time(to_kst("created_at")))
+    return F.concat(values, F.lit("]"))
 
 
 def bar_fields(array: str) -> list[Column]:

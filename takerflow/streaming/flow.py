@@ -15,7 +15,7 @@ from takerflow.sources.committed import Progress
 from takerflow.sources.upserts import WITHDRAWN, UpsertTable
 from takerflow.streaming.runner import StreamJob, keep_appending, keep_upserting, start_writing
 from takerflow.streaming.state import first_seen, sum_by_window
-from takerflow.workspace import cached, materialize
+from takerflow.workspace import cached
 
 SYMBOL_MINUTE = ["minute_kst", "symbol"]
 LEANING = "array<struct<exchange_name string, net double>>"
@@ -49,7 +49,7 @@ def fill_bars(
     place of a real volume, and a trade that widens a span by a month costs one row.
     """
     sums = sum_minutes(trades, folder, every, horizon)
-    return StreamJob(sums.queries, lambda: align_by_time(materialize(sums.read()), MARKET))
+    return StreamJob(sums.queries, lambda: align_by_time(sums.read(), MARKET))
 
 
 def alert_on_imbalance(
@@ -107,9 +107,9 @@ def find_divergences(
     def write(batch: DataFrame, progress: Progress) -> None:
         with cached(batch):
             leanings.upsert(batch)
-            touched = batch.select(*SYMBOL_MINUTE, DAY)
-            current = leanings.read_matching(touched, SYMBOL_MINUTE)
-            divergences.upsert(_opposed(current.unionByName(touched, True)), progress)
+            current = leanings.read_matching(batch, SYMBOL_MINUTE)
+            reported = divergences.read_matching(batch, SYMBOL_MINUTE)
+            divergences.upsert(_opposed(current, reported), progress)
 
     query = start_writing(changes, divergences, write, every)
     return StreamJob([query], lambda: _pairs(divergences.read()))
@@ -129,16 +129,24 @@ def _trade_count() -> Column:
     return F.col("buy_count") + F.col("sell_count")
 
 
-def _opposed(leanings: DataFrame) -> DataFrame:
-    """Per symbol and minute, the exchanges on each side; withdrawn unless both sides have one."""
+def _opposed(leanings: DataFrame, reported: DataFrame) -> DataFrame:
+    """The symbols' minutes with an exchange on each side, and withdrawals of the other reported."""
 
     def leaning(side: str) -> Column:
         return F.collect_list(F.when(F.col("side") == side, F.struct("exchange_name", "net")))
 
-    sides = leanings.groupBy(*SYMBOL_MINUTE, DAY).agg(
-        leaning(BUY).alias("buying"), leaning(SELL).alias("selling")
+    marks = reported.select(*SYMBOL_MINUTE, DAY, F.lit(True).alias("reported"))
+    return (
+        leanings.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*SYMBOL_MINUTE, DAY)
+        .agg(
+            leaning(BUY).alias("buying"),
+            leaning(SELL).alias("selling"),
+            F.bool_or("reported").alias("reported"),
+        )
+        .withColumn(WITHDRAWN, (F.size("buying") == 0) | (F.size("selling") == 0))
+        .where(~F.col(WITHDRAWN) | F.col("reported"))
     )
-    return sides.withColumn(WITHDRAWN, (F.size("buying") == 0) | (F.size("selling") == 0))
 
 
 def _pairs(divergences: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -43,9 +46,12 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows into the shared folder and cut their lineage, unless that has been done."""
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 @contextmanager

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from takerflow.models import next_minute
+from takerflow.models import next_minute, sides
 from takerflow.operators.versions import current_bars
 from takerflow.plans import models
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET
@@ -95,7 +95,8 @@ def test_every_bar_that_follows_a_bar_is_scored_from_earlier_bars_only(
         assert key[-1] > wall(30) or value == scores[tuple(key)]
 
 
-def test_sides_are_inferred_for_all_other_trades_without_looking_at_them(spark, tmp_path):
+def test_all_other_sides_are_inferred_without_looking_at_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sides, "CROWDED_HOUR_ROWS", 1000)
     trades = awkward_tables()["trades"]
     hidden = [row | {"side": None} if row["time_utc"] >= instant() else row for row in trades]
     seen, blind = (
