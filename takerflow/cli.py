@@ -30,6 +30,34 @@ from takerflow.plans import (
 
 PLAN_MODULES = (ingest, streams, storage, serving, archive, indicators, collector, models, stages)
 
+OPTION_HELP = {
+    "output_dir": "where the job keeps its tables; give the same folder again to resume",
+    "source": "read the payloads table, the files under landed/, or the payload archive",
+    "exchange": "binance, bitmex, bybit or all_exchange",
+    "dedup": "recognise repeats by trade id, or by row as the legacy collector does",
+    "align": "pair buy and sell minutes by time, or by position as the legacy collector does",
+    "strict": "fail on unusable input instead of setting it aside",
+    "created_at": "the load time as ISO text, in KST unless it has a zone; now by default",
+    "through": "the last day of polls to apply",
+    "every": 'keep running, with a batch at this interval, such as "2 seconds"',
+    "horizon": 'forget trades, and drop rows, that lag by more than this, such as "2 hours"',
+    "url": "the JDBC address of the database",
+    "properties": "a file of connection properties, such as user and password",
+    "connections": "the most connections per table",
+    "symbol": "one symbol; all by default",
+    "from_s": "the first epoch second of the range",
+    "to_s": "the last epoch second of the range",
+    "limit": "10 to 100 bars, or 500 to 1,000 trades; other limits are reset",
+    "latest": "serve only the latest version of each minute",
+    "range_scope": "the exchanges that the range restricts; the legacy service restricts bybit",
+    "side": "only trades with exactly this side",
+    "start_time": "the first trade time as ISO text, in KST unless it has a zone",
+    "end_time": "the last trade time, likewise",
+    "newest_first": "start from the newest trade",
+    "start_row": "the number of trades to skip",
+    "cutoff": "learn from what lies before this ISO time, and score the rest",
+}
+
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The plans by name."""
@@ -54,8 +82,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for option in inspect.signature(plan).parameters.values():
             if option.default is not option.empty:
-                flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, **_reader(option.annotation))
+                command.add_argument(
+                    "--" + option.name.replace("_", "-"),
+                    default=option.default,
+                    help=OPTION_HELP[option.name] + (" [%(default)s]" if option.default else ""),
+                    **_reader(option.annotation),
+                )
     return parser
 
 

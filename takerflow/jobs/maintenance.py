@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.operators.constraints import with_exchange_id
-from takerflow.operators.versions import distinct_versions, keep_latest, split_stale
+from takerflow.operators.versions import distinct_versions, keep_latest, mark_stale
 from takerflow.schemas import VOLUMES
 from takerflow.sources.bar_store import BarStore, with_day
 from takerflow.sources.committed import extend_table, overwrite_table
@@ -31,10 +31,10 @@ def delete_stale(store: BarStore, audit: str) -> None:
     They are added to the table at ``audit`` first, so nothing is ever deleted without a record.
     """
     _, uncompacted = store.split_compact()
-    stale, kept = split_stale(uncompacted)
-    deleted = materialize(distinct_versions(stale))
+    rows = materialize(mark_stale(uncompacted))
+    deleted = materialize(distinct_versions(rows.where("stale")))
     extend_table(deleted, audit, deleted.columns)
-    store.rewrite_changed_days(kept, deleted)
+    store.rewrite_changed_days(rows.where("NOT stale"), deleted)
 
 
 def consolidate(stored: DataFrame, dimension: DataFrame, path: str) -> DataFrame:

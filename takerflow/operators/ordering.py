@@ -177,6 +177,19 @@ def first_rows(
     return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
+def with_first_values(rows: DataFrame, value: Column, count: int, descending: bool) -> DataFrame:
+    """The rows that have one of the first ``count`` different values, which should be coarse.
+
+    They include the first ``count`` different rows, so a top-k that drops repeats has to shuffle
+    only these instead of all.
+    """
+    values = rows.select(value.alias("value")).distinct()
+    first = values.orderBy("value", ascending=not descending).limit(count)
+    if descending:
+        return rows.where(value >= first.select(F.min("value")).scalar())
+    return rows.where(value <= first.select(F.max("value")).scalar())
+
+
 def values_at_ranks(
     counts: DataFrame, keys: Sequence[str], value: str, ranks: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:

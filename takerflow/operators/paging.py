@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions import ColumnOrName
-from takerflow.operators.joins import salted_join
+from takerflow.operators.joins import lookup, salted_join
 from takerflow.operators.numbering import (
     place_in_partition,
     rows_in_earlier_partitions,
@@ -35,13 +35,16 @@ def fetch_pages(
         rows: The keys, the time ``at`` as a whole number, and any values.
         requests: ``request_id``, the keys, the times ``first`` and ``last`` (both included, null
             for an open end), the rows to ``skip`` and to ``take``, and ``newest_first``.
-        keys: The columns in which a row must equal a request, the most varied one first.
+        keys: The columns in which a row must equal a request.
         tie_order: The order, oldest first, among rows of one time.
     """
     values = [name for name in rows.columns if name not in keys]
+    # Rows that nobody asks for are left out, and the rest sort by a number instead of by text.
+    groups = requests.select(*keys).distinct().withColumn("group", F.monotonically_increasing_id())
+    marked = rows.unionByName(_markers(requests, keys), allowMissingColumns=True)
     timeline = sort_evenly(
-        rows.unionByName(_markers(requests, keys), allowMissingColumns=True),
-        [*keys, "at", F.asc_nulls_first("request.request_id"), *tie_order],
+        lookup(marked, groups, keys),
+        ["group", "at", F.asc_nulls_first("request.request_id"), *tie_order],
         keep=["request", *values],
     )
     ordered = timeline.where(F.col("request").isNull()).drop("request")

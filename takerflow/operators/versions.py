@@ -91,8 +91,8 @@ def latest_load_times(stored: DataFrame) -> DataFrame:
     return duplicate_minutes(stored).select(*BAR_KEY, "latest_created_at")
 
 
-def split_stale(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that a later load of the same minute has superseded, and all the others.
+def mark_stale(stored: DataFrame) -> DataFrame:
+    """Add ``stale``: whether a later load of the same minute has superseded the row.
 
     A whole load shares its ``created_at``, so a row is judged by its own minute: the load's other
     minutes may have no newer version.
@@ -102,7 +102,7 @@ def split_stale(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     reloaded = F.col("first_created_at") < latest
     rows = join_summary(stored, minutes, MINUTE_FIRST, where=reloaded, how="left")
     stale = F.coalesce(F.col("created_at") < latest, F.lit(False))
-    return rows.where(stale).select(*stored.columns), rows.where(~stale).select(*stored.columns)
+    return rows.select(*stored.columns, stale.alias("stale"))
 
 
 def distinct_versions(stored: DataFrame) -> DataFrame:

@@ -114,5 +114,5 @@ def dedup_polled_trades(
         read_table(spark, data_dir, "polled_trades"),
         read_table(spark, data_dir, "dim_exch"),
         f"{folder}/clean_trades",
-        f"{folder}/rejected_polled_trades",
+        f"{folder}/unclean_trades",
     )

@@ -209,8 +209,7 @@ def latest_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that a later load of their minute has superseded."""
-    stale, _ = versions.split_stale(read_stored_bars(spark, data_dir))
-    return stale
+    return versions.mark_stale(read_stored_bars(spark, data_dir)).where("stale").drop("stale")
 
 
 def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +219,7 @@ def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deleting the stale versions would leave, as a dry run."""
-    _, kept = versions.split_stale(read_stored_bars(spark, data_dir))
-    return kept
+    return versions.mark_stale(read_stored_bars(spark, data_dir)).where("NOT stale").drop("stale")
 
 
 def keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:

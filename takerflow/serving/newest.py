@@ -9,7 +9,7 @@ from takerflow.exchanges import ALL_EXCHANGES, chosen_names
 from takerflow.functions.clock import day_of, from_epoch_seconds, minute_number, to_kst
 from takerflow.functions.limits import BAR_LIMIT
 from takerflow.operators.bars import archive_minute_sums, fill_spans, shared_spans
-from takerflow.operators.ordering import first_rows
+from takerflow.operators.ordering import first_rows, with_first_values
 from takerflow.operators.paging import fetch_pages
 from takerflow.operators.versions import keep_latest
 from takerflow.schemas import MARKET, STORED_COLUMNS, VOLUMES
@@ -31,7 +31,7 @@ def newest_first() -> list[Column]:
 
 def select_exchange(stored: DataFrame, exchange: str) -> DataFrame:
     """The rows of one exchange or, with identical rows once, of ``all_exchange``."""
-    rows = stored.where(F.col("exchange_name").isin(*chosen_names(exchange)))
+    rows = stored.where(_is_from(exchange))
     return rows.distinct() if exchange == ALL_EXCHANGES else rows
 
 
@@ -67,9 +67,12 @@ def answer_request(
         ranged |= F.col("exchange_name") != LEGACY_RANGED_EXCHANGE
     if symbol is not None:
         ranged &= F.col("symbol") == symbol
-    rows = select_exchange(stored.where(ranged).select(*STORED_COLUMNS), exchange)
-    rows = keep_latest(rows) if latest else rows
-    return rows.orderBy(*newest_first()).limit(BAR_LIMIT.grant(limit))
+    rows = stored.where(ranged & _is_from(exchange)).select(*STORED_COLUMNS)
+    take = BAR_LIMIT.grant(limit)
+    if latest or exchange == ALL_EXCHANGES:
+        rows = with_first_values(rows, F.col("minute_kst"), take, descending=True)
+        rows = keep_latest(rows) if latest else rows.distinct()
+    return rows.orderBy(*newest_first()).limit(take)
 
 
 def answer_exchange_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
@@ -114,6 +117,10 @@ def newest_bars_of_archive(
     return newest.select("symbol", "row_no", "exchange_name", "minute_kst", *VOLUMES)
 
 
+def _is_from(exchange: str) -> Column:
+    return F.col("exchange_name").isin(*chosen_names(exchange))
+
+
 def _is_legacy(range_scope: RangeScope) -> bool:
     if range_scope not in get_args(RangeScope):
         raise ValueError(f"unknown range scope {range_scope!r}: choose from {get_args(RangeScope)}")

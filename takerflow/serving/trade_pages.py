@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import chosen_names, exchange_has
+from takerflow.functions.clock import MINUTE
 from takerflow.functions.limits import PAGE_LIMIT
-from takerflow.operators.ordering import first_rows
+from takerflow.functions.numbers import floor_div
+from takerflow.operators.ordering import first_rows, with_first_values
 from takerflow.operators.paging import fetch_pages
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
@@ -41,12 +43,15 @@ def answer_page_query(
     ):
         if value is not None:
             rows = rows.where(compare(F.col(column), value))
+    skip, take = max(start_row, 0), PAGE_LIMIT.grant(limit)
+    minute = floor_div(F.unix_micros("time_utc"), MINUTE)
+    rows = with_first_values(rows, minute, skip + take, descending=newest_first)
     direction = F.desc if newest_first else F.asc
     return (
         distinct_trades(rows, "time_utc", *fields)
         .orderBy(direction("time_utc"), direction("trade_id"), *MARKET)
-        .offset(max(start_row, 0))
-        .limit(PAGE_LIMIT.grant(limit))
+        .offset(skip)
+        .limit(take)
     )
 
 

@@ -7,6 +7,7 @@ drained. Its checkpoint lies inside the table that it writes, as neither is of u
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start from several threads must not restore each other's settings.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(spark):
+    with _starting, _state_settings(spark):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").start()
 
 

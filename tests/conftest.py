@@ -30,6 +30,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def narrow(spark: SparkSession) -> SparkSession:
+    """A session with few partitions, each of which costs a stream some files in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def uncoalesced(spark: SparkSession) -> SparkSession:
     """A session that keeps even a few rows in many partitions, as a cluster would many rows."""

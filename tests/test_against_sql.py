@@ -79,20 +79,20 @@ def check_restarted_stream(spark, data_dir, plan, scratch):
     assert_matches_sql(result, connect(data_dir), sql.statement(plan))
 
 
-def start_checks(request, new_session, data_dir, check=check_plan) -> Iterator[dict[str, Future]]:
+def start_checks(request, spark, data_dir, check=check_plan) -> Iterator[dict[str, Future]]:
     """Start checking the plans of the selected tests in a class."""
     tests = (test for test in request.session.items if test.cls is request.cls)
     plans = [test.callspec.params["plan"] for test in tests]
     pool = ThreadPoolExecutor(PLANS_AT_ONCE)
-    yield {plan: pool.submit(check, new_session(), data_dir, plan) for plan in plans}
+    yield {plan: pool.submit(check, spark, data_dir, plan) for plan in plans}
     pool.shutdown(cancel_futures=True)
 
 
 class TestSampleTables:
     @pytest.fixture(scope="class")
     @staticmethod
-    def checks(request, spark, sample_dir):
-        yield from start_checks(request, spark.newSession, sample_dir)
+    def checks(request, narrow, sample_dir):
+        yield from start_checks(request, narrow, sample_dir)
 
     @pytest.mark.parametrize("plan", sql.stated_plans())
     def test_plan_matches_its_statement(self, checks, plan):
@@ -102,8 +102,8 @@ class TestSampleTables:
 class TestAwkwardTables:
     @pytest.fixture(scope="class")
     @staticmethod
-    def checks(request, spark, awkward_dir):
-        yield from start_checks(request, spark.newSession, awkward_dir)
+    def checks(request, narrow, awkward_dir):
+        yield from start_checks(request, narrow, awkward_dir)
 
     @pytest.mark.parametrize("plan", sql.stated_plans())
     def test_plan_matches_its_statement(self, checks, plan):
@@ -118,7 +118,7 @@ class TestAwkwardTablesAsIfHuge:
             patch.setattr(joins, "BROADCAST_ROWS", 0)
             patch.setattr(joins, "ROWS_PER_SALT", 50)
             patch.setattr(storage, "CROWDED_MINUTE_ROWS", 2)
-            yield from start_checks(request, lambda: uncoalesced, awkward_dir)
+            yield from start_checks(request, uncoalesced, awkward_dir)
 
     @pytest.mark.parametrize("plan", SIZE_AWARE)
     def test_plan_matches_its_statement(self, checks, plan):
@@ -128,7 +128,7 @@ class TestAwkwardTablesAsIfHuge:
 class TestStreamsThatStopBetweenWritingABatchAndRecordingIt:
     @pytest.fixture(scope="class")
     @staticmethod
-    def checks(request, spark, awkward_dir, tmp_path_factory):
+    def checks(request, narrow, awkward_dir, tmp_path_factory):
         commit = CommittedTable._commit
 
         def commit_and_stop(table, folders, progress):
@@ -139,7 +139,7 @@ class TestStreamsThatStopBetweenWritingABatchAndRecordingIt:
         check = partial(check_restarted_stream, scratch=tmp_path_factory.mktemp("streams"))
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(CommittedTable, "_commit", commit_and_stop)
-            yield from start_checks(request, spark.newSession, awkward_dir, check)
+            yield from start_checks(request, narrow, awkward_dir, check)
 
     @pytest.mark.parametrize("plan", [p for p in sql.stated_plans() if p.startswith("stream_")])
     def test_plan_matches_its_statement(self, checks, plan):

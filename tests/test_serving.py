@@ -119,3 +119,12 @@ def test_a_page_query_filters_skips_and_picks_fields(spark):
         fields=["qty"],
     )
     assert rows_of(page) == [("bybit", "BTCUSD", n, instant(n), n) for n in (7, 5, 3)]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_a_page_is_full_even_if_every_minute_has_one_trade(spark, newest_first):
+    rows = [trade(n, instant(n), "Buy", 1) for n in range(600)]
+    archive = frame(spark, "trades", rows * 2)
+    page = answer_page_query(archive, "bybit", newest_first=newest_first, start_row=7, limit=500)
+    ids = sorted(range(600), reverse=newest_first)
+    assert rows_of(page, "trade_id") == [(n,) for n in ids[7:507]]

@@ -34,10 +34,8 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return lambda table, start, **options: Feed(session, tmp_path, table, start, **options)
+def feed(narrow, tmp_path):
+    return lambda table, start, **options: Feed(narrow, tmp_path, table, start, **options)
 
 
 def test_a_running_ingest_takes_in_files_that_land_later(feed):

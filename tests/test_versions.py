@@ -20,14 +20,14 @@ def assert_loads(rows, loads):
 
 
 def test_a_stale_minute_does_not_take_the_rest_of_its_load_with_it(spark):
-    stale, kept = versions.split_stale(stored(spark, LOADS))
-    assert_loads(stale, [(1, 10), (2, 20)])
-    assert_loads(kept, [(0, 10), (1, 20), (2, 30), (3, 30), (4, 40)])
+    rows = versions.mark_stale(stored(spark, LOADS))
+    assert_loads(rows.where("stale"), [(1, 10), (2, 20)])
+    assert_loads(rows.where("NOT stale"), [(0, 10), (1, 20), (2, 30), (3, 30), (4, 40)])
 
 
 def test_ties_survive_a_delete_but_not_a_compaction(spark):
     rows = stored(spark, [(0, 10), (0, 20), (0, 20)])
-    assert_loads(versions.split_stale(rows)[1], [(0, 20), (0, 20)])
+    assert_loads(versions.mark_stale(rows).where("NOT stale"), [(0, 20), (0, 20)])
     assert_loads(versions.keep_latest(rows), [(0, 20)])
 
 
