@@ -1,7 +1,5 @@
 """What the operators share: document keys, output columns and scratch tables."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -9,7 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerflow.workspace import is_local, output_folder
+from takerflow.workspace import is_local, output_folder, setting
 
 # The columns that tell documents apart, and order them: by id, and then by a hash of the text.
 DOC = ["doc", "digest"]
@@ -60,24 +58,22 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = f"{scratch_folder(spark)}/rows"
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(table, compression="zstd")
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def stored_lists(rows: DataFrame) -> DataFrame:
+    """Like ``stored``, for a list per document, which is never broadcast when it is joined.
+
+    Lists of places compress so well that the table's size on disk says little about that in memory.
+    """
+    return stored(rows).hint("merge")
+
+
 def supply_library(spark: SparkSession) -> None:
     """Let a local session's Python workers import this library. A cluster needs ``--py-files``."""
     context = spark.sparkContext
     if is_local(spark) and context not in _supplied:
         context.addFile(str(Path(__file__).parents[1]), recursive=True)
         _supplied.add(context)
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

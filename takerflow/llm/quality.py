@@ -17,7 +17,7 @@ from takerflow.llm.expressions import (
     without_lines,
     words,
 )
-from takerflow.llm.frames import keyed, stored, unpacked
+from takerflow.llm.frames import keyed, stored, stored_lists, unpacked
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -59,7 +59,7 @@ def apply_quality_rules(
     rows = keyed(docs, host=F.xxhash64(host))
     hashed = stored(_hashed_lines(rows))
     frequent = stored(_frequent_lines(hashed, max_line_docs, max_line_share))
-    boilerplate = stored(
+    boilerplate = stored_lists(
         hashed.join(frequent, ["host", "line"], "left_semi")
         .groupBy("host", "digest")
         .agg(F.collect_list("line_no").alias("line_nos"), F.sum("line_words").alias("lost"))

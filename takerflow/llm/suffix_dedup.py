@@ -33,7 +33,7 @@ from takerflow.llm.batches import (
     whole_groups,
 )
 from takerflow.llm.expressions import indices, let, or_empty
-from takerflow.llm.frames import DOC, keyed, stored, supply_library, unpacked
+from takerflow.llm.frames import DOC, keyed, stored, stored_lists, supply_library, unpacked
 from takerflow.llm.radix import POSITION_BITS, anchored_runs, in_equal_groups
 
 WINDOWS_AT_ONCE = 1 << 15
@@ -72,7 +72,7 @@ def remove_repeated_spans(
 
     end = F.col("start") + F.col("n_windows") + min_bytes - 1
     covered = F.sort_array(F.collect_set(F.struct("start", end.alias("end"))))
-    removed = stored(repeats.groupBy("id").agg(let(covered, _merged).alias("spans")))
+    removed = stored_lists(repeats.groupBy("id").agg(let(covered, _merged).alias("spans")))
     spans = F.coalesce("spans", F.array())
     return unpacked(
         rows.join(removed, "id", "left"),
@@ -114,7 +114,7 @@ def _shared_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     schema = f"id {_ID}, start int, n_windows int, anchor bigint, places bigint"
     runs = stored(texts.mapInArrow(partial(_cut_into_runs, window, anchor), schema))
     shared = stored(runs.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1"))
-    wanted = stored(
+    wanted = stored_lists(
         runs.join(shared, "anchor", "semi")
         .groupBy("id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows", "anchor"))).alias("runs"))
