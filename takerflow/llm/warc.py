@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -88,7 +89,7 @@ def write_archive(
         "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("payload_digest")
     )
     dictionary = _build_dictionary(pages, date, sample_records, dictionary_bytes)
-    write = partial(_write_files, Files(spark, folder).uri, date, dictionary, level, file_bytes)
+    write = partial(_write_files, _uri(spark, folder), date, dictionary, level, file_bytes)
     index = _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(INDEX))
     index.write.parquet(f"{folder}/index")
     return read_index(spark, folder)
@@ -107,10 +108,15 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     supply_library(spark)
     files = read_index(spark, folder).groupBy("file").count()
-    read = partial(_read_files, Files(spark, folder).uri)
+    read = partial(_read_files, _uri(spark, folder))
     return spread_out(files, "file").mapInArrow(read, from_arrow_schema(RECORDS))
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark resolves it, escaped as Arrow wants it."""
+    return quote(Files(spark, folder).uri, safe="/:@")
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The pages with the ``original`` that they revisit, or null."""
     originals = stored(
