@@ -5,7 +5,7 @@ All take ``bars``: one row per market and minute, without null volumes, as from
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from takerflow.functions.clock import MINUTE, minute_number, period_start
@@ -22,8 +22,6 @@ from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
 EMA_BARS = 20
 EMA_WEIGHT = 2 / (EMA_BARS + 1)
 EMA_DECAY = 1 - EMA_WEIGHT
-# So many bars later, even the largest double has faded to less than the smallest.
-EMA_MEMORY_BARS = 16_000
 SMOOTHED = {"smoothed_buy": BUY_VOLUME, "smoothed_sell": SELL_VOLUME}
 
 
@@ -135,17 +133,21 @@ def smoothed(bars: DataFrame) -> DataFrame:
 
 def _day_starts(from_zero: DataFrame) -> DataFrame:
     """The average that each day starts from. A market's first day starts from its first volume."""
-    by_day = Window.partitionBy(*MARKET).orderBy(BLOCK)
     days = from_zero.groupBy(*MARKET, BLOCK).agg(
-        (F.sum(F.count("*")).over(by_day) - F.count("*")).alias("bars_before"),
         F.min("fade").alias("fade"),
         *(F.max_by(name, "minute_kst").alias(name) for name in SMOOTHED),
-        *(F.first(F.min_by(name, "minute_kst")).over(by_day).alias(name) for name in VOLUMES),
+        *(F.min_by(name, "minute_kst").alias(name) for name in VOLUMES),
     )
-    recent = Window.partitionBy(*MARKET).orderBy("bars_before").rangeBetween(-EMA_MEMORY_BARS, -1)
-    earlier = F.sort_array(F.collect_list(F.struct(BLOCK, "fade", *SMOOTHED)).over(recent))
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "fade", *SMOOTHED, *VOLUMES)))
+    history = F.col("history")
 
-    def start(name: str) -> Column:
-        return F.aggregate(earlier, SMOOTHED[name], lambda was, day: was * day["fade"] + day[name])
+    def starts(name: str) -> Column:
+        def carry(so_far: Column, day: Column) -> Column:
+            return F.array_append(so_far, F.element_at(so_far, -1) * day["fade"] + day[name])
 
-    return days.select(*MARKET, BLOCK, *(start(name).alias(f"start_{name}") for name in SMOOTHED))
+        all_but_last = F.slice(history, 1, F.size(history) - 1)
+        first = F.array(history[0][SMOOTHED[name]])
+        return F.aggregate(all_but_last, first, carry).alias(f"start_{name}")
+
+    per_day = F.arrays_zip(history[BLOCK].alias(BLOCK), *map(starts, SMOOTHED))
+    return days.groupBy(*MARKET).agg(in_order.alias("history")).select(*MARKET, F.inline(per_day))

@@ -6,50 +6,45 @@ The features never look at any trade's side.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import HOUR
-from takerflow.functions.numbers import floor_div, is_positive_finite, or_zero
+from takerflow.functions.numbers import is_positive_finite, or_zero
 from takerflow.functions.sides import BUY, SELL, side_from_label
 from takerflow.models.training import fit_classifier, saved_classifier
-from takerflow.operators.joins import lookup
-from takerflow.operators.ordering import id_block
+from takerflow.operators.numbering import number_rows
+from takerflow.operators.ordering import with_nearby_rows
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
 
 NEIGHBOURS = 4
 FEATURES = ("tick", "place")
-CROWDED_HOUR_ROWS = 100_000
 
 
 def side_examples(archive: DataFrame) -> DataFrame:
     """Every trade with its ``known_side`` and how its price compares with its neighbours'.
 
     ``tick`` is how many of the trades just before were cheaper, and ``place`` where the price lies
-    in the range of those before and after; both run from -1 to 1. Neighbours are taken within a
-    market's hour, and in a crowded hour within a stretch of ids. The few trades at an edge see them
-    on one side only.
+    in the range of those before and after; both run from -1 to 1. Neighbours are the market's
+    next trades by time and id, however far away they are and however often they were delivered.
     """
-    hour = ["hour", *MARKET]
-    archive = archive.withColumn("hour", floor_div(F.unix_micros("time_utc"), HOUR))
-    crowded = archive.groupBy(*hour).count().where(F.col("count") > CROWDED_HOUR_ROWS)
     price = F.when(is_positive_finite("price"), F.col("price")).alias("price")
     known_side = side_from_label("side").alias("known_side")
-    trades = distinct_trades(archive, "hour", "time_utc", known_side, price)
-
-    stretch = F.when(F.col("count").isNotNull(), id_block("trade_id"))
-    in_order = Window.partitionBy(*hour, stretch).orderBy("time_utc", "trade_id")
+    trades = distinct_trades(archive, "time_utc", known_side, price)
+    numbered = number_rows(trades, ["symbol", "exchange_name"], ["time_utc", "trade_id"])
     earlier = {f"over_earlier_{n}": n for n in range(1, NEIGHBOURS + 1)}
-    later = {f"over_later_{n}": -n for n in range(1, NEIGHBOURS + 1)}
-    rises = {
-        name: or_zero(F.col("price") - F.lag("price", places).over(in_order))
-        for name, places in (earlier | later).items()
-    }
+    rises = earlier | {f"over_later_{n}": -n for n in range(1, NEIGHBOURS + 1)}
+
+    def compare(in_order: WindowSpec) -> dict[str, Column]:
+        return {
+            name: or_zero(F.col("price") - F.lag("price", places).over(in_order))
+            for name, places in rises.items()
+        }
+
     tick = (sum(map(F.signum, earlier)) / NEIGHBOURS).alias("tick")
     above_low, below_high = F.greatest(*rises, F.lit(0.0)), -F.least(*rises, F.lit(0.0))
     place = or_zero(F.try_divide(above_low - below_high, above_low + below_high)).alias("place")
-    compared = lookup(trades, crowded, hour, "left").withColumns(rises)
+    compared = with_nearby_rows(numbered, MARKET, F.col("row_no"), compare, NEIGHBOURS, NEIGHBOURS)
     return compared.select(*MARKET, "trade_id", "time_utc", "known_side", tick, place)
 
 

@@ -4,7 +4,7 @@ Features must be 0 where nothing is known. Two such blank examples, labelled 0 a
 every fit as a weak prior, so that a history that is empty or one-sided still gives a usable model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -32,26 +32,31 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], path: str) -> N
     Features must lie from -1 to 1. They are rounded to a grid and equal examples are counted, so
     the history is read once and the solver's iterations take the same time however long it is.
     """
-    grid = ((F.rint(F.col(name) * FEATURE_STEPS) / FEATURE_STEPS).alias(name) for name in features)
-    cells = examples.groupBy("label", *grid).count()
+    cells = examples.groupBy("label", *map(_on_grid, features)).count()
     classifier = LogisticRegression(regParam=RIDGE, maxIter=25, tol=1e-4, weightCol="count")
     classifier.fit(_training_rows(cells, features)).save(path)
 
 
 def saved_regression(features: Sequence[str], path: str) -> Column:
     """The prediction of the regression that is saved at ``path``."""
-    return _linear(LinearRegressionModel.load(path), features)
+    return _linear(LinearRegressionModel.load(path), map(F.col, features))
 
 
 def saved_classifier(features: Sequence[str], path: str) -> Column:
-    """The chance of the label 1, by the classifier that is saved at ``path``."""
-    return 1 / (1 + F.exp(-_linear(LogisticRegressionModel.load(path), features)))
+    """The chance of the label 1, by the classifier at ``path``, on the grid of its fit."""
+    return 1 / (1 + F.exp(-_linear(LogisticRegressionModel.load(path), map(_on_grid, features))))
 
 
-def _linear(model: LinearRegressionModel | LogisticRegressionModel, names: Sequence[str]) -> Column:
+def _on_grid(feature: str) -> Column:
+    return (F.rint(F.col(feature) * FEATURE_STEPS) / FEATURE_STEPS).alias(feature)
+
+
+def _linear(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[Column]
+) -> Column:
     """The model's weights as an expression, which scores rows without making vectors of them."""
-    terms = zip(names, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    return sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
 
 
 def _training_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:

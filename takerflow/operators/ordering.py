@@ -26,6 +26,7 @@ BLOCK = "block"
 BLOCKS_PER_TASK = 4
 MOST_BLOCKS = 10_000
 ID_BLOCK_BITS = 16
+NUMBERS_PER_BLOCK = MINUTES_PER_DAY
 
 
 def id_block(unique_id: ColumnOrName) -> Column:
@@ -150,15 +151,26 @@ def with_nearby_minutes(
     ``columns`` is given a window ordered by minute number, for ``rangeBetween``. It spans one day,
     into which the few minutes that it needs from the neighbouring days are copied.
     """
-    number = F.col("minute_no")
-    days_served = F.sequence(
-        floor_div(number - after, MINUTES_PER_DAY), floor_div(number + before, MINUTES_PER_DAY)
+    return with_nearby_rows(bars, keys, minute_number("minute_kst"), columns, before, after)
+
+
+def with_nearby_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    number: Column,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    before: int,
+    after: int,
+) -> DataFrame:
+    """Like ``with_nearby_minutes``, for any ``number`` that no two rows of a group share."""
+    place = F.col("place_no")
+    blocks_served = F.sequence(
+        floor_div(place - after, NUMBERS_PER_BLOCK), floor_div(place + before, NUMBERS_PER_BLOCK)
     )
-    numbered = bars.withColumn("minute_no", minute_number("minute_kst"))
-    copies = numbered.withColumn(BLOCK, F.explode(days_served))
-    measured = copies.withColumns(dict(columns(in_block(keys).orderBy(number))))
-    own_day = F.col(BLOCK) == floor_div(number, MINUTES_PER_DAY)
-    return measured.where(own_day).drop(BLOCK, "minute_no")
+    copies = rows.withColumn("place_no", number).withColumn(BLOCK, F.explode(blocks_served))
+    measured = copies.withColumns(dict(columns(in_block(keys).orderBy(place))))
+    own_block = F.col(BLOCK) == floor_div(place, NUMBERS_PER_BLOCK)
+    return measured.where(own_block).drop(BLOCK, "place_no")
 
 
 def first_rows(

@@ -14,7 +14,7 @@ from takerflow.plans import models
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET
 from takerflow.sources.bar_store import read_stored_bars
 from tests.awkward import awkward_tables
-from tests.rows import bag_of, bar, by_exchange, instant, rows_of, trade, wall, write_tables
+from tests.rows import bag_of, bar, by_exchange, frame, instant, rows_of, trade, wall, write_tables
 
 NEXT_MINUTE_MODELS = {
     "predicted_volume": (next_minute.fit_volume_model, next_minute.forecast_volume),
@@ -170,3 +170,14 @@ def test_planted_feed_faults_get_the_highest_scores(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, plan):
     assert plan(spark, write_tables(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("id_step", [1, 10**6])
+def test_neighbours_depend_on_neither_copies_nor_hours_nor_blocks(spark, id_step):
+    prices = [float(price) for price in Random(2).choices(range(95, 105), k=3000)]
+    trades = [trade(n * id_step, instant(0, 3 * n), None, 1, price=p) for n, p in enumerate(prices)]
+    examples = sides.side_examples(frame(spark, "trades", trades + trades[:1] * 100_001))
+    rises = (price - np.array(prices[max(n - 4, 0) : n]) for n, price in enumerate(prices))
+    ticks = [np.sign(rise).sum() / 4 for rise in rises]
+    assert [tick for _, tick in sorted(rows_of(examples, "trade_id", "tick"))] == ticks
+    assert bag_of(examples) == bag_of(sides.side_examples(frame(spark, "trades", trades)))
