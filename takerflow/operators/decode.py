@@ -1,10 +1,11 @@
 """From the exchanges' response bodies to typed trades.
 
 A body is read in one go with its exchange's schema. If that fails, it is split into the JSON texts
-of its elements and these are read one by one, so a broken element costs only itself. Nothing here
-shuffles, and all of it works on streams too.
+of its elements and these are read one by one, so a broken element costs only itself. Decoding
+doesn't shuffle, and works on streams too.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from takerflow.exchanges import (
     per_exchange,
 )
 from takerflow.functions.clock import parse_epoch_millis, parse_iso_instant, to_kst
+from takerflow.functions.json_text import has_bare_infinity, member_text, top_level_texts
 from takerflow.functions.numbers import is_malformed_number, parse_number
 from takerflow.functions.sides import side_from_flag, side_from_label
 
@@ -29,6 +31,8 @@ REJECT_COLUMNS = (*RECORD_KEY, "exchange_name", "symbol", "reason", "raw_text")
 
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
 JSON_FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
+# The last field of the wrapper that a body is parsed in. No body can know it, and end the wrapper.
+CLOSED = f"closed_{uuid.uuid4().hex}"
 
 
 def with_page_size(payloads: DataFrame) -> DataFrame:
@@ -83,6 +87,34 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()
 
 
+def with_reject(records: DataFrame) -> DataFrame:
+    """Add ``reject``, a struct of the ``REJECT_COLUMNS`` that is null for a usable trade.
+
+    As part of a grouping key, it carries each reject through the trades' aggregations on its own.
+    """
+    return records.withColumn("reject", F.when(F.isnotnull("reason"), F.struct(*REJECT_COLUMNS)))
+
+
+def with_sent_text(rejects: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Make each rejected element's ``raw_text`` the very characters that its body has for it.
+
+    A parser respells numbers and spacing, so the bodies with such elements are cut up once more.
+    """
+
+    def elements(exchange: Exchange) -> Column:
+        body = F.col("payload")
+        return member_text(body, exchange.envelope) if exchange.envelope else body
+
+    is_element = F.col("record_no") > 0
+    bodies = payloads.join(rejects.where(is_element), "poll_id", "left_semi")
+    sent = bodies.dropDuplicates(["poll_id"]).select(
+        "poll_id", F.posexplode(top_level_texts(per_exchange(elements))).alias("position", "sent")
+    )
+    sent = sent.select("poll_id", (F.col("position") + 1).alias("record_no"), "sent")
+    restored = rejects.join(sent, list(RECORD_KEY), "left")
+    return restored.withColumn("raw_text", F.coalesce("sent", "raw_text")).drop("sent")
+
+
 def _elements(payloads: DataFrame, always_split: bool) -> DataFrame:
     """Each element's ``position`` and ``sent`` values, or a body's ``text`` and ``body_reason``."""
     body = per_exchange(_with_quoted_quantities)
@@ -142,13 +174,13 @@ def _parse_whole(text: Column, schema: str) -> Column:
     On its own, Spark ignores whatever follows the first value, and returns what it could read of a
     broken one.
     """
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    wrapper = f"found array<{schema}>, closed boolean, unparsed string"
-    return F.from_json(wrapped, wrapper, STRICT_JSON)
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f'],"{CLOSED}":true}}'))
+    wrapper = f"found array<{schema}>, {CLOSED} boolean, unparsed string"
+    return F.from_json(F.when(~has_bare_infinity(text), wrapped), wrapper, STRICT_JSON)
 
 
 def _is_one_value(wrapper: Column) -> Column:
-    return wrapper["unparsed"].isNull() & wrapper["closed"] & (F.array_size(wrapper["found"]) == 1)
+    return wrapper["unparsed"].isNull() & wrapper[CLOSED] & (F.array_size(wrapper["found"]) == 1)
 
 
 def _once(**values: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from takerflow.exchanges import ALL_EXCHANGES
 from takerflow.jobs import ingest
 from takerflow.jobs.refresh import DailyRefresh
-from takerflow.operators.decode import decode_records, rejected_records
+from takerflow.operators.decode import decode_records, rejected_records, with_sent_text
 from takerflow.sources.bar_store import open_store, working_copy
 from takerflow.sources.committed import overwrite_table
 from takerflow.sources.payloads import (
@@ -19,7 +19,7 @@ from takerflow.sources.payloads import (
     scan_archive,
 )
 from takerflow.sources.tables import read_table
-from takerflow.workspace import output_folder
+from takerflow.workspace import materialize, output_folder
 
 
 def ingest_taker_volume(
@@ -33,7 +33,7 @@ def ingest_taker_volume(
     strict: bool = False,
     created_at: datetime | None = None,
 ) -> DataFrame:
-    """Turn each new run's raw responses into zero-filled minute bars, and append them."""
+    """Turn each new or grown run's raw responses into zero-filled minute bars, and append them."""
     folder = output_folder(spark, output_dir)
     bars = ingest.ingest_payloads(
         read_payloads(spark, data_dir, source),
@@ -69,7 +69,7 @@ def ingest_and_keep_latest(
 def refresh_bars_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Bring the minute volumes up to date with the days of polls that are not yet applied."""
+    """Bring the minute volumes up to date with the days of polls that are new or have grown."""
     refresh = DailyRefresh(spark, f"{output_folder(spark, output_dir)}/daily_refresh")
     refresh.apply_pending(read_table(spark, data_dir, "polled_trades"), through)
     return refresh.read()
@@ -100,7 +100,8 @@ def quarantine_bad_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the responses and trades that the ingest can't use, and save them with their text."""
-    rejects = rejected_records(decode_records(read_payloads(spark, data_dir), whole_elements=True))
+    payloads = read_payloads(spark, data_dir)
+    rejects = with_sent_text(materialize(rejected_records(decode_records(payloads))), payloads)
     path = f"{output_folder(spark, output_dir)}/payload_quarantine"
     return overwrite_table(rejects, path).drop("raw_text")
 

@@ -10,6 +10,7 @@ from takerflow.operators.decode import (
     decode_records,
     rejected_records,
     with_page_size,
+    with_sent_text,
 )
 from tests.rows import element, frame, instant, page, poll, response, rows_of, trade, wall
 
@@ -47,6 +48,10 @@ def test_a_body_is_rejected_for_the_first_reason_that_applies(decode):
         ("bitmex", "[],[]"): "not_json",
         ("bitmex", "[]]"): "not_json",
         ("bitmex", "[{'size':1}]"): "not_json",
+        ("bitmex", '[]],"closed":true}'): "not_json",
+        ("bitmex", '[{"size":Infinity}]'): "not_json",
+        ("bitmex", "-INF"): "not_json",
+        ("bitmex", '"\\"Infinity"'): "no_trade_array",
         ("bitmex", "null"): "no_trade_array",
         ("bitmex", '"[]"'): "no_trade_array",
         ("bitmex", json.dumps(element("bitmex", SALE))): "no_trade_array",
@@ -100,6 +105,21 @@ def test_whole_elements_keep_their_unknown_fields(spark):
     assert (json.loads(whole), json.loads(known)) == (sent, {"time": "soon"})
 
 
+def test_rejected_elements_get_back_the_very_text_that_was_sent(spark):
+    sent = [
+        '{"time":"soon","qty":0.50,"price":1.10,"x":1e2}',
+        '{ "time" : [1, {"a": "],\\"é"}],\n"q\\u0074y": 1 }',
+        '"text, with a comma"',
+        "null",
+        "[]",
+    ]
+    array = f"[ {json.dumps(element('bybit', SALE))},{' ,\n'.join(sent)}\t]"
+    body = f'{{"ext": {{"result": [7]}}, "result" : {array}, "time_now": 1.50}}'
+    payloads = frame(spark, "payloads", [poll(1, "bybit", body)] * 2 + [poll(2, "bybit", " [")])
+    rejects = with_sent_text(rejected_records(decode_records(payloads)), payloads)
+    assert sorted(rows_of(rejects, "record_no", "raw_text")) == [(0, " ["), *enumerate(sent, 2)]
+
+
 def test_page_size_counts_unusable_elements_too(spark):
     polls = [poll(1, "bitmex", body) for body in ("[1,{},null]", "[]", "[1,", "{}")]
     sizes = with_page_size(frame(spark, "payloads", polls))
