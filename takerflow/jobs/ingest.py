@@ -1,5 +1,6 @@
 """From what the collector polled to stored bars."""
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import Literal
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import ALL_EXCHANGES, chosen_names, name_of_code
+from takerflow.functions.sides import BUY
 from takerflow.jobs.maintenance import compact
 from takerflow.operators.bars import (
     align_by_position,
@@ -17,22 +19,10 @@ from takerflow.operators.bars import (
     stamp_with_last_poll,
 )
 from takerflow.operators.constraints import with_exchange_name
-from takerflow.operators.decode import (
-    RECORD_KEY,
-    REJECT_COLUMNS,
-    accepted_trades,
-    decode_records,
-    rejected_records,
-)
-from takerflow.operators.trades import (
-    LOOK_ALIKE,
-    dedup_by_id,
-    dedup_by_row,
-    dedup_polled,
-    unusable_deliveries,
-)
+from takerflow.operators.decode import RECORD_KEY, accepted_trades, decode_records, with_reject
+from takerflow.operators.trades import dedup_by_id, dedup_by_row, dedup_polled, unusable_deliveries
 from takerflow.schemas import MARKET, POLLED_MARKET, POLLED_RUN
-from takerflow.sources.bar_store import BarStore
+from takerflow.sources.bar_store import BarStore, load_sizes
 from takerflow.sources.committed import extend_table, overwrite_table
 from takerflow.workspace import materialize
 
@@ -61,7 +51,8 @@ def ingest_payloads(
 ) -> DataFrame:
     """Turn each run's raw responses into bars, append them in one commit, and return them.
 
-    Runs that the store already has are skipped, so give a run only when all its polls have landed.
+    A run that the store already has is skipped, unless it has gained polls since. Then its bars are
+    made anew from all its polls, and appended as the newer version.
 
     Args:
         payloads: The responses, in the shape of the ``payloads`` table.
@@ -79,19 +70,24 @@ def ingest_payloads(
     if exchange != ALL_EXCHANGES:
         payloads = payloads.where(F.col("exchange_name").isin(*names))
 
-    # Both the quarantine and the bars need the records, and parsing them is most of the work.
-    records = decode_records(store.not_yet_loaded(payloads, "run_id"))
-    records = materialize(records.select(*REJECT_COLUMNS, "run_id", "trade_id", *LOOK_ALIKE, "qty"))
-    rejects = rejected_records(records)
+    polls = F.count_distinct("poll_id")
+    pending = store.not_yet_loaded(payloads, "run_id", load_sizes(payloads, "run_id", polls))
+
+    # Parsing is most of the work. So that it is done once, each reject passes through the trades'
+    # steps as a group of its own, under a side that only keeps it from being filtered out.
+    rejected, scope = F.col("reject").isNotNull(), [*RUN, "reject"]
+    records = with_reject(decode_records(pending))
+    records = records.withColumn("side", F.when(rejected, BUY).otherwise(F.col("side")))
+    groups = materialize(minute_sums(DEDUP_RULES[dedup](records, scope), scope))
+    rejects = groups.where(rejected).select("reject.*")
     if not strict:
         extend_table(rejects, quarantine, RECORD_KEY)
     elif first := rejects.first():
         raise RejectedInputError(f"poll {first.poll_id}, record {first.record_no}: {first.reason}")
 
-    trades = DEDUP_RULES[dedup](accepted_trades(records), RUN)
-    bars = ALIGN_RULES[align](minute_sums(trades, RUN), RUN)
+    bars = ALIGN_RULES[align](groups.where(~rejected).drop("reject"), RUN)
     bars = stamp_created_at(materialize(bars), created_at)
-    store.append_loads(bars, "run_id")
+    store.append_loads(bars, "run_id", load_sizes(pending, "run_id", polls))
     return bars
 
 
@@ -100,7 +96,19 @@ def ingest_polled_trades(polled: DataFrame, store: BarStore, quarantine: str) ->
 
     A run's load time is that of its last poll, so running the job again decides nothing anew.
     """
-    named = polled.withColumn("exchange_name", name_of_code(F.col("exch_id")))
+    append_polled_runs(polled, store, quarantine, lambda bars: stamp_with_last_poll(bars, polled))
+    compact(store)
+
+
+def append_polled_runs(
+    polled: DataFrame, store: BarStore, quarantine: str, stamp: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the bars of the runs that are new or have grown, with the load time of ``stamp``.
+
+    Rows with an unknown exchange code or an unreadable quantity go to the table at ``quarantine``.
+    """
+    exchange_name, rows = name_of_code(F.col("exch_id")), F.count("*")
+    named = polled.withColumn("exchange_name", exchange_name)
     known = named.where(F.col("exchange_name").isNotNull())
     unknown = named.where(F.col("exchange_name").isNull())
     dropped = unusable_deliveries(known).unionByName(
@@ -108,11 +116,10 @@ def ingest_polled_trades(polled: DataFrame, store: BarStore, quarantine: str) ->
     )
     extend_table(dropped.drop("exchange_name"), quarantine, POLL_KEY)
 
-    sums = run_minute_sums(store.not_yet_loaded(known, "run_id"))
-    bars = stamp_with_last_poll(align_by_time(sums, POLLED_RUN), polled)
-    bars = bars.withColumn("exchange_name", name_of_code(F.col("exch_id")))
-    store.append_loads(materialize(bars), "run_id")
-    compact(store)
+    pending = store.not_yet_loaded(known, "run_id", load_sizes(known, "run_id", rows))
+    bars = stamp(align_by_time(run_minute_sums(pending), POLLED_RUN))
+    bars = bars.withColumn("exchange_name", exchange_name)
+    store.append_loads(bars, "run_id", load_sizes(pending, "run_id", rows))
 
 
 def write_decoded_trades(payloads: DataFrame, path: str) -> DataFrame:

@@ -14,6 +14,8 @@ from takerflow.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+FAILURES_LOGGED = 5
+
 
 def append_staged_loads(
     loads: DataFrame, dimension: DataFrame, store: BarStore, quarantine: str
@@ -44,5 +46,6 @@ def _quarantine_refused(loads: DataFrame, dimension: DataFrame, quarantine: str)
     refused = materialize(refused_loads(loads, dimension))
     extend_table(lookup(loads, refused, ["load_id"]), quarantine, ["load_id"])
     if failures := refused.count():
-        log.warning("%d loads failed their checks and were set aside in %s", failures, quarantine)
+        first = [row.asDict() for row in refused.orderBy("load_id").take(FAILURES_LOGGED)]
+        log.warning("%d loads failed and are set aside in %s: %s", failures, quarantine, first)
     return refused

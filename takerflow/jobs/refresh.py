@@ -1,14 +1,14 @@
 """Minute volumes kept current with one increment of polls per KST day.
 
-Two tables live in the job's folder: ``trades`` has every trade so far with the day on which it
-first arrived, and ``minutes`` has the volumes. Known trades are never added again and a touched
-minute is summed anew from all its trades, so applying a day twice changes nothing. A day counts as
-applied from the commit of its minutes.
+Two tables live in the job's folder: ``trades`` has every trade so far as it was first polled, and
+``minutes`` has the volumes. Known trades are never added again and a touched minute is summed anew
+from all its trades, so applying a day twice changes nothing. The commit of a day's minutes records
+how many rows the day had, and any day that has more by the next run is applied again.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,26 +18,29 @@ from takerflow.functions.clock import day_of, kst_day, kst_midnight
 from takerflow.operators.bars import minute_sums
 from takerflow.operators.joins import lookup
 from takerflow.operators.ordering import id_block
-from takerflow.operators.trades import IDENTITY, dedup_polled
+from takerflow.operators.trades import IDENTITY, dedup_polled, poll_order
 from takerflow.schemas import DAY, POLLED_MARKET, VOLUMES
 from takerflow.sources.bar_store import with_day
-from takerflow.sources.committed import CommittedTable
-from takerflow.sources.upserts import UpsertTable
+from takerflow.sources.committed import CommittedTable, Partition
+from takerflow.sources.tables import union_all
+from takerflow.sources.upserts import WITHDRAWN, UpsertTable
 from takerflow.workspace import materialize
 
 # A backlog is read this many days at a time, so that the days share one look at the known trades.
 DAYS_PER_PASS = 8
 MINUTE_KEY = ("minute_kst", *POLLED_MARKET)
+TRADE_KEY = ["identity", *POLLED_MARKET]
 NEIGHBOURHOOD = (*POLLED_MARKET, "neighbourhood")
 
 TRADES_SCHEMA = (
     "exch_id string, symbol string, trade_id bigint,"
     " look struct<time_kst timestamp_ntz, side string, qty_text string>,"
-    " time_kst timestamp_ntz, side string, qty double, arrived_on date, day_kst date"
+    " polled_at timestamp, time_kst timestamp_ntz, side string, qty_text string, qty double,"
+    " day_kst date"
 )
 MINUTES_SCHEMA = (
     "exch_id string, symbol string, minute_kst timestamp_ntz, taker_buy_volume double,"
-    " taker_sell_volume double, changed_on date, day_kst date"
+    " taker_sell_volume double, changed_on date, withdrawn boolean, day_kst date"
 )
 
 
@@ -57,60 +60,84 @@ class DailyRefresh:
         return self.minutes.read()
 
     def apply_pending(self, polled: DataFrame, through: date | None = None) -> list[date]:
-        """Apply the days of ``polled_at`` that are not yet applied, oldest first, and list them.
-
-        The last applied day is applied again if it has gained rows since.
-        """
-        sizes = self._pending_sizes(polled)
-        pending = sorted(day for day in sizes if through is None or day <= through)
+        """Apply the new and the grown days of ``polled_at``, oldest first, and list them."""
+        sizes = dict(polled.groupBy(kst_day("polled_at")).count().collect())
+        grown = (day for day, rows in sizes.items() if rows > self._applied().get(str(day), 0))
+        pending = sorted(day for day in grown if through is None or day <= through)
         for days in batched(pending, DAYS_PER_PASS):
-            increments = _polled_on(polled, days)
-            self._add_new_trades(increments)
-            totals = materialize(self._totals_by_arrival(increments))
-            for day in days:
-                progress = {"day": day.isoformat(), "rows": sizes[day]}
-                self.minutes.upsert(totals.where(F.col("changed_on") == day), progress)
+            self._apply(_polled_on(polled, days), {day: sizes[day] for day in days})
         return pending
 
-    def _pending_sizes(self, polled: DataFrame) -> dict[date, int]:
-        """The number of rows of each day that has still to be applied."""
-        applied = None
-        if progress := self.minutes.progress:
-            applied = (date.fromisoformat(progress["day"]), progress["rows"])
-            polled = polled.where(F.col("polled_at") >= kst_midnight(applied[0]))
-        sizes = polled.groupBy(kst_day("polled_at")).count().collect()
-        return {day: rows for day, rows in sizes if (day, rows) != applied}
+    def _applied(self) -> dict[str, int]:
+        """The number of rows that each day had when it was last applied."""
+        return self.minutes.progress.get("rows_by_day", {})
+
+    def _apply(self, increments: DataFrame, sizes: dict[date, int]) -> None:
+        """Commit the days one by one. Those up to the last applied day correct it together."""
+        self._add_new_trades(increments)
+        touched = self.trades.partitions_of(increments) | self._days_that_lost_trades()
+        last_applied = date.fromisoformat(max(self._applied(), default=str(min(sizes))))
+        totals = materialize(self._totals_by_step(touched, last_applied))
+        for step, days in groupby(sizes, key=lambda day: max(day, last_applied)):
+            changes = totals.where(F.col("step") == step).withColumn(WITHDRAWN, F.lit(False))
+            if step == last_applied and self.minutes.version:
+                emptied = self.minutes.read_with_day(touched).join(changes, [*MINUTE_KEY], "anti")
+                changes = union_all([changes, emptied.withColumn(WITHDRAWN, F.lit(True))])
+            applied = self._applied() | {str(day): sizes[day] for day in days}
+            self.minutes.upsert(changes, {"rows_by_day": applied, "summed": self.trades.version})
 
     def _add_new_trades(self, increments: DataFrame) -> None:
-        new = dedup_polled(increments, POLLED_MARKET).withColumns(
-            {"arrived_on": kst_day("polled_at"), DAY: day_of("time_kst")}
-        )
+        """Add the unknown trades, and let an earlier delivery take the place of a known one."""
+        new = dedup_polled(increments, POLLED_MARKET).withColumn(DAY, day_of("time_kst"))
         if self.trades.version:
             # Of the whole history, only the trades near the increments' own are shuffled.
             wanted = _with_neighbourhood(increments).select(*NEIGHBOURHOOD).distinct()
-            known = _with_neighbourhood(self.trades.read())
-            near = lookup(known, wanted, NEIGHBOURHOOD, "left_semi")
-            new, near = (rows.withColumn("identity", F.struct(*IDENTITY)) for rows in (new, near))
-            new = new.join(near, ["identity", *POLLED_MARKET], "left_anti")
+            near = lookup(_with_neighbourhood(self.trades.read()), wanted, NEIGHBOURHOOD, "semi")
+            delivery, known = F.struct(*poll_order()), F.col("known")
+            near = _identified(near).select(*TRADE_KEY, delivery.alias("known"))
+            compared = _identified(new).join(near, TRADE_KEY, "left")
+            new = materialize(compared.where(known.isNull() | (delivery < known)))
+            self._remove(new.where(known.isNotNull()).withColumn(DAY, day_of("known.time_kst")))
         self.trades.append(new)
 
-    def _totals_by_arrival(self, increments: DataFrame) -> DataFrame:
-        """The minutes of the touched days, as they stood after each day that they changed on."""
-        trades = self.trades.read(self.trades.partitions_of(increments))
+    def _remove(self, displaced: DataFrame) -> None:
+        if days := self.trades.partitions_of(displaced):
+            rest = _identified(self.trades.read(days)).join(displaced, TRADE_KEY, "anti")
+            lost = sorted(days | self._days_that_lost_trades())
+            self.trades.replace(rest, days, {"lost": lost, "lost_after": self.trades.version})
+
+    def _days_that_lost_trades(self) -> set[Partition]:
+        """The days that trades were removed from, unless their minutes have been summed since."""
+        if self.trades.progress.get("lost_after", -1) < self.minutes.progress.get("summed", 0):
+            return set()
+        return set(map(tuple, self.trades.progress["lost"]))
+
+    def _totals_by_step(self, days: set[Partition], first_step: date) -> DataFrame:
+        """The minutes of some days, as they stood after each ``step`` that changed them."""
+        trades = self.trades.read(days).withColumn("arrived_on", kst_day("polled_at"))
+        step = F.greatest("arrived_on", F.lit(first_step)).alias("step")
         so_far = Window.partitionBy(*MINUTE_KEY).orderBy("arrived_on")
         totals = minute_sums(trades, [*POLLED_MARKET, "arrived_on"]).select(
             *MINUTE_KEY,
             *(F.sum(name).over(so_far).alias(name) for name in VOLUMES),
             F.col("arrived_on").alias("changed_on"),
+            F.lead("arrived_on").over(so_far).alias("changed_next"),
+            step,
         )
-        return with_day(totals)
+        return with_day(totals.where("changed_next IS NULL OR changed_next > step"))
 
 
 def _polled_on(polled: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The rows polled from the first of the days through the last, with their trades' day."""
+    """The rows polled on some days, given in order, with their trades' day."""
     start, end = kst_midnight(days[0]), kst_midnight(days[-1] + timedelta(days=1))
-    inside = (F.col("polled_at") >= start) & (F.col("polled_at") < end)
-    return polled.where(inside).withColumn(DAY, day_of("time_kst"))
+    between = (F.col("polled_at") >= start) & (F.col("polled_at") < end)
+    rows = polled.where(between & kst_day("polled_at").isin(*days))
+    return rows.withColumn(DAY, day_of("time_kst"))
+
+
+def _identified(trades: DataFrame) -> DataFrame:
+    """Add ``identity``, in which nulls are equal when it is joined on."""
+    return trades.withColumn("identity", F.struct(*IDENTITY))
 
 
 def _with_neighbourhood(trades: DataFrame) -> DataFrame:

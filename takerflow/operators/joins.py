@@ -25,10 +25,19 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table: by broadcast if it proves small, else by a salted shuffle."""
-    table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    if not _is_tiny_file(table):
+        table = materialize(table)
+        if not fits_broadcast(table):
+            return salted_join(rows, table, keys, how)
+    return rows.join(F.broadcast(table), list(keys), how)
+
+
+def _is_tiny_file(table: DataFrame) -> bool:
+    """Whether the table only selects from files too small for many keys, even at a bit per key."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Aggregate"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and 8 * plan.stats().sizeInBytes() <= BROADCAST_ROWS
 
 
 def join_summary(

@@ -87,11 +87,16 @@ def first_deliveries(
     )
 
 
+def poll_order() -> list[ColumnOrName]:
+    """The order in which polled deliveries of one trade count as first; nulls come last."""
+    no_qty, no_side = F.isnull("qty_text").alias("no_qty"), F.isnull("side").alias("no_side")
+    return ["polled_at", "time_kst", no_qty, "qty_text", no_side, "side"]
+
+
 def dedup_polled(polled: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The trades of the usable polled rows in each scope, each as it was first polled."""
-    no_qty, no_side = F.isnull("qty_text").alias("no_qty"), F.isnull("side").alias("no_side")
-    order = ["polled_at", "time_kst", no_qty, "qty_text", no_side, "side"]
-    return first_deliveries(usable_deliveries(polled), scope, order).drop("no_qty", "no_side")
+    trades = first_deliveries(usable_deliveries(polled), scope, poll_order())
+    return trades.drop("no_qty", "no_side")
 
 
 def dedup_by_id(decoded: DataFrame, scope: Sequence[str]) -> DataFrame:

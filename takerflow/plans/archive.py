@@ -8,7 +8,7 @@ from takerflow.analytics import cross_exchange, dollars, sketches, trade_flow
 from takerflow.jobs import backfill
 from takerflow.operators.bars import archive_minute_sums, side_series
 from takerflow.schemas import MARKET
-from takerflow.sources.bar_store import BarStore, working_copy
+from takerflow.sources.bar_store import BACKFILL_FOLDER, BarStore, working_copy
 from takerflow.sources.committed import overwrite_table
 from takerflow.sources.tables import read_table
 from takerflow.workspace import output_folder
@@ -21,7 +21,7 @@ def backfill_taker_volume(
     created_at: datetime | None = None,
 ) -> DataFrame:
     """Rebuild every market's zero-filled minute bars, replacing the days that they cover."""
-    store = BarStore(spark, f"{output_folder(spark, output_dir)}/backfilled_bars")
+    store = BarStore(spark, f"{output_folder(spark, output_dir)}/{BACKFILL_FOLDER}")
     backfill.backfill(_trades(spark, data_dir), store, created_at)
     return store.read().drop("created_at")
 

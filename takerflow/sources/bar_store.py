@@ -4,7 +4,7 @@ import uuid
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +14,12 @@ from takerflow.operators.joins import lookup
 from takerflow.schemas import DAY, STORED_BARS, STORED_COLUMNS
 from takerflow.sources.committed import CommittedTable
 from takerflow.sources.files import Files
-from takerflow.sources.tables import has_table, read_bar_tables
+from takerflow.sources.tables import has_table, read_bar_tables, union_all
+from takerflow.sources.upserts import UpsertTable
 
 STORE_FOLDER = "bars"
+BACKFILL_FOLDER = "backfilled_bars"
+STREAMED_FOLDER = "ingest_responses/minutes"
 FOLDERS = ("exchange_name", DAY)
 MOST_RECEIPT_FOLDERS = 16
 
@@ -82,20 +85,31 @@ class BarStore:
         """Replace the other rows of ``split_compact`` by bars with one row for every minute."""
         self.table.replace(with_day(bars), (), {"compacted": self.table.version + 1})
 
-    def not_yet_loaded(self, rows: DataFrame, load_key: str) -> DataFrame:
-        """The rows whose ``load_key`` and exchange ``append_loads`` has not been given before."""
+    def not_yet_loaded(
+        self, rows: DataFrame, load_key: str, sizes: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose ``load_key`` and exchange ``append_loads`` has not been given before.
+
+        With the loads' present ``sizes``, all rows of a load that has grown since are included.
+        """
+        load = [load_key, "exchange_name"]
         receipts = self._receipts(load_key)
         if receipts is None:
             return rows
-        return lookup(rows, receipts, [load_key, "exchange_name"], "left_anti")
+        if sizes is not None:
+            compared = sizes.join(receipts.withColumnRenamed("size", "loaded"), load)
+            receipts = compared.where("size <= loaded")
+        return lookup(rows, receipts.select(*load), load, "left_anti")
 
-    def append_loads(self, bars: DataFrame, load_key: str) -> None:
+    def append_loads(self, bars: DataFrame, load_key: str, sizes: DataFrame | None = None) -> None:
         """Append bars, and in the same commit a receipt for each load that they belong to.
 
         ``load_key`` is the bigint column that names a bar's load, such as ``run_id``. Receipts are
         kept apart from the bars, so a load is remembered even after all its bars are superseded.
+        For loads that may still grow, give the ``load_sizes`` that the bars were made from.
         """
-        receipts = bars.select(load_key, "exchange_name")
+        receipts = bars.withColumn("size", F.lit(None).cast("bigint")) if sizes is None else sizes
+        receipts = receipts.select(load_key, "exchange_name", "size")
         folders = self.table.progress.get(f"receipts/{load_key}", [])
         if len(folders) >= MOST_RECEIPT_FOLDERS:
             receipts, folders = receipts.unionByName(self._receipts(load_key)), []
@@ -107,8 +121,14 @@ class BarStore:
         folders = self.table.progress.get(f"receipts/{load_key}")
         if not folders:
             return None
-        reader = self.table.spark.read.schema(f"{load_key} bigint, exchange_name string")
-        return reader.parquet(*(f"{self.table.path}/{folder}" for folder in folders))
+        schema = f"{load_key} bigint, exchange_name string, size bigint"
+        paths = (f"{self.table.path}/{folder}" for folder in folders)
+        return self.table.spark.read.schema(schema).parquet(*paths)
+
+
+def load_sizes(rows: DataFrame, load_key: str, size: Column) -> DataFrame:
+    """The ``size`` of each load, by an aggregate that rises whenever the load gains input."""
+    return rows.groupBy(load_key, "exchange_name").agg(size.alias("size"))
 
 
 def open_store(spark: SparkSession, folder: str) -> BarStore:
@@ -130,19 +150,26 @@ def read_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row in a folder, repeats and old versions included.
 
     These are the rows of the input tables and of the store that jobs have written there. Once the
-    store has copied the input tables, it takes their place.
+    store has copied the input tables, it takes their place. The bars of a backfill, and the traded
+    minutes of a streaming ingest, count as further versions.
     """
     return read_dated_bars(spark, data_dir).drop(DAY)
 
 
 def read_dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """``read_stored_bars`` with ``day_kst``, on which a filter skips whole folders of the store."""
-    if not CommittedTable.exists(spark, f"{data_dir}/{STORE_FOLDER}"):
-        return with_day(read_bar_tables(spark, data_dir))
-    store = open_store(spark, data_dir)
-    if store.is_seeded or not _has_bar_tables(spark, data_dir):
-        return store.read_with_day()
-    return store.read_with_day().unionByName(with_day(read_bar_tables(spark, data_dir)))
+    parts, replaced = [], False
+    for folder in (STORE_FOLDER, BACKFILL_FOLDER):
+        if CommittedTable.exists(spark, f"{data_dir}/{folder}"):
+            store = BarStore(spark, f"{data_dir}/{folder}")
+            parts.append(store.read_with_day())
+            replaced |= store.is_seeded
+    if CommittedTable.exists(spark, f"{data_dir}/{STREAMED_FOLDER}"):
+        streamed = UpsertTable(spark, f"{data_dir}/{STREAMED_FOLDER}").read_with_day()
+        parts.append(streamed.select(*STORED_COLUMNS, DAY))
+    if not parts or (not replaced and _has_bar_tables(spark, data_dir)):
+        parts.append(with_day(read_bar_tables(spark, data_dir)))
+    return union_all(parts)
 
 
 def _has_bar_tables(spark: SparkSession, data_dir: str) -> bool:

@@ -30,10 +30,14 @@ class UpsertTable(CommittedTable):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current row of each key, without the columns that only serve the table."""
+        return self.read_with_day(partitions).drop(DAY)
+
+    def read_with_day(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like ``read``, with ``day_kst``, on which a filter skips whole folders."""
         days = set(self.partitions() if partitions is None else partitions)
         unfolded = self._unfolded()
         rows = super().read(days - unfolded).unionByName(self._last(self._scan(days & unfolded)))
-        return self._standing(rows).drop(WITHDRAWN, DAY)
+        return self._standing(rows).drop(WITHDRAWN)
 
     def read_matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that agree with a row of ``changes`` in some of the key columns."""

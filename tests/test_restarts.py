@@ -150,7 +150,7 @@ class TestDailyRefresh:
     def minutes(self, spark, folder):
         return sorted(rows_of(DailyRefresh(spark, str(folder)).read().drop("exch_id", "symbol")))
 
-    def test_only_new_days_and_a_grown_last_day_are_applied(self, spark, tmp_path, apply):
+    def test_only_new_and_grown_days_are_applied(self, spark, tmp_path, apply):
         assert apply(self.ROWS[:1]) == self.DAYS[:1]
         assert apply(self.ROWS, through=self.DAYS[1]) == self.DAYS[:2]
         assert apply(self.ROWS) == self.DAYS[2:]
@@ -163,3 +163,12 @@ class TestDailyRefresh:
         monkeypatch.setattr(refresh, "DAYS_PER_PASS", 2)
         assert run_until_done(lambda: apply(self.ROWS)) == 2
         assert self.minutes(spark, tmp_path) == self.MINUTES
+
+    def test_an_earlier_delivery_that_lands_late_moves_its_trade_despite_stops(
+        self, spark, tmp_path, apply, request
+    ):
+        apply(self.ROWS[1:])
+        assert (wall(1450), 1, 0, self.DAYS[1]) in self.minutes(spark, tmp_path)
+        request.getfixturevalue("stop_before_each_commit")
+        assert run_until_done(lambda: apply(self.ROWS)) == 3
+        assert self.minutes(spark, tmp_path) == self.MINUTES
