@@ -2,7 +2,6 @@
 
 Each works through its table in several batches and returns its result. With ``every``, such as
 ``"2 seconds"``, it keeps running instead and takes in the files that land in the table's folder.
-With ``horizon``, such as ``"2 hours"``, it forgets older trades and drops rows that come later.
 """
 
 from collections.abc import Callable
@@ -16,124 +15,80 @@ from takerflow.workspace import output_folder
 
 
 def stream_ingest_taker_volume(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Decode arriving responses, drop repeats, and keep a table of minute volumes current."""
-    return _run(ingest.ingest_responses, "payloads", spark, data_dir, output_dir, every, horizon)
+    return _run(ingest.ingest_responses, "payloads", spark, data_dir, output_dir, every)
 
 
 def stream_decode_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Decode every page as it is delivered, repeats included."""
-    folder = output_folder(spark, output_dir)
-    payloads = stream_table(spark, data_dir, "payloads", folder, live=bool(every))
-    return ingest.decode_pages(payloads, f"{folder}/decode_pages", every).wait()
+    return _run(ingest.decode_pages, "payloads", spark, data_dir, output_dir, every)
 
 
 def stream_decode_trades(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Decode responses as they land, and append their trades exactly once per poll."""
-    return _run(ingest.decode_responses, "payloads", spark, data_dir, output_dir, every, horizon)
+    return _run(ingest.decode_responses, "payloads", spark, data_dir, output_dir, every)
 
 
 def stream_polling_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track when each market was polled without a break, to tell downtime from zero volume."""
-    return _run(sessions.track_sessions, "payloads", spark, data_dir, output_dir, every, horizon)
+    return _run(sessions.track_sessions, "payloads", spark, data_dir, output_dir, every)
 
 
 def stream_dedup_trades(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass on each trade of a stream of overlapping polls once."""
-    return _run(ingest.dedup_polls, "polled_trades", spark, data_dir, output_dir, every, horizon)
+    return _run(ingest.dedup_polls, "polled_trades", spark, data_dir, output_dir, every)
 
 
 def stream_bars_with_late_cutoff(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Build minute volumes from trades polled within ten minutes, and set later rows aside."""
-    return _run(
-        ingest.sum_punctual_trades, "polled_trades", spark, data_dir, output_dir, every, horizon
-    )
+    return _run(ingest.sum_punctual_trades, "polled_trades", spark, data_dir, output_dir, every)
 
 
 def stream_dedup_archive(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass on each trade of the archive once, however often it is delivered."""
-    return _run(flow.dedup_archive, "trades", spark, data_dir, output_dir, every, horizon)
+    return _run(flow.dedup_archive, "trades", spark, data_dir, output_dir, every)
 
 
 def stream_minute_volume(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the volume and number of each side's trades per traded minute current."""
-    return _run(flow.sum_minutes, "trades", spark, data_dir, output_dir, every, horizon)
+    return _run(flow.sum_minutes, "trades", spark, data_dir, output_dir, every)
 
 
 def stream_zero_filled_bars(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep complete, zero-filled minute bars current, ending equal to the batch backfill."""
-    return _run(flow.fill_bars, "trades", spark, data_dir, output_dir, every, horizon)
+    return _run(flow.fill_bars, "trades", spark, data_dir, output_dir, every)
 
 
 def stream_imbalance_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert when one side has four times the other's volume over a sliding five minutes."""
-    return _run(flow.alert_on_imbalance, "trades", spark, data_dir, output_dir, every, horizon)
+    return _run(flow.alert_on_imbalance, "trades", spark, data_dir, output_dir, every)
 
 
 def stream_exchange_divergence(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Report the minutes in which takers buy on one exchange while they sell on another."""
-    return _run(flow.find_divergences, "trades", spark, data_dir, output_dir, every, horizon)
+    return _run(flow.find_divergences, "trades", spark, data_dir, output_dir, every)
 
 
 def stream_upsert_bars(
@@ -161,9 +116,8 @@ def _run(
     data_dir: str,
     output_dir: str | None,
     every: str | None,
-    horizon: str | None,
 ) -> DataFrame:
     """Run a job in a subfolder of its own name, so that jobs can share an output folder."""
     folder = output_folder(spark, output_dir)
     stream = stream_table(spark, data_dir, table, folder, live=bool(every))
-    return start(stream, f"{folder}/{start.__name__}", every, horizon).wait()
+    return start(stream, f"{folder}/{start.__name__}", every).wait()

@@ -3,18 +3,21 @@
 Late trades always count. They correct a minute, and may raise or withdraw a signal.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from takerflow.functions.clock import kst_day
+from takerflow.functions.clock import MINUTE, kst_period, shift_minutes
 from takerflow.functions.sides import BUY, SELL, has_side
 from takerflow.operators.bars import align_by_time, side_totals
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, DAY, MARKET, SELL_VOLUME, VOLUMES
+from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import Progress
 from takerflow.sources.upserts import WITHDRAWN, UpsertTable
-from takerflow.streaming.runner import StreamJob, keep_appending, keep_upserting, start_writing
-from takerflow.streaming.state import first_seen, sum_by_window
+from takerflow.streaming.ledger import NEW, follow_distinct
+from takerflow.streaming.runner import StreamJob
 from takerflow.workspace import cached
 
 SYMBOL_MINUTE = ["minute_kst", "symbol"]
@@ -25,30 +28,23 @@ DIVERGENCES_SCHEMA = (
 )
 
 
-def dedup_archive(
-    trades: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
-    """Append each trade to ``trades`` when its market and id are first seen."""
-    unique = _unique(trades, horizon).select(*trades.columns, kst_day("time_utc").alias(DAY))
-    return keep_appending(unique, f"{folder}/trades", every, [DAY])
+def dedup_archive(trades: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+    """Append each trade to ``trades`` when it is first seen. Its deliveries must be equal."""
+    return follow_distinct(_with_minute(trades), f"{folder}/trades", every, MARKET)
 
 
-def sum_minutes(
-    trades: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
+def sum_minutes(trades: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each market's minute sums in ``minutes``."""
-    return keep_upserting(_window_sums(trades, horizon), f"{folder}/minutes", BAR_KEY, every)
+    return keep_current(_takers(trades), folder, "minutes", BAR_KEY, changed_sums, every)
 
 
-def fill_bars(
-    trades: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
+def fill_bars(trades: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep complete, zero-filled bars readable after every batch.
 
     Only traded minutes are stored and the zeros are added on reading, so a zero can never take the
     place of a real volume, and a trade that widens a span by a month costs one row.
     """
-    sums = sum_minutes(trades, folder, every, horizon)
+    sums = sum_minutes(trades, folder, every)
     return StreamJob(sums.queries, lambda: align_by_time(sums.read(), MARKET))
 
 
@@ -56,34 +52,37 @@ def alert_on_imbalance(
     trades: DataFrame,
     folder: str,
     every: str | None = None,
-    horizon: str | None = None,
     window_minutes: int = 5,
     least_trades: int = 20,
     ratio: float = 4.0,
 ) -> StreamJob:
     """Keep in ``alerts`` the sliding windows in which one side has ``ratio`` times the other."""
-    windows = _window_sums(trades, horizon, window_minutes)
+    starts = F.array(*(shift_minutes("minute_kst", -back) for back in range(window_minutes)))
     buy, sell = map(F.col, VOLUMES)
     leader = F.when((buy > 0) & (buy >= ratio * sell), BUY).when(
         (sell > 0) & (sell >= ratio * buy), SELL
     )
-    alerts = windows.where(_trade_count() >= least_trades).select(
-        *MARKET,
-        F.col("minute_kst").alias("start_kst"),
-        leader.alias("leading_side"),
-        _trade_count().alias("trade_count"),
-        *VOLUMES,
-        leader.isNull().alias(WITHDRAWN),
-        DAY,
-    )
-    return keep_upserting(alerts, f"{folder}/alerts", [*MARKET, "start_kst"], every)
+
+    def alerts(current: DataFrame) -> DataFrame:
+        windows = changed_sums(current.withColumn("minute_kst", F.explode(starts)))
+        return windows.where(_trade_count() >= least_trades).select(
+            *MARKET,
+            F.col("minute_kst").alias("start_kst"),
+            leader.alias("leading_side"),
+            _trade_count().alias("trade_count"),
+            *VOLUMES,
+            leader.isNull().alias(WITHDRAWN),
+            DAY,
+        )
+
+    keys, reach = [*MARKET, "start_kst"], window_minutes - 1
+    return keep_current(_takers(trades), folder, "alerts", keys, alerts, every, reach)
 
 
 def find_divergences(
     trades: DataFrame,
     folder: str,
     every: str | None = None,
-    horizon: str | None = None,
     least_trades: int = 5,
     ratio: float = 2.0,
 ) -> StreamJob:
@@ -92,36 +91,72 @@ def find_divergences(
     A market *leans* to a side in a minute if that side has over ``ratio`` times the other's volume.
     ``leanings`` holds those minutes, and each batch compares anew only the ones that it touched.
     """
-    spark = trades.sparkSession
+    spark, takers = trades.sparkSession, _takers(trades)
     buy, sell = F.col(BUY_VOLUME), F.col(SELL_VOLUME)
     side = F.when(buy > ratio * sell, BUY).when(sell > ratio * buy, SELL)
-    busy = _window_sums(trades, horizon).where(_trade_count() >= least_trades)
-    changes = busy.select(
-        *BAR_KEY, side.alias("side"), (buy - sell).alias("net"), side.isNull().alias(WITHDRAWN), DAY
-    )
-    leanings = UpsertTable.like(changes, f"{folder}/leanings", BAR_KEY)
+
+    def changed_leanings(current: DataFrame) -> DataFrame:
+        leaning = side.alias("side"), (buy - sell).alias("net"), side.isNull().alias(WITHDRAWN)
+        busy = changed_sums(current).where(_trade_count() >= least_trades)
+        return busy.select(*BAR_KEY, *leaning, DAY)
+
+    leanings = table_of(takers, changed_leanings, f"{folder}/leanings", BAR_KEY)
     divergences = UpsertTable.open_or_create(
         spark, f"{folder}/divergences", StructType.fromDDL(DIVERGENCES_SCHEMA), [DAY], SYMBOL_MINUTE
     )
 
-    def write(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            leanings.upsert(batch)
-            current = leanings.read_matching(batch, SYMBOL_MINUTE)
-            reported = divergences.read_matching(batch, SYMBOL_MINUTE)
-            divergences.upsert(_opposed(current, reported), progress)
+    def compare(current: DataFrame, _: Progress) -> None:
+        with cached(changed_leanings(current)) as changes:
+            leanings.upsert(changes)
+            standing = leanings.read_matching(changes, SYMBOL_MINUTE)
+            reported = divergences.read_matching(changes, SYMBOL_MINUTE)
+            divergences.upsert(_opposed(standing, reported))
+
+    seen = follow_distinct(takers, f"{folder}/seen", every, MARKET, compare)
+    return StreamJob(seen.queries, lambda: _pairs(divergences.read()))
+
+
+def keep_current(
+    trades: DataFrame,
+    folder: str,
+    name: str,
+    keys: Sequence[str],
+    changes: Callable[[DataFrame], DataFrame],
+    every: str | None,
+    reach: int = 0,
+) -> StreamJob:
+    """Upsert into the table ``name`` the ``changes`` that each batch's minutes lead to.
+
+    ``keys`` are a market's columns, and then a minute. See ``follow_distinct`` for ``reach``.
+    """
+    table = table_of(trades, changes, f"{folder}/{name}", keys)
+
+    def upsert(current: DataFrame, _: Progress) -> None:
+        table.upsert(changes(current))
+
+    seen = follow_distinct(trades, f"{folder}/seen", every, keys[:-1], upsert, reach)
+    return StreamJob(seen.queries, table.read)
+
+
+def table_of(
+    stream: DataFrame, changes: Callable[[DataFrame], DataFrame], path: str, keys: Sequence[str]
+) -> UpsertTable:
+    """The table at ``path``, with the columns that ``changes`` makes of the stream's batches."""
+    return UpsertTable.like(changes(with_day(stream).withColumn(NEW, F.lit(True))), path, keys)
+
 
-    query = start_writing(changes, divergences, write, every)
-    return StreamJob([query], lambda: _pairs(divergences.read()))
+def changed_sums(current: DataFrame) -> DataFrame:
+    """The sums of all trades so far, in the minutes that have a new one."""
+    sums = current.groupBy(*BAR_KEY).agg(*side_totals(), F.bool_or(NEW).alias(NEW))
+    return with_day(sums.where(NEW).drop(NEW))
 
 
-def _unique(trades: DataFrame, horizon: str | None) -> DataFrame:
-    return first_seen(trades, [*MARKET, "trade_id"], F.col("time_utc"), horizon)
+def _with_minute(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("minute_kst", kst_period("time_utc", MINUTE))
 
 
-def _window_sums(trades: DataFrame, horizon: str | None, minutes: int = 1) -> DataFrame:
-    takers = _unique(trades.where(has_side()).drop("price"), horizon)
-    return sum_by_window(takers, MARKET, side_totals(), minutes)
+def _takers(trades: DataFrame) -> DataFrame:
+    return _with_minute(trades.where(has_side()).drop("price"))
 
 
 def _trade_count() -> Column:

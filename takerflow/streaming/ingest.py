@@ -1,32 +1,32 @@
 """Streams of what the collector delivers: raw responses and polled trades.
 
 Each function takes a streaming DataFrame and a folder for its tables, and starts the job. See
-``runner`` for ``every`` and ``state`` for ``horizon``.
+``runner`` for ``every``, and ``ledger`` for how repeats are recognised.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import day_of, from_kst, seconds_between
+from takerflow.functions.clock import MINUTE, from_kst, kst_period, period_start, seconds_between
 from takerflow.functions.numbers import sum_where
 from takerflow.functions.sides import has_side, is_buy, is_sell
-from takerflow.operators.bars import side_totals
-from takerflow.operators.decode import RECORD_KEY, REJECT_COLUMNS, decode_records
+from takerflow.operators.bars import stamp_created_at
+from takerflow.operators.decode import RECORD_KEY, REJECT_COLUMNS, decode_records, with_reject
 from takerflow.operators.trades import LOOK_ALIKE, usable_deliveries
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, DAY, MARKET, POLLED_MARKET, SELL_VOLUME
-from takerflow.sources.committed import Progress
-from takerflow.sources.upserts import UpsertTable
-from takerflow.streaming.runner import StreamJob, keep_appending, keep_upserting, start_writing
-from takerflow.streaming.state import first_seen, sum_by_window
-from takerflow.workspace import cached
+from takerflow.sources.bar_store import with_day
+from takerflow.sources.committed import CommittedTable, Progress
+from takerflow.streaming.flow import changed_sums, keep_current, table_of
+from takerflow.streaming.ledger import NEW, append_tidily, follow_distinct, read_touched
+from takerflow.streaming.runner import StreamJob, keep_appending, start_writing
 
 DECODED_COLUMNS = (*RECORD_KEY, *MARKET, "trade_id", "time_kst", "side", "qty")
-POLLED_TRADE = (*POLLED_MARKET, "trade_id", *LOOK_ALIKE, "qty")
+POLLED_TRADE = (*POLLED_MARKET, "trade_id", *LOOK_ALIKE, "qty", "minute_kst")
 LATE_AFTER_S = 600
 
 
 def decode_pages(payloads: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Append the records of every delivered page to ``records``. This job keeps no state.
+    """Append the records of every delivered page to ``records``, repeats included.
 
     Usable trades go to the subfolder ``kind=trades`` and rejects to ``kind=quarantine``, so that
     one commit covers both and a body is parsed once.
@@ -41,100 +41,94 @@ def decode_pages(payloads: DataFrame, folder: str, every: str | None = None) ->
     )
 
 
-def decode_responses(
-    payloads: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
-    """Like ``decode_pages``, but a poll that is delivered again counts once."""
-    polls = first_seen(payloads, ["poll_id"], F.col("polled_at"), horizon)
-    return decode_pages(polls, folder, every)
+def decode_responses(payloads: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+    """Like ``decode_pages``, but a poll that is delivered again counts once.
+
+    The records are their own ledger: a poll is decoded unless they hold some of it already.
+    """
 
+    def with_poll_minute(rows: DataFrame) -> DataFrame:
+        return with_day(rows.withColumn("minute_kst", kst_period("polled_at", MINUTE)))
 
-def ingest_responses(
-    payloads: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
+    def decoded(polls: DataFrame) -> DataFrame:
+        columns = (*DECODED_COLUMNS, "reason", "raw_text", "minute_kst", DAY)
+        return with_poll_minute(decode_records(polls)).select(*columns)
+
+    spark, schema = payloads.sparkSession, decoded(payloads).schema
+    records = CommittedTable.open_or_create(spark, f"{folder}/records", schema, [DAY])
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        known = read_touched(records, with_poll_minute(batch), MARKET).select("poll_id").distinct()
+        new = batch.dropDuplicates(["poll_id"]).join(known, "poll_id", "left_anti")
+        append_tidily(records, decoded(new), progress)
+
+    return StreamJob(
+        [start_writing(payloads, records, write, every)],
+        lambda: records.read().where("reason IS NULL").select(*DECODED_COLUMNS),
+        lambda: records.read().where("reason IS NOT NULL").select(*REJECT_COLUMNS),
+    )
+
+
+def ingest_responses(payloads: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each market's minute sums in ``minutes``, and the rejects in ``quarantine``.
 
-    A reject goes through the same steps as the trades, as a group of its own at the time of its
-    poll, so that a body is parsed once.
+    A reject goes through the same steps as the trades, at the time of its poll, so that a body is
+    parsed once. Each sum has the time of its batch as ``created_at``, and can be served as a bar.
     """
-    rejected = F.col("reason").isNotNull()
-    records = decode_records(payloads).where(rejected | has_side())
-    marked = records.withColumns(
-        {
-            "time_utc": F.when(rejected, F.col("polled_at")).otherwise(F.col("time_utc")),
-            "rejected_at": F.when(rejected, F.struct(*RECORD_KEY)),
-            "reject": F.when(rejected, F.struct(*REJECT_COLUMNS)),
-        }
-    )
-    identity = [*MARKET, "trade_id", "time_utc", "side", "qty_text", "rejected_at"]
-    deliveries = marked.select(*identity, "qty", "reject")
-    firsts = first_seen(deliveries, identity, F.col("time_utc"), horizon)
-    groups = sum_by_window(firsts, [*MARKET, "reject"], side_totals())
+    rejected = F.col("reject").isNotNull()
+    moment = F.when(rejected, F.col("polled_at")).otherwise(F.col("time_utc"))
+    minute = kst_period(moment, MINUTE).alias("minute_kst")
+    records = with_reject(decode_records(payloads)).where(rejected | has_side())
+    deliveries = records.select(*MARKET, "trade_id", *LOOK_ALIKE, "qty", "reject", minute)
 
-    def sums_in(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("reject").isNull()).drop("reject")
+    def sums_in(current: DataFrame) -> DataFrame:
+        return stamp_created_at(changed_sums(current.where(~rejected)))
 
-    def rejects_in(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("reject").isNotNull()).select("reject.*", DAY)
+    def rejects_in(current: DataFrame) -> DataFrame:
+        return current.where(rejected & F.col(NEW)).select("reject.*", DAY)
 
-    minutes = UpsertTable.like(sums_in(groups), f"{folder}/minutes", BAR_KEY)
-    quarantine = UpsertTable.like(rejects_in(groups), f"{folder}/quarantine", RECORD_KEY)
+    minutes = table_of(deliveries, sums_in, f"{folder}/minutes", BAR_KEY)
+    quarantine = table_of(deliveries, rejects_in, f"{folder}/quarantine", RECORD_KEY)
 
-    def write(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            quarantine.upsert(rejects_in(batch))
-            minutes.upsert(sums_in(batch), progress)
+    def upsert(current: DataFrame, _: Progress) -> None:
+        quarantine.upsert(rejects_in(current))
+        minutes.upsert(sums_in(current))
 
-    query = start_writing(groups, minutes, write, every)
-    return StreamJob([query], minutes.read, quarantine.read)
+    seen = follow_distinct(deliveries, f"{folder}/seen", every, MARKET, upsert)
+    return StreamJob(seen.queries, lambda: minutes.read().drop("created_at"), quarantine.read)
 
 
-def dedup_polls(
-    polled: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
+def dedup_polls(polled: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append each polled trade to ``trades`` when it is first seen, across all runs."""
-    deliveries = _identified(polled).select(*POLLED_TRADE)
-    trades = first_seen(deliveries, POLLED_TRADE, from_kst("time_kst"), horizon).select(
-        *POLLED_MARKET,
-        "trade_id",
-        "time_kst",
-        F.col("side").alias("taker_side"),
-        "qty",
-        day_of("time_kst").alias(DAY),
-    )
-    return keep_appending(trades, f"{folder}/trades", every, [DAY])
+    deliveries = _identified(polled).select(*POLLED_TRADE).withColumnRenamed("side", "taker_side")
+    seen = follow_distinct(deliveries, f"{folder}/trades", every, POLLED_MARKET)
+    return StreamJob(seen.queries, lambda: seen.read().drop("qty_text"))
 
 
 def sum_punctual_trades(
-    polled: DataFrame,
-    folder: str,
-    every: str | None = None,
-    horizon: str | None = None,
-    late_after_s: int = LATE_AFTER_S,
+    polled: DataFrame, folder: str, every: str | None = None, late_after_s: int = LATE_AFTER_S
 ) -> StreamJob:
     """Keep in ``minutes`` the volumes of trades polled in time, and late rows in ``late_rows``.
 
-    A trade is late only if all its rows are, and a punctual row may arrive after a late one. So a
-    trade is counted once when it is first seen and once more when it is first seen in time. What is
-    late is the difference, and nothing ever has to be taken back.
+    A trade is late only if all its rows are, and a punctual row may arrive after a late one. So the
+    ledger has a row for each of the two ways in which a trade was seen.
     """
     is_late = seconds_between(from_kst("time_kst"), "polled_at") > late_after_s
-    sightings = F.when(is_late, F.lit([False])).otherwise(F.lit([False, True]))
-    deliveries = _identified(polled).where(has_side())
-    deliveries = deliveries.select(*POLLED_TRADE, F.explode(sightings).alias("punctual"))
-    firsts = first_seen(deliveries, deliveries.columns, from_kst("time_kst"), horizon)
-
-    punctual = F.col("punctual")
-    late_trades = F.count_if(~punctual) - F.count_if(punctual)
-    late_volume = sum_where(~punctual, "qty") - sum_where(punctual, "qty")
-    totals = [
-        sum_where(punctual & is_buy(), "qty").alias(BUY_VOLUME),
-        sum_where(punctual & is_sell(), "qty").alias(SELL_VOLUME),
-        late_trades.alias("late_trades"),
-        F.when(late_trades > 0, late_volume).otherwise(0.0).alias("late_volume"),
-    ]
-    sums = sum_by_window(firsts, POLLED_MARKET, totals)
-    minutes = keep_upserting(sums, f"{folder}/minutes", [*POLLED_MARKET, "minute_kst"], every)
+    sightings = _identified(polled).where(has_side()).select(*POLLED_TRADE, is_late.alias("late"))
+    keys, late, any_new = [*POLLED_MARKET, "minute_kst"], F.col("late"), F.bool_or(NEW).alias(NEW)
+
+    def changed_minutes(current: DataFrame) -> DataFrame:
+        trades = current.groupBy(*POLLED_TRADE).agg(F.bool_and(late).alias("late"), any_new)
+        sums = trades.groupBy(*keys).agg(
+            sum_where(~late & is_buy(), "qty").alias(BUY_VOLUME),
+            sum_where(~late & is_sell(), "qty").alias(SELL_VOLUME),
+            F.count_if(late).alias("late_trades"),
+            sum_where(late, "qty").alias("late_volume"),
+            any_new,
+        )
+        return with_day(sums.where(NEW).drop(NEW))
+
+    minutes = keep_current(sightings, folder, "minutes", keys, changed_minutes, every)
     late_rows = keep_appending(polled.where(is_late), f"{folder}/late_rows", every)
     return StreamJob([*minutes.queries, *late_rows.queries], minutes.read, late_rows.read)
 
@@ -145,4 +139,5 @@ def _identified(polled: DataFrame) -> DataFrame:
     With an id, ``100`` and ``100.0`` are one quantity. Without, the spelling tells trades apart.
     """
     spelling = F.when(F.col("trade_id").isNull(), F.col("qty_text"))
-    return usable_deliveries(polled).withColumn("qty_text", spelling)
+    minute = period_start("time_kst", MINUTE)
+    return usable_deliveries(polled).withColumns({"qty_text": spelling, "minute_kst": minute})

@@ -4,30 +4,18 @@ A stream runs at the interval ``every``, such as ``"2 seconds"``, or else until
 drained. Its checkpoint lies inside the table that it writes, as neither is of use alone.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from takerflow.schemas import DAY
 from takerflow.sources.committed import CommittedTable, Progress
-from takerflow.sources.upserts import UpsertTable
-from takerflow.workspace import SHUFFLE_SETTING, is_local, shuffle_width
+from takerflow.workspace import SHUFFLE_SETTING, is_local, setting, shuffle_width
 
 LAST_BATCH = "last_batch"
 
-# State is kept on disk and checkpointed as changes, so it may be far larger than memory. A session
-# that sets these itself keeps its own values.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # Streams that start from several threads must not restore each other's settings.
 _starting = Lock()
 
@@ -69,26 +57,18 @@ def keep_appending(
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
 
     def read() -> DataFrame:
-        return spark.read.schema(stream.schema).parquet(path).select(*stream.columns).drop(DAY)
+        return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
 
     return StreamJob([_start(spark, writer, path, every)], read)
 
 
-def keep_upserting(
-    stream: DataFrame, path: str, keys: Sequence[str], every: str | None
-) -> StreamJob:
-    """Keep the table at ``path`` equal to a streaming aggregation that has a ``day_kst``."""
-    table = UpsertTable.like(stream, path, keys)
-    return StreamJob([start_writing(stream, table, table.upsert, every)], table.read)
-
-
 def start_writing(
     stream: DataFrame,
     table: CommittedTable,
     write: Callable[[DataFrame, Progress], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``write`` with the new or changed rows of each batch that the table has not had yet.
+    """Call ``write`` with the rows of each batch that the table has not had yet.
 
     ``write`` must record the progress that it is given in the commit of its rows.
     """
@@ -96,11 +76,8 @@ def start_writing(
     def write_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.progress.get(LAST_BATCH, -1):
             write(batch, {LAST_BATCH: batch_id})
-        else:
-            # The rows are in the table already, but the query's state must still take them in.
-            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_once)
+    writer = stream.writeStream.foreachBatch(write_once)
     return _start(stream.sparkSession, writer, table.path, every)
 
 
@@ -108,29 +85,10 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _state_settings(spark):
+    width = shuffle_width(spark)
+    if is_local(spark):
+        # Every partition of a cached batch is a task in each of its jobs, however few rows it has.
+        width = min(width, spark.sparkContext.defaultParallelism)
+    # A query copies the session's settings as it starts, so this one is needed only that long.
+    with _starting, setting(spark, SHUFFLE_SETTING, str(width)):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only that long."""
-    settings = {name: spark.conf.get(name, None) or ours for name, ours in STATE_SETTINGS.items()}
-    cores = spark.sparkContext.defaultParallelism
-    if is_local(spark) and shuffle_width(spark) > cores:
-        # Each partition commits a store of its own in every batch, however few rows it has.
-        settings[SHUFFLE_SETTING] = str(cores)
-    before = {name: spark.conf.get(name, None) for name in settings}
-    _configure(spark, settings)
-    try:
-        yield
-    finally:
-        _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from takerflow.functions.clock import MINUTE, kst_day
+from takerflow.functions.clock import MINUTE, kst_day, kst_period
 from takerflow.functions.numbers import floor_div
 from takerflow.schemas import MARKET
 from takerflow.sources.committed import CommittedTable, Progress
-from takerflow.streaming.runner import StreamJob, start_writing
-from takerflow.streaming.state import first_seen
-from takerflow.workspace import cached
+from takerflow.streaming.ledger import NEW, follow_distinct
+from takerflow.streaming.runner import LAST_BATCH, StreamJob
 
+MERGED_BATCH = "merged_batch"
 LONGEST_PAUSE = 5 * MINUTE
 SESSION = (*MARKET, "first_polled_at", "last_polled_at")
 SESSION_RUNS_SCHEMA = (
@@ -26,12 +26,10 @@ SESSION_RUNS_SCHEMA = (
 )
 
 
-def track_sessions(
-    payloads: DataFrame, folder: str, every: str | None = None, horizon: str | None = None
-) -> StreamJob:
+def track_sessions(payloads: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep in ``sessions`` each market's stretches of polls with no pause over five minutes."""
-    polls = payloads.select("poll_id", "run_id", *MARKET, "polled_at")
-    polls = first_seen(polls, ["poll_id"], F.col("polled_at"), horizon)
+    minute = kst_period("polled_at", MINUTE).alias("minute_kst")
+    polls = payloads.select("poll_id", "run_id", *MARKET, "polled_at", minute)
     table = CommittedTable.open_or_create(
         payloads.sparkSession,
         f"{folder}/sessions",
@@ -39,24 +37,23 @@ def track_sessions(
         ["ends_on"],
     )
 
-    def merge(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            reach = F.timestamp_micros(F.unix_micros(F.min("polled_at")) - LONGEST_PAUSE)
-            (first_day,) = batch.select(kst_day(reach)).first()
-            if first_day is None:
-                return
-            moment = F.col("polled_at")
-            new = batch.select(*MARKET, moment, moment, "run_id", F.lit(1))
-            reachable = {(day,) for (day,) in table.partitions() if day >= first_day.isoformat()}
-            merged = _join_up(table.read(reachable).drop("ends_on").union(new))
-            dated = merged.withColumn("ends_on", kst_day("last_polled_at"))
-            table.replace(dated, reachable, progress)
+    def merge(current: DataFrame, progress: Progress) -> None:
+        moment = F.col("polled_at")
+        reach = F.timestamp_micros(F.unix_micros(F.min(moment)) - LONGEST_PAUSE)
+        (first_day,) = current.where(NEW).select(kst_day(reach)).first()
+        if first_day is None or table.progress.get(MERGED_BATCH) == progress[LAST_BATCH]:
+            return
+        new = current.where(NEW).select(*MARKET, moment, moment, "run_id", F.lit(1))
+        reachable = {(day,) for (day,) in table.partitions() if day >= first_day.isoformat()}
+        merged = _join_up(table.read(reachable).drop("ends_on").union(new))
+        dated = merged.withColumn("ends_on", kst_day("last_polled_at"))
+        table.replace(dated, reachable, {MERGED_BATCH: progress[LAST_BATCH]})
 
     def read() -> DataFrame:
         totals = (F.sum("polls").alias("polls"), F.count("*").alias("runs"))
         return table.read().groupBy(*SESSION).agg(*totals)
 
-    return StreamJob([start_writing(polls, table, merge, every)], read)
+    return StreamJob(follow_distinct(polls, f"{folder}/seen", every, MARKET, merge).queries, read)
 
 
 def _join_up(pieces: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from takerflow.schemas import VOLUMES
+from takerflow.sources.committed import CommittedTable
 from takerflow.sources.tables import follow_folder, stream_table
-from takerflow.streaming import flow, ingest, sessions, stored
-from takerflow.streaming.runner import STATE_SETTINGS
+from takerflow.streaming import flow, ingest, ledger, sessions, stored
 from tests.rows import arrow_table, bar, instant, page, poll, polled, rows_of, trade, wall
 
 
@@ -118,14 +118,42 @@ def test_a_correction_does_not_bring_back_a_minute_that_was_pushed_out(feed):
     assert rows == [(1, wall(2), 1), (2, wall(1), 7)]
 
 
-def test_a_horizon_frees_old_state_and_drops_older_rows(feed):
-    trades = feed("trades", flow.sum_minutes, horizon="1 hour")
-    trades.deliver(trade(1, instant(0), "Buy", 1), trade(2, instant(200), "Buy", 2))
-    steps = trades.job.queries[0].lastProgress.stateOperators
-    assert [step.numRowsRemoved for step in steps] == [1, 1]
-    minutes = trades.deliver(trade(3, instant(0), "Buy", 4), trade(4, instant(200), "Buy", 8))
-    rows = sorted(rows_of(minutes, "minute_kst", "taker_buy_volume"))
-    assert rows == [(wall(0), 1), (wall(200), 10)]
+def test_a_week_late_a_repeat_counts_once_and_a_new_trade_counts(feed, monkeypatch):
+    read_touched, reads = ledger.read_touched, []
+
+    def measured(*arguments):
+        known = read_touched(*arguments)
+        reads.append((known.count(), sum("/seen/" in file for file in known.inputFiles())))
+        return known
+
+    monkeypatch.setattr(ledger, "read_touched", measured)
+    trades = feed("trades", flow.sum_minutes)
+    week = [trade(n, instant(720 * n), "Buy", 1) for n in range(16)]
+    trades.deliver(*week[:8])
+    trades.deliver(*week[8:])
+    minutes = trades.deliver(*[week[0]] * 1000, trade(99, instant(0, 30), "Buy", 4))
+    volumes = sorted(rows_of(minutes, "minute_kst", "taker_buy_volume"))
+    assert volumes == [(wall(720 * n), 1 if n else 5) for n in range(16)]
+    # However many days there are, a batch reads back one day's file and one minute's trades.
+    assert reads == [(0, 0), (0, 0), (1, 1)]
+    assert trades.job.queries[0].lastProgress.stateOperators == []
+
+
+def test_a_ledgers_small_files_are_merged(feed, narrow, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MOST_COMMITS_PER_DAY", 1)
+    trades = feed("trades", flow.dedup_archive)
+    for last in range(3):
+        passed_on = trades.deliver(*(trade(n, instant(), None, None) for n in range(last + 1)))
+    assert sorted(rows_of(passed_on, "trade_id")) == [(0,), (1,), (2,)]
+    (commits,) = CommittedTable(narrow, str(tmp_path / "job/trades")).partitions().values()
+    assert len(commits) == 1
+
+
+def test_a_tiny_late_volume_is_not_lost_beside_a_huge_punctual_one(feed):
+    polls = feed("polled_trades", ingest.sum_punctual_trades)
+    late = polled(2, wall(), "Buy", "0.00000001", polled_at=instant(11))
+    minutes = polls.deliver(polled(1, wall(), "Buy", "1e9"), late)
+    assert rows_of(minutes, "taker_buy_volume", "late_trades", "late_volume") == [(1e9, 1, 1e-8)]
 
 
 def test_a_failed_stream_raises(feed):
@@ -137,7 +165,8 @@ def test_a_failed_stream_raises(feed):
 
 def test_one_file_is_replayed_in_several_batches(spark, awkward_dir, tmp_path):
     stream = stream_table(spark, awkward_dir, "payloads", str(tmp_path))
+    settings = spark.conf.getAll
     job = ingest.decode_pages(stream, str(tmp_path))
     job.wait()
     assert len([batch for batch in job.queries[0].recentProgress if batch.numInputRows]) == 3
-    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+    assert spark.conf.getAll == settings
