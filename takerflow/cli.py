@@ -40,15 +40,16 @@ OPTION_HELP = {
     "created_at": "the load time as ISO text, in KST unless it has a zone; now by default",
     "through": "the last day of polls to apply",
     "every": 'keep running, with a batch at this interval, such as "2 seconds"',
-    "horizon": 'forget trades, and drop rows, that lag by more than this, such as "2 hours"',
     "url": "the JDBC address of the database",
     "properties": "a file of connection properties, such as user and password",
     "connections": "the most connections per table",
     "symbol": "one symbol; all by default",
-    "from_s": "the first epoch second of the range",
-    "to_s": "the last epoch second of the range",
+    "from_s": "the first epoch second of the range; open by default",
+    "to_s": "the last epoch second of the range; open by default",
     "limit": "10 to 100 bars, or 500 to 1,000 trades; other limits are reset",
     "latest": "serve only the latest version of each minute",
+    "as_json": "give the answer as one JSON response",
+    "fields": "the fields to show beside each trade's id and time",
     "range_scope": "the exchanges that the range restricts; the legacy service restricts bybit",
     "side": "only trades with exactly this side",
     "start_time": "the first trade time as ISO text, in KST unless it has a zone",
@@ -124,6 +125,8 @@ def _reader(annotation: object) -> dict[str, object]:
         return {"choices": typing.get_args(annotation)}
     if typing.get_origin(annotation) is Mapping:
         return {"type": _json_file, "metavar": "JSON_FILE"}
+    if typing.get_origin(annotation) is Sequence:
+        return {"nargs": "*"}
     if annotation is bool:
         return {"action": "store_true"}
     return {"type": {datetime: _instant, date: date.fromisoformat}.get(annotation, annotation)}

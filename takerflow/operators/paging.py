@@ -1,18 +1,20 @@
 """Answering many "some rows of this time range" requests at once.
 
 Joining requests to the rows in their ranges would pair every request for a busy market with that
-market's whole history. Instead the rows are numbered once, each request learns the numbers at the
-two ends of its range, and it then fetches only the short chunks of numbers that hold its page. The
-work is in proportion to the rows, the requests and the answers, however wide the ranges are, and
-the answers themselves are never shuffled.
+market's whole history. Instead a summary of each day tells which days the pages can lie in, and
+only the rows of those are numbered. Each request learns the numbers at the two ends of its range,
+and then fetches only the short chunks of numbers that hold its page. So the sorting is in
+proportion to the days that are served from, however long the history and however wide the ranges,
+and the answers themselves are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions import ColumnOrName
+from takerflow.functions.numbers import floor_div
 from takerflow.operators.joins import lookup, salted_join
 from takerflow.operators.numbering import (
     place_in_partition,
@@ -24,10 +26,16 @@ from takerflow.workspace import materialize, spread_out
 CHUNK_BITS = 5
 # Beyond the time of any row.
 OPEN_END = 2**62
+BITMAP_BITS = 32_768
 
 
 def fetch_pages(
-    rows: DataFrame, requests: DataFrame, keys: Sequence[str], tie_order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    requests: DataFrame,
+    keys: Sequence[str],
+    tie_order: Sequence[ColumnOrName],
+    day_length: int,
+    merge_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Each request's page of the rows that have its keys, with its own columns and ``row_no``.
 
@@ -37,13 +45,17 @@ def fetch_pages(
             for an open end), the rows to ``skip`` and to ``take``, and ``newest_first``.
         keys: The columns in which a row must equal a request.
         tie_order: The order, oldest first, among rows of one time.
+        day_length: The length of a day in the unit of ``at``. It changes no result.
+        merge_copies: Removes identical rows, if they count once. It gets only the rows needed.
     """
     values = [name for name in rows.columns if name not in keys]
-    # Rows that nobody asks for are left out, and the rest sort by a number instead of by text.
-    groups = requests.select(*keys).distinct().withColumn("group", F.monotonically_increasing_id())
-    marked = rows.unionByName(_markers(requests, keys), allowMissingColumns=True)
+    dated = rows.withColumn("day", floor_div(F.col("at"), day_length))
+    needed = materialize(_needed_days(dated, requests, keys, day_length))
+    markers = _markers(requests, keys).withColumn("day", F.lit(OPEN_END))
     timeline = sort_evenly(
-        lookup(marked, groups, keys),
+        merge_copies(lookup(dated, needed, [*keys, "day"])).unionByName(
+            lookup(markers, needed, [*keys, "day"]), allowMissingColumns=True
+        ),
         ["group", "at", F.asc_nulls_first("request.request_id"), *tie_order],
         keep=["request", *values],
     )
@@ -65,6 +77,49 @@ def fetch_pages(
     )
 
 
+def _needed_days(
+    dated: DataFrame, requests: DataFrame, keys: Sequence[str], day_length: int
+) -> DataFrame:
+    """The keys and each ``day`` that a page may reach, and the day ``OPEN_END`` for the markers.
+
+    ``group`` numbers the keys, so that rows sort by a number instead of by text.
+    """
+    # Rows that set different bits differ, so this never overstates a day however many are copies.
+    bits = F.bitmap_construct_agg(F.pmod(F.xxhash64(*dated.columns), F.lit(BITMAP_BITS)))
+    calendars = (
+        dated.groupBy(*keys, "day")
+        .agg(F.bitmap_count(bits).alias("rows"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("day", "rows"))).alias("days"))
+    )
+    first, last = F.coalesce("first", F.lit(-OPEN_END)), F.coalesce("last", F.lit(OPEN_END))
+    shapes = requests.groupBy(
+        *keys,
+        "newest_first",
+        floor_div(first, day_length).alias("first_day"),
+        floor_div(last, day_length).alias("last_day"),
+    ).agg(F.max(F.col("skip").cast("bigint") + F.col("take")).alias("missing"))
+
+    def visit(walk: Column, day: Column) -> Column:
+        """Take days until they surely fill the page. The range may leave out most of an end day."""
+        sure = F.when(day.day.isin(F.col("first_day"), F.col("last_day")), 0).otherwise(day.rows)
+        taken = F.array_append(walk.taken, day.day).alias("taken")
+        further = F.struct((walk.missing - sure).alias("missing"), taken)
+        return F.when(walk.missing > 0, further).otherwise(walk)
+
+    inside = F.filter("days", lambda day: day.day.between(F.col("first_day"), F.col("last_day")))
+    in_order = F.when(F.col("newest_first"), F.reverse(inside)).otherwise(inside)
+    start = F.struct("missing", F.array(F.lit(OPEN_END)).alias("taken"))
+    return (
+        shapes.join(calendars, list(keys))
+        .select(*keys, F.explode(F.aggregate(in_order, start, visit).taken).alias("day"))
+        .groupBy(*keys)
+        .agg(F.collect_set("day").alias("days"))
+        .withColumn("group", F.monotonically_increasing_id())
+        .select(*keys, "group", F.explode("days").alias("day"))
+    )
+
+
 def _chunk(position: Column) -> Column:
     return F.shiftright(position, CHUNK_BITS)
 

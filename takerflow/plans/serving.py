@@ -1,5 +1,6 @@
 """Answers to the requests for bars and for pages of trades."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,41 +12,41 @@ from takerflow.sources.bar_store import read_dated_bars, read_stored_bars
 from takerflow.sources.tables import read_table
 from takerflow.workspace import new_run_name, output_folder
 
-# The range that a request has unless it is given one: 2024-02-26 00:00 to 2024-03-01 00:05 KST.
-DEFAULT_FROM_S = 1708873200
-DEFAULT_TO_S = 1709219100
-
 
 def query_exchange(
     spark: SparkSession,
     data_dir: str,
     exchange: str = "binance",
     symbol: str | None = None,
-    from_s: int = DEFAULT_FROM_S,
-    to_s: int = DEFAULT_TO_S,
+    from_s: int | None = None,
+    to_s: int | None = None,
     limit: int | None = None,
     latest: bool = False,
+    as_json: bool = False,
 ) -> DataFrame:
     """Answer a single request for one exchange's newest bars in a range."""
     stored = read_dated_bars(spark, data_dir)
-    return newest.answer_request(stored, exchange, symbol, from_s, to_s, limit, latest=latest)
+    answer = newest.answer_request(stored, exchange, symbol, from_s, to_s, limit, latest=latest)
+    return responses.encode_response(answer) if as_json else answer
 
 
 def query_all_exchanges(
     spark: SparkSession,
     data_dir: str,
     symbol: str | None = None,
-    from_s: int = DEFAULT_FROM_S,
-    to_s: int = DEFAULT_TO_S,
+    from_s: int | None = None,
+    to_s: int | None = None,
     limit: int | None = None,
     range_scope: newest.RangeScope = "all",
     latest: bool = False,
+    as_json: bool = False,
 ) -> DataFrame:
     """Answer a single request for the newest bars of all exchanges together in a range."""
     stored = read_dated_bars(spark, data_dir)
-    return newest.answer_request(
+    answer = newest.answer_request(
         stored, ALL_EXCHANGES, symbol, from_s, to_s, limit, range_scope, latest
     )
+    return responses.encode_response(answer) if as_json else answer
 
 
 def serve_exchange_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,8 @@ def export_json_responses(
 def newest_bars_from_trades(
     spark: SparkSession,
     data_dir: str,
-    from_s: int = DEFAULT_FROM_S,
-    to_s: int = DEFAULT_TO_S,
+    from_s: int | None = None,
+    to_s: int | None = None,
     limit: int = 100,
 ) -> DataFrame:
     """From trades to an answer in one job: each symbol's newest bars across all exchanges."""
@@ -112,9 +113,15 @@ def query_trade_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_pages.queried_pages(*_trade_inputs(spark, data_dir))
 
 
-def recent_trades_page(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    """The page of most recent trades of every market."""
-    return trade_pages.latest_pages(read_table(spark, data_dir, "trades"), limit)
+def recent_trades_page(
+    spark: SparkSession,
+    data_dir: str,
+    exchange: str = ALL_EXCHANGES,
+    symbol: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The page of most recent trades of one market, or of each."""
+    return trade_pages.latest_pages(read_table(spark, data_dir, "trades"), exchange, symbol, limit)
 
 
 def trades_page_query(
@@ -128,6 +135,7 @@ def trades_page_query(
     newest_first: bool = False,
     start_row: int = 0,
     limit: int | None = None,
+    fields: Sequence[str] = trade_pages.OPTIONAL_FIELDS,
 ) -> DataFrame:
     """Answer a single paged query of an exchange's trades."""
     return trade_pages.answer_page_query(
@@ -140,6 +148,7 @@ def trades_page_query(
         newest_first=newest_first,
         start_row=start_row,
         limit=limit,
+        fields=fields,
     )
 
 

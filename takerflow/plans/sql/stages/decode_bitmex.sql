@@ -1,3 +1,3 @@
-SELECT poll_id, record_no, symbol, trade_id, time_utc, time_kst, side, price, qty
+SELECT DISTINCT poll_id, record_no, symbol, trade_id, time_utc, time_kst, side, price, qty
 FROM decoded
 WHERE exchange_name = 'bitmex'

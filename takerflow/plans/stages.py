@@ -4,6 +4,7 @@ When a number looks wrong, these show what each stage made of the data.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,14 @@ from takerflow.functions import clock
 from takerflow.functions.numbers import is_malformed_number, parse_number
 from takerflow.functions.sides import side_from_flag, side_from_label
 from takerflow.jobs.backfill import number_newest_first
+from takerflow.jobs.ingest import append_polled_runs
 from takerflow.operators import bars, trades, versions
 from takerflow.operators.constraints import with_exchange_name
 from takerflow.operators.decode import accepted_trades, decode_records
-from takerflow.plans.serving import DEFAULT_FROM_S, DEFAULT_TO_S
-from takerflow.schemas import MARKET, POLLED_RUN, VOLUMES
+from takerflow.schemas import DAY, MARKET, POLLED_RUN, VOLUMES
 from takerflow.serving import newest
 from takerflow.serving.responses import bar_as_json, bar_fields
-from takerflow.sources.bar_store import open_store, read_stored_bars
+from takerflow.sources.bar_store import open_store, read_dated_bars, read_stored_bars
 from takerflow.sources.payloads import read_payloads
 from takerflow.sources.tables import read_table, union_all
 from takerflow.workspace import new_run_name, output_folder
@@ -29,6 +30,7 @@ from takerflow.workspace import new_run_name, output_folder
 RECORD = ("poll_id", "record_no")
 DELIVERY = ("run_id", "poll_no", "trade_id")
 TRADE_FIELDS = ("symbol", "trade_id", "time_utc", "time_kst", "side", "price", "qty")
+DAY_S = clock.DAY // clock.SECOND
 
 
 def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +63,14 @@ def decode_bybit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_from_epoch_ms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade times that were sent as epoch milliseconds, beside the instants read from them."""
-    decoded = _decoded(spark, data_dir, exchange_has(lambda exchange: exchange.epoch_time))
+    """Each time that should be epoch milliseconds beside its instant; null if unreadable."""
+    decoded = _elements(spark, data_dir, exchange_has(lambda exchange: exchange.epoch_time))
     return decoded.select(*RECORD, "time_text", "time_utc")
 
 
 def time_from_iso(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade times that were sent as ISO text, beside the instants read from them."""
-    decoded = _decoded(spark, data_dir, exchange_has(lambda exchange: not exchange.epoch_time))
+    """Each time that should be ISO text beside its instant; null if unreadable."""
+    decoded = _elements(spark, data_dir, exchange_has(lambda exchange: not exchange.epoch_time))
     return decoded.select(*RECORD, "time_text", "time_utc")
 
 
@@ -159,9 +161,10 @@ def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs' bars in the columns of the stored tables, before they get a load time."""
+    """The known exchanges' bars in the columns of the stored tables, still without a load time."""
     name = name_of_code(F.col("exch_id")).alias("exchange_name")
-    return align_by_time(spark, data_dir).select(name, "symbol", "minute_kst", *VOLUMES)
+    named = align_by_time(spark, data_dir).select(name, "symbol", "minute_kst", *VOLUMES)
+    return named.where(F.col("exchange_name").isNotNull())
 
 
 def stamp_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +184,11 @@ def append_bars(
     output_dir: str | None = None,
     created_at: datetime | None = None,
 ) -> DataFrame:
-    """Append the polled runs' bars to the store as one load, and read back the stored volumes."""
-    store = open_store(spark, output_folder(spark, output_dir))
-    store.append(bars.stamp_created_at(project_bars(spark, data_dir), created_at))
+    """Append the polled runs that the store lacks as one load, and read back the stored volumes."""
+    folder = output_folder(spark, output_dir)
+    store, stamp = open_store(spark, folder), partial(bars.stamp_created_at, created_at=created_at)
+    polled = read_table(spark, data_dir, "polled_trades")
+    append_polled_runs(polled, store, f"{folder}/rejected_polled_trades", stamp)
     return store.read().drop("created_at")
 
 
@@ -247,11 +252,17 @@ def union_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_time_range(
-    spark: SparkSession, data_dir: str, from_s: int = DEFAULT_FROM_S, to_s: int = DEFAULT_TO_S
+    spark: SparkSession, data_dir: str, from_s: int | None = None, to_s: int | None = None
 ) -> DataFrame:
-    """The stored rows whose minute starts in a range of epoch seconds, both ends included."""
-    stored = read_stored_bars(spark, data_dir)
-    return stored.where(newest.in_time_range(stored, from_s, to_s))
+    """The stored rows whose minute starts in a range of epoch seconds, both ends included.
+
+    With neither end given, the range is the 24 hours up to the newest stored minute.
+    """
+    stored = read_dated_bars(spark, data_dir)
+    if from_s is None and to_s is None:
+        last = F.unix_seconds(clock.from_kst(F.max("minute_kst")))
+        from_s, to_s = stored.select(last - DAY_S, last).first()
+    return stored.where(newest.in_time_range(stored, from_s, to_s)).drop(DAY)
 
 
 def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,12 +275,20 @@ def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every stored row as a line with its JSON array, and parse the lines back."""
+    """Write every stored row as a line with its symbol and JSON array, and parse the lines back."""
     folder = f"{output_folder(spark, output_dir)}/json_bars/{new_run_name()}"
-    read_stored_bars(spark, data_dir).select(bar_as_json()).write.text(folder)
-    arrays = spark.read.text(folder).select(F.parse_json("value").alias("bar"))
-    return arrays.select(*bar_fields("bar"))
+    symbol = F.rtrim(F.to_json(F.struct("symbol"), {"ignoreNullFields": "false"}), F.lit("}"))
+    line = F.concat(symbol, F.lit(',"bar":'), bar_as_json(), F.lit("}"))
+    read_stored_bars(spark, data_dir).select(line).write.text(folder)
+    lines = spark.read.schema("symbol string, bar variant").json(folder, mode="FAILFAST")
+    return lines.select("symbol", *bar_fields("bar"))
+
+
+def _elements(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The elements of each wanted poll once, usable or not."""
+    polls = read_payloads(spark, data_dir).where(wanted).distinct()
+    return decode_records(polls).where(F.col("record_no") > 0)
 
 
 def _decoded(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    return accepted_trades(decode_records(read_payloads(spark, data_dir).where(wanted)))
+    return accepted_trades(_elements(spark, data_dir, wanted))

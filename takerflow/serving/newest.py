@@ -1,12 +1,21 @@
 """The newest bars in a time range, for one exchange or for all together."""
 
+from collections.abc import Callable
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import ALL_EXCHANGES, chosen_names
-from takerflow.functions.clock import day_of, from_epoch_seconds, minute_number, to_kst
+from takerflow.functions.clock import (
+    FIRST_SECOND,
+    LAST_SECOND,
+    MINUTES_PER_DAY,
+    day_of,
+    from_epoch_seconds,
+    minute_number,
+    to_kst,
+)
 from takerflow.functions.limits import BAR_LIMIT
 from takerflow.operators.bars import archive_minute_sums, fill_spans, shared_spans
 from takerflow.operators.ordering import first_rows, with_first_values
@@ -35,13 +44,13 @@ def select_exchange(stored: DataFrame, exchange: str) -> DataFrame:
     return rows.distinct() if exchange == ALL_EXCHANGES else rows
 
 
-def in_time_range(bars: DataFrame, from_s: int, to_s: int) -> Column:
-    """Whether a bar starts between two epoch seconds, both included.
+def in_time_range(bars: DataFrame, from_s: int | None, to_s: int | None) -> Column:
+    """Whether a bar starts between two epoch seconds, both included. None leaves an end open.
 
     Spark does not infer a day from a minute, so bars with ``day_kst`` are tested on that as well,
     which skips the folders of other days.
     """
-    since, until = (to_kst(from_epoch_seconds(F.lit(second))) for second in (from_s, to_s))
+    since, until = (to_kst(from_epoch_seconds(second)) for second in _closed_range(from_s, to_s))
     inside = F.col("minute_kst").between(since, until)
     if "day_kst" in bars.columns:
         inside &= F.col("day_kst").between(day_of(since), day_of(until))
@@ -52,8 +61,8 @@ def answer_request(
     stored: DataFrame,
     exchange: str,
     symbol: str | None,
-    from_s: int,
-    to_s: int,
+    from_s: int | None,
+    to_s: int | None,
     limit: int | None = None,
     range_scope: RangeScope = "all",
     latest: bool = False,
@@ -78,7 +87,8 @@ def answer_request(
 def answer_exchange_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Answer every request for a single exchange. All versions and repeated rows are served."""
     asked = accepted_requests(requests).where(F.col("scope") != ALL_EXCHANGES)
-    return _newest_in_scope(_single_scopes(stored), asked).select(*ANSWER_COLUMNS)
+    rows = stored.withColumn("scope", F.col("exchange_name"))
+    return _newest_in_scope(rows, asked, lambda needed: needed).select(*ANSWER_COLUMNS)
 
 
 def answer_all_exchange_requests(
@@ -87,17 +97,26 @@ def answer_all_exchange_requests(
     """Answer every ``all_exchange`` request. The limit is overall; identical rows count once."""
     asked = accepted_requests(requests).where(F.col("scope") == ALL_EXCHANGES)
     answer = _newest_by_legacy_rule if _is_legacy(range_scope) else _newest_in_scope
-    return answer(_merged_scope(stored), asked).select(*ANSWER_COLUMNS)
+    rows = stored.where(_is_from(ALL_EXCHANGES)).withColumn("scope", F.lit(ALL_EXCHANGES))
+    return answer(rows, asked).select(*ANSWER_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Answer the requests of both kinds in one pass."""
-    rows = _single_scopes(stored).unionByName(_merged_scope(stored))
-    return _newest_in_scope(rows, accepted_requests(requests)).select(*ANSWER_COLUMNS)
+
+    def merge_copies(needed: DataFrame) -> DataFrame:
+        """One exchange's answer has a row's copies, but never more than the largest limit."""
+        most = F.when(F.col("scope") == ALL_EXCHANGES, 1).otherwise(BAR_LIMIT.most)
+        copies = F.explode(F.sequence(F.lit(1), F.least("count", most)))
+        return needed.groupBy(*needed.columns).count().select("*", copies).select(*needed.columns)
+
+    scopes = F.explode(F.array("exchange_name", F.lit(ALL_EXCHANGES)))
+    rows = stored.where(_is_from(ALL_EXCHANGES)).withColumn("scope", scopes)
+    return _newest_in_scope(rows, accepted_requests(requests), merge_copies).select(*ANSWER_COLUMNS)
 
 
 def newest_bars_of_archive(
-    archive: DataFrame, from_s: int, to_s: int, limit: int | None = None
+    archive: DataFrame, from_s: int | None, to_s: int | None, limit: int | None = None
 ) -> DataFrame:
     """Each symbol's newest bars in a range, across exchanges, straight from the trades.
 
@@ -105,7 +124,7 @@ def newest_bars_of_archive(
     filled: the last ``limit`` of each market.
     """
     take = BAR_LIMIT.grant(limit)
-    first, last = minutes_asked(F.lit(from_s), F.lit(to_s))
+    first, last = minutes_asked(*_closed_range(from_s, to_s))
     sums = materialize(archive_minute_sums(archive))
     spans = (
         shared_spans(sums, MARKET)
@@ -127,21 +146,24 @@ def _is_legacy(range_scope: RangeScope) -> bool:
     return range_scope == "bybit_only"
 
 
-def _single_scopes(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("scope", F.col("exchange_name"))
-
+def _closed_range(from_s: int | None, to_s: int | None) -> tuple[Column, Column]:
+    first = FIRST_SECOND if from_s is None else from_s
+    return F.lit(first), F.lit(LAST_SECOND if to_s is None else to_s)
 
-def _merged_scope(stored: DataFrame) -> DataFrame:
-    return select_exchange(stored, ALL_EXCHANGES).withColumn("scope", F.lit(ALL_EXCHANGES))
 
-
-def _newest_in_scope(rows: DataFrame, asked: DataFrame) -> DataFrame:
+def _newest_in_scope(
+    rows: DataFrame,
+    asked: DataFrame,
+    merge_copies: Callable[[DataFrame], DataFrame] = lambda needed: needed.distinct(),
+) -> DataFrame:
     """Each request's newest rows of its ``scope`` and symbol."""
     return fetch_pages(
         rows.select("scope", *STORED_COLUMNS, minute_number("minute_kst").alias("at")),
         asked.withColumns({"skip": F.lit(0), "newest_first": F.lit(True)}),
         keys=["symbol", "scope"],
         tie_order=[F.desc("exchange_name"), "created_at", *VOLUMES],
+        day_length=MINUTES_PER_DAY,
+        merge_copies=merge_copies,
     )
 
 

@@ -5,13 +5,14 @@ Each line of the folder is ``{"request_id": ..., "response": ...}``. A response
 inside the line, not JSON encoded again as text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerflow.functions import ColumnOrName
 from takerflow.functions.clock import format_micros, to_kst
 from takerflow.functions.numbers import finite_or_null
 from takerflow.schemas import BUY_VOLUME, SELL_VOLUME, VOLUMES
+from takerflow.serving.newest import newest_first
 from takerflow.serving.requests import names_an_exchange
 
 REFUSAL = "Nothing to Return"
@@ -48,11 +49,24 @@ def bar_fields(array: str) -> list[Column]:
 
 def encode_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Every request's ``response`` as JSON text: its answer rows in order, or the refusal."""
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", bar_as_json().alias("json"))))
-    bodies = answers.groupBy("request_id").agg(in_order["json"].alias("bars"))
-    array = F.concat(F.lit("["), F.concat_ws(",", "bars"), F.lit("]"))
-    response = F.when(names_an_exchange(), array).otherwise(f'"{REFUSAL}"').alias("response")
-    return requests.join(bodies, "request_id", "left").select("request_id", response)
+    bodies = answers.groupBy("request_id").agg(_bars_in_order().alias("bars"))
+    response = F.when(names_an_exchange(), _array("bars")).otherwise(f'"{REFUSAL}"')
+    answered = requests.join(bodies, "request_id", "left")
+    return answered.select("request_id", response.alias("response"))
+
+
+def encode_response(answer: DataFrame) -> DataFrame:
+    """The few rows that answer a single request, as one row with its JSON ``response``."""
+    numbered = answer.withColumn("row_no", F.row_number().over(Window.orderBy(*newest_first())))
+    return numbered.agg(_array(_bars_in_order()).alias("response"))
+
+
+def _bars_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("row_no", bar_as_json().alias("json"))))["json"]
+
+
+def _array(bars: ColumnOrName) -> Column:
+    return F.concat(F.lit("["), F.concat_ws(",", bars), F.lit("]"))
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:

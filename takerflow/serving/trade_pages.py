@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takerflow.exchanges import chosen_names, exchange_has
-from takerflow.functions.clock import MINUTE
+from takerflow.exchanges import ALL_EXCHANGES, chosen_names, exchange_has
+from takerflow.functions.clock import DAY, MINUTE
 from takerflow.functions.limits import PAGE_LIMIT
 from takerflow.functions.numbers import floor_div
 from takerflow.operators.ordering import first_rows, with_first_values
@@ -34,6 +34,8 @@ def answer_page_query(
     fields: Sequence[str] = OPTIONAL_FIELDS,
 ) -> DataFrame:
     """Answer one query with a filtered scan and a top-k. What is None doesn't restrict."""
+    if unknown := set(fields) - set(OPTIONAL_FIELDS):
+        raise ValueError(f"unknown fields {sorted(unknown)}: choose from {OPTIONAL_FIELDS}")
     rows = archive.where(F.col("exchange_name").isin(*chosen_names(exchange)))
     for column, compare, value in (
         ("symbol", operator.eq, symbol),
@@ -55,8 +57,17 @@ def answer_page_query(
     )
 
 
-def latest_pages(archive: DataFrame, limit: int | None = None) -> DataFrame:
-    """Every market's most recent trades, with ``row_no`` from the newest."""
+def latest_pages(
+    archive: DataFrame,
+    exchange: str = ALL_EXCHANGES,
+    symbol: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The most recent trades of each chosen market, with ``row_no`` from the newest."""
+    if exchange != ALL_EXCHANGES:
+        archive = archive.where(F.col("exchange_name").isin(*chosen_names(exchange)))
+    if symbol is not None:
+        archive = archive.where(F.col("symbol") == symbol)
     trades = distinct_trades(archive, "time_utc", *OPTIONAL_FIELDS)
     order = [F.desc("time_utc"), F.desc("trade_id")]
     return first_rows(trades, MARKET, order, PAGE_LIMIT.grant(limit))
@@ -74,8 +85,7 @@ def recent_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
         PAGE_LIMIT.granted("page_limit").alias("take"),
         F.lit(True).alias("newest_first"),
     )
-    trades = distinct_trades(archive.where(served), "time_utc", *OPTIONAL_FIELDS)
-    return _fetch(trades, pages).select(*FIXED_FIELDS, *OPTIONAL_FIELDS)
+    return _fetch(archive.where(served), pages).select(*FIXED_FIELDS, *OPTIONAL_FIELDS)
 
 
 def queried_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
@@ -92,7 +102,7 @@ def queried_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
         F.coalesce("newest_first", F.lit(False)).alias("newest_first"),
         *(_wants(name).alias(f"wants_{name}") for name in OPTIONAL_FIELDS),
     )
-    trades = distinct_trades(archive.where(served), "time_utc", *OPTIONAL_FIELDS)
+    trades = archive.where(served)
     # A trade is numbered twice: in the lane of all trades, and in the lane of its side.
     lanes = F.explode(F.array_distinct(F.array(F.lit(ANY_SIDE), _lane("side"))))
     shown = (F.when(F.col(f"wants_{name}"), F.col(name)).alias(name) for name in OPTIONAL_FIELDS)
@@ -111,5 +121,6 @@ def _wants(field: str) -> Column:
 
 def _fetch(trades: DataFrame, pages: DataFrame, *more_keys: str) -> DataFrame:
     timed = trades.withColumn("at", F.unix_micros("time_utc")).drop("time_utc")
-    rows = fetch_pages(timed, pages, ["symbol", "exchange_name", *more_keys], ["trade_id"])
+    keys = ["symbol", "exchange_name", *more_keys]
+    rows = fetch_pages(timed, pages, keys, ["trade_id"], DAY, lambda needed: needed.distinct())
     return rows.withColumn("time_utc", F.timestamp_micros("at"))

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from takerflow.cli import build_parser, main
-from tests.rows import MIDNIGHT_S, bar, by_exchange, instant, rows_of, wall, write_tables
+from tests.rows import MIDNIGHT_S, bar, by_exchange, instant, rows_of, trade, wall, write_tables
 
 
 def parse(*words):
@@ -20,6 +20,28 @@ def test_a_request_is_answered_and_saved(spark, tmp_path):
     assert rows_of(spark.read.parquet(saved), "minute_kst") == [(wall(1),), (wall(0),)]
 
 
+def test_a_request_without_a_range_gets_the_newest_bars_as_json(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **by_exchange([bar(0, 1, None), bar(525_600, 0.5, 2)]))
+    main(["query_all_exchanges", data_dir, "--as-json", "--save", str(tmp_path / "all")])
+    main(["query_exchange", data_dir, "--as-json", "--save", str(tmp_path / "none")])
+    assert json.loads(spark.read.parquet(str(tmp_path / "all")).first().response) == [
+        ["bybit", "2025-03-01 00:00:00.000000", 0.5, 2, "2024-03-01 00:00:00.000000"],
+        ["bybit", "2024-03-01 00:00:00.000000", 1, None, "2024-03-01 00:00:00.000000"],
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "none"))) == [("[]",)]
+
+
+def test_pages_can_be_narrowed_to_a_market_and_to_fields(spark, tmp_path):
+    markets = [{}, {"symbol": "ETHUSD"}, {"exchange_name": "bitmex"}]
+    trades = [trade(n, instant(), "Buy", 1, **market) for n, market in enumerate(markets)]
+    data_dir = write_tables(tmp_path, trades=trades)
+    recent, queried = str(tmp_path / "recent"), str(tmp_path / "queried")
+    main(["recent_trades_page", data_dir, "--exchange=bybit", "--symbol=ETHUSD", "--save", recent])
+    main(["trades_page_query", data_dir, "--fields", "price", "--save", queried])
+    assert rows_of(spark.read.parquet(recent), "trade_id") == [(1,)]
+    assert rows_of(spark.read.parquet(queried)) == [("bitmex", "BTCUSD", 2, instant(), 100)]
+
+
 def test_a_time_without_a_zone_is_kst():
     options = parse("ingest_taker_volume", "data", "--strict", "--created-at", "2024-03-01T00:05")
     assert (options.strict, options.created_at, options.dedup) == (True, instant(5), "id")

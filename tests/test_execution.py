@@ -37,6 +37,17 @@ def test_a_single_request_reads_only_its_folders_and_shuffles_nothing(spark, tmp
     assert (steps(plan, "TakeOrderedAndProject"), steps(plan, "Exchange")) == (1, 0)
 
 
+def test_a_time_range_skips_the_folders_of_other_days(spark, tmp_path, explain):
+    BarStore(spark, str(tmp_path / "bars")).seed(stored_frame(spark, [bar(0, 1, 1)]))
+    plan = explain(stages.filter_time_range(spark, str(tmp_path), MIDNIGHT_S, MIDNIGHT_S))
+    assert re.search(r"PartitionFilters: .*day_kst#\d+ >= 2024-03-01.* <= 2024-03-01", plan)
+
+
+def test_the_exchange_dimension_is_broadcast_without_a_checkpoint(spark, sample_dir, explain):
+    plan = explain(stages.join_exchange_dim(spark, sample_dir))
+    assert (steps(plan, "BroadcastHashJoin"), steps(plan, "Scan ExistingRDD")) == (1, 0)
+
+
 def test_minute_sums_read_no_prices_and_aggregate_before_each_shuffle(spark, sample_dir, explain):
     plan = explain(archive_minute_sums(read_table(spark, sample_dir, "trades")))
     assert "price" not in plan

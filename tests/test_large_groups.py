@@ -7,12 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from takerflow.operators import joins, ordering
+from takerflow.operators import joins, ordering, paging
 from takerflow.operators.components import connected_components
 from takerflow.operators.gaps import find_gaps
 from takerflow.operators.numbering import number_rows
 from takerflow.operators.paging import fetch_pages
-from takerflow.streaming.state import thin_out
 from takerflow.workspace import materialize
 from tests.rows import bag_of, rows_of
 
@@ -70,13 +69,6 @@ def test_gaps_are_found_within_and_between_bitmaps(spark, either_join):
     assert sorted(rows_of(find_gaps(rows, ["key"]), "key", "first", "last")) == expected
 
 
-def test_thinning_leaves_one_copy_per_task_and_loses_no_key(rows):
-    keyed = rows.withColumn("look", F.when(F.col("weight") > 4, F.struct("weight")))
-    thinned = bag_of(thin_out(keyed, ["key", "look"]), "key", "look.weight")
-    assert set(thinned) == set(bag_of(keyed, "key", "look.weight"))
-    assert max(thinned.values()) == rows.rdd.getNumPartitions()
-
-
 def test_numbering_equals_sorting_each_group(rows, either_join):
     numbered = number_rows(rows, ["key"], ["at", "id"])
     expected = [(*row, n) for key in sorted(GROUPS) for n, row in enumerate(GROUPS[key], 1)]
@@ -129,14 +121,14 @@ def test_pages_equal_slices_of_the_sorted_rows(rows, either_join):
         ids = [row[2] for row in GROUPS.get(key, []) if row[1] in times]
         page = (ids[::-1] if newest_first else ids)[skip : skip + take]
         expected.update((request_id, n, row_id) for n, row_id in enumerate(page, 1))
-    pages = fetch_pages(rows, requests_frame(rows.sparkSession, requests), ["key"], ["id"])
+    pages = fetch_pages(rows, requests_frame(rows.sparkSession, requests), ["key"], ["id"], 25)
     assert bag_of(pages, "request_id", "row_no", "id") == expected
 
 
 def test_requests_for_one_page_are_shared_among_tasks(rows, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     requests = [(n, "hot", None, None, 0, 1, True) for n in range(2000)]
-    pages = fetch_pages(rows, requests_frame(rows.sparkSession, requests), ["key"], ["id"])
+    pages = fetch_pages(rows, requests_frame(rows.sparkSession, requests), ["key"], ["id"], 25)
     assert largest_share(pages) <= 0.5
 
 
@@ -146,3 +138,22 @@ def test_components_join_long_chains_and_large_stars(spark):
     links = spark.createDataFrame([*pairwise(chain), *star, (-2, -1), (-1, -2)], "a long, b long")
     expected = dict.fromkeys(chain, 100) | dict.fromkeys(range(900, 1100), 900) | {-2: -2, -1: -2}
     assert dict(rows_of(connected_components(links))) == expected
+
+
+def test_history_that_no_page_reaches_is_not_sorted(spark, monkeypatch):
+    sort_evenly, sorted_rows = paging.sort_evenly, []
+
+    def measured(*arguments, **options):
+        timeline = sort_evenly(*arguments, **options)
+        sorted_rows.append(timeline.count())
+        return timeline
+
+    monkeypatch.setattr(paging, "sort_evenly", measured)
+    requests = requests_frame(spark, [(1, "hot", None, None, 5, 20, True)])
+    for n_days in (5, 370):
+        days = spark.range(-10 * n_days, 0).selectExpr("'hot' AS key", "id AS at", "id")
+        copies = spark.range(1000).selectExpr("'hot'", "-1L", "-1L")
+        history = days.union(copies)
+        page = fetch_pages(history, requests, ["key"], ["id"], 10, lambda rows: rows.distinct())
+        assert sorted(rows_of(page, "row_no", "id")) == [(n, -5 - n) for n in range(1, 21)]
+    assert sorted_rows == [32, 32]

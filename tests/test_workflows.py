@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from takerflow.plans import archive, ingest, serving, stages, storage
+from takerflow.plans import archive, ingest, serving, stages, storage, streams
 from takerflow.schemas import BUY_VOLUME
 from tests.rows import bar, by_exchange, instant, page, poll, rows_of, trade, wall, write_tables
 
-BODY = page("bybit", [trade(1, instant(), "Buy", 7), trade(2, instant(), "Sell", 7)])
+TRADES = [trade(1, instant(), "Buy", 7), trade(2, instant(), "Sell", 7)]
+BODY = page("bybit", TRADES)
 
 
 @pytest.fixture
@@ -32,6 +33,13 @@ def test_landed_files_are_ingested_compacted_and_served(spark, tmp_path):
     assert served(spark, folder) == [(wall(), 7)]
 
 
+@pytest.mark.parametrize("job", [archive.backfill_taker_volume, streams.stream_ingest_taker_volume])
+def test_backfilled_and_streamed_bars_are_served(narrow, tmp_path, job):
+    data_dir = write_tables(tmp_path / "data", trades=TRADES, payloads=[poll(1, "bybit", BODY)])
+    job(narrow, data_dir, str(tmp_path / "out"))
+    assert served(narrow, tmp_path / "out") == [(wall(), 7)]
+
+
 def test_archived_responses_are_replayed(spark, data_dir, tmp_path):
     folder = str(tmp_path / "out")
     ingest.archive_payloads(spark, data_dir, folder)
