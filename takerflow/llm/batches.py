@@ -18,7 +18,7 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The batches cut to about ``limit`` bytes of a column without nulls, to bound working memory."""
+    """The batches cut to about ``limit`` bytes of a column without nulls, to bound memory."""
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]

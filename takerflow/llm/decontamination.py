@@ -1,12 +1,12 @@
 """Finding test items in training documents: BM25 retrieval, then a check of the overlap.
 
-The items are indexed, and every passage of every document is a query. Passages overlap by half, and a
-long item is indexed in parts of at most half a passage, so a copied part always lies within one
+The items are indexed, and every passage of every document is a query. Passages overlap by half, and
+a long item is indexed in parts of at most half a passage, so a copied part always lies within one
 passage. A score is given as a share of what the part itself would score, which lets one threshold
 serve all items. Retrieval ignores word order; the check that follows is on word n-grams.
 
-The index goes to the documents, which are never shuffled. A benchmark too large for one broadcast is
-cut into shards, each of which takes a pass over the documents.
+The index goes to the documents, which are never shuffled. A benchmark too large for one broadcast
+is cut into shards, each of which takes a pass over the documents.
 """
 
 from collections import defaultdict
@@ -69,14 +69,14 @@ def find_contamination(
     """A row for each document and test item that it holds.
 
     Words are runs of letters and digits, in any case. Null and empty texts hold nothing, an item
-    without words is never found, and texts and items of any length are searched whole. Repeated rows
-    on either side give one result, ids may be null, and other columns are ignored. No documents or no
-    items give no rows.
+    without words is never found, and texts and items of any length are searched whole. Repeated
+    rows on either side give one result, ids may be null, and other columns are ignored. No
+    documents or no items give no rows.
 
     Args:
         docs: The documents.
-        items: ``item_id`` with ``question`` and ``answer``, or else with a ``text``, whose last third
-            then stands for the answer.
+        items: ``item_id`` with ``question`` and ``answer``, or else with a ``text``, whose last
+            third then stands for the answer.
         criteria: What counts as holding an item.
         shard_bytes: About the most item text to broadcast at once. It changes no result.
 
@@ -192,7 +192,7 @@ def _postings(items: DataFrame, part_words: int) -> DataFrame:
 
 
 def _build_shard(items: pa.Table, postings: pa.Table, criteria: Criteria) -> _Shard:
-    postings = postings.sort_by([("item", "ascending"), ("part", "ascending"), ("term", "ascending")])
+    postings = postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
     opens = changes(postings["item"].to_numpy()) | changes(postings["part"].to_numpy())
     entries, weights = np.cumsum(opens) - 1, postings["weight"].to_numpy()
     shares = weights / np.bincount(entries, weights)[entries]
@@ -213,7 +213,8 @@ def _search(
         words, bounds = _words(batch["text"])
         rows, starts, ends = _passages(bounds, criteria.part_words)
         retrieved = defaultdict(dict)
-        for passage, entry, score in shard.index.search(*_queries(words, starts, ends, shard.terms)):
+        queries = _queries(words, starts, ends, shard.terms)
+        for passage, entry, score in shard.index.search(*queries):
             scores = retrieved[rows[passage], shard.item_of_entry[entry]]
             scores[passage] = max(score, scores.get(passage, 0.0))
 

@@ -32,7 +32,7 @@ def keyed(docs: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unpacked(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
-    """The columns of ``row`` again, with the given ones added or put in place of their namesakes."""
+    """The columns of ``row`` again, with the given ones added or in place of their namesakes."""
     row = F.col("row")
     for name, column in ({name: F.col(name) for name in names} | columns).items():
         row = row.withField(name, column)

@@ -23,9 +23,9 @@ SEGMENTS = 3
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and keys, such that fingerprints within the distance have a key in common.
 
-    A key has a codeword index for each segment. With fewer differing bits than segments, one segment
-    must be equal in both fingerprints. Each is tried in that role, and enters the key with all its
-    bits, which makes chance meetings far rarer.
+    A key has a codeword index for each segment. With fewer differing bits than segments, one
+    segment must be equal in both fingerprints. Each is tried in that role, and enters the key with
+    all its bits, which makes chance meetings far rarer.
     """
     bits = fingerprints.view(np.uint64)
     segments = [(bits >> i * WORD_BITS & 2**WORD_BITS - 1).view(np.int64) for i in range(SEGMENTS)]
@@ -38,8 +38,8 @@ def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray,
             if sum(slacks) == halfway:
                 keys = prefix[:, None]
                 for segment, slack in zip(fuzzy, slacks):
-                    joined = keys[:, :, None] << INDEX_BITS | nearby_indices(segment, slack)[:, None]
-                    keys = joined.reshape(len(bits), -1)
+                    indices = nearby_indices(segment, slack)[:, None]
+                    keys = (keys[:, :, None] << INDEX_BITS | indices).reshape(len(bits), -1)
                 columns.append(keys)
     keys = np.sort(np.hstack(columns))
     distinct = np.diff(keys, prepend=-1) != 0
@@ -55,7 +55,8 @@ def nearby_indices(words: np.ndarray, slack: int) -> np.ndarray:
 def bit_masks(width: int, most_bits: int) -> np.ndarray:
     """All numbers of a width that have at most so many bits set, those with fewer first."""
     choices = (chosen for n in range(most_bits + 1) for chosen in combinations(range(width), n))
-    return np.array([sum(1 << bit for bit in chosen) for chosen in choices], np.uint64).view(np.int64)
+    masks = [sum(1 << bit for bit in chosen) for chosen in choices]
+    return np.array(masks, np.uint64).view(np.int64)
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:

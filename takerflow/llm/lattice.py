@@ -4,6 +4,7 @@ Words are UTF-8 bytes after a space, which marks their start. Every single byte
 word has a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,7 +26,7 @@ _BETWEEN = 0xFF
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A trie of pieces. Node ``i + 1`` is reached by ``edges[i]``: 256 times its parent plus a byte.
+    """A trie of pieces. ``edges[i]`` leads to node ``i + 1``: 256 times its parent plus a byte.
 
     ``log_probs`` has each node's natural log probability, or minus infinity where no piece ends.
     ``log_end`` is that of the end of a text.
@@ -39,14 +40,14 @@ class Vocabulary:
         """The same pieces, with probabilities in proportion to the weights of the nodes."""
         total = weights.sum() + end_weight
         with np.errstate(divide="ignore"):
-            return Vocabulary(self.edges, np.log(weights / total), np.log(end_weight / total).item())
+            return Vocabulary(self.edges, np.log(weights / total), math.log(end_weight / total))
 
 
 def load_vocabulary(model_file: str | Path) -> Vocabulary:
     """The pieces and scores of a SentencePiece model.
 
-    A unigram model's scores are log probabilities, and are taken as such. A BPE model's only rank its
-    pieces, so they are turned into probabilities by Zipf's law.
+    A unigram model's scores are log probabilities, and are taken as such. A BPE model's only rank
+    its pieces, so they are turned into probabilities by Zipf's law.
     """
     model = SentencePieceProcessor(model_file=str(model_file))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -59,7 +60,7 @@ def load_vocabulary(model_file: str | Path) -> Vocabulary:
 
 
 def vocabulary_of(weights: dict[bytes, float]) -> Vocabulary:
-    """The vocabulary of weighted pieces. Missing bytes, and the end, weigh as much as the rarest."""
+    """The vocabulary of weighted pieces. Missing bytes and the end weigh as the rarest does."""
     least = min(weights.values())
     weights = {bytes([byte]): least for byte in range(_BETWEEN)} | weights
     prefixes = {piece[:length] for piece in weights for length in range(len(piece) + 1)}

@@ -1,9 +1,9 @@
 """Scoring documents by their likelihood under a subword lattice, beside a word-count baseline.
 
-No piece reaches across white space, so a document's probability over all segmentations is the product
-of its words'. The corpus is therefore reduced to its distinct words, each word's lattice is summed
-once, and the documents add up what their words scored. Common words, of which there can only be so
-many, are looked up in a broadcast. The others are joined, and none of those is a crowded key.
+No piece reaches across white space, so a document's probability over all segmentations is the
+product of its words'. The corpus is therefore reduced to its distinct words, each word's lattice is
+summed once, and the documents add up what their words scored. Common words, of which there can only
+be so many, are looked up in a broadcast. The others are joined, and none of those is a crowded key.
 """
 
 import math
@@ -44,20 +44,20 @@ def score_documents(
     """The log10 probability of each row's text under two models.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end.
-    ``score`` sums over all ways to cut the words into the vocabulary's pieces. ``base_score`` gives a
-    token ``(c + 0.1) / (N + 0.1 * (V + 1))`` if training has it ``c`` times among ``N`` tokens, of
-    which ``V`` differ.
+    ``score`` sums over all ways to cut the words into the vocabulary's pieces. ``base_score`` gives
+    a token ``(c + 0.1) / (N + 0.1 * (V + 1))`` if training has it ``c`` times among ``N`` tokens,
+    of which ``V`` differ.
 
     A null or empty text is the end alone, and texts and words of any length are scored whole. A
-    repeated row is learned from and scored each time, and ids may be null. Other columns are ignored.
-    No documents give no rows; without training rows the vocabulary's own scores apply.
+    repeated row is learned from and scored each time, and ids may be null. Other columns are
+    ignored. No documents give no rows; without training rows the vocabulary's own scores apply.
 
     Args:
         docs: The documents.
         vocabulary: The pieces, with their existing scores.
         training: True for the rows to learn from. The others, null included, are ``held_out``.
-        adapt_steps: How many times to fit the pieces' scores to their expected counts in all training
-            words. The pieces never change, and with 0 neither do the scores.
+        adapt_steps: How many times to fit the pieces' scores to their expected counts in all
+            training words. The pieces never change, and with 0 neither do the scores.
         prior_pieces: In fitting, the existing scores count as so many observed pieces.
         common_words: The most words to broadcast. It bounds memory and changes no result.
 

@@ -1,8 +1,8 @@
 """Training sequences without padding, by cutting documents into lengths that are powers of two.
 
-A document of 4,400 tokens becomes sequences of 2,048, 2,048, 256, 32 and 16. Sequences of one length
-form a bucket, and a batch is drawn from one bucket, so nothing is padded and no sequence crosses
-documents (Pouransari et al., "Dataset Decomposition", 2024).
+A document of 4,400 tokens becomes sequences of 2,048, 2,048, 256, 32 and 16. Sequences of one
+length form a bucket, and a batch is drawn from one bucket, so nothing is padded and no sequence
+crosses documents (Pouransari et al., "Dataset Decomposition", 2024).
 
 The tokens are never shuffled: each task numbers its own sequences, and only the tasks' counts are
 exchanged to turn those numbers into places in the buckets.
@@ -50,9 +50,10 @@ def decompose(
         batch_tokens: The number of tokens in a full batch, a multiple of that length.
 
     Returns:
-        A row per sequence: ``doc_id``, ``doc_tokens``, the ``start`` among these, ``length`` and the
-        ``ids`` as little-endian 32-bit integers. ``sequence_id`` counts from 0 through the buckets,
-        longest first, and within each in the order of the input. ``batch_no`` counts per bucket.
+        A row per sequence: ``doc_id``, ``doc_tokens``, the ``start`` among these, ``length`` and
+        the ``ids`` as little-endian 32-bit integers. ``sequence_id`` counts from 0 through the
+        buckets, longest first, and within each in the order of the input. ``batch_no`` counts per
+        bucket.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
@@ -85,7 +86,7 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
 
 
 def _sequences_before(pieces: DataFrame) -> DataFrame:
-    """Per bucket and task, the sequences in longer buckets and those of earlier tasks in its own."""
+    """Per bucket and task, the sequences in longer buckets and in its own from earlier tasks."""
     counts = pieces.groupBy("length", "task").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     longer = F.sum("count").over(Window.orderBy(F.desc("length"))) - F.col("count")

@@ -1,9 +1,10 @@
 """Replacing personal data by pseudonyms of the same format.
 
 A value that passes its format's checks is numbered among all values of that format, and the number
-is permuted by a keyed Feistel network. So a card number becomes another valid card number, and a date
-another date. A pseudonym depends on nothing but the value and the key: equal values stay linked
-across documents, tasks and runs without any shuffle or table, and different ones stay different.
+is permuted by a keyed Feistel network. So a card number becomes another valid card number, and a
+date another date. A pseudonym depends on nothing but the value and the key: equal values stay
+linked across documents, tasks and runs without any shuffle or table, and different ones stay
+different.
 """
 
 import math
@@ -123,7 +124,7 @@ def _ipv4(value: str, permute: Permute) -> str | None:
 
 
 def _phone(value: str, permute: Permute) -> str | None:
-    """A North American number has one pseudonym with or without +1. Others keep two first digits."""
+    """A North American number is the same with or without +1. Others keep two first digits."""
     digits = re.sub("[^0-9]", "", value)
     if value.startswith("+") and not value.startswith("+1"):
         rest = _permute_characters(f"phone {digits[:2]}", digits[2:], permute)

@@ -80,7 +80,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the pages, and read back what each record says. The archive stays if given a folder."""
+    """Archive the pages, and read back what each record says. Only an ``output_dir`` is kept."""
     folder = output_dir or scratch_folder(spark)
     write_archive(read_pages(spark, data_dir), folder)
     return read_archive(spark, folder).select(
@@ -102,7 +102,7 @@ def packed_sequences(
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Sequences of up to 2,048 ids. Each is one piece of a document, whose ``offset`` there is 0."""
+    """Sequences of up to 2,048 ids. Each is one piece of a document, so its ``offset`` is 0."""
     return decompose(docs, _tokenizer_file(tokenizer_dir, TOKENIZER), end_id=END_ID).select(
         "doc_id",
         "start",

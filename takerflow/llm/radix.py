@@ -33,12 +33,14 @@ def anchored_runs(text: bytes, window: int, anchor: int) -> tuple[np.ndarray, ..
     return starts, n_windows, anchors[runs], n_places
 
 
-def in_equal_groups(text: bytes, suffixes: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
+def in_equal_groups(
+    text: bytes, suffixes: np.ndarray, buckets: np.ndarray, depth: int
+) -> np.ndarray:
     """The suffixes whose first ``depth`` bytes another suffix of their bucket has too.
 
-    This is a most-significant-digit radix sort that stops at the depth. Every pass orders each group
-    by its next digit, and splits it where the digit changes. A suffix that is alone in its group is
-    in its final place, and takes no further part.
+    This is a most-significant-digit radix sort that stops at the depth. Every pass orders each
+    group by its next digit, and splits it where the digit changes. A suffix that is alone in its
+    group is in its final place, and takes no further part.
 
     Args:
         text: The bytes that the suffixes lie in.

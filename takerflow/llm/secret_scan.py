@@ -2,8 +2,8 @@
 
 Random keys use their alphabet more evenly than words do. Every long run of key characters is a
 candidate, and is held to the threshold of its character class. A window slides over it: each step
-changes two character counts, and the entropy follows from those two changes alone. Everything is done
-by Spark's own functions, in one pass and without a shuffle.
+changes two character counts, and the entropy follows from those two changes alone. Everything is
+done by Spark's own functions, in one pass and without a shuffle.
 """
 
 import math
@@ -80,15 +80,16 @@ def scan_secrets(
 ) -> DataFrame:
     """The rows with ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each one found.
 
-    Places count code points. Spans are ordered by start and then as in ``KINDS``; those of different
-    kinds may overlap. Each row is scanned whole and on its own, so repeated rows get the same result.
-    A null or empty text has no secrets, and no documents give no rows.
+    Places count code points. Spans are ordered by start and then as in ``KINDS``; those of
+    different kinds may overlap. Each row is scanned whole and on its own, so repeated rows get the
+    same result. A null or empty text has no secrets, and no documents give no rows.
 
     Args:
         docs: Rows with a ``text``.
         window: The number of characters whose entropy is measured, and the shortest candidate.
         classes: The thresholds, which must suit the window.
-        allowed: A candidate in which one of these patterns is found is not reported for its entropy.
+        allowed: A candidate in which one of these patterns is found is not reported for its
+            entropy.
     """
 
     def scan(text: Column) -> Column:
@@ -147,8 +148,8 @@ def random_stretches(candidate: Column, window: int, min_bits: Column) -> Column
         )
         return F.aggregate(indices(F.size(codes)), empty, step).spans
 
-    characters = F.split(candidate, "")
-    return let(F.transform(characters, lambda char: F.instr(F.lit(KEY_CHARACTERS), char) - 1), slide)
+    characters, alphabet = F.split(candidate, ""), F.lit(KEY_CHARACTERS)
+    return let(F.transform(characters, lambda char: F.instr(alphabet, char) - 1), slide)
 
 
 def _rule_spans(text: Column, rule: Rule) -> Column:

@@ -31,8 +31,8 @@ SHINGLES_AT_ONCE = 50_000
 def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Each row's ``doc_id``, 64-bit ``fingerprint`` and ``component_id``.
 
-    Documents are linked when their fingerprints differ in at most ``max_distance`` bits, from 0 to 4.
-    The component is the smallest id that links lead to, or null if none of the group has an id.
+    Documents are linked when their fingerprints differ in at most ``max_distance`` bits, from 0 to
+    4. The component is the smallest id that links lead to, or null if none of the group has an id.
 
     Null and empty texts have the fingerprint 0, which links like any other. Texts of any length are
     read whole, a repeated row is repeated in the result, and no documents give no rows.

@@ -1,17 +1,18 @@
 """Removing every long byte string that the corpus holds twice, by a depth-limited suffix sort.
 
 Suffixes only have to be ordered through the first ``min_bytes`` bytes, their *window*: the groups
-that are still equal there are exactly the repeated windows. A row per suffix would be many times the
-corpus, so suffixes travel in *runs* of neighbours that share their bytes:
+that are still equal there are exactly the repeated windows. A row per suffix would be many times
+the corpus, so suffixes travel in *runs* of neighbours that share their bytes:
 
 1. Each window gets an anchor that follows from its content. Equal windows have the same, and so do
    long runs of neighbouring windows. Only the runs' anchors are shuffled, and counted.
 2. A run whose anchor occurs once holds no repeat. The others fetch their bytes; copies are merged.
 3. The runs of an anchor meet in a bucket, whose suffixes are radix sorted by their actual bytes.
 
-A passage that very many documents share makes a bucket too large for a task. The runs of such buckets
-go through the same steps again with longer anchors, which part them; an anchor as long as the window
-leaves only copies. Hashes decide where windows meet, and the sort whether they are equal.
+A passage that very many documents share makes a bucket too large for a task. The runs of such
+buckets go through the same steps again with longer anchors, which part them; an anchor as long as
+the window leaves only copies. Hashes decide where windows meet, and the sort whether they are
+equal.
 """
 
 from collections.abc import Iterator, Sequence
@@ -180,7 +181,7 @@ def _find_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _repeats_in_runs(runs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The stretches of windows that are in an equal group, or in a run of which there are copies."""
+    """The stretches of windows that are in an equal group, or in a run that has copies."""
     lengths = pc.binary_length(runs["text"]).to_numpy()
     # A spare byte after each run keeps the windows of two runs from being neighbours.
     text, firsts = b" ".join(runs["text"].to_pylist()), offsets(lengths + 1)[:-1]

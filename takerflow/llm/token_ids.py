@@ -1,7 +1,7 @@
 """Turning batches of texts into token ids with a ``tokenizers`` file.
 
-A tokenizer that drops white space gives a word the same ids wherever it stands, so each distinct word
-needs encoding only once. That is many times faster than encoding whole texts.
+A tokenizer that drops white space gives a word the same ids wherever it stands, so each distinct
+word needs encoding only once. That is many times faster than encoding whole texts.
 """
 
 from itertools import batched, chain

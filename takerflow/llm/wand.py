@@ -1,8 +1,9 @@
 """Threshold retrieval from an inverted index by block-max WAND (Ding and Suel, 2011).
 
-Every posting list is cut at the same entry numbers, and each block knows its largest weight. A query
-skips the blocks whose maxima can't add up to the threshold. In the others its cursors move from pivot
-to pivot, with the block's maxima as their bounds. All queries of a batch take each step together.
+Every posting list is cut at the same entry numbers, and each block knows its largest weight. A
+query skips the blocks whose maxima can't add up to the threshold. In the others its cursors move
+from pivot to pivot, with the block's maxima as their bounds. All queries of a batch take each step
+together.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,9 @@ _SLACK = 1e-9
 class BlockMaxIndex:
     """Finds all entries whose weights for a query's terms add up to at least the threshold."""
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, threshold: float):
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, threshold: float
+    ):
         """Index postings, given as term and entry numbers from 0 with positive weights."""
         self._threshold = threshold - _SLACK
         self._n_blocks = entries.max() // BLOCK_ENTRIES + 1
@@ -34,13 +37,14 @@ class BlockMaxIndex:
         self._weights = weights
 
         firsts = run_starts(self._postings[:-1] // BLOCK_ENTRIES)
-        self._maxima = np.repeat(np.maximum.reduceat(weights, firsts), np.diff(firsts, append=len(terms)))
+        block_sizes = np.diff(firsts, append=len(terms))
+        self._maxima = np.repeat(np.maximum.reduceat(weights, firsts), block_sizes)
 
         # Frequent terms are in every block, so following them would visit all blocks for any query.
         # Their weights are light, and are granted to each block in advance instead.
         by_weight = np.lexsort((weights, entries))
-        light = np.empty(len(weights), bool)
-        light[by_weight] = _running_sums(weights[by_weight], entries[by_weight]) <= LIGHT_SHARE * threshold
+        with_lighter = _running_sums(weights[by_weight], entries[by_weight])[np.argsort(by_weight)]
+        light = with_lighter <= LIGHT_SHARE * threshold
         granted = np.bincount(entries[light], weights[light], self._span)
         self._granted = granted.reshape(-1, BLOCK_ENTRIES).max(axis=1)
         heavy_maxima = np.maximum.reduceat(np.where(light, 0.0, weights), firsts)

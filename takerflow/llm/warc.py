@@ -1,10 +1,12 @@
 """Archiving web pages as WARC files whose records share a Zstandard dictionary.
 
 Records are compressed one by one, so that each can be read alone. What they have in common, such as
-headers and markup, would be lost to that; a dictionary built from the records themselves wins it back.
+headers and markup, would be lost to that; a dictionary built from the records themselves wins it
+back.
 
 Every task writes its own files, under names that no other attempt uses. Only the files in the
-archive's index belong to it, and Spark commits the index, so a lost executor leaves nothing half done.
+archive's index belong to it, and Spark commits the index, so a lost executor leaves nothing half
+done.
 """
 
 import uuid
@@ -63,9 +65,10 @@ def write_archive(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return the index.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is the
-    response, and the others revisit it. Rows that tie for that id are all responses, as are those of
-    a group without any id. Null html is an empty payload, and a null URL becomes ``about:blank``.
-    Payloads of any size are written whole, other columns are ignored, and no pages give no files.
+    response, and the others revisit it. Rows that tie for that id are all responses, as are those
+    of a group without any id. Null html is an empty payload, and a null URL becomes
+    ``about:blank``. Payloads of any size are written whole, other columns are ignored, and no pages
+    give no files.
 
     Args:
         pages: The pages.
