@@ -32,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that lose all words that way."""
+    """Remove the lines that repeat an earlier one, and the documents that this empties."""
     changed = F.col("n_exact_lines") + F.col("n_near_lines") > 0
     kept = dedup_lines(docs.select(COLUMNS)).where(~changed | F.col("text").rlike(WORD))
     return _recounted(kept, changed)
@@ -65,8 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the last one's sequences.
 
-    Every stage ignores extra columns, treats nulls, ties and repeated rows as its operator does, and
-    makes no rows of none. Without an ``output_dir``, the results go when the application ends.
+    Every stage ignores extra columns, treats nulls, ties and repeated rows as its operator does,
+    and makes no rows of none. Without an ``output_dir``, the results go when the application ends.
     """
     files = Files(spark, output_dir or scratch_folder(spark))
     docs = read_documents(spark, sf_dir)
