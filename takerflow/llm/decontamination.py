@@ -49,14 +49,14 @@ class Criteria:
         ngram: A word of an item overlaps if it is in a run of so many that a retrieving passage has
             too. A shorter question or answer must be there whole.
         min_overlap: The share of words that must overlap, in both the question and the answer,
-        min_lone_words: or in just one of them, if that makes at least so many words.
+        enough_words: unless at least so many words of the item overlap, wherever they stand.
     """
 
-    part_words: int = 64
+    part_words: int = 32
     min_score: float = 0.4
     ngram: int = 5
     min_overlap: float = 0.5
-    min_lone_words: int = 13
+    enough_words: int = 13
 
     def __post_init__(self) -> None:
         if min(self.part_words, self.ngram) < 1 or not 0 < self.min_score <= 1:
@@ -251,13 +251,14 @@ def _queries(
 
 def _verify(item: dict, passages: list[pa.Array], criteria: Criteria) -> dict[str, float]:
     """The overlap of the item's question and answer with the passages, or nothing if too small."""
-    overlaps, lone = {}, False
+    overlaps, total = {}, 0
     for field in ("question", "answer"):
         if words := item[field]:
             covered = _covered_words(words, passages, min(criteria.ngram, len(words)))
             overlaps[f"{field}_overlap"] = covered / len(words)
-            lone |= covered >= max(criteria.min_lone_words, criteria.min_overlap * len(words))
-    return overlaps if lone or min(overlaps.values()) >= criteria.min_overlap else {}
+            total += covered
+    held = min(overlaps.values()) >= criteria.min_overlap or total >= criteria.enough_words
+    return overlaps if held else {}
 
 
 def _covered_words(words: list[str], passages: list[pa.Array], n: int) -> int:
