@@ -25,6 +25,7 @@ from takerflow.llm.frames import packed, supply_library, unpacked
 Permute = Callable[[str, int, int], int]
 
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+AREA_CODES = range(200, 1000)
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that social security numbers are issued from.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -130,7 +131,10 @@ def _phone(value: str, permute: Permute) -> str | None:
         rest = _permute_characters(f"phone {digits[:2]}", digits[2:], permute)
         return _laid_out_like(value, digits[:2] + rest)
     area, number = int(digits[-10:-7]), int(digits[-7:])
-    parts = _permute_parts("phone", [area, number], [range(200, 1000), range(10**7)], permute)
+    # What begins like a phone number is one even with a mistyped area code, and gets another such.
+    mistyped = area not in AREA_CODES and value[0] in "+("
+    areas = range(AREA_CODES.start) if mistyped else AREA_CODES
+    parts = _permute_parts("phone", [area, number], [areas, range(10**7)], permute)
     return parts and _laid_out_like(value, digits[:-10] + "{:03}{:07}".format(*parts))
 
 

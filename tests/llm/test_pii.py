@@ -18,7 +18,7 @@ VALUES = {
     "ssn": ["078-05-1120"],
     "date": ["2024-02-29", "31.12.1999", "07/04/1976"],
     "ipv4": ["192.0.2.17", "10.255.100.0"],
-    "phone": ["+1 (826) 555-0181", "212-555-0147", "+44 20 7946 0958"],
+    "phone": ["+1 (826) 555-0181", "212-555-0147", "(139) 555-0166", "+44 20 7946 0958"],
 }
 
 
@@ -72,6 +72,7 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
 def test_what_fails_its_check_stays(spark):
     texts = ["4111111111111112", "2023-02-29", "256.1.1.1", "1.2.3.4.5", "01.2.3.4", "666-12-3456"]
     texts += ["DE88370400440532013000", "x4111111111111111", "CC BY-NC 4.0", "a@b", "٢٠٢٤-٠٢-٢٩"]
+    texts += ["100 250 1000"]
     assert pseudonyms(spark, texts) == texts
 
 

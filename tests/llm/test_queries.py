@@ -26,7 +26,11 @@ def corpus_dir(samples):
 
 @pytest.fixture(scope="module")
 def docs(corpus_dir):
-    rows = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    return docs_in(corpus_dir)
+
+
+def docs_in(folder: str) -> list[tuple[int, str]]:
+    rows = pq.read_table(f"{folder}/documents.parquet").to_pylist()
     return sorted((row["doc_id"], row["text"]) for row in rows)
 
 
@@ -78,9 +82,9 @@ def test_packed_sequences(spark, corpus_dir, docs, tokenizer_dir):
     assert {row.offset for row in rows} == {0}
 
 
-def test_secret_spans(spark, corpus_dir, docs):
-    rows = queries.secret_spans(spark, corpus_dir).orderBy("doc_id").collect()
-    for (doc_id, text), row in zip(docs, rows, strict=True):
+def test_secret_spans(spark, sample_dir):
+    rows = queries.secret_spans(spark, sample_dir).orderBy("doc_id").collect()
+    for (doc_id, text), row in zip(docs_in(sample_dir), rows, strict=True):
         spans = by_patterns(text)
         listed, kinds = ["{}:{}:{}".format(*span) for span in spans], Counter(s[0] for s in spans)
         assert row[:4] == (doc_id, kinds["assign"], kinds["access"], kinds["hex"])
