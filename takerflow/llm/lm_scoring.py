@@ -3,7 +3,7 @@
 No piece reaches across white space, so a document's probability over all segmentations is the
 product of its words'. The corpus is therefore reduced to its distinct words, each word's lattice is
 summed once, and the documents add up what their words scored. Common words, of which there can only
-be so many, are looked up in a broadcast. The others are joined, and none of those is a crowded key.
+be so many, are looked up in a broadcast. The others are joined.
 """
 
 import math

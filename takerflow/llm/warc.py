@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from takerflow.llm import warc_format
-from takerflow.llm.batches import text_slices
+from takerflow.llm.batches import SLICE_BYTES, text_slices
 from takerflow.llm.expressions import or_empty
 from takerflow.llm.frames import stored, supply_library
 from takerflow.sources.files import Files
@@ -33,7 +33,7 @@ from takerflow.workspace import spread_out
 SAMPLE_PAYLOAD_BYTES = 16 << 10
 LEAST_SAMPLES = 8
 SAMPLE_BYTES_PER_DICTIONARY_BYTE = 8
-RECORDS_PER_BATCH = 256
+RECORDS_PER_BATCH = 1000
 
 INDEX = pa.schema(
     {"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -193,4 +193,12 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(part, schema) for part in batched(rows, RECORDS_PER_BATCH))
+    """Batches of a bounded number of rows, and of bytes of ``payload``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("payload") or b"")
+        if len(held) == RECORDS_PER_BATCH or size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
