@@ -75,7 +75,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to {LARGEST_DISTANCE}")
     supply_library(fingerprints.sparkSession)
     return (
-        spread_out(fingerprints.select("fingerprint").distinct(), "fingerprint")
+        spread_out(fingerprints.select("fingerprint").distinct())
         .mapInArrow(partial(_emit_keys, max_distance), "key bigint, fingerprint bigint")
         .repartition("key")
         .sortWithinPartitions("key", "fingerprint")
