@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from takerflow.models import next_minute, sides
+from takerflow.operators import ordering
 from takerflow.operators.versions import current_bars
 from takerflow.plans import models
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET
@@ -96,7 +97,7 @@ def test_every_bar_that_follows_a_bar_is_scored_from_earlier_bars_only(
 
 
 def test_all_other_sides_are_inferred_without_looking_at_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sides, "CROWDED_HOUR_ROWS", 1000)
+    monkeypatch.setattr(ordering, "NUMBERS_PER_BLOCK", 100)
     trades = awkward_tables()["trades"]
     hidden = [row | {"side": None} if row["time_utc"] >= instant() else row for row in trades]
     seen, blind = (
