@@ -1,9 +1,9 @@
 """Removing lines that repeat an earlier line, exactly or nearly, by a deletion-neighbourhood join.
 
-An edit inserts, deletes or replaces one word. Two lines within ``k`` edits become equal when at most
-``k`` words are deleted from each (Bocek et al., "Fast Similarity Search in Large Dictionaries",
-2007). So lines emit all such variants as hashes, equal variants are joined, and the edit distance of
-the lines that meet is verified.
+An edit inserts, deletes or replaces one word. Two lines within ``k`` edits become equal when at
+most ``k`` words are deleted from each (Bocek et al., "Fast Similarity Search in Large
+Dictionaries", 2007). So lines emit all such variants as hashes, equal variants are joined, and the
+edit distance of the lines that meet is verified.
 
 A line has at least as many variants as words. Two exact steps keep most lines from needing any:
 copies are merged first, and a line that shares none of its ``k + 1`` segments with another can have
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.llm.expressions import fields, indices, let, lines, running, without_lines, words
-from takerflow.llm.frames import DOC, keyed, stored, unpacked
+from takerflow.llm.frames import DOC, keyed, stored, stored_lists, unpacked
 from takerflow.sources.tables import union_all
 
 PLACE = [*DOC, "line_no"]
@@ -25,8 +25,8 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int | None =
     """Take every line out of ``text`` that is within ``max_edits`` word edits of an earlier line.
 
     Lines are judged on the input, so the earlier line may itself be removed. Earlier means in a
-    document with a smaller id, or further up in the same one. Documents without an id come last, and
-    different texts with one id are ordered by their hashes. Repeated rows get the same result.
+    document with a smaller id, or further up in the same one. Documents without an id come last,
+    and different texts with one id are ordered by their hashes. Repeated rows get the same result.
 
     Case and punctuation count, spacing does not, and blank lines always stay. Null and empty texts
     stay as they are, lines of any length are compared whole, and no documents give no rows.
@@ -56,7 +56,7 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int | None =
     copies = hashed.join(firsts.where("copies > 1").select("content", "first"), "content")
     exact = copies.where(F.struct(*PLACE) != F.col("first"))
     near = _near_repeats(stored(_suspects(rows, firsts)), max_edits)
-    removed = stored(
+    removed = stored_lists(
         union_all(
             found.select(*DOC, F.col("line_no").alias(kind))
             for kind, found in (("exact", exact), ("near", near))
@@ -133,17 +133,19 @@ def _segment_keys(line: Column, max_edits: int, min_words: int) -> Column:
 
 
 def _suspects(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The distinct lines that share a segment, as text, with a ``rank`` that follows their order."""
+    """The distinct lines that share a segment, as text, with a ``rank`` in their order."""
     segments = firsts.select("first.*", F.explode("segments").alias("segment"))
     shared = stored(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    wanted = stored(
+    wanted = stored_lists(
         segments.join(shared, "segment", "left_semi")
         .groupBy(*DOC)
         .agg(F.collect_set("line_no").alias("line_nos"))
     )
 
     def pick(parts: Column) -> Column:
-        return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), parts[n].alias("raw")))
+        return F.transform(
+            "line_nos", lambda n: F.struct(n.alias("line_no"), parts[n].alias("raw"))
+        )
 
     return (
         rows.join(wanted, DOC)
@@ -186,8 +188,9 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The hash of every way to delete up to ``max_edits`` words of a line, and the ``gaps`` left.
 
-    A gap is the number of words kept before it, times ``max_edits``, plus the number of words deleted
-    just before. Two lines need one edit for each gap that either has: where both do, a replacement.
+    A gap is the number of words kept before it, times ``max_edits``, plus the number of words
+    deleted just before. Two lines need one edit for each gap that either has: where both do, a
+    replacement.
     """
     hashes, gaps, at = F.col("hashes"), F.col("gaps"), F.col("at")
     last_gap = F.coalesce(F.array_max(gaps), F.lit(-1))
