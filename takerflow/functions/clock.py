@@ -14,7 +14,8 @@ from takerflow.functions import ColumnOrName, as_column
 from takerflow.functions.numbers import floor_div
 
 # Lengths of time, in microseconds.
-SECOND = 1_000_000
+MILLISECOND = 1_000
+SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -115,18 +116,18 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return F.when(as_column(seconds).isNotNull(), F.timestamp_seconds(clamped))
 
 
-def parse_epoch_millis(text: ColumnOrName) -> Column:
-    """Whole epoch milliseconds as an instant, cut down to the second; null if unreadable."""
+def parse_epoch_millis(text: ColumnOrName, resolution: int = SECOND) -> Column:
+    """Whole epoch milliseconds as an instant, cut down to ``resolution``; null if unreadable."""
     millis = as_column(text).try_cast("bigint")
     on_calendar = millis.between(FIRST_SECOND * 1000, LAST_SECOND * 1000)
-    return F.when(on_calendar, F.timestamp_millis(_floor(millis, 1000)))
+    return F.when(on_calendar, F.timestamp_millis(_floor(millis, resolution // MILLISECOND)))
 
 
-def parse_iso_instant(text: ColumnOrName) -> Column:
-    """ISO text with 0 to 6 fraction digits and ``Z``, cut down to the second; else null."""
+def parse_iso_instant(text: ColumnOrName, resolution: int = SECOND) -> Column:
+    """ISO text with 0 to 6 fraction digits and ``Z``, cut down to ``resolution``; else null."""
     text = as_column(text)
     instant = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
-    return F.timestamp_seconds(F.unix_seconds(instant))
+    return F.timestamp_micros(_floor(F.unix_micros(instant), resolution))
 
 
 def parse_minute(text: ColumnOrName) -> Column:

@@ -8,6 +8,22 @@ STRING = r'"(?:[^"\\]++|\\.)*+"'
 UP_TO_MARK = rf'(?:{STRING}|[^"\[\]{{}},]++)*+[\[\]{{}},]'
 WHITE_SPACE = " \t\n\r"
 
+# What JSON allows between the quotes of a string, and as a number.
+VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+VALID_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+BLANK = " 0 "
+
+
+def blank_values(text: Column) -> Column:
+    """JSON text with ``BLANK`` for every number, and between the quotes of every string value.
+
+    Keys, types and nesting stay, so records of one format become equal. Broken JSON stays broken:
+    the matches follow on from each other, and end at the first value that is not valid.
+    """
+    up_to_value = rf'\G((?:[^"\d-]++|{STRING}\s*+:)*+)'
+    value = f'(?:("){VALID_CHARACTERS}"|{VALID_NUMBER})'
+    return F.regexp_replace(text, up_to_value + value, f"$1$2{BLANK}$2")
+
 
 def top_level_texts(container: Column) -> Column:
     """The texts of the elements of a valid JSON array, or of the members of an object."""

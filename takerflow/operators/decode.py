@@ -20,7 +20,7 @@ from takerflow.exchanges import (
     exchange_has,
     per_exchange,
 )
-from takerflow.functions.clock import parse_epoch_millis, parse_iso_instant, to_kst
+from takerflow.functions.clock import SECOND, parse_epoch_millis, parse_iso_instant, to_kst
 from takerflow.functions.json_text import has_bare_infinity, member_text, top_level_texts
 from takerflow.functions.numbers import is_malformed_number, parse_number
 from takerflow.functions.sides import side_from_flag, side_from_label
@@ -35,20 +35,36 @@ JSON_FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
 CLOSED = f"closed_{uuid.uuid4().hex}"
 
 
+def with_element_texts(payloads: DataFrame) -> DataFrame:
+    """Add ``texts``, the body's elements as compact text; null if it has no array of trades."""
+    return _with_array(payloads, "texts", F.col("payload"), lambda _: "string", "string")
+
+
 def with_page_size(payloads: DataFrame) -> DataFrame:
     """Add ``page_size``, the number of elements in the body; null if it has no array of trades."""
-    split = _with_array(payloads, "texts", F.col("payload"), lambda _: "string", "string")
+    split = with_element_texts(payloads)
     return split.select(*payloads.columns, F.array_size("texts").alias("page_size"))
 
 
-def decode_records(payloads: DataFrame, whole_elements: bool = False) -> DataFrame:
+def decode_records(
+    payloads: DataFrame,
+    whole_elements: bool = False,
+    resolution: int = SECOND,
+    require_id: bool = False,
+) -> DataFrame:
     """One row per element of a body, and one with ``record_no`` 0 per body that can't be used.
 
-    Times are cut down to the second, and ``time_text`` and ``qty_text`` are the values as they were
-    sent. ``reason`` is null for a usable trade. Other rows carry ``raw_text``: the body, or the
-    element's known fields. With ``whole_elements``, which is slower, it has the unknown fields too.
+    ``time_text`` and ``qty_text`` are the values as they were sent. ``reason`` is null for a usable
+    trade. Other rows carry ``raw_text``: the body, or the element's known fields.
+
+    Args:
+        payloads: The responses, in the shape of the ``payloads`` table.
+        whole_elements: Keep the unknown fields in ``raw_text`` too, which is slower.
+        resolution: The length of time that the trades' times are cut down to.
+        require_id: Reject the trades that have no 64-bit id.
     """
-    parsed = _once(sent=F.col("sent"), time_utc=_time())
+    trade_id = F.col("sent.id").try_cast("bigint")
+    parsed = _once(sent=F.col("sent"), time_utc=_time(resolution))
     fields = _elements(payloads, whole_elements).select(
         *POLL_COLUMNS, "body_reason", "position", "text", parsed
     )
@@ -56,6 +72,7 @@ def decode_records(payloads: DataFrame, whole_elements: bool = False) -> DataFra
         "body_reason",
         F.when(F.col("time_utc").isNull(), "bad_time"),
         F.when(is_malformed_number("sent.qty"), "bad_quantity"),
+        F.when(F.lit(require_id) & trade_id.isNull(), "bad_id"),
     )
     is_element = F.col("body_reason").isNull()
     raw_text = F.coalesce("text", F.to_json("sent"), F.when(is_element, "null"))
@@ -63,7 +80,7 @@ def decode_records(payloads: DataFrame, whole_elements: bool = False) -> DataFra
         *POLL_COLUMNS,
         F.when(is_element, F.col("position") + 1).otherwise(0).alias("record_no"),
         exchange_code().alias("exch_id"),
-        F.col("sent.id").try_cast("bigint").alias("trade_id"),
+        trade_id.alias("trade_id"),
         F.col("sent.time").alias("time_text"),
         "time_utc",
         to_kst("time_utc").alias("time_kst"),
@@ -192,10 +209,10 @@ def _once(**values: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
 
 
-def _time() -> Column:
+def _time(resolution: int) -> Column:
     in_millis = exchange_has(lambda exchange: exchange.epoch_time)
-    time = F.col("sent.time")
-    return F.when(in_millis, parse_epoch_millis(time)).otherwise(parse_iso_instant(time))
+    from_millis = parse_epoch_millis("sent.time", resolution)
+    return F.when(in_millis, from_millis).otherwise(parse_iso_instant("sent.time", resolution))
 
 
 def _side() -> Column:
