@@ -5,15 +5,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from takerflow.analytics import cross_exchange, dollars, sketches, trade_flow
-from takerflow.jobs import backfill
+from takerflow.jobs import archiving, backfill
 from takerflow.operators.bars import archive_minute_sums, side_series
-from takerflow.schemas import MARKET
+from takerflow.schemas import DAY, MARKET
 from takerflow.sources.bar_store import BACKFILL_FOLDER, BarStore, working_copy
 from takerflow.sources.committed import overwrite_table
-from takerflow.sources.tables import read_table
+from takerflow.sources.payloads import read_payloads
+from takerflow.sources.trade_store import read_trades, writable_archive
 from takerflow.workspace import output_folder
 
 
+def extend_trade_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add each new trade of the raw responses to a copy of the archive, and read it back."""
+    folder = output_folder(spark, output_dir)
+    archive = writable_archive(spark, data_dir, folder)
+    archiving.extend_archive(read_payloads(spark, data_dir), archive, f"{folder}/unarchived_trades")
+    return archive.read().drop(DAY)
+
+
 def backfill_taker_volume(
     spark: SparkSession,
     data_dir: str,
@@ -22,7 +33,7 @@ def backfill_taker_volume(
 ) -> DataFrame:
     """Rebuild every market's zero-filled minute bars, replacing the days that they cover."""
     store = BarStore(spark, f"{output_folder(spark, output_dir)}/{BACKFILL_FOLDER}")
-    backfill.backfill(_trades(spark, data_dir), store, created_at)
+    backfill.backfill(read_trades(spark, data_dir), store, created_at)
     return store.read().drop("created_at")
 
 
@@ -31,7 +42,7 @@ def repair_bars_from_archive(
 ) -> DataFrame:
     """Check the stored bars against the trades, and append the missing or wrong minutes."""
     store = working_copy(spark, data_dir, output_folder(spark, output_dir))
-    return backfill.repair(_trades(spark, data_dir), store)
+    return backfill.repair(read_trades(spark, data_dir), store)
 
 
 def sort_trades_newest_first(
@@ -39,62 +50,62 @@ def sort_trades_newest_first(
 ) -> DataFrame:
     """Write each market's whole trade history without repeats, newest first."""
     path = f"{output_folder(spark, output_dir)}/sorted_trades"
-    return backfill.write_newest_first(_trades(spark, data_dir), path)
+    return backfill.write_newest_first(read_trades(spark, data_dir), path)
 
 
 def zero_filled_side_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless minute series for each taker side, also where the other side never trades."""
-    return side_series(archive_minute_sums(_trades(spark, data_dir)), MARKET)
+    return side_series(archive_minute_sums(read_trades(spark, data_dir)), MARKET)
 
 
 def candles_with_taker_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute price candles with taker volumes, to read flow against price."""
-    return trade_flow.candles(_trades(spark, data_dir))
+    return trade_flow.candles(read_trades(spark, data_dir))
 
 
 def taker_order_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taker orders that filled several resting orders at once."""
-    return trade_flow.sweeps(_trades(spark, data_dir))
+    return trade_flow.sweeps(read_trades(spark, data_dir))
 
 
 def large_trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly taker volume of each market's largest one percent of trades, and of the rest."""
-    return trade_flow.large_trade_split(_trades(spark, data_dir))
+    return trade_flow.large_trade_split(read_trades(spark, data_dir))
 
 
 def equal_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's day in 50 bars of about equal volume, so busy and quiet times compare."""
-    return trade_flow.equal_volume_bars(_trades(spark, data_dir))
+    return trade_flow.equal_volume_bars(read_trades(spark, data_dir))
 
 
 def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each market's price moves within a minute for a given taker imbalance."""
-    return trade_flow.price_impact(_trades(spark, data_dir))
+    return trade_flow.price_impact(read_trades(spark, data_dir))
 
 
 def usd_taker_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's taker volume per minute in dollars, added across exchanges."""
-    return dollars.minute_volume(_trades(spark, data_dir))
+    return dollars.minute_volume(read_trades(spark, data_dir))
 
 
 def exchange_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's daily share of a symbol's taker volume in dollars."""
-    return dollars.exchange_shares(_trades(spark, data_dir))
+    return dollars.exchange_shares(read_trades(spark, data_dir))
 
 
 def top_symbols_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten symbols with the most taker volume in dollars in each hour."""
-    return dollars.top_symbols(_trades(spark, data_dir))
+    return dollars.top_symbols(read_trades(spark, data_dir))
 
 
 def exchange_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences on one exchange while the symbol traded elsewhere: outages, not quiet markets."""
-    return cross_exchange.outages(_trades(spark, data_dir))
+    return cross_exchange.outages(read_trades(spark, data_dir))
 
 
 def cross_exchange_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What takers pay on the other exchanges, against the price then prevailing on binance."""
-    return cross_exchange.premium(_trades(spark, data_dir))
+    return cross_exchange.premium(read_trades(spark, data_dir))
 
 
 def approx_distinct_trades(
@@ -102,19 +113,15 @@ def approx_distinct_trades(
 ) -> DataFrame:
     """About how many different trades the archive holds, from stored daily sketches."""
     path = f"{output_folder(spark, output_dir)}/trade_sketches"
-    stored = overwrite_table(sketches.daily_trade_sketches(_trades(spark, data_dir)), path)
+    stored = overwrite_table(sketches.daily_trade_sketches(read_trades(spark, data_dir)), path)
     return sketches.distinct_trade_counts(stored)
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of trade size, per market and taker side."""
-    return sketches.size_quantiles(_trades(spark, data_dir))
+    return sketches.size_quantiles(read_trades(spark, data_dir))
 
 
 def approx_frequent_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's commonest trade sizes: those most often taken for repeats without an id."""
-    return sketches.frequent_sizes(_trades(spark, data_dir))
-
-
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trades")
+    return sketches.frequent_sizes(read_trades(spark, data_dir))

@@ -9,7 +9,7 @@ from takerflow.models import anomalies, next_minute, regimes, sides
 from takerflow.operators.versions import current_bars
 from takerflow.sources.bar_store import read_stored_bars
 from takerflow.sources.committed import overwrite_table
-from takerflow.sources.tables import read_table
+from takerflow.sources.trade_store import read_trades
 from takerflow.workspace import materialize, new_run_name, output_folder
 
 DEFAULT_CUTOFF = datetime(2024, 3, 1, tzinfo=KST)
@@ -49,7 +49,7 @@ def infer_missing_sides(
 ) -> DataFrame:
     """Learn from known sides before the cutoff to tell the side from prices; score the rest."""
     path = _model_path(spark, output_dir, "taker_side")
-    examples = materialize(sides.side_examples(read_table(spark, data_dir, "trades")))
+    examples = materialize(sides.side_examples(read_trades(spark, data_dir)))
     sides.fit_side_model(examples, cutoff, path)
     return sides.infer_sides(examples, cutoff, path)
 

@@ -25,6 +25,7 @@ from takerflow.serving.responses import bar_as_json, bar_fields
 from takerflow.sources.bar_store import open_store, read_dated_bars, read_stored_bars
 from takerflow.sources.payloads import read_payloads
 from takerflow.sources.tables import read_table, union_all
+from takerflow.sources.trade_store import read_trades
 from takerflow.workspace import new_run_name, output_folder
 
 RECORD = ("poll_id", "record_no")
@@ -76,7 +77,7 @@ def time_from_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_kst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived delivery's instant beside its KST wall clock."""
-    archive = read_table(spark, data_dir, "trades").select(*MARKET, "trade_id", "time_utc")
+    archive = read_trades(spark, data_dir).select(*MARKET, "trade_id", "time_utc")
     return archive.withColumn("time_kst", clock.to_kst("time_utc"))
 
 
@@ -136,7 +137,7 @@ def count_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived trade's place in its market, from the newest."""
-    numbered = number_newest_first(read_table(spark, data_dir, "trades"))
+    numbered = number_newest_first(read_trades(spark, data_dir))
     return numbered.select(*MARKET, "trade_id", "row_no")
 
 
@@ -175,7 +176,7 @@ def stamp_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taker_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's zero-filled bars from the trade archive, without storing them."""
-    return bars.archive_bars(read_table(spark, data_dir, "trades"))
+    return bars.archive_bars(read_trades(spark, data_dir))
 
 
 def append_bars(

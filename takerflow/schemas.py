@@ -11,6 +11,8 @@ VOLUMES = (BUY_VOLUME, SELL_VOLUME)
 MARKET = ("exchange_name", "symbol")
 POLLED_MARKET = ("exch_id", "symbol")
 POLLED_RUN = ("run_id", *POLLED_MARKET)
+TRADE_KEY = (*MARKET, "trade_id")
+TRADE_VALUES = ("time_utc", "side", "price", "qty")
 BAR_KEY = (*MARKET, "minute_kst")
 STORED_COLUMNS = (*BAR_KEY, *VOLUMES, "created_at")
 # The column by which written tables are laid out in folders.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.exchanges import ALL_EXCHANGES, chosen_names, exchange_has
-from takerflow.functions.clock import DAY, MINUTE
+from takerflow.functions.clock import DAY, MINUTE, kst_day
 from takerflow.functions.limits import PAGE_LIMIT
 from takerflow.functions.numbers import floor_div
 from takerflow.operators.ordering import first_rows, with_first_values
@@ -33,7 +33,10 @@ def answer_page_query(
     limit: int | None = None,
     fields: Sequence[str] = OPTIONAL_FIELDS,
 ) -> DataFrame:
-    """Answer one query with a filtered scan and a top-k. What is None doesn't restrict."""
+    """Answer one query with a filtered scan and a top-k. What is None doesn't restrict.
+
+    Trades with ``day_kst`` are tested on that as well, which skips the folders of other days.
+    """
     if unknown := set(fields) - set(OPTIONAL_FIELDS):
         raise ValueError(f"unknown fields {sorted(unknown)}: choose from {OPTIONAL_FIELDS}")
     rows = archive.where(F.col("exchange_name").isin(*chosen_names(exchange)))
@@ -45,6 +48,8 @@ def answer_page_query(
     ):
         if value is not None:
             rows = rows.where(compare(F.col(column), value))
+            if column == "time_utc" and "day_kst" in rows.columns:
+                rows = rows.where(compare(F.col("day_kst"), kst_day(F.lit(value))))
     skip, take = max(start_row, 0), PAGE_LIMIT.grant(limit)
     minute = floor_div(F.unix_micros("time_utc"), MINUTE)
     rows = with_first_values(rows, minute, skip + take, descending=newest_first)
