@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from takerflow.analytics import collection, legacy, sketches
+from takerflow.analytics import collection, drift, legacy, sketches
 from takerflow.sources.payloads import read_payloads
 from takerflow.sources.tables import read_table
+from takerflow.sources.trade_store import read_trades
 
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,11 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.feed_health(read_payloads(spark, data_dir))
 
 
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and value types each exchange's trades carry, gain and lose, day by day."""
+    return drift.field_drift(read_payloads(spark, data_dir))
+
+
 def validate_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs had bad arguments, and which need a restart for how many polls."""
     runs = read_table(spark, data_dir, "ingest_runs")
@@ -25,7 +31,7 @@ def poll_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trade ids that polling missed, as a work list for fetching them again."""
-    return collection.missed_ids(read_table(spark, data_dir, "trades"))
+    return collection.missed_ids(read_trades(spark, data_dir))
 
 
 def linked_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def position_alignment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_dedup_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real trades and volume that the legacy collector mistakes for repeats."""
-    return legacy.look_alike_loss(read_table(spark, data_dir, "trades"))
+    return legacy.look_alike_loss(read_trades(spark, data_dir))
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
