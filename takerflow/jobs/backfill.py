@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from takerflow.operators.bars import archive_bars, archive_minute_sums, stamp_created_at
 from takerflow.operators.numbering import number_rows
 from takerflow.operators.trades import distinct_trades
-from takerflow.operators.versions import MINUTE_FIRST, keep_latest
+from takerflow.operators.versions import MINUTE_FIRST, keep_latest, supersede
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import overwrite_table
@@ -22,6 +22,16 @@ def backfill(archive: DataFrame, store: BarStore, created_at: datetime | None =
     store.replace_days(stamp_created_at(archive_bars(archive), created_at))
 
 
+def put_into_service(archive: DataFrame, store: BarStore, created_at: datetime) -> None:
+    """Make each rebuilt bar the only row of its minute, and leave other minutes their latest.
+
+    It is one commit, so a reader sees all exchanges either as they were or as they become.
+    """
+    rebuilt = stamp_created_at(materialize(archive_bars(archive)), created_at)
+    _, stored = store.split_compact(rebuilt)
+    store.replace_compacted(supersede(stored, rebuilt))
+
+
 def repair(archive: DataFrame, store: BarStore) -> DataFrame:
     """Append the archive's sums for traded minutes that the store lacks or has wrong.
 

@@ -64,6 +64,15 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.select(*STORED_COLUMNS, outcome.alias("outcome"), "stored_rows")
 
 
+def supersede(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per minute: the incoming one, whatever the load times, or else the latest stored."""
+    rows = stored.select(*STORED_COLUMNS, F.lit(False).alias("is_incoming")).unionByName(
+        incoming.select(*STORED_COLUMNS, F.lit(True).alias("is_incoming"))
+    )
+    winner = F.max(F.struct("is_incoming", "created_at", *VOLUMES)).alias("winner")
+    return rows.groupBy(*MINUTE_FIRST).agg(winner).select("*", "winner.*").select(*STORED_COLUMNS)
+
+
 def loads_per_minute(stored: DataFrame) -> DataFrame:
     """Each minute's numbers of rows and of versions, and its first and latest load time."""
     return stored.groupBy(*BAR_KEY).agg(

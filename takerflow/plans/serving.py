@@ -1,15 +1,18 @@
 """Answers to the requests for bars and for pages of trades."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from takerflow.exchanges import ALL_EXCHANGES
+from takerflow.exchanges import ALL_EXCHANGES, EXCHANGE_NAMES
+from takerflow.jobs.backfill import put_into_service
 from takerflow.serving import as_of, newest, responses, totals, trade_pages
 from takerflow.serving.requests import validation_report
-from takerflow.sources.bar_store import read_dated_bars, read_stored_bars
+from takerflow.sources.bar_store import read_dated_bars, read_stored_bars, working_copy
 from takerflow.sources.tables import read_table
+from takerflow.sources.trade_store import read_dated_trades, read_trades
 from takerflow.workspace import new_run_name, output_folder
 
 
@@ -24,7 +27,12 @@ def query_exchange(
     latest: bool = False,
     as_json: bool = False,
 ) -> DataFrame:
-    """Answer a single request for one exchange's newest bars in a range."""
+    """Answer a single request for one exchange's newest bars in a range.
+
+    An unknown exchange name is an error, or as JSON gets the refusal for its response.
+    """
+    if as_json and exchange not in (*EXCHANGE_NAMES, ALL_EXCHANGES):
+        return responses.refusal(spark)
     stored = read_dated_bars(spark, data_dir)
     answer = newest.answer_request(stored, exchange, symbol, from_s, to_s, limit, latest=latest)
     return responses.encode_response(answer) if as_json else answer
@@ -92,6 +100,17 @@ def export_json_responses(
     return responses.read_responses(spark, folder)
 
 
+def backfill_and_serve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the trade archive's bars over the stored ones, and answer every request from them."""
+    store = working_copy(spark, data_dir, output_folder(spark, output_dir))
+    load_time = datetime.now(UTC)
+    put_into_service(read_trades(spark, data_dir), store, load_time)
+    answers = newest.answer_from_compact(read_table(spark, data_dir, "api_requests"), store.read())
+    return answers.withColumn("rebuilt", F.col("created_at") == load_time).drop("created_at")
+
+
 def newest_bars_from_trades(
     spark: SparkSession,
     data_dir: str,
@@ -100,7 +119,7 @@ def newest_bars_from_trades(
     limit: int = 100,
 ) -> DataFrame:
     """From trades to an answer in one job: each symbol's newest bars across all exchanges."""
-    return newest.newest_bars_of_archive(read_table(spark, data_dir, "trades"), from_s, to_s, limit)
+    return newest.newest_bars_of_archive(read_trades(spark, data_dir), from_s, to_s, limit)
 
 
 def recent_trade_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +140,7 @@ def recent_trades_page(
     limit: int | None = None,
 ) -> DataFrame:
     """The page of most recent trades of one market, or of each."""
-    return trade_pages.latest_pages(read_table(spark, data_dir, "trades"), exchange, symbol, limit)
+    return trade_pages.latest_pages(read_trades(spark, data_dir), exchange, symbol, limit)
 
 
 def trades_page_query(
@@ -139,7 +158,7 @@ def trades_page_query(
 ) -> DataFrame:
     """Answer a single paged query of an exchange's trades."""
     return trade_pages.answer_page_query(
-        read_table(spark, data_dir, "trades"),
+        read_dated_trades(spark, data_dir),
         exchange,
         symbol=symbol,
         side=side,
@@ -157,4 +176,4 @@ def _bar_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _trade_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "page_requests"), read_table(spark, data_dir, "trades")
+    return read_table(spark, data_dir, "page_requests"), read_trades(spark, data_dir)

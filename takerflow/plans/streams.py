@@ -8,10 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from takerflow.sources.tables import stream_stored_bars, stream_table
+from takerflow.serving.newest import answer_from_compact
+from takerflow.serving.responses import encode_responses, write_responses
+from takerflow.sources.bar_store import read_streamed_bars
+from takerflow.sources.tables import read_table, stream_stored_bars, stream_table
 from takerflow.streaming import flow, ingest, sessions, stored
 from takerflow.streaming.runner import StreamJob
-from takerflow.workspace import output_folder
+from takerflow.workspace import materialize, new_run_name, output_folder
 
 
 def stream_ingest_taker_volume(
@@ -21,6 +24,21 @@ def stream_ingest_taker_volume(
     return _run(ingest.ingest_responses, "payloads", spark, data_dir, output_dir, every)
 
 
+def stream_ingest_and_serve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the responses into servable bars until none is left, then answer every request.
+
+    The JSON responses go to a new folder under ``responses``, and their rows are returned.
+    """
+    folder = output_folder(spark, output_dir)
+    stream_ingest_taker_volume(spark, data_dir, folder)
+    requests = read_table(spark, data_dir, "api_requests")
+    answers = materialize(answer_from_compact(requests, read_streamed_bars(spark, folder)))
+    write_responses(encode_responses(requests, answers), f"{folder}/responses/{new_run_name()}")
+    return answers.drop("created_at")
+
+
 def stream_decode_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

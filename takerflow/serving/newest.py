@@ -110,9 +110,14 @@ def answer_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
         copies = F.explode(F.sequence(F.lit(1), F.least("count", most)))
         return needed.groupBy(*needed.columns).count().select("*", copies).select(*needed.columns)
 
-    scopes = F.explode(F.array("exchange_name", F.lit(ALL_EXCHANGES)))
-    rows = stored.where(_is_from(ALL_EXCHANGES)).withColumn("scope", scopes)
-    return _newest_in_scope(rows, accepted_requests(requests), merge_copies).select(*ANSWER_COLUMNS)
+    rows, asked = _in_both_scopes(stored), accepted_requests(requests)
+    return _newest_in_scope(rows, asked, merge_copies).select(*ANSWER_COLUMNS)
+
+
+def answer_from_compact(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """``answer_requests`` from bars with one row per minute, which saves a shuffle."""
+    rows, asked = _in_both_scopes(bars), accepted_requests(requests)
+    return _newest_in_scope(rows, asked, lambda needed: needed).select(*ANSWER_COLUMNS)
 
 
 def newest_bars_of_archive(
@@ -140,6 +145,12 @@ def _is_from(exchange: str) -> Column:
     return F.col("exchange_name").isin(*chosen_names(exchange))
 
 
+def _in_both_scopes(stored: DataFrame) -> DataFrame:
+    """Each row twice: with its exchange as the ``scope``, and with ``all_exchange``."""
+    scopes = F.explode(F.array("exchange_name", F.lit(ALL_EXCHANGES)))
+    return stored.where(_is_from(ALL_EXCHANGES)).withColumn("scope", scopes)
+
+
 def _is_legacy(range_scope: RangeScope) -> bool:
     if range_scope not in get_args(RangeScope):
         raise ValueError(f"unknown range scope {range_scope!r}: choose from {get_args(RangeScope)}")

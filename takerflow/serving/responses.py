@@ -61,6 +61,11 @@ def encode_response(answer: DataFrame) -> DataFrame:
     return numbered.agg(_array(_bars_in_order()).alias("response"))
 
 
+def refusal(spark: SparkSession) -> DataFrame:
+    """One row with the JSON ``response`` to a single request for an unknown exchange."""
+    return spark.range(1).select(F.lit(f'"{REFUSAL}"').alias("response"))
+
+
 def _bars_in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("row_no", bar_as_json().alias("json"))))["json"]
 

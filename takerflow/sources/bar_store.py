@@ -165,12 +165,17 @@ def read_dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
             parts.append(store.read_with_day())
             replaced |= store.is_seeded
     if CommittedTable.exists(spark, f"{data_dir}/{STREAMED_FOLDER}"):
-        streamed = UpsertTable(spark, f"{data_dir}/{STREAMED_FOLDER}").read_with_day()
-        parts.append(streamed.select(*STORED_COLUMNS, DAY))
+        parts.append(read_streamed_bars(spark, data_dir))
     if not parts or (not replaced and _has_bar_tables(spark, data_dir)):
         parts.append(with_day(read_bar_tables(spark, data_dir)))
     return union_all(parts)
 
 
+def read_streamed_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The one current row, with ``day_kst``, of each minute that a streaming ingest has written."""
+    minutes = UpsertTable(spark, f"{folder}/{STREAMED_FOLDER}")
+    return minutes.read_with_day().select(*STORED_COLUMNS, DAY)
+
+
 def _has_bar_tables(spark: SparkSession, data_dir: str) -> bool:
     return any(has_table(spark, data_dir, exchange.table) for exchange in EXCHANGES)

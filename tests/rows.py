@@ -59,6 +59,12 @@ def bar(minute: int, buy: float | None, sell: float | None, loaded: float = 0, *
     return key | values | others
 
 
+def bar_request(request_id: int, exchange: str) -> dict:
+    """A request for the bars that start at ``MIDNIGHT`` or a minute before."""
+    asked = {"symbol": "BTCUSD", "from_s": MIDNIGHT_S - 60, "to_s": MIDNIGHT_S}
+    return asked | {"request_id": request_id, "requested_at": instant(), "exchange_name": exchange}
+
+
 def poll(poll_id: int, exchange: str, payload: str | None, **others) -> dict:
     """A row of the raw responses."""
     run = {"run_id": 1, "exchange_name": exchange, "symbol": "BTCUSD", "polled_at": instant()}

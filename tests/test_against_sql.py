@@ -28,18 +28,21 @@ PLANS_AT_ONCE = 6
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 # The plans that take another way once a join side is large or a key is crowded.
 SIZE_AWARE = (
+    "backfill_and_serve",
     "bar_freshness",
     "bar_version_history",
     "check_bar_constraints",
     "delete_stale",
     "equal_volume_bars",
     "exchange_outages",
+    "extend_trade_archive",
     "join_exchange_dim",
     "large_trade_volume",
     "linked_run_groups",
     "load_bar_batches",
     "missed_trade_ids",
     "partial_overwrites",
+    "payload_field_drift",
     "query_trade_pages",
     "request_range_totals",
     "serve_all_exchange_as_written",

@@ -9,7 +9,7 @@ import pytest
 from takerflow.exchanges import EXCHANGES
 from takerflow.jobs import refresh
 from takerflow.jobs.refresh import DailyRefresh
-from takerflow.plans import archive, ingest, storage
+from takerflow.plans import archive, ingest, serving, storage
 from takerflow.sources.bar_store import BarStore
 from takerflow.sources.committed import CommittedTable
 from tests.rows import (
@@ -39,6 +39,7 @@ OUTCOMES = {
     storage.compact_bar_tables: [(-1, 1), (0, 4)],
     storage.delete_stale_versions: [(-1, 1), (0, 3), (0, 4)],
     archive.repair_bars_from_archive: [(-1, 1), (0, 2), (0, 3), (0, 4), (0, 7)],
+    serving.backfill_and_serve: [(-1, 1), (0, 7)],
 }
 # The table in which a job records what it set aside, and how many rows that must end up with.
 RECORDS = {
@@ -120,6 +121,18 @@ def test_a_job_loses_and_doubles_nothing(spark, data_dir, tmp_path, stop_before_
         assert CommittedTable(spark, str(tmp_path / name)).read().count() == count
 
 
+def test_the_archive_gains_no_trade_twice(spark, tmp_path, stop_before_each_commit):
+    polls = [poll(1, "bybit", page("bybit", TRADES)), poll(2, "bybit", None)]
+    folder = write_tables(tmp_path, trades=TRADES[:1], payloads=polls)
+
+    def job():
+        return archive.extend_trade_archive(spark, folder, folder)
+
+    assert run_until_done(job) == 4
+    assert sorted(rows_of(job(), "trade_id", "first_poll_id")) == [(1, None), (2, 1)]
+    assert CommittedTable(spark, f"{folder}/unarchived_trades").read().count() == 1
+
+
 @pytest.mark.parametrize("plan", [archive.backfill_taker_volume, storage.consolidate_bar_tables])
 def test_a_rebuild_replaces_its_earlier_result(spark, data_dir, tmp_path, plan):
     first = bag_of(plan(spark, data_dir, str(tmp_path)))

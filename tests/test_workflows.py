@@ -1,11 +1,24 @@
 """Jobs run one after another on the same folders, as an operator would run them."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from takerflow.plans import archive, ingest, serving, stages, storage, streams
 from takerflow.schemas import BUY_VOLUME
-from tests.rows import bar, by_exchange, instant, page, poll, rows_of, trade, wall, write_tables
+from tests.rows import (
+    bar,
+    bar_request,
+    by_exchange,
+    instant,
+    page,
+    poll,
+    rows_of,
+    trade,
+    wall,
+    write_tables,
+)
 
 TRADES = [trade(1, instant(), "Buy", 7), trade(2, instant(), "Sell", 7)]
 BODY = page("bybit", TRADES)
@@ -40,6 +53,35 @@ def test_backfilled_and_streamed_bars_are_served(narrow, tmp_path, job):
     assert served(narrow, tmp_path / "out") == [(wall(), 7)]
 
 
+def test_rebuilt_bars_replace_even_rows_that_are_stamped_in_the_future(spark, tmp_path):
+    stored = [bar(-1, 1, 1), bar(-1, None, 9), bar(0, 2, 2, loaded=10**8), bar(1, 3, 3)]
+    requests = [bar_request(1, "all_exchange"), bar_request(2, "Bybit")]
+    data_dir = write_tables(
+        tmp_path / "data", trades=TRADES, api_requests=requests, **by_exchange(stored)
+    )
+    for _ in range(2):
+        answers = serving.backfill_and_serve(spark, data_dir, str(tmp_path / "out"))
+        rows = rows_of(answers, "request_id", "row_no", BUY_VOLUME, "rebuilt")
+        assert sorted(rows) == [(1, 1, 7, True), (1, 2, 1, False)]
+    assert served(spark, tmp_path / "out") == [(wall(1), 3), (wall(0), 7), (wall(-1), 1)]
+
+
+def test_streamed_responses_are_answered_in_json(narrow, tmp_path):
+    requests = [bar_request(1, "bybit"), bar_request(2, "bitmex"), bar_request(3, "Bybit")]
+    polls = [poll(1, "bybit", BODY), poll(2, "bybit", BODY)]
+    data_dir = write_tables(tmp_path / "data", payloads=polls, api_requests=requests)
+    folder = tmp_path / "out"
+    streams.stream_ingest_and_serve(narrow, data_dir, str(folder))
+
+    lines = "".join(file.read_text() for file in folder.glob("responses/*/part-*")).splitlines()
+    written = {line["request_id"]: line["response"] for line in map(json.loads, lines)}
+    assert [row[:4] for row in written[1]] == [["bybit", "2024-03-01 00:00:00.000000", 7, 7]]
+    assert (written[2], written[3]) == ([], "Nothing to Return")
+    for request in requests:
+        single = serving.query_exchange(narrow, str(folder), request["exchange_name"], as_json=True)
+        assert json.loads(single.first().response) == written[request["request_id"]]
+
+
 def test_archived_responses_are_replayed(spark, data_dir, tmp_path):
     folder = str(tmp_path / "out")
     ingest.archive_payloads(spark, data_dir, folder)
