@@ -9,10 +9,10 @@ the corpus, so suffixes travel in *runs* of neighbours that share their bytes:
 2. A run whose anchor occurs once holds no repeat. The others fetch their bytes; copies are merged.
 3. The runs of an anchor meet in a bucket, whose suffixes are radix sorted by their actual bytes.
 
-A passage that very many documents share makes a bucket too large for a task. The runs of such
-buckets go through the same steps again with longer anchors, which part them; an anchor as long as
-the window leaves only copies. Hashes decide where windows meet, and the sort whether they are
-equal.
+A passage that very many documents share makes a bucket too large for a task's memory, or for its
+share of the work. The runs of such buckets go through the same steps again with longer anchors,
+which part them; an anchor as long as the window leaves only copies. Hashes decide where windows
+meet, and the sort whether they are equal.
 """
 
 from collections.abc import Iterator, Sequence
@@ -36,6 +36,7 @@ from takerflow.llm.batches import (
 from takerflow.llm.expressions import indices, let, or_empty
 from takerflow.llm.frames import DOC, keyed, stored, stored_lists, supply_library, unpacked
 from takerflow.llm.radix import POSITION_BITS, anchored_runs, in_equal_groups
+from takerflow.workspace import shuffle_width
 
 WINDOWS_AT_ONCE = 1 << 15
 SORT_BYTES = 1 << 18
@@ -95,9 +96,7 @@ def _repeated_windows(
         .agg(F.sum("copies").alias("copies"))
         .withColumn("id", _content_id(F.col("text")))
     )
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
-    crowded = stored(sizes.where(F.col("size") > bucket_bytes))
-    if len(anchors) == 1 or crowded.isEmpty():
+    if len(anchors) == 1 or (crowded := _crowded_anchors(distinct, bucket_bytes)).isEmpty():
         found = _sort_buckets(distinct, window)
     else:
         calm, parted = (distinct.join(crowded, "anchor", how) for how in ("anti", "semi"))
@@ -110,6 +109,17 @@ def _repeated_windows(
     )
 
 
+def _crowded_anchors(runs: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The anchors whose bucket exceeds ``bucket_bytes``, or one task's even share of all runs.
+
+    A share counts as at least what a task sorts at once, since less is not worth parting.
+    """
+    sizes = stored(runs.groupBy("anchor").agg(F.sum(F.length("text")).alias("size")))
+    (total,) = sizes.agg(F.sum("size")).first()
+    share = max((total or 0) // shuffle_width(runs.sparkSession), SORT_BYTES)
+    return stored(sizes.where(F.col("size") > min(bucket_bytes, share)))
+
+
 def _shared_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """The runs whose anchor occurs more than once, each with its bytes as ``text``."""
     schema = f"id {_ID}, start int, n_windows int, anchor bigint, places bigint"

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from takerflow.llm import suffix_dedup
 from takerflow.llm.radix import anchored_runs, in_equal_groups
 from takerflow.llm.suffix_dedup import remove_repeated_spans
 from tests.llm.corpus import documents, in_any_order, odd_docs, prose, with_clashing_columns
@@ -92,3 +93,19 @@ def test_parting_crowded_buckets_changes_nothing(spark, size, bucket_bytes):
 
 def test_no_documents_give_no_rows(spark):
     assert removed(documents(spark, [])) == []
+
+
+def test_a_bucket_beyond_a_tasks_share_is_parted(spark, monkeypatch):
+    sort_buckets, bucket_sizes = suffix_dedup._sort_buckets, []
+
+    def measured(runs, window):
+        bucket_sizes.extend(row["count"] for row in runs.groupBy("anchor").count().collect())
+        return sort_buckets(runs, window)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_buckets", measured)
+    passage = prose("shared", 200)[:300]
+    texts = [f"{prose(n, 40)} {n:04} {passage} {n:04} {prose(f'end {n}', 40)}" for n in range(2000)]
+    docs = spark.createDataFrame(enumerate([*texts, texts[0]]), "doc_id bigint, text string")
+    changed = remove_repeated_spans(docs).where("size(removed_spans) > 0").collect()
+    assert sorted((row.doc_id, row.kept_bytes) for row in changed) == [(0, b""), (2000, b"")]
+    assert max(bucket_sizes) < len(texts) / 3
