@@ -72,9 +72,7 @@ def remove_repeated_spans(
     anchors = sorted({min_bytes - spare for spare in (min_bytes * 2 // 3, min_bytes // 16, 0)})
     repeats = _repeated_windows(texts, min_bytes, anchors, bucket_bytes)
 
-    end = F.col("start") + F.col("n_windows") + min_bytes - 1
-    covered = F.sort_array(F.collect_set(F.struct("start", end.alias("end"))))
-    removed = stored_lists(repeats.groupBy("id").agg(let(covered, _merged).alias("spans")))
+    removed = stored_lists(_covered(repeats, min_bytes))
     spans = F.coalesce("spans", F.array())
     return unpacked(
         rows.join(removed, "id", "left"),
@@ -100,15 +98,27 @@ def _repeated_windows(
         found = _sort_buckets(distinct, window)
     else:
         calm, parted = (distinct.join(crowded, "anchor", how) for how in ("anti", "semi"))
-        found = _sort_buckets(calm, window).unionByName(
-            _repeated_windows(stored(parted.drop("anchor")), window, anchors[1:], bucket_bytes)
-        )
-    found = found.withColumnsRenamed({"id": "content", "start": "skipped"})
+        pieces = _repeated_windows(stored(parted.drop("anchor")), window, anchors[1:], bucket_bytes)
+        found = _sort_buckets(calm, window).unionByName(_rejoined(pieces))
+    found = stored(found.withColumnsRenamed({"id": "content", "start": "skipped"}))
     return runs.join(found, "content").select(
         "id", (F.col("start") + F.col("skipped")).alias("start"), "n_windows"
     )
 
 
+def _covered(stretches: DataFrame, window: int) -> DataFrame:
+    """The maximal ``spans`` of each ``id`` that windows of this length cover."""
+    end = F.col("start") + F.col("n_windows") + window - 1
+    ordered = F.sort_array(F.collect_set(F.struct("start", end.alias("end"))))
+    return stretches.groupBy("id").agg(let(ordered, _merged).alias("spans"))
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Join the stretches that parting cut up, lest each copy of a run get a row for every piece."""
+    spans = _covered(pieces, window=1).select("id", F.inline("spans"))
+    return spans.select("id", "start", (F.col("end") - F.col("start")).alias("n_windows"))
+
+
 def _crowded_anchors(runs: DataFrame, bucket_bytes: int) -> DataFrame:
     """The anchors whose bucket exceeds ``bucket_bytes``, or one task's even share of all runs.
 

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from takerflow.llm import suffix_dedup
+from takerflow.llm.frames import supply_library
 from takerflow.llm.radix import anchored_runs, in_equal_groups
 from takerflow.llm.suffix_dedup import remove_repeated_spans
 from tests.llm.corpus import documents, in_any_order, odd_docs, prose, with_clashing_columns
@@ -109,3 +110,18 @@ def test_a_bucket_beyond_a_tasks_share_is_parted(spark, monkeypatch):
     changed = remove_repeated_spans(docs).where("size(removed_spans) > 0").collect()
     assert sorted((row.doc_id, row.kept_bytes) for row in changed) == [(0, b""), (2000, b"")]
     assert max(bucket_sizes) < len(texts) / 3
+
+
+def test_parting_does_not_multiply_the_rows_of_copies(spark):
+    passage = prose("shared", 200)
+    texts = [f"{prose(n % 5, 40)} {passage}".encode() for n in range(20)]
+    table = spark.createDataFrame(
+        [((n, 0), text, 1) for n, text in enumerate(texts)],
+        "id struct<doc: bigint, digest: bigint>, text binary, copies bigint",
+    )
+    supply_library(spark)
+    whole, parted = (
+        sorted(suffix_dedup._repeated_windows(table, 400, [134, 375], bucket_bytes).collect())
+        for bucket_bytes in (1 << 20, 1)
+    )
+    assert whole and parted == whole
