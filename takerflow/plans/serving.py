@@ -15,6 +15,10 @@ from takerflow.sources.tables import read_table
 from takerflow.sources.trade_store import read_dated_trades, read_trades
 from takerflow.workspace import new_run_name, output_folder
 
+# The default range of ``newest_bars_from_trades``: 2024-02-26 00:00 through 2024-03-01 00:05 KST.
+REPORT_FROM_S = 1708873200
+REPORT_TO_S = 1709219100
+
 
 def query_exchange(
     spark: SparkSession,
@@ -114,8 +118,8 @@ def backfill_and_serve(
 def newest_bars_from_trades(
     spark: SparkSession,
     data_dir: str,
-    from_s: int | None = None,
-    to_s: int | None = None,
+    from_s: int | None = REPORT_FROM_S,
+    to_s: int | None = REPORT_TO_S,
     limit: int = 100,
 ) -> DataFrame:
     """From trades to an answer in one job: each symbol's newest bars across all exchanges."""
