@@ -125,3 +125,18 @@ def test_parting_does_not_multiply_the_rows_of_copies(spark):
         for bucket_bytes in (1 << 20, 1)
     )
     assert whole and parted == whole
+
+
+def test_a_passage_that_many_texts_share_is_not_stored_piece_by_piece(narrow, monkeypatch):
+    stored, table_sizes = suffix_dedup.stored, []
+
+    def measured(rows):
+        table = stored(rows)
+        table_sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(suffix_dedup, "stored", measured)
+    passage = prose("shared", 200)[:700]
+    docs = [(n, f"{n:03}{passage}{n:03}") for n in range(200)]
+    assert removed(documents(narrow, docs), bucket_bytes=2000) == by_counting_windows(docs, 400)
+    assert max(table_sizes) < 12 * len(docs)
