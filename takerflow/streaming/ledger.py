@@ -4,22 +4,32 @@ Spark's own deduplication must either keep every key, or drop what comes after a
 rows seen so far lie in a *ledger*: a table in folders by the day of their event. A batch reads back
 only the minutes that it touches, so a repeat is known and a trade counts even a week late, while
 the executors hold nothing between batches.
+
+A batch's rows are shuffled once, into stretches of time. That brings repeats together, lets a task
+sum up whole minutes, and leaves the new rows laid out as the ledger's files need them.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerflow.functions.clock import minute_number, minute_start
+from takerflow.functions.clock import MINUTES_PER_DAY, day_of, minute_number, minute_start
+from takerflow.functions.numbers import floor_div
+from takerflow.operators.joins import lookup
+from takerflow.operators.sizing import aggregate_evenly
 from takerflow.schemas import DAY
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable, Progress
 from takerflow.streaming.runner import StreamJob, start_writing
-from takerflow.workspace import cached
+from takerflow.workspace import cached, materialize
 
 NEW = "new"
 MOST_COMMITS_PER_DAY = 64
+# A day's slots must fit into the bits of one number.
+SLOT_MINUTES = 30
+SLOTS_PER_DAY = MINUTES_PER_DAY // SLOT_MINUTES
 
 
 def follow_distinct(
@@ -39,14 +49,20 @@ def follow_distinct(
     rows = with_day(stream)
     ledger = CommittedTable.open_or_create(stream.sparkSession, path, rows.schema, [DAY])
 
+    by_time = ["minute_kst", *(name for name in stream.columns if name != "minute_kst")]
+
+    def merge(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*stream.columns).agg(F.bool_and(NEW).alias(NEW))
+
     def write(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch.distinct()) as delivered:
+        with cached(batch.drop(DAY)) as delivered:
             known = read_touched(ledger, delivered, market, reach).withColumn(NEW, F.lit(False))
-            both = delivered.withColumn(NEW, F.lit(True)).unionByName(known)
-            with cached(both.groupBy(*rows.columns).agg(F.bool_and(NEW).alias(NEW))) as current:
+            both = delivered.withColumn(NEW, F.lit(True)).unionByName(known.drop(DAY))
+            current = with_day(aggregate_evenly(both, by_time, merge, in_order=True))
+            with cached(current) if react else nullcontext():
                 if react:
                     react(current, progress)
-                append_tidily(ledger, current.where(NEW), progress)
+                append_tidily(ledger, current.where(NEW), progress, rebalance=False)
 
     query = start_writing(rows, ledger, write, every)
     return StreamJob([query], lambda: ledger.read().drop("minute_kst", DAY))
@@ -55,23 +71,40 @@ def follow_distinct(
 def read_touched(
     ledger: CommittedTable, batch: DataFrame, market: Sequence[str], reach: int = 0
 ) -> DataFrame:
-    """The ledger's rows within ``reach`` minutes of a row of the batch in the same market."""
+    """The ledger's rows within ``reach`` minutes of a row of the batch in the same market.
+
+    What a batch touches is noted in one row per market and day, so that the ledger need not be
+    shuffled to meet it. Whole minutes that lie between two touched ones, and in the same half hour
+    as one, are therefore read as well.
+    """
     if not ledger.version:
         return ledger.read()
     number = minute_number("minute_kst")
-    minutes = batch.select(*market, "minute_kst").distinct()
-    near = minutes.select(*market, F.explode(F.sequence(number - reach, number + reach)).alias("n"))
-    near = with_day(near.withColumn("minute_kst", minute_start("n")))
-    days, first, last = near.agg(F.collect_set(DAY), F.min("n"), F.max("n")).first()
+    low, high = number - reach, number + reach
+    slots = F.sequence(floor_div(low, SLOT_MINUTES), floor_div(high, SLOT_MINUTES))
+    near = batch.select(*market, "minute_kst", F.explode(slots).alias("slot"))
+    day = day_of(minute_start(F.col("slot") * SLOT_MINUTES)).alias(DAY)
+    touched = materialize(
+        near.groupBy(*market, day).agg(
+            F.min(low).alias("first"),
+            F.max(high).alias("last"),
+            F.bit_or(F.expr(f"shiftleft(1L, int(pmod(slot, {SLOTS_PER_DAY})))")).alias("slots"),
+        )
+    )
+    days, first, last = touched.agg(F.collect_set(DAY), F.min("first"), F.max("last")).first()
     # The days choose the folders, and the range lets Parquet skip the files of earlier batches.
     ends = (minute_start(F.lit(n).cast("bigint")) for n in (first, last))
     rows = ledger.read({(str(day),) for day in days}).where(F.col("minute_kst").between(*ends))
-    return rows.join(near, [*market, "minute_kst"], "left_semi")
+    slot = F.pmod(floor_div(number, SLOT_MINUTES), F.lit(SLOTS_PER_DAY)).cast("int")
+    is_near = number.between(F.col("first"), F.col("last")) & (F.bit_get("slots", slot) == 1)
+    return lookup(rows, touched, [*market, DAY]).where(is_near).select(*rows.columns)
 
 
-def append_tidily(ledger: CommittedTable, rows: DataFrame, progress: Progress) -> None:
+def append_tidily(
+    ledger: CommittedTable, rows: DataFrame, progress: Progress, rebalance: bool = True
+) -> None:
     """Append the rows, and merge the small files of a day that many batches have written to."""
-    ledger.append(rows, progress)
+    ledger.append(rows, progress, rebalance)
     commits = ledger.partitions()
     if scattered := {day for day in commits if len(commits[day]) > MOST_COMMITS_PER_DAY}:
         ledger.replace(ledger.read(scattered), scattered)
