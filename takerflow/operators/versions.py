@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.numbers import or_zero
 from takerflow.operators.joins import join_summary
+from takerflow.operators.sizing import aggregate_evenly
 from takerflow.schemas import BAR_KEY, STORED_COLUMNS, VOLUMES
 
 # Sorting is quickest when the first key tells most rows apart.
@@ -75,12 +76,14 @@ def supersede(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def loads_per_minute(stored: DataFrame) -> DataFrame:
     """Each minute's numbers of rows and of versions, and its first and latest load time."""
-    return stored.groupBy(*BAR_KEY).agg(
+    totals = (
         F.count("*").alias("row_count"),
         F.count_distinct("created_at").alias("version_count"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("latest_created_at"),
     )
+    loads = stored.select(*BAR_KEY, "created_at")
+    return aggregate_evenly(loads, BAR_KEY, lambda rows: rows.groupBy(*BAR_KEY).agg(*totals))
 
 
 def duplicate_minutes(stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from takerflow.analytics import storage
 from takerflow.cli import all_plans
-from takerflow.operators import joins
+from takerflow.operators import joins, sizing
 from takerflow.plans import sql
 from takerflow.schemas import TABLES
 from takerflow.sources.committed import CommittedTable
@@ -121,6 +121,7 @@ class TestAwkwardTablesAsIfHuge:
             patch.setattr(joins, "BROADCAST_ROWS", 0)
             patch.setattr(joins, "ROWS_PER_SALT", 50)
             patch.setattr(storage, "CROWDED_MINUTE_ROWS", 2)
+            patch.setattr(sizing, "ROWS_PER_TASK", 250)
             yield from start_checks(request, uncoalesced, awkward_dir)
 
     @pytest.mark.parametrize("plan", SIZE_AWARE)

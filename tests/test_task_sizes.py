@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from takerflow.operators import sizing
+from takerflow.operators import sizing, versions
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
 from takerflow.streaming.ledger import read_touched
@@ -53,3 +53,11 @@ def test_a_ledger_is_not_shuffled_to_find_the_minutes_in_reach(uncoalesced, tmp_
     assert sorted(rows_of(known, "symbol", "minute_kst")) == expected
     known.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("n_minutes", [600, 3000])
+def test_a_task_counts_the_loads_of_a_bounded_number_of_minutes(spark, n_minutes):
+    bars = [bar(n, 1, 1, loaded=load) for n in range(n_minutes) for load in (0, 0, 1)]
+    minutes = versions.duplicate_minutes(stored_frame(spark, bars))
+    assert rows_of(minutes, "row_count", "version_count") == [(3, 2)] * n_minutes
+    assert max(task_sizes(minutes)) < ROWS_PER_TASK / 2
