@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from takerflow.operators.bars import archive_bars, archive_minute_sums, stamp_created_at
 from takerflow.operators.numbering import number_rows
+from takerflow.operators.sizing import tasks_for
 from takerflow.operators.trades import distinct_trades
 from takerflow.operators.versions import MINUTE_FIRST, keep_latest, supersede
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
@@ -63,7 +64,9 @@ def number_newest_first(archive: DataFrame) -> DataFrame:
     """The distinct trades market by market, with ``row_no`` counting from each market's newest."""
     values = ("time_utc", "side", "price", "qty")
     order = [F.desc("time_utc"), F.desc("trade_id")]
-    numbered = number_rows(distinct_trades(archive, *values), ["symbol", "exchange_name"], order)
+    trades = distinct_trades(archive, *values)
+    tasks = tasks_for(archive.sparkSession, archive.count())
+    numbered = number_rows(trades, ["symbol", "exchange_name"], order, tasks)
     return numbered.select(*MARKET, "trade_id", "row_no", *values)
 
 

@@ -21,10 +21,19 @@ from takerflow.workspace import materialize
 PLACE_BITS = 33
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName], keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, materialized in order. Even equal rows are split among partitions."""
-    traced = rows.withColumn("origin", F.spark_partition_id())
-    return materialize(traced.orderBy(*order, "origin").select(*keep))
+def sort_evenly(
+    rows: DataFrame, order: Sequence[ColumnOrName], keep: Sequence[str], tasks: int = 1
+) -> DataFrame:
+    """The columns ``keep``, materialized in order. Even equal rows are split among partitions.
+
+    There are as many partitions as ``tasks`` asks for, if that is several; else Spark chooses.
+    """
+    traced, order = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    if tasks > 1:
+        ordered = traced.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = traced.orderBy(*order)
+    return materialize(ordered.select(*keep))
 
 
 def place_in_partition() -> Column:
@@ -41,10 +50,15 @@ def rows_in_earlier_partitions(ordered: DataFrame) -> Column:
     return F.coalesce(F.get(before, F.spark_partition_id()), F.lit(totals[-1]))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The rows sorted by group and order, with ``row_no`` from 1 in each group."""
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], tasks: int = 1
+) -> DataFrame:
+    """The rows sorted by group and order, with ``row_no`` from 1 in each group.
+
+    See ``sort_evenly`` for ``tasks``.
+    """
     piece = [*keys, "partition"]
-    placed = sort_evenly(rows, [*keys, *order], rows.columns).withColumns(
+    placed = sort_evenly(rows, [*keys, *order], rows.columns, tasks).withColumns(
         {"partition": F.spark_partition_id(), "place": place_in_partition()}
     )
     through_piece = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("partition"))

@@ -1,7 +1,7 @@
 """From deliveries of trades to trades: overlapping polls deliver the same trade many times.
 
-Every removal of repeats here is an aggregation, so copies are merged before they are shuffled and
-a trade that was delivered a billion times does not land in one task.
+Every removal of repeats here is an aggregation, so the copies of a trade that was delivered a
+billion times are merged before they are shuffled, and do not land in one task.
 """
 
 from collections.abc import Sequence
@@ -18,18 +18,22 @@ from takerflow.functions.numbers import (
     parse_number,
 )
 from takerflow.functions.sides import has_side, side_from_flag, side_from_label
-from takerflow.schemas import MARKET
+from takerflow.operators.sizing import aggregate_evenly, drop_copies
+from takerflow.schemas import TRADE_KEY
 
 LOOK_ALIKE = ("time_kst", "side", "qty_text")
 IDENTITY = ("trade_id", "look")
 
 
-def distinct_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def distinct_trades(
+    archive: DataFrame, *columns: ColumnOrName, together: Sequence[str] = TRADE_KEY
+) -> DataFrame:
     """One row per archived trade, with its market, its id and the given columns.
 
     Deliveries with one market and id are equal throughout, so no choice between them is needed.
+    A large archive is dealt out by the columns ``together``, which spares a grouping its shuffle.
     """
-    return archive.select(*MARKET, "trade_id", *columns).distinct()
+    return aggregate_evenly(archive.select(*TRADE_KEY, *columns), together, drop_copies)
 
 
 def taker_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from takerflow.jobs import backfill
 from takerflow.operators import sizing, versions
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
 from takerflow.streaming.ledger import read_touched
 from takerflow.workspace import materialize
-from tests.rows import bag_of, bar, rows_of, stored_frame, wall
+from tests.rows import bag_of, bar, frame, instant, rows_of, stored_frame, trade, wall
 
 ROWS_PER_TASK = 500
 
@@ -61,3 +62,20 @@ def test_a_task_counts_the_loads_of_a_bounded_number_of_minutes(spark, n_minutes
     minutes = versions.duplicate_minutes(stored_frame(spark, bars))
     assert rows_of(minutes, "row_count", "version_count") == [(3, 2)] * n_minutes
     assert max(task_sizes(minutes)) < ROWS_PER_TASK / 2
+
+
+@pytest.fixture(scope="module")
+def archive(spark):
+    """Sixty markets with a trade in each of 100 minutes. Every tenth is delivered twice."""
+    trades = [
+        trade(n, instant(n), ("Buy", "Sell")[n % 2], n + 1, symbol=f"S{s:02}", price=9.0 - n % 2)
+        for s in range(60)
+        for n in range(100)
+    ]
+    return frame(spark, "trades", trades + trades[::10])
+
+
+def test_a_task_numbers_a_bounded_number_of_trades(archive):
+    numbered = backfill.number_newest_first(archive)
+    assert rows_of(numbered, "trade_id", "row_no") == [(100 - n, n) for n in range(1, 101)] * 60
+    assert max(task_sizes(numbered)) < 2 * ROWS_PER_TASK
