@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,10 @@ def test_a_task_numbers_a_bounded_number_of_trades(archive):
     numbered = backfill.number_newest_first(archive)
     assert rows_of(numbered, "trade_id", "row_no") == [(100 - n, n) for n in range(1, 101)] * 60
     assert max(task_sizes(numbered)) < 2 * ROWS_PER_TASK
+
+
+def test_sorted_trades_are_written_in_bounded_files_that_follow_on(archive, tmp_path):
+    backfill.write_newest_first(archive, str(tmp_path))
+    files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.rglob("*.parquet"))]
+    assert [row["trade_id"] for rows in files for row in rows] == [*reversed(range(100))] * 60
+    assert max(map(len, files)) < 2 * ROWS_PER_TASK
