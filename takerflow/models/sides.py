@@ -14,6 +14,7 @@ from takerflow.functions.sides import BUY, SELL, side_from_label
 from takerflow.models.training import fit_classifier, saved_classifier
 from takerflow.operators.numbering import number_rows
 from takerflow.operators.ordering import with_nearby_rows
+from takerflow.operators.sizing import tasks_for
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
 
@@ -31,7 +32,8 @@ def side_examples(archive: DataFrame) -> DataFrame:
     price = F.when(is_positive_finite("price"), F.col("price")).alias("price")
     known_side = side_from_label("side").alias("known_side")
     trades = distinct_trades(archive, "time_utc", known_side, price)
-    numbered = number_rows(trades, ["symbol", "exchange_name"], ["time_utc", "trade_id"])
+    tasks = tasks_for(archive.sparkSession, archive.count())
+    numbered = number_rows(trades, ["symbol", "exchange_name"], ["time_utc", "trade_id"], tasks)
     earlier = {f"over_earlier_{n}": n for n in range(1, NEIGHBOURS + 1)}
     rises = earlier | {f"over_later_{n}": -n for n in range(1, NEIGHBOURS + 1)}
 
@@ -44,7 +46,9 @@ def side_examples(archive: DataFrame) -> DataFrame:
     tick = (sum(map(F.signum, earlier)) / NEIGHBOURS).alias("tick")
     above_low, below_high = F.greatest(*rises, F.lit(0.0)), -F.least(*rises, F.lit(0.0))
     place = or_zero(F.try_divide(above_low - below_high, above_low + below_high)).alias("place")
-    compared = with_nearby_rows(numbered, MARKET, F.col("row_no"), compare, NEIGHBOURS, NEIGHBOURS)
+    compared = with_nearby_rows(
+        numbered, MARKET, F.col("row_no"), compare, NEIGHBOURS, NEIGHBOURS, tasks
+    )
     return compared.select(*MARKET, "trade_id", "time_utc", "known_side", tick, place)
 
 

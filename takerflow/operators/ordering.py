@@ -161,13 +161,19 @@ def with_nearby_rows(
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     before: int,
     after: int,
+    tasks: int = 1,
 ) -> DataFrame:
-    """Like ``with_nearby_minutes``, for any ``number`` that no two rows of a group share."""
+    """Like ``with_nearby_minutes``, for any ``number`` that no two rows of a group share.
+
+    The blocks are shared among so many ``tasks``, if that is several; else Spark chooses.
+    """
     place = F.col("place_no")
     blocks_served = F.sequence(
         floor_div(place - after, NUMBERS_PER_BLOCK), floor_div(place + before, NUMBERS_PER_BLOCK)
     )
     copies = rows.withColumn("place_no", number).withColumn(BLOCK, F.explode(blocks_served))
+    if tasks > 1:
+        copies = copies.repartition(tasks, *keys, BLOCK)
     measured = copies.withColumns(dict(columns(in_block(keys).orderBy(place))))
     own_block = F.col(BLOCK) == floor_div(place, NUMBERS_PER_BLOCK)
     return measured.where(own_block).drop(BLOCK, "place_no")

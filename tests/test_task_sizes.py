@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from takerflow.jobs import backfill
+from takerflow.models.sides import side_examples
 from takerflow.operators import sizing, versions
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
@@ -87,3 +88,10 @@ def test_sorted_trades_are_written_in_bounded_files_that_follow_on(archive, tmp_
     files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.rglob("*.parquet"))]
     assert [row["trade_id"] for rows in files for row in rows] == [*reversed(range(100))] * 60
     assert max(map(len, files)) < 2 * ROWS_PER_TASK
+
+
+def test_a_task_compares_a_bounded_number_of_trades_with_their_neighbours(archive, monkeypatch):
+    examples = side_examples(archive)
+    assert max(task_sizes(examples)) < 3 * ROWS_PER_TASK
+    monkeypatch.undo()
+    assert bag_of(examples) == bag_of(side_examples(archive))
