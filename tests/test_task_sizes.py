@@ -1,6 +1,7 @@
 """More rows make more tasks rather than larger ones, and change no result."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,11 @@ from takerflow.models.sides import side_examples
 from takerflow.operators import sizing, versions
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
+from takerflow.sources.tables import follow_folder
+from takerflow.streaming.flow import dedup_archive
 from takerflow.streaming.ledger import read_touched
 from takerflow.workspace import materialize
-from tests.rows import bag_of, bar, frame, instant, rows_of, stored_frame, trade, wall
+from tests.rows import arrow_table, bag_of, bar, frame, instant, rows_of, stored_frame, trade, wall
 
 ROWS_PER_TASK = 500
 
@@ -95,3 +98,15 @@ def test_a_task_compares_a_bounded_number_of_trades_with_their_neighbours(archiv
     assert max(task_sizes(examples)) < 3 * ROWS_PER_TASK
     monkeypatch.undo()
     assert bag_of(examples) == bag_of(side_examples(archive))
+
+
+def test_new_trades_are_written_by_the_tasks_that_merged_their_repeats(spark, tmp_path):
+    trades = [trade(n, instant(n * 7 % 1000), "Buy", 1) for n in range(2000)]
+    pq.write_table(arrow_table("trades", trades * 2), tmp_path / "0.parquet")
+    stream = follow_folder(spark, f"{tmp_path}/*.parquet", "trades")
+    passed_on = dedup_archive(stream, f"{tmp_path}/job").wait()
+    assert sorted(rows_of(passed_on, "trade_id")) == [(n,) for n in range(2000)]
+    files = sorted((tmp_path / "job").rglob("*.parquet"))
+    times = [pq.read_table(path)["time_utc"].to_pylist() for path in files]
+    assert max(map(len, times)) < ROWS_PER_TASK
+    assert all(max(earlier) <= min(later) for earlier, later in pairwise(times))
