@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from takerflow.analytics.sketches import size_quantiles
 from takerflow.jobs import backfill
 from takerflow.models.sides import side_examples
 from takerflow.operators import sizing, versions
+from takerflow.operators.trades import sized_trades
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable
 from takerflow.sources.tables import follow_folder
@@ -110,3 +112,10 @@ def test_new_trades_are_written_by_the_tasks_that_merged_their_repeats(spark, tm
     times = [pq.read_table(path)["time_utc"].to_pylist() for path in files]
     assert max(map(len, times)) < ROWS_PER_TASK
     assert all(max(earlier) <= min(later) for earlier, later in pairwise(times))
+
+
+def test_a_task_sketches_the_sizes_of_a_bounded_number_of_trades(archive):
+    assert max(task_sizes(sized_trades(archive))) < 2 * ROWS_PER_TASK
+    largest = size_quantiles(archive).where("pct = 99")
+    expected = {("Buy", 50, 99): 60, ("Sell", 50, 100): 60}
+    assert bag_of(largest, "side", "trade_count", "qty_estimate") == expected
