@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from takerflow.analytics import dollars
 from takerflow.analytics.sketches import size_quantiles
 from takerflow.jobs import backfill
 from takerflow.models.sides import side_examples
@@ -119,3 +120,9 @@ def test_a_task_sketches_the_sizes_of_a_bounded_number_of_trades(archive):
     largest = size_quantiles(archive).where("pct = 99")
     expected = {("Buy", 50, 99): 60, ("Sell", 50, 100): 60}
     assert bag_of(largest, "side", "trade_count", "qty_estimate") == expected
+
+
+def test_a_task_values_a_bounded_number_of_trades(archive):
+    assert max(task_sizes(dollars.valued_trades(archive))) < 2 * ROWS_PER_TASK
+    shares = rows_of(dollars.exchange_shares(archive), "usd_volume", "buy_share", "exchange_share")
+    assert shares == [(5050, 2500 / 5050, 1)] * 60
