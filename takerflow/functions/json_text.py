@@ -4,8 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A bracket or a comma outside of strings, with all that stands before it.
-UP_TO_MARK = rf'(?:{STRING}|[^"\[\]{{}},]++)*+[\[\]{{}},]'
+# An array or object whose own arrays and objects match what is put in place of ``%s``.
+CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING}|%s)*+[\]}}]'
+FOUR_LEVELS = CONTAINER % CONTAINER % CONTAINER % CONTAINER % "(?!)"
+# A bracket or a comma outside of strings, with all that stands before it. After the opening
+# bracket, values of up to four levels are passed over whole.
+UP_TO_MARK = rf'\A\s*+[\[{{]|(?:{STRING}|[^"\[\]{{}},]++|{FOUR_LEVELS})*+[\[\]{{}},]'
 WHITE_SPACE = " \t\n\r"
 
 # What JSON allows between the quotes of a string, and as a number.
@@ -26,13 +30,20 @@ def blank_values(text: Column) -> Column:
 
 
 def top_level_texts(container: Column) -> Column:
-    """The texts of the elements of a valid JSON array, or of the members of an object."""
+    """The texts of the elements of a valid JSON array, or of the members of an object.
+
+    Each is one match of a pattern. Only if one is nested too deeply for that does it come in
+    pieces, which are joined by counting brackets.
+    """
+
+    def unmarked(piece: Column) -> Column:
+        return F.trim(F.left(piece, F.length(piece) - 1), F.lit(WHITE_SPACE))
 
     def take(state: Column, piece: Column) -> Column:
         mark = F.right(piece, F.lit(1))
         depth = state.depth + F.when(mark.isin("[", "{"), 1).when(mark == ",", 0).otherwise(-1)
         inside = F.greatest(state.depth, depth) > 1
-        text = F.trim(F.concat(state.begun, F.left(piece, F.length(piece) - 1)), F.lit(WHITE_SPACE))
+        text = unmarked(F.concat(state.begun, piece))
         return F.struct(
             depth.alias("depth"),
             F.when(inside, F.concat(state.begun, piece)).otherwise("").alias("begun"),
@@ -46,7 +57,15 @@ def top_level_texts(container: Column) -> Column:
         F.lit("").alias("begun"),
         F.array().cast("array<string>").alias("texts"),
     )
-    return F.aggregate(F.regexp_extract_all(container, F.lit(UP_TO_MARK), 0), start, take).texts
+
+    def texts(pieces: Column) -> Column:
+        rest = F.filter(pieces, lambda _, position: position > 0)
+        in_pieces = F.exists(rest, lambda piece: piece.endswith("[") | piece.endswith("{"))
+        whole = F.array_remove(F.transform(rest, unmarked), "")
+        return F.when(in_pieces, F.aggregate(pieces, start, take).texts).otherwise(whole)
+
+    # As the argument of a lambda, the pieces are cut once however often they are mentioned.
+    return F.transform(F.array(F.regexp_extract_all(container, F.lit(UP_TO_MARK), 0)), texts)[0]
 
 
 def member_text(json_object: Column, name: str) -> Column:

@@ -1,10 +1,13 @@
 """Decoding the exchanges' responses. The broken bodies are made up for the tests."""
 
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from takerflow.exchanges import EXCHANGE_NAMES
+from takerflow.functions.json_text import UP_TO_MARK, top_level_texts
 from takerflow.operators.decode import (
     accepted_trades,
     decode_records,
@@ -120,6 +123,19 @@ def test_rejected_elements_get_back_the_very_text_that_was_sent(spark):
     assert sorted(rows_of(rejects, "record_no", "raw_text")) == [(0, " ["), *enumerate(sent, 2)]
 
 
+@pytest.mark.parametrize("exchange", EXCHANGE_NAMES)
+def test_a_body_is_cut_into_one_piece_per_element_or_member(exchange):
+    body = page(exchange, [SALE] * 1000)
+    assert len(re.findall(UP_TO_MARK, body)) == 1 + len(json.loads(body))
+
+
+def test_elements_of_any_depth_are_cut_out_whole(spark):
+    nested = ['{"a": [' * depth + '"],", 1.50' + "]}" * depth for depth in (1, 2, 3, 40)]
+    arrays = [[], ["[]", "{}"], nested, *(["1", text, '"["'] for text in nested)]
+    bodies = spark.createDataFrame([(f" [ {' , '.join(texts)}\n] ",) for texts in arrays], ["body"])
+    assert [texts for (texts,) in bodies.select(top_level_texts(F.col("body"))).collect()] == arrays
+
+
 def test_page_size_counts_unusable_elements_too(spark):
     polls = [poll(1, "bitmex", body) for body in ("[1,{},null]", "[]", "[1,", "{}")]
     sizes = with_page_size(frame(spark, "payloads", polls))
