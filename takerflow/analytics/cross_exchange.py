@@ -10,11 +10,13 @@ from takerflow.functions.clock import HOUR, MINUTE, SECOND, kst_period
 from takerflow.functions.numbers import floor_div, is_positive_finite, varies
 from takerflow.functions.sides import has_side, imbalance
 from takerflow.operators.ordering import (
+    BLOCK,
     running_maxima,
     running_sums,
     with_day_blocks,
     with_nearby_minutes,
 )
+from takerflow.operators.sizing import tasks_for
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, SELL_VOLUME, VOLUMES
 from takerflow.workspace import materialize
@@ -76,7 +78,8 @@ def outages(archive: DataFrame, least_minutes: int = 3, least_trades: int = 10)
     of the symbol's trades up to it, so the trades during a silence are a difference of two counts.
     """
     minute = kst_period("time_utc", MINUTE).alias("minute_kst")
-    instants = distinct_trades(archive, "time_utc").groupBy(*MARKET, minute, "time_utc").count()
+    trades = distinct_trades(archive, minute, "time_utc", together=["symbol", "minute_kst"])
+    instants = trades.groupBy(*BAR_KEY, "time_utc").count()
     in_minute = Window.partitionBy("minute_kst", "symbol").orderBy(F.unix_micros("time_utc"))
     before = F.sum("count").over(in_minute.rangeBetween(Window.unboundedPreceding, -1))
     through = F.sum("count").over(in_minute)
@@ -91,17 +94,17 @@ def outages(archive: DataFrame, least_minutes: int = 3, least_trades: int = 10)
             F.max("through").alias("through_last"),
         )
     )
-    symbol_minutes = edges.groupBy("symbol", "minute_kst").agg(F.sum("count").alias("everywhere"))
-    earlier = running_sums(
-        with_day_blocks(symbol_minutes),
-        ["symbol"],
-        ["minute_kst"],
-        {"earlier": F.col("everywhere")},
-        inclusive=False,
+    tasks = tasks_for(archive.sparkSession, edges.count())
+    symbol_days = with_day_blocks(edges).repartition(tasks, "symbol", BLOCK)
+    sums = running_sums(
+        symbol_days, ["symbol"], ["minute_kst"], {"earlier": F.col("count")}, inclusive=False
     )
-    counted = materialize(edges.join(earlier, ["minute_kst", "symbol"]))
+    # Of a minute's markets, only the first has none of that minute's trades in its running sum.
+    before_minute = F.min("earlier").over(Window.partitionBy("symbol", BLOCK, "minute_kst"))
+    counted = materialize(sums.withColumn("earlier", before_minute))
+    market_days = counted.repartition(tasks, *reversed(MARKET), BLOCK)
     last = F.struct("last_time", (F.col("earlier") + F.col("through_last")).alias("trades"))
-    steps = running_maxima(counted, MARKET, ["minute_kst"], {"previous": last}, inclusive=False)
+    steps = running_maxima(market_days, MARKET, ["minute_kst"], {"previous": last}, inclusive=False)
     during = F.col("earlier") + F.col("before_first") - F.col("previous.trades")
     silences = steps.select(
         *MARKET,

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from takerflow.analytics import dollars
+from takerflow.analytics import cross_exchange, dollars
 from takerflow.analytics.sketches import size_quantiles
 from takerflow.jobs import backfill
 from takerflow.models.sides import side_examples
@@ -126,3 +126,23 @@ def test_a_task_values_a_bounded_number_of_trades(archive):
     assert max(task_sizes(dollars.valued_trades(archive))) < 2 * ROWS_PER_TASK
     shares = rows_of(dollars.exchange_shares(archive), "usd_volume", "buy_share", "exchange_share")
     assert shares == [(5050, 2500 / 5050, 1)] * 60
+
+
+def test_a_task_looks_for_outages_in_a_bounded_number_of_minutes(spark, archive, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        rows = materialize(rows)
+        sizes.extend(task_sizes(rows))
+        return rows
+
+    monkeypatch.setattr(cross_exchange, "materialize", measured)
+    sparse = [
+        trade(n, instant(n), "Buy", 1, symbol=f"S{s:02}", exchange_name="bitmex")
+        for s in range(60)
+        for n in (-5, 20, 50, 55)
+    ]
+    found = cross_exchange.outages(archive.union(frame(spark, "trades", sparse)))
+    expected = {(instant(-5), instant(20), 20): 60, (instant(20), instant(50), 29): 60}
+    assert bag_of(found, "silent_from", "silent_until", "trades_elsewhere") == expected
+    assert max(sizes) < 3 * ROWS_PER_TASK
