@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.clock import MINUTES_PER_DAY, day_of, minute_number, minute_start
 from takerflow.functions.numbers import floor_div
-from takerflow.operators.joins import lookup
+from takerflow.operators.joins import BROADCAST_ROWS, lookup
 from takerflow.operators.sizing import aggregate_evenly
 from takerflow.schemas import DAY
 from takerflow.sources.bar_store import with_day
 from takerflow.sources.committed import CommittedTable, Progress
 from takerflow.streaming.runner import StreamJob, start_writing
-from takerflow.workspace import cached, materialize
+from takerflow.workspace import cached
 
 NEW = "new"
 MOST_COMMITS_PER_DAY = 64
@@ -84,20 +84,24 @@ def read_touched(
     slots = F.sequence(floor_div(low, SLOT_MINUTES), floor_div(high, SLOT_MINUTES))
     near = batch.select(*market, "minute_kst", F.explode(slots).alias("slot"))
     day = day_of(minute_start(F.col("slot") * SLOT_MINUTES)).alias(DAY)
-    touched = materialize(
-        near.groupBy(*market, day).agg(
-            F.min(low).alias("first"),
-            F.max(high).alias("last"),
-            F.bit_or(F.expr(f"shiftleft(1L, int(pmod(slot, {SLOTS_PER_DAY})))")).alias("slots"),
-        )
+    touched = near.groupBy(*market, day).agg(
+        F.min(low).alias("first"),
+        F.max(high).alias("last"),
+        F.bit_or(F.expr(f"shiftleft(1L, int(pmod(slot, {SLOTS_PER_DAY})))")).alias("slots"),
     )
-    days, first, last = touched.agg(F.collect_set(DAY), F.min("first"), F.max("last")).first()
+    extent = touched.agg(F.count("*"), F.collect_set(DAY), F.min("first"), F.max("last"))
+    size, days, first, last = extent.first()
     # The days choose the folders, and the range lets Parquet skip the files of earlier batches.
     ends = (minute_start(F.lit(n).cast("bigint")) for n in (first, last))
     rows = ledger.read({(str(day),) for day in days}).where(F.col("minute_kst").between(*ends))
     slot = F.pmod(floor_div(number, SLOT_MINUTES), F.lit(SLOTS_PER_DAY)).cast("int")
     is_near = number.between(F.col("first"), F.col("last")) & (F.bit_get("slots", slot) == 1)
-    return lookup(rows, touched, [*market, DAY]).where(is_near).select(*rows.columns)
+    # ``lookup`` makes a checkpoint, which a stream should not leave behind in every batch.
+    if size <= BROADCAST_ROWS:
+        matched = rows.join(F.broadcast(touched), [*market, DAY])
+    else:
+        matched = lookup(rows, touched, [*market, DAY])
+    return matched.where(is_near).select(*rows.columns)
 
 
 def append_tidily(

@@ -61,7 +61,10 @@ def test_a_ledger_is_not_shuffled_to_find_the_minutes_in_reach(uncoalesced, tmp_
     expected = [("BTCUSD", wall(n)) for n in (*range(-3, 30), *range(150, 159))]
     assert sorted(rows_of(known, "symbol", "minute_kst")) == expected
     known.explain()
-    assert "hashpartitioning" not in capsys.readouterr().out
+    ledger_side, _, batch_side = capsys.readouterr().out.partition("BroadcastExchange")
+    assert "FileScan" in ledger_side and "Exchange" not in ledger_side
+    # A checkpoint would have cut the batch's summary off the plan.
+    assert "bit_or" in batch_side
 
 
 @pytest.mark.parametrize("n_minutes", [600, 3000])
