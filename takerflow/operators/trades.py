@@ -26,25 +26,30 @@ IDENTITY = ("trade_id", "look")
 
 
 def distinct_trades(
-    archive: DataFrame, *columns: ColumnOrName, together: Sequence[str] = TRADE_KEY
+    archive: DataFrame,
+    *columns: ColumnOrName,
+    together: Sequence[str] = TRADE_KEY,
+    in_order: bool = False,
 ) -> DataFrame:
     """One row per archived trade, with its market, its id and the given columns.
 
     Deliveries with one market and id are equal throughout, so no choice between them is needed.
     A large archive is dealt out by the columns ``together``, which spares a grouping its shuffle.
+    With ``in_order`` a task gets a range of them. It then meets a few markets, or part of a large
+    one, and need not keep a summary of every market there is.
     """
-    return aggregate_evenly(archive.select(*TRADE_KEY, *columns), together, drop_copies)
+    return aggregate_evenly(archive.select(*TRADE_KEY, *columns), together, drop_copies, in_order)
 
 
-def taker_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def taker_trades(archive: DataFrame, *columns: ColumnOrName, in_order: bool = False) -> DataFrame:
     """The archived trades that have a taker side, with time, side and ``qty`` (0 if unknown)."""
-    qty = or_zero("qty").alias("qty")
-    return distinct_trades(archive.where(has_side()), "time_utc", "side", qty, *columns)
+    takers, qty = archive.where(has_side()), or_zero("qty").alias("qty")
+    return distinct_trades(takers, "time_utc", "side", qty, *columns, in_order=in_order)
 
 
 def sized_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The taker trades whose quantity is positive and finite."""
-    return taker_trades(archive.where(is_positive_finite("qty")), *columns)
+    """The taker trades whose quantity is positive and finite, with few markets in each task."""
+    return taker_trades(archive.where(is_positive_finite("qty")), *columns, in_order=True)
 
 
 def with_taker_side(polled: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ def task_sizes(rows):
     return list(bag_of(materialize(rows).select(F.spark_partition_id())).values())
 
 
+def assert_markets_are_split_only_between_neighbouring_tasks(trades):
+    held = bag_of(materialize(trades).select("exchange_name", "symbol", F.spark_partition_id()))
+    markets, tasks = {piece[:2] for piece in held}, {piece[2] for piece in held}
+    assert len(tasks) > 1
+    assert len(held) < len(markets) + len(tasks)
+
+
 def test_a_shuffle_is_too_wide_to_write_unsorted_only_if_the_session_asks(spark):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "5000")
@@ -125,6 +132,10 @@ def test_a_task_sketches_the_sizes_of_a_bounded_number_of_trades(archive):
     assert bag_of(largest, "side", "trade_count", "qty_estimate") == expected
 
 
+def test_a_task_sketches_the_sizes_of_only_its_own_markets(archive):
+    assert_markets_are_split_only_between_neighbouring_tasks(sized_trades(archive))
+
+
 def test_a_task_values_a_bounded_number_of_trades(archive):
     assert max(task_sizes(dollars.valued_trades(archive))) < 2 * ROWS_PER_TASK
     shares = rows_of(dollars.exchange_shares(archive), "usd_volume", "buy_share", "exchange_share")
