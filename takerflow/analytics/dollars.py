@@ -16,11 +16,11 @@ SIDES_USD = ("taker_buy_usd", "taker_sell_usd")
 
 
 def valued_trades(archive: DataFrame) -> DataFrame:
-    """The taker trades with a positive, finite value in ``usd``."""
+    """The taker trades with a positive, finite value in ``usd``, with few markets in each task."""
     in_coins = exchange_has(lambda exchange: exchange.qty_in_coins)
     usd = F.when(in_coins, F.col("price") * F.col("qty")).otherwise(F.col("qty"))
     valued = archive.withColumn("usd", usd).where(has_side() & is_positive_finite("usd"))
-    return distinct_trades(valued, "time_utc", "side", "usd")
+    return distinct_trades(valued, "time_utc", "side", "usd", in_order=True)
 
 
 def minute_volume(archive: DataFrame) -> DataFrame:

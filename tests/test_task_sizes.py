@@ -142,6 +142,10 @@ def test_a_task_values_a_bounded_number_of_trades(archive):
     assert shares == [(5050, 2500 / 5050, 1)] * 60
 
 
+def test_a_task_sums_the_values_of_only_its_own_markets(archive):
+    assert_markets_are_split_only_between_neighbouring_tasks(dollars.valued_trades(archive))
+
+
 def test_a_task_looks_for_outages_in_a_bounded_number_of_minutes(spark, archive, monkeypatch):
     sizes = []
 
