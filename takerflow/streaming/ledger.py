@@ -55,9 +55,12 @@ def follow_distinct(
         return sightings.groupBy(*stream.columns).agg(F.bool_and(NEW).alias(NEW))
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch.drop(DAY)) as delivered:
-            known = read_touched(ledger, delivered, market, reach).withColumn(NEW, F.lit(False))
-            both = delivered.withColumn(NEW, F.lit(True)).unionByName(known.drop(DAY))
+        with (
+            cached(batch.drop(DAY)) as delivered,
+            cached(read_touched(ledger, delivered, market, reach).drop(DAY)) as touched,
+        ):
+            known = touched.withColumn(NEW, F.lit(False))
+            both = delivered.withColumn(NEW, F.lit(True)).unionByName(known)
             current = with_day(aggregate_evenly(both, by_time, merge, in_order=True))
             with cached(current) if react else nullcontext():
                 if react:

@@ -125,6 +125,27 @@ def test_new_trades_are_written_by_the_tasks_that_merged_their_repeats(spark, tm
     assert all(max(earlier) <= min(later) for earlier, later in pairwise(times))
 
 
+def test_a_batch_looks_up_the_trades_seen_before_only_once(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    def read_counting(*arguments):
+        return read_touched(*arguments).where(counted("trade_id"))
+
+    monkeypatch.setattr("takerflow.streaming.ledger.read_touched", read_counting)
+    trades = arrow_table("trades", [trade(n, instant(n), "Buy", 1) for n in range(600)])
+    for n in range(2):
+        pq.write_table(trades, tmp_path / f"{n}.parquet")
+    stream = follow_folder(spark, f"{tmp_path}/*.parquet", "trades", files_per_batch=1)
+    passed_on = dedup_archive(stream, f"{tmp_path}/job").wait()
+    assert sorted(rows_of(passed_on, "trade_id")) == [(n,) for n in range(600)]
+    assert rows_read.value == 600
+
+
 def test_a_task_sketches_the_sizes_of_a_bounded_number_of_trades(archive):
     assert max(task_sizes(sized_trades(archive))) < 2 * ROWS_PER_TASK
     largest = size_quantiles(archive).where("pct = 99")
