Shuffle fewer bars, less often, to cut pages

Symptom: export_json_responses shuffled about forty times the size of the tables it reads.
Evidence: On 3 million stored bars, 5.9 million rows crossed three shuffles: 165 MB to merge copies (read twice), 130 MB to sort and 112 MB to meet the pages, although only 1.6 million rows are served.
Fix: Paging keeps only the sixtieths of a day that a page can reach, and merges copies in the tasks that sort them. Crowded stretches are still merged before the shuffle. No new table is broadcast, and answers are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 989 s, shuffle 5.50 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.70 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 407 -> 440 MB; at 6 GB of input CPU 5382 -> 3837 s, shuffle 32.42 -> 14.06 GB, spill 10.88 -> 0.00 GB, read 9.62 -> 10.24 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 1451 -> 772 MB; with hot keys, at 1 GB of input CPU 1009 -> 1128 s, shuffle 5.50 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.70 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 407 -> 440 MB.

@@ -1,16 +1,16 @@
 """Answering many "some rows of this time range" requests at once.
 
 Joining requests to the rows in their ranges would pair every request for a busy market with that
-market's whole history. Instead a summary of each day tells which days the pages can lie in, and
-only the rows of those are numbered. Each request learns the numbers at the two ends of its range,
-and then fetches only the short chunks of numbers that hold its page. So the sorting is in
-proportion to the days that are served from, however long the history and however wide the ranges,
-and the answers themselves are never shuffled.
+market's whole history. Instead days are cut into *slots*, a count of each slot's rows tells which
+slots the pages can lie in, and only the rows of those are numbered. Each request learns the numbers
+at the two ends of its range, and then fetches only the short chunks of numbers that hold its page.
+So the sorting is in proportion to the slots that are served from, however long the history and
+however wide the ranges, and the answers themselves are never shuffled.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takerflow.functions import ColumnOrName
@@ -21,12 +21,14 @@ from takerflow.operators.numbering import (
     rows_in_earlier_partitions,
     sort_evenly,
 )
+from takerflow.operators.sizing import is_crowded, tasks_for
 from takerflow.workspace import materialize, spread_out
 
 CHUNK_BITS = 5
 # Beyond the time of any row.
 OPEN_END = 2**62
-BITMAP_BITS = 32_768
+# A day's slots must fit into the bits of one number.
+MOST_SLOTS_PER_DAY = 60
 
 
 def fetch_pages(
@@ -35,7 +37,8 @@ def fetch_pages(
     keys: Sequence[str],
     tie_order: Sequence[ColumnOrName],
     day_length: int,
-    merge_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    merge_copies: Callable[[DataFrame], DataFrame] | None = None,
+    slots_per_day: int = 1,
 ) -> DataFrame:
     """Each request's page of the rows that have its keys, with its own columns and ``row_no``.
 
@@ -46,19 +49,31 @@ def fetch_pages(
         keys: The columns in which a row must equal a request.
         tie_order: The order, oldest first, among rows of one time.
         day_length: The length of a day in the unit of ``at``. It changes no result.
-        merge_copies: Removes identical rows, if they count once. It gets only the rows needed.
+        merge_copies: Removes identical rows, if they count once. It gets only the rows needed,
+            with a number in place of their keys, and may get its own result again.
+        slots_per_day: A divisor of ``day_length`` up to ``MOST_SLOTS_PER_DAY``. It changes no
+            result, but more slots leave fewer rows to sort.
     """
     values = [name for name in rows.columns if name not in keys]
-    dated = rows.withColumn("day", floor_div(F.col("at"), day_length))
-    needed = materialize(_needed_days(dated, requests, keys, day_length))
-    markers = _markers(requests, keys).withColumn("day", F.lit(OPEN_END))
-    timeline = sort_evenly(
-        merge_copies(lookup(dated, needed, [*keys, "day"])).unionByName(
-            lookup(markers, needed, [*keys, "day"]), allowMissingColumns=True
-        ),
-        ["group", "at", F.asc_nulls_first("request.request_id"), *tie_order],
-        keep=["request", *values],
+    slot_length = day_length // slots_per_day
+    dated = rows.withColumns(
+        {"day": floor_div(F.col("at"), day_length), "slot": floor_div(F.col("at"), slot_length)}
+    )
+    needed = materialize(_needed_days(dated, requests, keys, slot_length, slots_per_day))
+    bit = _bit(F.col("slot"), slots_per_day)
+    reached = (
+        lookup(dated, needed, [*keys, "day"])
+        .where(bit.bitwiseAND(F.col("slots")) != 0)
+        .select("group", *values, (bit.bitwiseAND(F.col("crowded_slots")) != 0).alias("crowded"))
     )
+    markers = _markers(requests, keys).withColumn("day", F.lit(OPEN_END))
+    markers = lookup(markers, needed, [*keys, "day"]).select("group", "at", "request")
+    order = ["group", "at", F.asc_nulls_first("request"), *tie_order]
+    if merge_copies:
+        entries = _merge_in_order(reached, markers, needed, order, merge_copies)
+    else:
+        entries = reached.unionByName(markers, allowMissingColumns=True)
+    timeline = sort_evenly(entries, order, keep=["request", *values])
     ordered = timeline.where(F.col("request").isNull()).drop("request")
     earlier = rows_in_earlier_partitions(ordered)
     numbered = ordered.withColumn("position", earlier + place_in_partition())
@@ -78,48 +93,97 @@ def fetch_pages(
 
 
 def _needed_days(
-    dated: DataFrame, requests: DataFrame, keys: Sequence[str], day_length: int
+    dated: DataFrame, requests: DataFrame, keys: Sequence[str], slot_length: int, slots_per_day: int
 ) -> DataFrame:
     """The keys and each ``day`` that a page may reach, and the day ``OPEN_END`` for the markers.
 
-    ``group`` numbers the keys, so that rows sort by a number instead of by text.
+    ``slots`` has a bit for each slot in reach, and ``crowded_slots`` for the crowded among them.
+    ``size`` counts their rows, or the markers. ``group`` numbers the keys, so that rows sort by a
+    number instead of by text.
     """
-    # Rows that set different bits differ, so this never overstates a day however many are copies.
-    bits = F.bitmap_construct_agg(F.pmod(F.xxhash64(*dated.columns), F.lit(BITMAP_BITS)))
-    calendars = (
-        dated.groupBy(*keys, "day")
-        .agg(F.bitmap_count(bits).alias("rows"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("day", "rows"))).alias("days"))
-    )
-    first, last = F.coalesce("first", F.lit(-OPEN_END)), F.coalesce("last", F.lit(OPEN_END))
-    shapes = requests.groupBy(
+    # Rows that set different bits differ, so ``sure`` overstates no slot however many are copies.
+    sure = F.bit_count(F.bit_or(_bit(F.xxhash64(*dated.columns), 64))).alias("sure")
+    counts = dated.groupBy(*keys, "slot").agg(F.count("*").alias("size"), sure)
+
+    # A page is filled on a walk from the slot at one end of its range, by a ``step`` of 1 or -1.
+    # ``end`` is the slot at the other end times that step, so that greater always means further.
+    first = floor_div(F.coalesce("first", F.lit(-OPEN_END)), slot_length)
+    last = floor_div(F.coalesce("last", F.lit(OPEN_END)), slot_length)
+    backwards = F.col("newest_first")
+    walks = requests.groupBy(
         *keys,
-        "newest_first",
-        floor_div(first, day_length).alias("first_day"),
-        floor_div(last, day_length).alias("last_day"),
-    ).agg(F.max(F.col("skip").cast("bigint") + F.col("take")).alias("missing"))
-
-    def visit(walk: Column, day: Column) -> Column:
-        """Take days until they surely fill the page. The range may leave out most of an end day."""
-        sure = F.when(day.day.isin(F.col("first_day"), F.col("last_day")), 0).otherwise(day.rows)
-        taken = F.array_append(walk.taken, day.day).alias("taken")
-        further = F.struct((walk.missing - sure).alias("missing"), taken)
-        return F.when(walk.missing > 0, further).otherwise(walk)
-
-    inside = F.filter("days", lambda day: day.day.between(F.col("first_day"), F.col("last_day")))
-    in_order = F.when(F.col("newest_first"), F.reverse(inside)).otherwise(inside)
-    start = F.struct("missing", F.array(F.lit(OPEN_END)).alias("taken"))
+        F.when(backwards, last).otherwise(first).alias("slot"),
+        F.when(backwards, -1).otherwise(1).alias("step"),
+    ).agg(
+        (2 * F.count("*")).alias("size"),
+        F.max(F.when(backwards, -first).otherwise(last)).alias("end"),
+        F.max(F.col("skip").cast("bigint") + F.col("take")).alias("missing"),
+    )
+    slots = counts.unionByName(walks, allowMissingColumns=True)
+    is_walk, bit = F.col("step").isNotNull(), _bit(F.col("slot"), slots_per_day)
+    day = F.when(is_walk, OPEN_END).otherwise(floor_div(F.col("slot"), slots_per_day))
     return (
-        shapes.join(calendars, list(keys))
-        .select(*keys, F.explode(F.aggregate(in_order, start, visit).taken).alias("day"))
+        _with_reach(slots, keys)
+        .where(is_walk | F.col("in_reach"))
+        .groupBy(*keys, day.alias("day"))
+        .agg(
+            F.bit_or(bit).alias("slots"),
+            F.bit_or(F.when(is_crowded(F.col("size")), bit).otherwise(0)).alias("crowded_slots"),
+            F.sum("size").alias("size"),
+        )
         .groupBy(*keys)
-        .agg(F.collect_set("day").alias("days"))
+        .agg(F.collect_list(F.struct("day", "slots", "crowded_slots", "size")).alias("days"))
+        .where(F.size("days") > 1)
         .withColumn("group", F.monotonically_increasing_id())
-        .select(*keys, "group", F.explode("days").alias("day"))
+        .select(*keys, "group", F.inline("days"))
     )
 
 
+def _with_reach(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``in_reach``: whether a walk may get to the slot before its page is surely full.
+
+    The slot in which a walk starts doesn't count for it, as the range may leave out most of that.
+    """
+    slots, passed = slots.withColumn("in_reach", F.lit(False)), F.col("passed")
+    for step, order in ((-1, F.desc("slot")), (1, F.asc("slot"))):
+        so_far, this_way = Window.partitionBy(*keys).orderBy(order), F.col("step") == step
+        full_at = F.max(F.when(this_way, passed + F.col("missing"))).over(so_far)
+        end = F.max(F.when(this_way, F.col("end"))).over(so_far)
+        in_reach = (passed - F.col("sure") < full_at) & (step * F.col("slot") <= end)
+        slots = slots.withColumn("passed", F.coalesce(F.sum("sure").over(so_far), F.lit(0)))
+        slots = slots.withColumn("in_reach", F.col("in_reach") | in_reach)
+    return slots
+
+
+def _merge_in_order(
+    reached: DataFrame,
+    markers: DataFrame,
+    needed: DataFrame,
+    order: Sequence[ColumnOrName],
+    merge_copies: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The merged rows and the markers in ranges of ``order``, so that sorting needs no shuffle.
+
+    Copies meet in one task. Only those of ``crowded`` slots could fill it, and are merged before.
+    """
+    size, any_crowded = needed.agg(
+        F.sum("size"), F.bool_or((F.col("day") != OPEN_END) & (F.col("crowded_slots") != 0))
+    ).first()
+    rows = reached.where("NOT crowded").drop("crowded")
+    if any_crowded:
+        rows = rows.unionByName(merge_copies(reached.where("crowded").drop("crowded")))
+    # A task holds its rows three times: in both halves of the aggregation, and in the sort.
+    tasks = tasks_for(rows.sparkSession, 3 * (size or 0))
+    entries = rows.unionByName(markers, allowMissingColumns=True)
+    return merge_copies(entries.repartitionByRange(tasks, *order))
+
+
+def _bit(number: Column, width: int) -> Column:
+    """The one of ``width`` bits that stands for a number."""
+    place = F.pmod(number, F.lit(width)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def _chunk(position: Column) -> Column:
     return F.shiftright(position, CHUNK_BITS)
 

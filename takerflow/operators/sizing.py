@@ -7,7 +7,7 @@ millions of rows. Where most keys differ, its hash table or sort then holds near
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerflow.workspace import shuffle_width
@@ -31,6 +31,11 @@ def tasks_for(spark: SparkSession, row_count: float) -> int:
     return min(wanted, max(unsorted, shuffle_width(spark)))
 
 
+def is_crowded(row_count: Column) -> Column:
+    """Whether so many rows would fill much of a task."""
+    return row_count > ROWS_PER_TASK / 2
+
+
 def aggregate_evenly(
     rows: DataFrame,
     keys: Sequence[str],

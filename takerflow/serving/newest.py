@@ -1,6 +1,6 @@
 """The newest bars in a time range, for one exchange or for all together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from takerflow.functions.clock import (
 from takerflow.functions.limits import BAR_LIMIT
 from takerflow.operators.bars import archive_minute_sums, fill_spans, shared_spans
 from takerflow.operators.ordering import first_rows, with_first_values
-from takerflow.operators.paging import fetch_pages
+from takerflow.operators.paging import MOST_SLOTS_PER_DAY, fetch_pages
 from takerflow.operators.versions import keep_latest
 from takerflow.schemas import MARKET, STORED_COLUMNS, VOLUMES
 from takerflow.serving.requests import accepted_requests, minutes_asked
@@ -88,7 +88,7 @@ def answer_exchange_requests(requests: DataFrame, stored: DataFrame) -> DataFram
     """Answer every request for a single exchange. All versions and repeated rows are served."""
     asked = accepted_requests(requests).where(F.col("scope") != ALL_EXCHANGES)
     rows = stored.withColumn("scope", F.col("exchange_name"))
-    return _newest_in_scope(rows, asked, lambda needed: needed).select(*ANSWER_COLUMNS)
+    return _newest_in_scope(rows, asked, merge_copies=None).select(*ANSWER_COLUMNS)
 
 
 def answer_all_exchange_requests(
@@ -106,18 +106,18 @@ def answer_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
     def merge_copies(needed: DataFrame) -> DataFrame:
         """One exchange's answer has a row's copies, but never more than the largest limit."""
-        most = F.when(F.col("scope") == ALL_EXCHANGES, 1).otherwise(BAR_LIMIT.most)
-        copies = F.explode(F.sequence(F.lit(1), F.least("count", most)))
+        copies = F.explode(F.sequence(F.lit(1), F.least("count", "most_copies")))
         return needed.groupBy(*needed.columns).count().select("*", copies).select(*needed.columns)
 
     rows, asked = _in_both_scopes(stored), accepted_requests(requests)
-    return _newest_in_scope(rows, asked, merge_copies).select(*ANSWER_COLUMNS)
+    most = F.when(F.col("scope") == ALL_EXCHANGES, 1).otherwise(BAR_LIMIT.most).alias("most_copies")
+    return _newest_in_scope(rows, asked, merge_copies, [most]).select(*ANSWER_COLUMNS)
 
 
 def answer_from_compact(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """``answer_requests`` from bars with one row per minute, which saves a shuffle."""
+    """``answer_requests`` from bars with one row per minute, which have no copies to merge."""
     rows, asked = _in_both_scopes(bars), accepted_requests(requests)
-    return _newest_in_scope(rows, asked, lambda needed: needed).select(*ANSWER_COLUMNS)
+    return _newest_in_scope(rows, asked, merge_copies=None).select(*ANSWER_COLUMNS)
 
 
 def newest_bars_of_archive(
@@ -165,16 +165,21 @@ def _closed_range(from_s: int | None, to_s: int | None) -> tuple[Column, Column]
 def _newest_in_scope(
     rows: DataFrame,
     asked: DataFrame,
-    merge_copies: Callable[[DataFrame], DataFrame] = lambda needed: needed.distinct(),
+    merge_copies: Callable[[DataFrame], DataFrame] | None = lambda needed: needed.distinct(),
+    merge_by: Sequence[Column] = (),
 ) -> DataFrame:
-    """Each request's newest rows of its ``scope`` and symbol."""
+    """Each request's newest rows of its ``scope`` and symbol.
+
+    ``merge_by`` are further columns for ``merge_copies`` to go by.
+    """
     return fetch_pages(
-        rows.select("scope", *STORED_COLUMNS, minute_number("minute_kst").alias("at")),
+        rows.select("scope", *STORED_COLUMNS, *merge_by, minute_number("minute_kst").alias("at")),
         asked.withColumns({"skip": F.lit(0), "newest_first": F.lit(True)}),
         keys=["symbol", "scope"],
         tie_order=[F.desc("exchange_name"), "created_at", *VOLUMES],
         day_length=MINUTES_PER_DAY,
         merge_copies=merge_copies,
+        slots_per_day=MOST_SLOTS_PER_DAY,
     )
 
 

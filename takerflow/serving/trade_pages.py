@@ -12,7 +12,7 @@ from takerflow.functions.clock import DAY, MINUTE, kst_day
 from takerflow.functions.limits import PAGE_LIMIT
 from takerflow.functions.numbers import floor_div
 from takerflow.operators.ordering import first_rows, with_first_values
-from takerflow.operators.paging import fetch_pages
+from takerflow.operators.paging import MOST_SLOTS_PER_DAY, fetch_pages
 from takerflow.operators.trades import distinct_trades
 from takerflow.schemas import MARKET
 
@@ -127,5 +127,7 @@ def _wants(field: str) -> Column:
 def _fetch(trades: DataFrame, pages: DataFrame, *more_keys: str) -> DataFrame:
     timed = trades.withColumn("at", F.unix_micros("time_utc")).drop("time_utc")
     keys = ["symbol", "exchange_name", *more_keys]
-    rows = fetch_pages(timed, pages, keys, ["trade_id"], DAY, lambda needed: needed.distinct())
+    rows = fetch_pages(
+        timed, pages, keys, ["trade_id"], DAY, lambda needed: needed.distinct(), MOST_SLOTS_PER_DAY
+    )
     return rows.withColumn("time_utc", F.timestamp_micros("at"))
