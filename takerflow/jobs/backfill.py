Shuffle a backfill's trades and bars once each

Symptom: backfill_and_serve shuffled about eight times the size of the tables it reads.
Evidence: On 6 million trades and 3 million stored bars, rows were dealt out by one key and at once again by another: trades by id (128 MB) and then by minute (79 MB), bars by minute (72 MB) and then by folder (44 MB).
Fix: Deal rows out by the key that the next step needs as well. Trades go by market and minute, so one task drops repeats and sums them. Bars go in ranges of exchange and day, so one task picks the versions and writes them. Tasks are sized by rows, and crowded minutes are still merged where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 923 s, shuffle 6.32 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.55 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 604 -> 373 MB; at 6 GB of input CPU 6269 -> 3723 s, shuffle 39.86 -> 21.92 GB, spill 7.67 -> 0.00 GB, read 10.12 -> 9.39 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 2282 -> 671 MB; with hot keys, at 1 GB of input CPU 1254 -> 990 s, shuffle 6.32 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.55 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 604 -> 373 MB.

@@ -30,7 +30,7 @@ def put_into_service(archive: DataFrame, store: BarStore, created_at: datetime)
     """
     rebuilt = stamp_created_at(materialize(archive_bars(archive)), created_at)
     _, stored = store.split_compact(rebuilt)
-    store.replace_compacted(supersede(stored, rebuilt))
+    store.replace_compacted(supersede(stored, rebuilt), rebalance=False)
 
 
 def repair(archive: DataFrame, store: BarStore) -> DataFrame:

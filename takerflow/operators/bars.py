@@ -26,7 +26,7 @@ from takerflow.functions.numbers import floor_div, or_zero, sum_where
 from takerflow.functions.sides import BUY, SELL, has_side, is_buy, is_sell
 from takerflow.operators.joins import lookup
 from takerflow.operators.trades import dedup_polled, taker_trades
-from takerflow.schemas import BUY_VOLUME, MARKET, POLLED_RUN, SELL_VOLUME, VOLUMES
+from takerflow.schemas import BAR_KEY, BUY_VOLUME, MARKET, POLLED_RUN, SELL_VOLUME, VOLUMES
 from takerflow.workspace import materialize, spread_out
 
 
@@ -41,8 +41,13 @@ def side_totals() -> list[Column]:
 
 
 def minute_sums(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum trades, timed by ``time_utc`` or else ``time_kst``, per group, minute and taker side."""
-    if "time_utc" in trades.columns:
+    """Sum trades per group, minute and taker side.
+
+    A trade is timed by the first that it has of ``minute_kst``, ``time_utc`` and ``time_kst``.
+    """
+    if "minute_kst" in trades.columns:
+        minute = F.col("minute_kst")
+    elif "time_utc" in trades.columns:
         minute = kst_period("time_utc", MINUTE)
     else:
         minute = period_start("time_kst", MINUTE)
@@ -50,8 +55,12 @@ def minute_sums(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def archive_minute_sums(archive: DataFrame) -> DataFrame:
-    """The minute sums of each market in the trade archive."""
-    return minute_sums(taker_trades(archive), MARKET)
+    """The minute sums of each market in the trade archive.
+
+    A trade's repeats share its minute, so the task that drops them can sum up that minute as well.
+    """
+    minute = kst_period("time_utc", MINUTE).alias("minute_kst")
+    return minute_sums(taker_trades(archive, minute, together=BAR_KEY), MARKET)
 
 
 def run_minute_sums(polled: DataFrame) -> DataFrame:

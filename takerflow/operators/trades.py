@@ -41,10 +41,16 @@ def distinct_trades(
     return aggregate_evenly(archive.select(*TRADE_KEY, *columns), together, drop_copies, in_order)
 
 
-def taker_trades(archive: DataFrame, *columns: ColumnOrName, in_order: bool = False) -> DataFrame:
+def taker_trades(
+    archive: DataFrame,
+    *columns: ColumnOrName,
+    together: Sequence[str] = TRADE_KEY,
+    in_order: bool = False,
+) -> DataFrame:
     """The archived trades that have a taker side, with time, side and ``qty`` (0 if unknown)."""
     takers, qty = archive.where(has_side()), or_zero("qty").alias("qty")
-    return distinct_trades(takers, "time_utc", "side", qty, *columns, in_order=in_order)
+    values = ("time_utc", "side", qty, *columns)
+    return distinct_trades(takers, *values, together=together, in_order=in_order)
 
 
 def sized_trades(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:

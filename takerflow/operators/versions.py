@@ -11,10 +11,11 @@ versions shrinks to one row per task before it is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from takerflow.functions.clock import day_of
 from takerflow.functions.numbers import or_zero
 from takerflow.operators.joins import join_summary
 from takerflow.operators.sizing import aggregate_evenly
-from takerflow.schemas import BAR_KEY, STORED_COLUMNS, VOLUMES
+from takerflow.schemas import BAR_KEY, DAY, STORED_COLUMNS, VOLUMES
 
 # Sorting is quickest when the first key tells most rows apart.
 MINUTE_FIRST = BAR_KEY[::-1]
@@ -66,12 +67,22 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def supersede(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per minute: the incoming one, whatever the load times, or else the latest stored."""
+    """One row per minute: the incoming one, whatever the load times, or else the latest stored.
+
+    Each task holds a range of exchanges and days, so the rows can be written from where they are.
+    """
     rows = stored.select(*STORED_COLUMNS, F.lit(False).alias("is_incoming")).unionByName(
         incoming.select(*STORED_COLUMNS, F.lit(True).alias("is_incoming"))
     )
     winner = F.max(F.struct("is_incoming", "created_at", *VOLUMES)).alias("winner")
-    return rows.groupBy(*MINUTE_FIRST).agg(winner).select("*", "winner.*").select(*STORED_COLUMNS)
+    by_folder = ["exchange_name", DAY, "symbol", "minute_kst"]
+    minutes = aggregate_evenly(
+        rows.withColumn(DAY, day_of("minute_kst")),
+        by_folder,
+        lambda part: part.groupBy(*by_folder).agg(winner),
+        in_order=True,
+    )
+    return minutes.select("*", "winner.*").select(*STORED_COLUMNS)
 
 
 def loads_per_minute(stored: DataFrame) -> DataFrame:

@@ -81,9 +81,12 @@ class BarStore:
             compact -= self.table.partitions_of(with_day(incoming))
         return self.table.read(compact).drop(DAY), self.table.read(days.keys() - compact).drop(DAY)
 
-    def replace_compacted(self, bars: DataFrame) -> None:
-        """Replace the other rows of ``split_compact`` by bars with one row for every minute."""
-        self.table.replace(with_day(bars), (), {"compacted": self.table.version + 1})
+    def replace_compacted(self, bars: DataFrame, rebalance: bool = True) -> None:
+        """Replace the other rows of ``split_compact`` by bars with one row for every minute.
+
+        They need no ``rebalance`` if each task holds only a few exchanges and days.
+        """
+        self.table.replace(with_day(bars), (), {"compacted": self.table.version + 1}, rebalance)
 
     def not_yet_loaded(
         self, rows: DataFrame, load_key: str, sizes: DataFrame | None = None

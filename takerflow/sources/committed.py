@@ -147,9 +147,10 @@ class CommittedTable:
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         progress: Progress | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Put the rows in place of the whole table, or of their own partitions and those given."""
-        written, kept = self._write(rows), []
+        written, kept = self._write(rows, rebalance), []
         if partitions is not None:
             replaced = {*partitions, *map(_partition_of, self._leaves([written]))}
             kept = self._folders_in(self.partitions().keys() - replaced)
