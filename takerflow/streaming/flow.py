@@ -64,8 +64,11 @@ def alert_on_imbalance(
     )
 
     def alerts(current: DataFrame) -> DataFrame:
-        windows = changed_sums(current.withColumn("minute_kst", F.explode(starts)))
-        return windows.where(_trade_count() >= least_trades).select(
+        # A window that had too few trades before this batch has no alert to withdraw.
+        was_busy = (F.count_if(~F.col(NEW)) >= least_trades).alias("was_busy")
+        windows = changed_sums(current.withColumn("minute_kst", F.explode(starts)), was_busy)
+        busy = windows.where(_trade_count() >= least_trades)
+        return busy.where(leader.isNotNull() | F.col("was_busy")).select(
             *MARKET,
             F.col("minute_kst").alias("start_kst"),
             leader.alias("leading_side"),
@@ -145,9 +148,9 @@ def table_of(
     return UpsertTable.like(changes(with_day(stream).withColumn(NEW, F.lit(True))), path, keys)
 
 
-def changed_sums(current: DataFrame) -> DataFrame:
-    """The sums of all trades so far, in the minutes that have a new one."""
-    sums = current.groupBy(*BAR_KEY).agg(*side_totals(), F.bool_or(NEW).alias(NEW))
+def changed_sums(current: DataFrame, *aggregates: Column) -> DataFrame:
+    """The sums and further aggregates of all trades so far, in the minutes that have a new one."""
+    sums = current.groupBy(*BAR_KEY).agg(*side_totals(), *aggregates, F.bool_or(NEW).alias(NEW))
     return with_day(sums.where(NEW).drop(NEW))
 
 

@@ -10,7 +10,7 @@ sum up whole minutes, and leaves the new rows laid out as the ledger's files nee
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,30 +55,37 @@ def follow_distinct(
         return sightings.groupBy(*stream.columns).agg(F.bool_and(NEW).alias(NEW))
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        with (
-            cached(batch.drop(DAY)) as delivered,
-            cached(read_touched(ledger, delivered, market, reach).drop(DAY)) as touched,
-        ):
+        with ExitStack() as caches:
+
+            def keep(part: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(part))
+
+            delivered = keep(batch.drop(DAY))
+            touched = keep(read_touched(ledger, delivered, market, reach, keep).drop(DAY))
             known = touched.withColumn(NEW, F.lit(False))
             both = delivered.withColumn(NEW, F.lit(True)).unionByName(known)
             current = with_day(aggregate_evenly(both, by_time, merge, in_order=True))
-            with cached(current) if react else nullcontext():
-                if react:
-                    react(current, progress)
-                append_tidily(ledger, current.where(NEW), progress, rebalance=False)
+            if react:
+                react(keep(current), progress)
+            append_tidily(ledger, current.where(NEW), progress, rebalance=False)
 
     query = start_writing(rows, ledger, write, every)
     return StreamJob([query], lambda: ledger.read().drop("minute_kst", DAY))
 
 
 def read_touched(
-    ledger: CommittedTable, batch: DataFrame, market: Sequence[str], reach: int = 0
+    ledger: CommittedTable,
+    batch: DataFrame,
+    market: Sequence[str],
+    reach: int = 0,
+    keep: Callable[[DataFrame], DataFrame] = lambda summary: summary,
 ) -> DataFrame:
     """The ledger's rows within ``reach`` minutes of a row of the batch in the same market.
 
     What a batch touches is noted in one row per market and day, so that the ledger need not be
     shuffled to meet it. Whole minutes that lie between two touched ones, and in the same half hour
-    as one, are therefore read as well.
+    as one, are therefore read as well. That summary chooses first the files and then the rows, so
+    the batch is summed up twice unless ``keep`` caches it.
     """
     if not ledger.version:
         return ledger.read()
@@ -92,6 +99,7 @@ def read_touched(
         F.max(high).alias("last"),
         F.bit_or(F.expr(f"shiftleft(1L, int(pmod(slot, {SLOTS_PER_DAY})))")).alias("slots"),
     )
+    touched = keep(touched)
     extent = touched.agg(F.count("*"), F.collect_set(DAY), F.min("first"), F.max("last"))
     size, days, first, last = extent.first()
     # The days choose the folders, and the range lets Parquet skip the files of earlier batches.

@@ -1,8 +1,11 @@
 """How the streams treat rows that arrive late, again or out of order."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from takerflow.schemas import VOLUMES
 from takerflow.sources.committed import CommittedTable
@@ -86,6 +89,48 @@ def test_a_late_trade_withdraws_the_alerts_of_its_windows(feed):
     assert rows_of(remaining, "start_kst", "leading_side") == [(wall(0), "Buy")]
 
 
+def test_only_windows_that_may_have_alerted_are_withdrawn(feed, narrow, tmp_path):
+    trades = feed("trades", flow.alert_on_imbalance)
+    balanced = (trade(n, instant(), ("Buy", "Sell")[n % 2], 1) for n in range(20))
+    assert trades.deliver(*balanced).isEmpty()
+    assert CommittedTable(narrow, str(tmp_path / "job/alerts")).read().isEmpty()
+    assert trades.deliver(trade(20, instant(), "Buy", 30)).count() == 5
+    assert trades.deliver(trade(21, instant(), "Sell", 1)).isEmpty()
+
+
+def test_odd_and_repeated_trades_raise_and_withdraw_alerts(feed):
+    trades = feed("trades", flow.alert_on_imbalance, window_minutes=1, least_trades=3)
+    odd = [
+        trade(None, instant(), "Buy", None),
+        trade(1, instant(), "Buy", math.nan),
+        trade(1, instant(), "Buy", 2),
+        trade(2, instant(), None, 9),
+        trade(3, instant(), "Sell", 9, symbol=None),
+    ]
+    assert rows_of(trades.deliver(*odd, *odd), "trade_count", *VOLUMES) == [(3, 2, 0)]
+    assert rows_of(trades.deliver(), "trade_count", *VOLUMES) == [(3, 2, 0)]
+    assert trades.deliver(*odd, trade(4, instant(), "Sell", 1)).isEmpty()
+
+
+def test_a_batch_is_searched_for_the_minutes_it_touches_only_once(feed, narrow, monkeypatch):
+    read_touched, rows_read = ledger.read_touched, narrow.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    def read_counting(table, batch, *arguments):
+        return read_touched(table, batch.where(counted("trade_id")), *arguments)
+
+    monkeypatch.setattr(ledger, "read_touched", read_counting)
+    trades = feed("trades", flow.alert_on_imbalance)
+    buys = [trade(n, instant(), "Buy", 1) for n in range(20)]
+    trades.deliver(*buys[:8])
+    assert trades.deliver(*buys[8:]).count() == 5
+    assert rows_read.value == 12
+
+
 def test_a_late_trade_withdraws_a_divergence(feed):
     trades = feed("trades", flow.find_divergences)
     trades.deliver(*(trade(n, instant(), "Buy", 1) for n in range(5)))
